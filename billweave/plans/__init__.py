@@ -8,11 +8,19 @@ job's result, ``sql/<job>.sql`` does so in DuckDB's dialect, and the tests hold
 
 from importlib.resources import files
 
+_SQL_FOLDER = files(__name__) / "sql"
+
+
+def with_shared_subqueries(statement: str) -> str:
+    """A statement that uses the subqueries named in ``sql/_shared.sql``, made to stand alone."""
+    shared = (_SQL_FOLDER / "_shared.sql").read_text(encoding="utf-8")
+    return f"WITH\n{shared}SELECT * FROM (\n{statement})"
+
 
 def sql_statements() -> dict[str, str]:
-    """The SQL statement of each job that has one, by job name."""
+    """By job name, a complete SQL statement of the job's result over the input tables."""
     return {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for path in files(__name__).joinpath("sql").iterdir()
-        if path.name.endswith(".sql")
+        path.name.removesuffix(".sql"): with_shared_subqueries(path.read_text(encoding="utf-8"))
+        for path in sorted(_SQL_FOLDER.iterdir(), key=lambda path: path.name)
+        if not path.name.startswith("_")
     }

@@ -5,6 +5,8 @@ when it plans the next join.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -84,6 +86,11 @@ def discard(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
-def discard_all() -> None:
-    """Free every scratch table of this process. Call it once the results have been consumed."""
-    discard(*[written.rows for written in _written.values()])
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, when the block ends, the scratch tables written meanwhile. Consume the results inside it."""
+    earlier = {table.path for table in _written.values()}
+    try:
+        yield
+    finally:
+        discard(*[table.rows for table in _written.values() if table.path not in earlier])
