@@ -4,19 +4,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import clean
 from billweave.graph.build import REJECTS, rebuild_graph, rejected_rows
-from billweave.operators.joins import union_all
+from billweave.operators.joins import row_counts
 from billweave.reports.clients import highest_billed, highest_roi
 from billweave.reports.hours import project_hours, without_location
 from billweave.session import run_together
 from billweave.sources.csv_files import read_feed_csv, write_extract
 from billweave.sources.paths import join_path
 from billweave.sources.schemas import FEEDS
-from billweave.sources.scratch import discard, materialize
+from billweave.sources.scratch import materialize
 from billweave.sources.tables import write_table, write_tables
 
 PROJECTS_EXTRACT = "task_management"
@@ -62,36 +61,28 @@ def run_batch(
     raw = run_together(spark, reads)
     cleaned = write_tables({name: clean(rows) for name, rows in raw.items()}, join_path(out_dir, "cleaned"))
 
-    steps = run_together(
-        spark,
-        {
-            "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),
-            "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
-            "graph": partial(_write_graph, raw, cleaned, join_path(out_dir, "graph")),
-        },
-    )
-    extracts, extract_counts = steps["extracts"]
-    tables = {name: rows for name, rows in cleaned.items() if name != "projects"} | steps["answers"] | steps["graph"]
-    summary = write_table(_summary(spark, tables, extract_counts), out_dir, "summary")
-    return BatchRun(extracts | tables, summary)
-
-
-def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The extracts as read back, and their row counts, taken while writing so as not to parse them again."""
+    steps = {
+        "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),
+        "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
+        "graph": partial(_write_graph, raw, cleaned, join_path(out_dir, "graph")),
+    }
+    extracts, answers, graph = run_together(spark, steps).values()
+    # The cleaned projects are listed under the name of their extract.
+    outputs = extracts | {name: rows for name, rows in cleaned.items() if name != "projects"} | answers | graph
+    return BatchRun(outputs, write_table(row_counts(outputs), out_dir, "summary"))
+
+
+def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Returns the extracts' rows from Parquet, so that counting them does not parse the CSV files."""
     hours = materialize(project_hours(cleaned["projects"], cleaned["time_entries"]))
     extracts = {
         PROJECTS_EXTRACT: cleaned["projects"],
         HOURS_EXTRACT: hours,
         HOURS_EXTRACT_NO_LOCATION: without_location(hours),
     }
-    counters = {name: Observation() for name in extracts}
-    writes = {
-        name: partial(write_extract, rows.observe(counters[name], F.count("*").alias("rows")), folder, name)
-        for name, rows in extracts.items()
-    }
-    written = run_together(hours.sparkSession, writes)
-    discard(hours)
-    return written, {name: counter.get["rows"] for name, counter in counters.items()}
+    writes = {name: partial(write_extract, rows, folder, name) for name, rows in extracts.items()}
+    run_together(hours.sparkSession, writes)
+    return extracts
 
 
 def _write_answers(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -108,9 +99,3 @@ def _write_graph(raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame],
     graph = rebuild_graph(cleaned["projects"], cleaned["invoices"], cleaned["time_entries"], rejects, folder)
     quarantine = rejects.sparkSession.read.parquet(join_path(folder, REJECTS))
     return {**graph.nodes, **graph.edges, REJECTS: quarantine}
-
-
-def _summary(spark: SparkSession, tables: Mapping[str, DataFrame], known_counts: Mapping[str, int]) -> DataFrame:
-    counted = [rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    known = F.map_from_arrays(F.lit(list(known_counts)), F.lit(list(known_counts.values())))
-    return union_all([*counted, spark.range(1, numPartitions=1).select(F.explode(known).alias("output_name", "row_count"))]).repartition(1)

@@ -1,22 +1,35 @@
-"""The command line: list the jobs, run one, or do the daily batch run."""
+"""Clean a services firm's business feeds, report on its clients and maintain its property graph."""
 
 import argparse
 import inspect
+import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from importlib import import_module
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave import plans
 from billweave.batch import HIGHEST_BILLED, HIGHEST_ROI, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT, run_batch
+from billweave.graph import database
+from billweave.graph.build import read_graph
 from billweave.session import build_session
 from billweave.sources.schemas import FEEDS
-from billweave.sources.scratch import scratch_scope
+from billweave.sources.scratch import materialize, scratch_scope
 from billweave.sources.tables import write_table
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+# Unlike an argument, an environment variable does not show in the list of processes.
+PASSWORD_VARIABLE = "BILLWEAVE_GRAPH_PASSWORD"
+
+# A job's parameters of these types can be set from the command line.
+_READERS = {int: int, float: float, date: date.fromisoformat}
+
+
+def find_jobs() -> dict[str, Job]:
     """The public functions of the modules in ``billweave.plans``, by name."""
     modules = [import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
     return {
@@ -29,51 +42,103 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command. Any failure is raised, so the process ends with an error."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, job in sorted(find_jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-    spark = build_session(arguments.master, dict(arguments.conf))
-    with scratch_scope():
-        arguments.action(spark, arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        with scratch_scope():
+            arguments.action(arguments)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
+
 
+def _list(_: argparse.Namespace) -> None:
+    for name, job in sorted(find_jobs().items()):
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
-def _batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+
+def _describe(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(arguments.job))
+    for name, option in _options(arguments.job).items():
+        print(f"  --set {name}={option.default}")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    job = arguments.job
+    values = _option_values(job, dict(arguments.set))
+    if "out_dir" in inspect.signature(job).parameters:
+        values["out_dir"] = arguments.out_dir
+    result = job(_session(arguments), arguments.data_dir, **values)
+    if arguments.out_dir:
+        result = write_table(result, arguments.out_dir, f"{job.__name__}_result")
+    result.show(arguments.rows)
+
+
+def _batch(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
     run = run_batch(spark, arguments.input_dir, arguments.out_dir, dict(arguments.file), arguments.multiline)
     for name in (PROJECTS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, HIGHEST_BILLED, HIGHEST_ROI):
         print(name)
-        run.outputs[name].show(arguments.rows, truncate=False)
+        run.outputs[name].show(arguments.rows, truncate=60)
     run.summary.show(len(run.outputs), truncate=False)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = find_jobs()[arguments.job]
-    publishes = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data_dir, **({"out_dir": arguments.out_dir} if publishes else {}))
-    if arguments.out_dir:
-        result = write_table(result, arguments.out_dir, f"{arguments.job}_result")
-    result.show(arguments.rows)
+def _load_database(arguments: argparse.Namespace) -> None:
+    if PASSWORD_VARIABLE not in os.environ:
+        raise argparse.ArgumentTypeError(f"put the database password into {PASSWORD_VARIABLE}")
+    connect = database.bolt(arguments.uri, arguments.user, os.environ[PASSWORD_VARIABLE], arguments.database)
+    outbox = materialize(database.pack_transactions(read_graph(_session(arguments), arguments.graph_dir)))
+    if arguments.wipe:
+        database.wipe(connect)
+    load_id = arguments.load_id or uuid4().hex
+    print(f"If this load stops, resume it with --load-id {load_id}")
+    database.send_transactions(outbox, connect, load_id, arguments.connections)
+    database.summarize(outbox).show(arguments.rows)
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
+def _options(job: Job) -> dict[str, inspect.Parameter]:
+    return {name: option for name, option in inspect.signature(job).parameters.items() if option.annotation in _READERS}
+
+
+def _option_values(job: Job, texts: Mapping[str, str]) -> dict:
+    options = _options(job)
+    if unknown := sorted(texts.keys() - options.keys()):
+        raise argparse.ArgumentTypeError(f"there is no option {unknown[0]!r}; see 'billweave describe {job.__name__}'")
+    try:
+        return {name: _READERS[options[name].annotation](text) for name, text in texts.items()}
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
-    common.add_argument(
-        "--conf", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
-    )
-    common.add_argument("--rows", type=int, default=20, help="how many rows to show of a table (default: 20)")
+    repeatable = {"action": "append", "default": []}
+    spark = argparse.ArgumentParser(add_help=False)
+    spark.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
+    spark.add_argument("--conf", type=_assignment, metavar="NAME=VALUE", help="a Spark setting", **repeatable)
+    spark.add_argument("--rows", type=int, default=20, help="how many rows to show of a table (default: 20)")
 
     parser = argparse.ArgumentParser(prog="billweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs and what each does")
+    commands.add_parser("list", help="list the jobs").set_defaults(action=_list)
+
+    describe = commands.add_parser("describe", help="say what a job does, and which options it has")
+    describe.add_argument("job", type=_job, help="a name from 'billweave list'")
+    describe.set_defaults(action=_describe)
 
-    batch = commands.add_parser("batch", parents=[common], help="from four CSV feeds to extracts, answers and graph")
+    run = commands.add_parser("run", parents=[spark], help="run one job and show its result")
+    run.add_argument("job", type=_job, help="a name from 'billweave list'")
+    run.add_argument("data_dir", help="folder holding the input tables")
+    run.add_argument("out_dir", nargs="?", help="folder for the job's tables and for <job>_result")
+    run.add_argument("--set", type=_assignment, metavar="NAME=VALUE", help="an option of the job", **repeatable)
+    run.set_defaults(action=_run)
+
+    batch = commands.add_parser("batch", parents=[spark], help="from four CSV feeds to extracts, answers and graph")
     batch.add_argument("input_dir", help=f"folder holding {', '.join(f'{name}.csv' for name in FEEDS)}")
     batch.add_argument("out_dir", help="folder whose outputs are overwritten")
-    batch.add_argument(
-        "--file", type=_feed_file, action="append", default=[], metavar="FEED=NAME", help="a feed's own file name"
-    )
+    batch.add_argument("--file", type=_feed_file, metavar="FEED=NAME", help="a feed's own file name", **repeatable)
     batch.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,
@@ -81,11 +146,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     batch.set_defaults(action=_batch)
 
-    run = commands.add_parser("run", parents=[common], help="run one job and show its result")
-    run.add_argument("job", type=_job_name, help="a name from 'billweave list'")
-    run.add_argument("data_dir", help="folder holding the input tables")
-    run.add_argument("out_dir", nargs="?", help="folder for the job's tables and for <job>_result")
-    run.set_defaults(action=_run)
+    load = commands.add_parser("load-database", parents=[spark], help="send a rebuilt graph to a graph database")
+    load.add_argument("graph_dir", help="folder of the graph's tables, such as <out_dir>/graph of a batch run")
+    load.add_argument("uri", help="the database's Bolt address")
+    load.add_argument("user", help=f"who logs in, with the password in {PASSWORD_VARIABLE}")
+    load.add_argument("--database", help="which database on that server; by default the user's own")
+    load.add_argument("--wipe", action="store_true", help="first delete what earlier loads put there")
+    load.add_argument("--load-id", help="the id of a load that stopped, to finish it without adding hours twice")
+    load.add_argument("--connections", type=int, default=database.CONNECTIONS, help="how many to use at once")
+    load.set_defaults(action=_load_database)
     return parser
 
 
@@ -103,7 +172,8 @@ def _feed_file(text: str) -> tuple[str, str]:
     return feed, file_name
 
 
-def _job_name(name: str) -> str:
-    if name not in find_jobs():
+def _job(name: str) -> Job:
+    jobs = find_jobs()
+    if name not in jobs:
         raise argparse.ArgumentTypeError(f"there is no job {name!r}; see 'billweave list'")
-    return name
+    return jobs[name]

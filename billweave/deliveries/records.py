@@ -1,20 +1,33 @@
-"""From delivered files to their lines and fields.
-
-Every function takes rows of ``export_files``. Files are parsed where they are read; their text is
-not shuffled to do so.
-"""
+"""From delivered files, which are the rows of ``export_files``, to their lines and fields."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions.csv_text import first_line, record_fields, split_lines, split_record, typed_value
+from billweave.sources.paths import size_in_bytes
 from billweave.sources.schemas import FEEDS, Feed
+from billweave.sources.tables import read_table, table_path
 
 SKIPPED_FILES_SCHEMA = "file_id bigint, feed string, file_name string, reason string"
 QUARANTINED_LINES_SCHEMA = "file_id bigint, line_no bigint, problem string, line string"
 
+# Parquet's usual row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files, spread over all cores, since parsing them costs far more than reading.
+
+    A table with a row group for every core is spread already, and its text is not shuffled.
+    """
+    files = read_table(spark, data_dir, "export_files")
+    cores = spark.sparkContext.defaultParallelism
+    if size_in_bytes(spark, table_path(data_dir, "export_files")) >= cores * ROW_GROUP_BYTES:
+        return files
+    return files.repartition(cores, "file_id")
+
 
 def arrival() -> Column:
     """A struct that orders files as they arrived."""

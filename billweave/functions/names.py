@@ -1,24 +1,23 @@
 """Comparing names regardless of how they were typed."""
 
 import string
-import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalisation, but it ships with the ICU library that has.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def name_key(name: Column | str) -> Column:
     """The name in Unicode form NFKC and lower case, with single inner spaces and no outer ones.
 
-    Accents and punctuation are kept. Spark has no Unicode normalisation, so that one step runs in
-    Python on Arrow batches; apply this to distinct names rather than to every row of a feed.
+    Accents and punctuation are kept, and the machine's locale plays no part. Normalising is not
+    compiled like other expressions, so apply this to distinct names rather than to a whole feed.
     """
-
-    @F.udf("string", useArrow=True)
-    def fold(text: str | None) -> str | None:
-        return None if text is None else unicodedata.normalize("NFKC", text).lower()
-
-    return F.trim(F.regexp_replace(fold(name), r"[ \t\r\n]+", " "))
+    composed = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), name, F.lit(True))
+    lower = F.lower(F.collate(F.when(F.isnotnull(name), composed), "UNICODE"))
+    return F.trim(F.regexp_replace(F.collate(lower, "UTF8_BINARY"), r"[ \t\r\n]+", " "))
 
 
 def ascii_lower(text: Column | str) -> Column:

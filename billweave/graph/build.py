@@ -7,7 +7,7 @@ Expenses add nothing to the graph.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.functions.nulls import present
@@ -18,6 +18,8 @@ from billweave.graph.model import (
     HAS_INVOICE,
     INVOICE,
     NODE_KEYS,
+    OWN_EDGE_TYPES,
+    OWN_LABELS,
     OWNS,
     PROJECT,
     WORKED_FOR,
@@ -26,7 +28,8 @@ from billweave.graph.model import (
 )
 from billweave.operators.joins import join_skewed, union_all
 from billweave.session import run_together
-from billweave.sources.scratch import discard, materialize
+from billweave.sources.paths import join_path
+from billweave.sources.scratch import discard, materialize, materialize_all
 from billweave.sources.tables import write_table, write_tables
 
 # The columns without which a feed's row cannot be merged into the graph.
@@ -93,10 +96,16 @@ def hours_on_projects(assignments: DataFrame) -> DataFrame:
 
 
 def build_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame) -> PropertyGraph:
-    """The graph of three cleaned feeds, not yet computed."""
+    """The graph of three cleaned feeds, not yet computed. Each table reads only what it needs of them."""
     return _from_facts(ownership_facts(projects), billing_facts(invoices), assignment_facts(time_entries))
 
 
+def compute_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame) -> PropertyGraph:
+    """``build_graph`` for callers that use every table: each feed is read once, now."""
+    facts = materialize_all(ownership_facts(projects), billing_facts(invoices), assignment_facts(time_entries))
+    return _from_facts(*facts)
+
+
 def _from_facts(ownership: DataFrame, billing: DataFrame, assignments: DataFrame) -> PropertyGraph:
     projects = known_projects(ownership)
     # Time booked on an unlisted project still makes WORKED_FOR, but neither a project nor WORKED_ON.
@@ -140,6 +149,14 @@ def rebuild_graph(
     return PropertyGraph({name: stored[name] for name in graph.nodes}, {name: stored[name] for name in graph.edges})
 
 
+def read_graph(spark: SparkSession, folder: str) -> PropertyGraph:
+    """The graph that ``rebuild_graph`` left in a folder."""
+    nodes, edges = (
+        {name: spark.read.parquet(join_path(folder, name)) for name in names} for names in (OWN_LABELS, OWN_EDGE_TYPES)
+    )
+    return PropertyGraph(nodes, edges)
+
+
 def rejected_rows(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct raw rows that lack a key, with their ``feed`` and the first ``missing_key``.
 

@@ -1,9 +1,9 @@
 """Loading the property graph into an external database that speaks Cypher.
 
 Spark works out the distinct nodes and edges and packs them into transactions, which it writes to an
-*outbox* table. Executors then send the outbox, nodes before edges. Every statement can be run any
-number of times with the same effect, so neither a retried transaction nor a task that is run again
-on another executor adds hours twice.
+*outbox* table. Executors then send the outbox, nodes before edges. The statements can be repeated
+safely, so neither a retried transaction nor a task that is run again on another executor adds
+hours twice.
 """
 
 import json
@@ -15,78 +15,46 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from billweave.graph import cypher
 from billweave.graph.build import keys_of
-from billweave.graph.model import (
-    BELONGS_TO,
-    COMPANY,
-    CUSTOMER,
-    EDGE_ENDS,
-    HAS_INVOICE,
-    NODE_KEYS,
-    OWN_LABELS,
-    OWNS,
-    WORKED_FOR,
-    WORKED_ON,
-    PropertyGraph,
-)
+from billweave.graph.model import BELONGS_TO, CUSTOMER, WORKED_FOR, PropertyGraph
 from billweave.operators.joins import union_all
 
-# Runs one statement with its parameters as one transaction, and raises if that fails.
-RunTransaction = Callable[[str, dict], None]
+# Runs and commits one statement with its parameters and returns its rows, or raises.
+RunStatement = Callable[[str, dict], list[dict]]
 # Opens a connection. It is called on the executors, so it must be picklable.
-Connect = Callable[[], AbstractContextManager[RunTransaction]]
+Connect = Callable[[], AbstractContextManager[RunStatement]]
 
 ROWS_PER_TRANSACTION = 2_000
+CONNECTIONS = 8
 
 
-def _node(variable: str, label: str) -> str:
-    """The pattern of the node whose key is in ``row``. JSON has neither dates nor NaN, so both are text."""
-    conversions = {"invoice_date": "date(row.invoice_date)", "invoice_amount": "toFloat(row.invoice_amount)"}
-    key = ", ".join(f"{name}: {conversions.get(name, f'row.{name}')}" for name in NODE_KEYS[label])
-    return f"({variable}:{label} {{{key}}})"
+class WipeBlockedError(RuntimeError):
+    """Another application's edge hangs on a node that the wipe would delete."""
 
 
-def _merge_edge(edge_type: str) -> str:
-    start, end = EDGE_ENDS[edge_type]
-    return f"MATCH {_node('a', start)} MATCH {_node('b', end)} MERGE (a)-[edge:{edge_type}]->(b)"
+def wipe(connect: Connect) -> None:
+    """Delete what the feeds put into the database; nothing at all if another edge depends on it.
 
-
-_CLAUSES = {
-    **{label: f"MERGE {_node('a', label)}" for label in OWN_LABELS},
-    CUSTOMER: f"MERGE {_node('a', CUSTOMER)} ON CREATE SET a.lat = toFloat(row.lat), a.lon = toFloat(row.lon)",
-    **{edge_type: _merge_edge(edge_type) for edge_type in (OWNS, HAS_INVOICE, WORKED_FOR)},
-    # A load brings one total per edge, and the edge lists the loads it has had. Rewriting that
-    # list first takes the edge's write lock, so that two attempts cannot both find it unapplied.
-    WORKED_ON: (
-        f"{_merge_edge(WORKED_ON)} ON CREATE SET edge.hours = 0.0 "
-        "SET edge.loads = coalesce(edge.loads, []) "
-        "WITH edge, row WHERE NOT $load_id IN edge.loads "
-        "SET edge.hours = edge.hours + toFloat(row.hours), edge.loads = edge.loads + $load_id"
-    ),
-    BELONGS_TO: f"MATCH {_node('a', CUSTOMER)}-[:{OWNS}]->(b:{COMPANY}) MERGE (a)-[:{BELONGS_TO}]->(b)",
-}
-
-# The steps of a load in the order in which they must be sent, each with its statement.
-STATEMENTS = {step: f"UNWIND $rows AS row {clauses}" for step, clauses in _CLAUSES.items()}
-
-# Without these every merge would scan all nodes of its label.
-INDEX_STATEMENTS = [
-    f"CREATE INDEX IF NOT EXISTS FOR (n:{label}) ON ({', '.join(f'n.{name}' for name in NODE_KEYS[label])})"
-    for label in OWN_LABELS
-]
+    A wipe that stopped part way is finished by running it again.
+    """
+    with connect() as run:
+        if blocking := run(cypher.FIND_BLOCKING_EDGE, {}):
+            raise WipeBlockedError(f"Nothing was deleted: a {blocking[0]['edge_type']} edge would lose a node")
+        for statement in cypher.WIPE:
+            run(statement, {})
 
 
 def pack_transactions(graph: PropertyGraph, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> DataFrame:
     """The outbox: per transaction its ``step``, ``row_count`` and ``rows_json``. Store it before sending."""
     steps = {**graph.nodes, **graph.edges, BELONGS_TO: keys_of(graph.edges[WORKED_FOR], CUSTOMER)}
     rows = union_all(
-        table.select(F.lit(step).alias("step"), F.to_json(F.struct("*")).alias("row"))
-        for step, table in steps.items()
+        table.select(F.lit(step).alias("step"), F.to_json(F.struct("*")).alias("row")) for step, table in steps.items()
     )
-    # Sorted partitions make the numbering repeatable. Cutting it bounds each transaction's size.
-    numbered = rows.repartition("row").sortWithinPartitions("step", "row")
+    # Sorting makes a retried task number its rows alike, and puts a hub's edges into the same transactions.
     return (
-        numbered.withColumn("transaction", F.expr(f"monotonically_increasing_id() DIV {rows_per_transaction}"))
+        rows.sortWithinPartitions("step", "row")
+        .withColumn("transaction", F.expr(f"monotonically_increasing_id() DIV {rows_per_transaction}"))
         .groupBy("step", "transaction")
         .agg(
             F.count("*").alias("row_count"),
@@ -99,7 +67,7 @@ def send_transactions(
     outbox: DataFrame,
     connect: Connect,
     load_id: str,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     attempts: int = 5,
     first_pause_seconds: float = 1.0,
 ) -> None:
@@ -130,22 +98,27 @@ def send_transactions(
             (statement, {"rows": json.loads(row.rows_json), "load_id": load_id}) for row in packed
         )
 
-    send((statement, {}) for statement in INDEX_STATEMENTS)
-    for step, statement in STATEMENTS.items():
+    send((statement, {}) for statement in cypher.CREATE_INDEXES)
+    for step, statement in cypher.LOAD.items():
         transactions = outbox.where(F.col("step") == step).repartition(connections, "transaction")
         transactions.foreachPartition(sender(statement))
 
 
+def summarize(outbox: DataFrame) -> DataFrame:
+    """The transactions and rows of each step."""
+    return outbox.groupBy("step").agg(F.count("*").alias("transaction_count"), F.sum("row_count").alias("row_count"))
+
+
 def bolt(uri: str, user: str, password: str, database: str | None = None) -> Connect:
     """Connections over the Bolt protocol. They need the ``neo4j`` package on every machine."""
 
     @contextmanager
-    def connect() -> Iterator[RunTransaction]:
+    def connect() -> Iterator[RunStatement]:
         try:
             from neo4j import GraphDatabase
         except ImportError as error:
             raise ImportError("Install billweave[bolt] to load a graph database over Bolt") from error
-        with GraphDatabase.driver(uri, auth=(user, password)) as client:
-            yield lambda statement, parameters: client.execute_query(statement, parameters, database_=database)
+        with GraphDatabase.driver(uri, auth=(user, password)) as client, client.session(database=database) as session:
+            yield lambda statement, parameters: session.run(statement, parameters).data()
 
     return connect

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from billweave.functions.nulls import present
 from billweave.functions.numbers import strict_sum
 from billweave.graph.model import (
+    ALWAYS_WIPED,
     BELONGS_TO,
     COMPANY,
     CUSTOMER,
     EDGE_KEY,
-    HAS_INVOICE,
     OWN_LABELS,
     OWNS,
     PROJECT,
-    WORKED_FOR,
-    WORKED_ON,
     StoredGraph,
 )
 from billweave.graph.store import EDGES, NODES, GraphStore, unused_edge_ids, unused_node_ids
-from billweave.operators.joins import join_skewed, union_all
+from billweave.operators.joins import join_skewed
 from billweave.sources.scratch import discard, materialize, materialize_counted
 
 
@@ -47,7 +45,7 @@ def wipe(store: GraphStore) -> Wipe:
     """
     graph, commit = store.current(), store.begin()
     is_own = F.col("node_label").isin(*OWN_LABELS)
-    other_types = graph.edges.where(~F.col("edge_type").isin(HAS_INVOICE, WORKED_FOR, WORKED_ON))
+    other_types = graph.edges.where(~F.col("edge_type").isin(*ALWAYS_WIPED))
     # Only nodes that are to go lend their label here, so any label marks an end that would be lost.
     ends = StoredGraph(graph.nodes.where(is_own), other_types).edges_with_labels("left")
     at_customer = F.col("src_label").eqNullSafe(CUSTOMER) | F.col("dst_label").eqNullSafe(CUSTOMER)
@@ -83,7 +81,7 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
         .join(existing, EDGE_KEY, "left_anti")
     )
     ids = unused_edge_ids(graph)
-    edges = commit.write(EDGES, union_all([graph.edges, ids.assign(created, "edge_id", EDGE_KEY)]))
+    edges = store.add_edges(commit, ids.assign(created, "edge_id", EDGE_KEY))
     commit.publish()
     return (
         StoredGraph(graph.nodes, edges)
@@ -100,7 +98,7 @@ def append_projects(store: GraphStore, raw_projects: DataFrame) -> DataFrame:
     created = ids.assign(raw_projects.distinct(), "node_id", raw_projects.columns).select(
         "node_id", F.lit(PROJECT).alias("node_label"), F.col("project_name").alias("node_name")
     )
-    nodes = commit.write(NODES, union_all([graph.nodes, created]))
+    nodes = store.add_nodes(commit, created)
     commit.publish()
     message = F.concat("node_name", F.lit(", from node "), F.col("node_id").cast("string"))
     return nodes.where(ids.holds("node_id")).select(

@@ -5,6 +5,7 @@ several stored nodes have one key, each gets the edge. Merging the same rows aga
 but it does add their hours again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,70 +54,77 @@ class Merged:
 
 def merge_projects(store: GraphStore, raw_projects: DataFrame) -> Merged:
     """Upsert customers, projects and OWNS edges. Only a newly created customer is given a location."""
-    ownership = materialize(build.ownership_facts(clean(raw_projects)))
-    addition = PropertyGraph(
-        nodes={CUSTOMER: build.customer_nodes(ownership), PROJECT: build.known_projects(ownership)},
-        edges={OWNS: ownership.drop("location")},
-    )
-    merged = merge(store, addition, build.rejected_rows({"projects": raw_projects}))
-    discard(ownership)
-    return merged
+
+    def addition(ownership: DataFrame) -> PropertyGraph:
+        return PropertyGraph(
+            nodes={CUSTOMER: build.customer_nodes(ownership), PROJECT: build.known_projects(ownership)},
+            edges={OWNS: ownership.drop("location")},
+        )
+
+    rejects = build.rejected_rows({"projects": raw_projects})
+    return _merge(store, build.ownership_facts(clean(raw_projects)), addition, rejects)
 
 
 def merge_invoices(store: GraphStore, raw_invoices: DataFrame) -> Merged:
     """Upsert customers, invoices and HAS_INVOICE edges."""
-    billing = materialize(build.billing_facts(clean(raw_invoices)))
-    addition = PropertyGraph(
-        nodes={label: build.keys_of(billing, label) for label in (CUSTOMER, INVOICE)},
-        edges={HAS_INVOICE: billing},
-    )
-    merged = merge(store, addition, build.rejected_rows({"invoices": raw_invoices}))
-    discard(billing)
-    return merged
+
+    def addition(billing: DataFrame) -> PropertyGraph:
+        return PropertyGraph(
+            nodes={label: build.keys_of(billing, label) for label in (CUSTOMER, INVOICE)},
+            edges={HAS_INVOICE: billing},
+        )
+
+    rejects = build.rejected_rows({"invoices": raw_invoices})
+    return _merge(store, build.billing_facts(clean(raw_invoices)), addition, rejects)
 
 
 def merge_time_entries(store: GraphStore, raw_entries: DataFrame) -> Merged:
     """Upsert employees, customers and WORKED_FOR edges, and add hours on the projects already stored."""
-    assignments = materialize(build.assignment_facts(clean(raw_entries)))
-    addition = PropertyGraph(
-        nodes={label: build.keys_of(assignments, label) for label in (EMPLOYEE, CUSTOMER)},
-        edges={
-            WORKED_FOR: build.keys_of(assignments, EMPLOYEE, CUSTOMER),
-            WORKED_ON: build.hours_on_projects(assignments),
-        },
-    )
-    merged = merge(store, addition, build.rejected_rows({"time_entries": raw_entries}))
-    discard(assignments)
-    return merged
-
-
-def merge(store: GraphStore, addition: PropertyGraph, rejects: DataFrame) -> Merged:
-    """Publish the stored graph plus an addition as the next version, with the rejects quarantined in it.
-
-    An edge of the addition whose end is neither stored nor among its nodes is left out.
+
+    def addition(assignments: DataFrame) -> PropertyGraph:
+        return PropertyGraph(
+            nodes={label: build.keys_of(assignments, label) for label in (EMPLOYEE, CUSTOMER)},
+            edges={
+                WORKED_FOR: build.keys_of(assignments, EMPLOYEE, CUSTOMER),
+                WORKED_ON: build.hours_on_projects(assignments),
+            },
+        )
+
+    rejects = build.rejected_rows({"time_entries": raw_entries})
+    return _merge(store, build.assignment_facts(clean(raw_entries)), addition, rejects)
+
+
+def _merge(
+    store: GraphStore, facts: DataFrame, addition_from: Callable[[DataFrame], PropertyGraph], rejects: DataFrame
+) -> Merged:
+    """Publish the stored graph plus what a feed's facts add as the next version, with the rejects in it.
+
+    An added edge whose end is neither stored nor among the added nodes is left out.
     """
     graph, commit = store.current(), store.begin()
-    prepared = run_together(
-        commit.spark,
-        {
-            NODES: partial(unused_node_ids, graph),
-            EDGES: partial(unused_edge_ids, graph),
-            build.REJECTS: partial(commit.write, build.REJECTS, build.as_quarantine(rejects)),
-        },
-    )
-    node_ids, edge_ids = prepared[NODES], prepared[EDGES]
+    preparations = {
+        "facts": partial(materialize, facts),
+        "node_ids": partial(unused_node_ids, graph),
+        "edge_ids": partial(unused_edge_ids, graph),
+        "rejects": partial(commit.write, build.REJECTS, build.as_quarantine(rejects)),
+    }
+    facts, node_ids, edge_ids, _ = run_together(commit.spark, preparations).values()
+    addition = addition_from(facts)
 
     missing = union_all(_missing_nodes(graph, label, nodes) for label, nodes in addition.nodes.items())
-    nodes = commit.write(NODES, union_all([graph.nodes, node_ids.assign(missing, "node_id", missing.columns)]))
+    nodes = store.add_nodes(commit, node_ids.assign(missing, "node_id", missing.columns))
 
     with_nodes = StoredGraph(nodes, graph.edges)
     wanted = {name: _between_ids(with_nodes, name, edges) for name, edges in addition.edges.items()}
-    kept = _add_hours(graph.edges, wanted[WORKED_ON]) if WORKED_ON in wanted else graph.edges
     existing = graph.edges.where(F.col("edge_type").isin(*wanted)).select(*EDGE_KEY).distinct()
-    created = union_all(wanted.values()).join(existing, EDGE_KEY, "left_anti")
-    edges = commit.write(EDGES, union_all([kept, edge_ids.assign(created, "edge_id", EDGE_KEY)]))
+    created = edge_ids.assign(union_all(wanted.values()).join(existing, EDGE_KEY, "left_anti"), "edge_id", EDGE_KEY)
+    if WORKED_ON in wanted:
+        edges = commit.write(EDGES, union_all([_add_hours(graph.edges, wanted[WORKED_ON]), created]))
+    else:
+        edges = store.add_edges(commit, created)
 
     commit.publish()
+    discard(facts)
     return Merged(StoredGraph(nodes, edges), node_ids, edge_ids)
 
 

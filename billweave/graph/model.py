@@ -16,8 +16,12 @@ WORKED_FOR = "WORKED_FOR"
 WORKED_ON = "WORKED_ON"
 BELONGS_TO = "BELONGS_TO"
 
-# The labels that the feeds give rise to. Companies are put into the store by other applications.
+# The labels and edge types that the feeds give rise to. Companies come from other applications.
 OWN_LABELS = (CUSTOMER, PROJECT, INVOICE, EMPLOYEE)
+OWN_EDGE_TYPES = (OWNS, HAS_INVOICE, WORKED_FOR, WORKED_ON)
+
+# A wipe deletes every edge of these types. Companies own each other too, so OWNS goes only at a customer.
+ALWAYS_WIPED = (HAS_INVOICE, WORKED_FOR, WORKED_ON)
 
 # Neither a project's nor an invoice's key includes the customer, so customers can share such a node.
 NODE_KEYS = {

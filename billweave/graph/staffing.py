@@ -100,15 +100,17 @@ def broker_scores(time_entries: DataFrame, sample_size: int = 64, seed: int = 1)
     network from a uniform sample of starting nodes (Brandes and Pich, "Centrality estimation in
     large networks", 2007). The estimate is unbiased, and exact once the sample holds every node.
     """
-    links = materialize(_network(time_entries))
-    nodes, node_count = materialize_counted(links.groupBy("node").agg(F.count("*").alias("customer_count")))
-    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(sample_size)
+    # Every link is followed once per starting node, so the search carries hashes instead of names.
+    hashes = [F.xxhash64(end).alias(end) for end in ("node", "neighbour")]
+    named = materialize(_network(time_entries).select(F.col("node").alias("name"), *hashes))
+    nodes, node_count = materialize_counted(named.groupBy("name", "node").agg(F.count("*").alias("customer_count")))
+    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "name"), "name").limit(sample_size)
     pairs_seen = max(min(sample_size, node_count) * (node_count - 1) * (node_count - 2), 1) / max(node_count, 1)
     return (
-        nodes.where(F.col("node").startswith(f"{EMPLOYEE}:"))
-        .join(path_shares(links, sample.selectExpr("node AS source")), "node", "left")
+        nodes.where(F.col("name").startswith(f"{EMPLOYEE}:"))
+        .join(path_shares(named.drop("name"), sample.selectExpr("node AS source")), "node", "left")
         .select(
-            _name_in("node").alias("employee_name"),
+            _name_in("name").alias("employee_name"),
             "customer_count",
             (or_zero("share") / pairs_seen).alias("broker_score"),
         )

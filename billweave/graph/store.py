@@ -1,27 +1,27 @@
 """The stored graph, changed one whole version at a time."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.graph.model import StoredGraph
 from billweave.operators.ids import IdRange, unused_ids
 from billweave.sources.commits import Commit, CommitLog
+from billweave.sources.paths import join_path
 from billweave.sources.schemas import EDGES_SCHEMA, NODES_SCHEMA
 from billweave.sources.tables import empty_table, read_table
 
 NODES, EDGES = "nodes", "edges"
 
-
-def read_stored_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
-    """The graph in the tables ``stored_nodes`` and ``stored_edges``."""
-    return StoredGraph(read_table(spark, data_dir, "stored_nodes"), read_table(spark, data_dir, "stored_edges"))
+# Where in their output folder the jobs that change the graph keep its versions.
+STORE_FOLDER = "graph_store"
 
 
 class GraphStore:
     """Successive versions of a graph under one folder, starting from ``initial`` or from nothing.
 
-    A change writes new ``nodes``, ``edges`` or both into a commit and then publishes it, so a stop
-    leaves either the old graph or the new one. The initial tables are never written to.
+    A change writes into a commit and then publishes it, so a stop leaves either the old graph or
+    the new one. The initial tables are never written to: the first change to one copies it into
+    the store, and from then on a change that only adds nodes or edges writes just those.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: StoredGraph | None = None):
@@ -30,16 +30,32 @@ class GraphStore:
 
     def current(self) -> StoredGraph:
         """The graph as last published."""
-        nodes = self._log.last_version(NODES, NODES_SCHEMA)
-        edges = self._log.last_version(EDGES, EDGES_SCHEMA)
         return StoredGraph(
-            self._initial.nodes if nodes is None else nodes, self._initial.edges if edges is None else edges
+            self._log.last_version(NODES, NODES_SCHEMA) or self._initial.nodes,
+            self._log.last_version(EDGES, EDGES_SCHEMA) or self._initial.edges,
         )
 
     def begin(self) -> Commit:
-        """A commit for the next version."""
+        """A commit for the next version. Writing ``nodes`` or ``edges`` into it replaces them all."""
         return self._log.begin()
 
+    def add_nodes(self, commit: Commit, nodes: DataFrame) -> DataFrame:
+        """Write new nodes into the commit, and return all nodes of that version."""
+        return self._log.extend(commit, NODES, self.current().nodes, nodes)
+
+    def add_edges(self, commit: Commit, edges: DataFrame) -> DataFrame:
+        """Write new edges into the commit, and return all edges of that version."""
+        return self._log.extend(commit, EDGES, self.current().edges, edges)
+
+
+def read_stored_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
+    """The graph in a folder: the last version published there, or else ``stored_nodes`` and ``stored_edges``."""
+    log = CommitLog(spark, join_path(data_dir, STORE_FOLDER))
+    return StoredGraph(
+        log.last_version(NODES, NODES_SCHEMA) or read_table(spark, data_dir, "stored_nodes"),
+        log.last_version(EDGES, EDGES_SCHEMA) or read_table(spark, data_dir, "stored_edges"),
+    )
+
 
 def unused_node_ids(graph: StoredGraph) -> IdRange:
     """Ids for new nodes. The ends of dangling edges count as used, or a new node would inherit the edge."""

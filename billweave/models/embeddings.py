@@ -1,5 +1,7 @@
 """Vectors for the graph's customers, projects and employees, close where they share work."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -27,17 +29,19 @@ def embed_nodes(graph: StoredGraph, dimensions: int = 64, steps: int = 4, seed:
     axes = range(dimensions)
 
     noise = _array(f"xxhash64(node, {seed}, {axis}) / {2.0**63}D" for axis in axes)
-    vectors = links.groupBy("node").agg(F.count("*").alias("degree")).withColumn("vector", noise)
-    node_count = 0
+    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
+    vectors, node_count = materialize_counted(degrees.withColumn("vector", noise))
+    weight = 1 / (_length("vector", axes) * F.sqrt("degree"))
+    weighted_sum = _array(f"sum(vector[{i}] * weight)" for i in axes)
     for _ in range(steps):
         finished = vectors
-        weight = 1 / (_length("vector", axes) * F.sqrt("degree"))
-        vectors, node_count = materialize_counted(
+        vectors = materialize(
             join_skewed(links, vectors.withColumn("weight", weight), "node")
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), _array(f"sum(vector[{i}] * weight)" for i in axes).alias("vector"))
+            .agg(F.count("*").alias("degree"), weighted_sum.alias("vector"))
         )
         discard(finished)
+    discard(links)
 
     embedded = vectors.withColumn("length", _length("vector", axes)).select(
         F.col("node").alias("node_id"), _array(f"vector[{i}] / length" for i in axes).alias("embedding")
@@ -55,7 +59,7 @@ def _layout(embedded: DataFrame) -> dict[str, Column]:
     }
 
 
-def _array(elements) -> Column:
+def _array(elements: Iterable[str]) -> Column:
     """An array written out element by element, which unlike ``transform`` is compiled."""
     return F.expr(f"array({', '.join(elements)})")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billweave.functions.nulls import present
 from billweave.functions.numbers import or_zero
 from billweave.graph.model import OWNS, WORKED_FOR, WORKED_ON, StoredGraph
-from billweave.operators.joins import join_skewed, union_all
+from billweave.operators.joins import join_skewed, numbered_copies, union_all
 from billweave.operators.ordered import top_per_group, with_running_sums
 from billweave.operators.propagation import propagate_labels
 from billweave.sources.scratch import materialize, materialize_all
@@ -32,24 +32,14 @@ def suggest_staff(graph: StoredGraph, count: int = 5) -> DataFrame:
         graph.links(WORKED_FOR).where(present(*_PAIR)).select(*_PAIR, F.lit(1).alias("weight")).distinct(),
         _on_own_projects(graph),
     )
-    _, teams = propagate_labels(links, "customer_name", "employee_name", TEAM_FINDING_STEPS)
-    employees = materialize(
-        links.groupBy("employee_name").agg(F.count("*").alias("clients")).join(teams.toDF("employee_name", "team"), "employee_name")
-    )
+    employees = materialize(_employees_in_teams(links))
+    placed = join_skewed(links, employees, "employee_name")
     team_staff, staff = materialize_all(
-        join_skewed(links, employees, "employee_name").groupBy("customer_name", "team").agg(F.count("*").alias("known")),
+        placed.groupBy("customer_name", "team").agg(F.count("*").alias("known")),
         links.groupBy("customer_name").agg(F.count("*").alias("staff")),
     )
-
-    # The whole firm counts as one more team, the one with a null name.
-    pool = F.struct("team").alias("pool")
-    members = union_all([employees, employees.drop("team")]).select(pool, "employee_name", "clients")
-    ranked = with_running_sums(members, ["pool"], [F.desc("clients"), "employee_name"], {"place": F.lit(1)})
-    places = union_all([team_staff, staff.withColumnRenamed("staff", "known")]).select(
-        "customer_name", pool, F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("place")
-    )
     shortlist = (
-        union_all([join_skewed(places, ranked, ["pool", "place"]), on_projects, links])
+        union_all([_first_of_each_team(employees, team_staff, staff, count), on_projects, links])
         .groupBy(*_PAIR)
         .agg(or_zero(F.max("on_project")).alias("on_project"), F.max("weight").isNull().alias("is_new"))
         .where("is_new")
@@ -71,6 +61,26 @@ def with_confirmation(suggestions: DataFrame, time_entries: DataFrame) -> DataFr
     return checked.select(*suggestions.columns, "confirmed")
 
 
+def _employees_in_teams(links: DataFrame) -> DataFrame:
+    """Each employee's number of ``clients`` and ``team``."""
+    _, teams = propagate_labels(links, "customer_name", "employee_name", TEAM_FINDING_STEPS)
+    employees = links.groupBy("employee_name").agg(F.count("*").alias("clients"))
+    return employees.join(teams.withColumnRenamed("label", "team"), "employee_name")
+
+
+def _first_of_each_team(employees: DataFrame, team_staff: DataFrame, staff: DataFrame, count: int) -> DataFrame:
+    """For each client, so many of the busiest of each team it uses that ``count`` are sure to be new to it.
+
+    The whole firm counts as one more team, the one with a null name.
+    """
+    pool = F.struct("team").alias("pool")
+    members = union_all([employees, employees.drop("team")]).select(pool, "employee_name", "clients")
+    ranked = with_running_sums(members, ["pool"], [F.desc("clients"), "employee_name"], {"place": F.lit(1)})
+    used = union_all([team_staff, staff.withColumnRenamed("staff", "known")]).select("customer_name", pool, "known")
+    places = numbered_copies(used, F.col("known") + count, "place")
+    return join_skewed(places, ranked, ["pool", "place"]).select(*_PAIR)
+
+
 def _on_own_projects(graph: StoredGraph) -> DataFrame:
     """Who worked on whose projects. A project name with several owners says nothing about the client."""
     sole_owners = (

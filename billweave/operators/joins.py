@@ -1,11 +1,15 @@
 """Combining tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billweave.session import shuffle_partitions
+
+COPIES_PER_BLOCK = 100_000
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split among tasks.
@@ -27,3 +31,25 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``output_name`` and ``row_count``, even if that is 0."""
+    count = F.count("*").alias("row_count")
+    return union_all(rows.agg(F.lit(name).alias("output_name"), count) for name, rows in tables.items())
+
+
+def numbered_copies(rows: DataFrame, copies: Column, number: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each row as often as ``copies`` says, at least once, numbered from 1 in the column ``number``.
+
+    This turns "the first so many" into an equi-join. The copies are made in blocks that are dealt
+    out to all tasks, so one row may have billions.
+    """
+    firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(block)))
+    numbers = F.explode(F.sequence("_first", F.least(F.col("_first") + (block - 1), copies)))
+    return (
+        rows.withColumn("_first", firsts)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+        .withColumn(number, numbers)
+        .drop("_first")
+    )

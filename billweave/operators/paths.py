@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions.numbers import or_zero
-from billweave.operators.joins import join_skewed
+from billweave.operators.joins import join_skewed, union_all
 from billweave.sources.scratch import discard, materialize, materialize_counted, read_together
 
 _PLACE = ["source", "node"]
@@ -28,15 +27,16 @@ def path_shares(links: DataFrame, sources: DataFrame) -> DataFrame:
     passed back one step at a time from the far end of the search. The links must be symmetric.
     """
     steps = _search(links, sources, symmetric=True)
-    shares = [materialize(steps[-1].withColumn("share", F.lit(0.0)))]
+    shares = [materialize(steps[-1].select(*_PLACE, "paths", F.lit(0.0).alias("share")))]
+    # Only the nodes of the nearer step bring their paths along; what is offered to others is dropped.
+    totals = [F.max("paths").alias("paths"), (F.max("paths") * F.sum("offer")).alias("share")]
     for nearer in reversed(steps[1:-1]):
-        owed = (
-            join_skewed(links, shares[-1], "node")
-            .groupBy("source", F.col("neighbour").alias("node"))
-            .agg(F.sum((1 + F.col("share")) / F.col("paths")).alias("share"))
+        offers = join_skewed(links, shares[-1], "node").selectExpr(
+            "source", "neighbour AS node", "(1 + share) / paths AS offer"
         )
-        credited = nearer.join(owed, _PLACE, "left")
-        shares.append(materialize(credited.withColumn("share", or_zero("share") * F.col("paths"))))
+        takers = nearer.selectExpr(*_PLACE, "paths", "0D AS offer")
+        credited = union_all([takers, offers]).groupBy(*_PLACE).agg(*totals)
+        shares.append(materialize(credited.where("paths IS NOT NULL")))
     discard(*steps)
     return read_together(shares).groupBy("node").agg(F.sum("share").alias("share"))
 
@@ -51,15 +51,19 @@ def _search(links: DataFrame, sources: DataFrame, symmetric: bool) -> list[DataF
         F.lit(1.0).alias("paths"),
     )
     steps = [materialize(start)]
+    totals = [
+        F.min("hops").alias("hops"),
+        F.min("via").alias("via"),
+        F.sum("paths").alias("paths"),
+        F.some("visited").alias("visited"),
+    ]
     while True:
-        reached = (
-            join_skewed(links, steps[-1], "node")
-            .groupBy("source", "neighbour")
-            .agg(F.lit(len(steps)).alias("hops"), F.min("node").alias("via"), F.sum("paths").alias("paths"))
-            .withColumnRenamed("neighbour", "node")
+        visited = read_together(steps[-2:] if symmetric else steps).selectExpr("*", "true AS visited")
+        arrivals = join_skewed(links, steps[-1], "node").selectExpr(
+            "source", "neighbour AS node", "hops + 1 AS hops", "node AS via", "paths", "false AS visited"
         )
-        visited = read_together(steps[-2:] if symmetric else steps)
-        frontier, found = materialize_counted(reached.join(visited, _PLACE, "left_anti"))
+        reached = visited.unionByName(arrivals).groupBy(*_PLACE).agg(*totals)
+        frontier, found = materialize_counted(reached.where("NOT visited").drop("visited"))
         if not found:
             discard(frontier)
             return steps

@@ -50,18 +50,16 @@ def propagate_labels(links: DataFrame, seeds: str, others: str, steps: int) -> t
     most weight among their neighbours, the smallest on ties. A step that changes nothing would
     only repeat itself, so it ends the run.
     """
-    seed_labels = links.select(seeds, F.col(seeds).alias("label")).distinct()
-    other_labels = None
+    seed_labels = earlier = links.select(seeds, F.col(seeds).alias("label")).distinct()
     for _ in range(steps):
-        finished = (seed_labels, other_labels)
-        other_labels = materialize(_adopt_labels(links, seed_labels, seeds, others))
-        adopted = _adopt_labels(links, other_labels, others, seeds)
-        compared = adopted.join(seed_labels.select(seeds, F.col("label").alias("before")), seeds)
+        finished, earlier = earlier, seed_labels
+        adopted = _adopt_labels(links, _adopt_labels(links, earlier, seeds, others), others, seeds)
+        compared = adopted.join(earlier.select(seeds, F.col("label").alias("before")), seeds)
         seed_labels, changed = materialize_counted(compared, F.col("label") != F.col("before"))
-        discard(*finished)
+        discard(finished)
         if not changed:
             break
-    return seed_labels.select(seeds, "label"), other_labels
+    return seed_labels.select(seeds, "label"), materialize(_adopt_labels(links, earlier, seeds, others))
 
 
 def _adopt_labels(links: DataFrame, labels: DataFrame, senders: str, receivers: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Jobs that clean the feeds and publish the extracts."""
+"""Jobs that clean the feeds and publish the extracts. A feed may be Parquet, or CSV with its header."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.batch import HOURS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT
-from billweave.cleaning.feeds import Missing, clean, read_clean
+from billweave.cleaning.feeds import Missing, clean, read_clean, read_clean_feeds
 from billweave.cleaning.locations import backfill_locations
 from billweave.reports.hours import project_hours, without_location
 from billweave.sources.csv_files import write_extract
@@ -13,59 +13,107 @@ from billweave.sources.tables import write_table
 
 
 def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the invoices without repeated rows and with numeric amounts."""
-    return write_table(read_clean(spark, data_dir, "invoices"), output_folder(spark, out_dir), "invoices")
+    """Store the invoices without repeated rows and with numeric amounts.
+
+    The billing system exports dollars as text and sends some rows twice. A row whose amount is
+    unreadable stays, with a null amount. Overwrites the table ``invoices``.
+    """
+    return _store_clean(spark, data_dir, out_dir, "invoices")
 
 
 def clean_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the business development expenses without repeated rows and with numeric amounts."""
-    return write_table(read_clean(spark, data_dir, "expenses"), output_folder(spark, out_dir), "expenses")
+    """Store the business development expenses without repeated rows and with numeric amounts.
+
+    Expenses have no id, so two real ones of the same client, amount and day count as one. Refunds
+    stay negative. Overwrites the table ``expenses``.
+    """
+    return _store_clean(spark, data_dir, out_dir, "expenses")
 
 
 def clean_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the time entries without repeated rows."""
-    entries = read_clean(spark, data_dir, "time_entries")
-    return write_table(entries, output_folder(spark, out_dir), "time_entries")
+    """Store the time entries without repeated rows.
+
+    Entries have neither id nor date, so equal hours booked twice on the same work count once. No
+    value is changed. Overwrites the table ``time_entries``.
+    """
+    return _store_clean(spark, data_dir, out_dir, "time_entries")
+
+
+def clean_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the project list without repeated rows and with 0.0 for missing coordinates.
+
+    A project keeps one row for each location it is listed with. Overwrites the table ``projects``.
+    """
+    return _store_clean(spark, data_dir, out_dir, "projects")
 
 
 def task_management_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the cleaned project list as CSV, with 0.0 for missing coordinates."""
+    """Publish the cleaned project list as CSV for manual review.
+
+    A missing location is no reason to lose a project, so it shows as 0.0. Overwrites the folder
+    ``task_management`` and returns its rows as read back.
+    """
     projects = read_clean(spark, data_dir, "projects")
     return write_extract(projects, output_folder(spark, out_dir), PROJECTS_EXTRACT)
 
 
 def hours_per_project_per_employee(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every time entry with its project's location as CSV."""
+    """Publish every time entry with its project's location as CSV.
+
+    Nothing is summed. An entry comes once for each listing of its project, so not at all if that is
+    unlisted. Overwrites the folder named like the job and returns its rows as read back.
+    """
     return write_extract(_project_hours(spark, data_dir), output_folder(spark, out_dir), HOURS_EXTRACT)
 
 
 def hours_per_project_per_employee_no_location(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the time entries of listed projects as CSV, without coordinates."""
+    """Publish the time entries of listed projects as CSV, without coordinates.
+
+    These are the rows of ``hours_per_project_per_employee``, just as many, in a smaller file.
+    Overwrites the folder named like the job and returns its rows as read back.
+    """
     hours = without_location(_project_hours(spark, data_dir))
     return write_extract(hours, output_folder(spark, out_dir), HOURS_EXTRACT_NO_LOCATION)
 
 
 def projects_keep_null_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the project list, leaving missing coordinates missing."""
+    """Clean the project list, leaving missing coordinates missing.
+
+    For maps and averages, where a placeholder of 0.0 would pass for a real place.
+    """
     return clean(read_feed(spark, data_dir, "projects"), Missing.KEEP)
 
 
 def projects_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the project list, dropping every row with a missing value."""
+    """Clean the project list, dropping every row with a null or NaN.
+
+    For consumers that need all four values. A project that is never listed in full vanishes.
+    """
     return clean(read_feed(spark, data_dir, "projects"), Missing.DROP_ROW)
 
 
 def projects_min_three_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the project list, keeping the rows that have at least three of their four values."""
+    """Clean the project list, keeping the rows that have at least three of their four values.
+
+    The middle way: a row may lack one name or one coordinate, but not its whole location.
+    """
     return clean(read_feed(spark, data_dir, "projects"), Missing.REQUIRE_THREE)
 
 
 def backfill_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every project exactly one location, borrowing its customer's usual one if need be."""
+    """Give every project exactly one location, borrowing its customer's usual one if need be.
+
+    With one row per project and customer, a join to this list no longer multiplies hours.
+    ``location_source`` is ``project``, ``customer`` or ``placeholder``.
+    """
     return backfill_locations(read_feed(spark, data_dir, "projects"))
 
 
+def _store_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> DataFrame:
+    return write_table(read_clean(spark, data_dir, feed), output_folder(spark, out_dir), feed)
+
+
 def _project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_hours(read_clean(spark, data_dir, "projects"), read_clean(spark, data_dir, "time_entries"))
+    return project_hours(*read_clean_feeds(spark, data_dir, "projects", "time_entries"))

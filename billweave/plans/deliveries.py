@@ -1,4 +1,4 @@
-"""Jobs on the CSV files in ``export_files``."""
+"""Jobs on the CSV files that the four systems deliver later, stored one per row in ``export_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,47 +6,73 @@ from billweave.cleaning.feeds import read_clean
 from billweave.deliveries import any_layout, inspection
 from billweave.deliveries.ingest import ingest
 from billweave.deliveries.invoice_merge import InvoiceTable
+from billweave.deliveries.records import read_for_parsing
 from billweave.deliveries.time_batches import TimeBatchLoader
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import output_folder
 from billweave.sources.tables import read_table, write_table
 
-CATCH_UP_RUNS = 3
-
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every delivered file's header with that of its feed."""
+    """Compare every delivered file's header with that of its feed.
+
+    Fields are bound to columns by position, so a changed header would misplace values. One row per
+    file, with the ``status`` ok, respelled, reordered, mismatch, empty or unknown_feed.
+    """
     return inspection.check_headers(read_table(spark, data_dir, "export_files"))
 
 
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered file's column names and types, to expose drift between deliveries."""
-    return inspection.infer_schemas(read_table(spark, data_dir, "export_files"))
+    """Infer each delivered file's column names and types, to expose drift between deliveries.
+
+    One row per file and column, with the first of int, bigint, double, date and string that fits
+    all its values.
+    """
+    return inspection.infer_schemas(read_for_parsing(spark, data_dir))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered files into one typed table per feed, and quarantine what does not fit."""
-    return ingest(read_table(spark, data_dir, "export_files"), output_folder(spark, out_dir))
+    """Load the delivered files into one typed table per feed, and quarantine what does not fit.
+
+    Of a file that was sent again, only the latest version is read. Returns each of its lines as ok,
+    malformed or bad_value. Overwrites ``<feed>.parquet``, which the other jobs take as input,
+    ``quarantined_lines`` and ``skipped_files``.
+    """
+    return ingest(read_for_parsing(spark, data_dir), output_folder(spark, out_dir))
 
 
 def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean delivered files of any layout, store their records, and report on each file."""
-    files = read_table(spark, data_dir, "export_files")
+    """Clean delivered files of any layout, store their records, and report on each file.
+
+    A file's own header decides what is cleaned, so a new kind of export needs no new code.
+    Overwrites ``cleaned_records``. One row per file says what was read, kept, totalled and filled.
+    """
+    files = read_for_parsing(spark, data_dir)
     records = write_table(any_layout.clean_records(files), output_folder(spark, out_dir), "cleaned_records")
     return any_layout.summarize(files, records)
 
 
 def merge_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the delivered invoices into the cleaned invoice table."""
-    table = InvoiceTable(spark, output_folder(spark, out_dir))
+    """Upsert the delivered invoices, new and amended, into the cleaned invoice table.
+
+    For each client and invoice number the line that arrived last wins, however often and in
+    whatever order files are merged. Keeps the table under ``merged_invoices`` and returns it.
+    """
+    table = InvoiceTable(spark, output_folder(spark, out_dir, "merged_invoices"))
     table.create_if_missing(read_clean(spark, data_dir, "invoices"))
-    table.merge(read_table(spark, data_dir, "export_files"))
+    table.merge(read_for_parsing(spark, data_dir))
     return table.rows().drop("received_at", "line_no")
 
 
-def graph_resume_time_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the delivered time entry files' hours to WORKED_ON, each file once across restarts."""
-    loader = TimeBatchLoader(spark, output_folder(spark, out_dir))
-    files = read_table(spark, data_dir, "export_files")
-    loader.catch_up(files, read_feed(spark, data_dir, "projects"), CATCH_UP_RUNS)
+def graph_resume_time_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Add the delivered time entry files' hours to WORKED_ON, each file once across restarts.
+
+    The files are worked off in order of arrival, in that many ``runs``, so a stop loses little. The
+    hours and the record of applied files are kept under ``time_batches``. One row per employee and
+    project.
+    """
+    loader = TimeBatchLoader(spark, output_folder(spark, out_dir, "time_batches"))
+    loader.catch_up(read_table(spark, data_dir, "export_files"), read_feed(spark, data_dir, "projects"), runs)
     return loader.worked_on()

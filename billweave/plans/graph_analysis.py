@@ -9,77 +9,130 @@ from billweave.sources.feeds import read_feed
 
 
 def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored nodes and edges that break the rules of the graph."""
+    """List the stored nodes and edges that break the rules of the graph.
+
+    The store enforces nothing. One row per element and ``problem``: a node's missing_key or
+    repeated_key, or an edge that is dangling, parallel, a loop or between the wrong_labels.
+    """
     return audit.integrity_problems(read_stored_graph(spark, data_dir))
 
 
 def graph_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per client the links that a rebuild would add, remove and keep."""
+    """Count per client the links that a rebuild would add, remove and keep.
+
+    A preview that writes nothing; many removals point to a truncated feed. One row per client and
+    edge type. Links are compared by the keys of their ends, not by id.
+    """
     fresh = build.build_graph(*read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS))
     return audit.drift(fresh, read_stored_graph(spark, data_dir))
 
 
 def graph_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where natural keys fuse different clients' projects or invoices into one node."""
+    """Show where natural keys fuse different clients' projects or invoices into one node.
+
+    Neither key includes the client, so two clients' equally named projects share their hours in the
+    graph. One row per shared key and client.
+    """
     projects, invoices = read_clean_feeds(spark, data_dir, "projects", "invoices")
     return audit.key_collisions(build.ownership_facts(projects), build.billing_facts(invoices))
 
 
 def graph_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each stored customer's projects, invoices, billing, staff and hours."""
+    """Total each stored customer's projects, invoices, billing, staff and hours.
+
+    The client questions answered from the graph instead of the feeds. One row per Customer node; a
+    project or invoice that several share counts in full for each.
+    """
     return insights.customer_summary(read_stored_graph(spark, data_dir))
 
 
 def graph_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many stored nodes of each label have how many edges of each type."""
+    """Count how many stored nodes of each label have how many edges of each type.
+
+    High degrees are the hubs that slow down loads and queries; degree 0 is what was left unlinked.
+    """
     return insights.degree_distribution(read_stored_graph(spark, data_dir))
 
 
 def worked_for_without_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored employees who worked for a client but on none of its projects."""
+    """Find stored employees who worked for a client but on none of its projects.
+
+    Such time was booked on the wrong client or on an unlisted project. One row per pair of nodes.
+    """
     return insights.unbacked_work(read_stored_graph(spark, data_dir))
 
 
 def customer_company_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every company that a stored customer owns, directly or through others."""
+    """List every company that a stored customer owns, directly or through others.
+
+    One row per customer and company, with the ``hops`` of the shortest chain of ownership.
+    """
     return insights.company_holdings(read_stored_graph(spark, data_dir))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored graph into its connected pieces."""
+    """Split the stored graph into its connected pieces.
+
+    Small pieces are islands of clients and staff, or stray nodes. One row per node, with the
+    smallest node id in its piece as ``component_id``.
+    """
     return insights.components(read_stored_graph(spark, data_dir))
 
 
 def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each stored node is."""
+    """Score how central each stored node is.
+
+    One row per node, with its PageRank over edges of any type and direction. The scores sum to 1.
+    """
     return insights.centrality(read_stored_graph(spark, data_dir))
 
 
 def coworker_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who works with whom, and by how many hours their work overlaps."""
+    """List who works with whom, and by how many hours their work overlaps.
+
+    One row per two employees who booked time on the same project of the same client.
+    """
     return staffing.coworkers(read_clean(spark, data_dir, "time_entries"))
 
 
-def clients_sharing_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each client the five others whose staff overlaps most with its own."""
-    return staffing.similar_clients(read_feed(spark, data_dir, "time_entries"))
+def clients_sharing_staff(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Find for each client the others whose staff overlaps most with its own.
+
+    These clients compete for the same people. Up to ``count`` rows per client; ``similarity`` is
+    the share of the two clients' combined staff that works for both.
+    """
+    return staffing.similar_clients(read_feed(spark, data_dir, "time_entries"), count)
+
 
+def approx_similar_employees(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Find employees with nearly the same projects, who could stand in for each other.
 
-def approx_similar_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find employees with nearly the same projects, who could stand in for each other."""
-    return staffing.similar_employees(read_feed(spark, data_dir, "time_entries"))
+    One row per pair whose common projects make up at least the ``threshold`` of their combined ones.
+    """
+    return staffing.similar_employees(read_feed(spark, data_dir, "time_entries"), threshold)
 
 
 def staffing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the informal teams of employees and the clients they mostly serve."""
+    """Discover the informal teams of employees and the clients they mostly serve.
+
+    No system records teams, so they are read from who books time for whom. One row per employee and
+    per client; a ``community`` is named after a client.
+    """
     return staffing.communities(read_clean(spark, data_dir, "time_entries"))
 
 
 def hops_from_top_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the shortest chain of working relationships from the highest-billed client to everyone."""
+    """Trace the shortest chain of working relationships from the highest-billed client to everyone.
+
+    One row per employee or client that can be reached; following ``via_name`` leads back to the start.
+    """
     return staffing.reach_of_top_client(*read_clean_feeds(spark, data_dir, "time_entries", "invoices"))
 
 
-def approx_broker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which employees bridge otherwise separate groups of clients."""
-    return staffing.broker_scores(read_feed(spark, data_dir, "time_entries"))
+def approx_broker_scores(spark: SparkSession, data_dir: str, sample_size: int = 64, seed: int = 1) -> DataFrame:
+    """Estimate which employees bridge otherwise separate groups of clients.
+
+    One row per employee; the higher the ``broker_score``, the more of the firm's connections depend
+    on that person. A larger ``sample_size`` of starting points costs more and errs less.
+    """
+    return staffing.broker_scores(read_feed(spark, data_dir, "time_entries"), sample_size, seed)

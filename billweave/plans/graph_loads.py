@@ -1,4 +1,8 @@
-"""Jobs that build the property graph from the feeds, or change the stored one."""
+"""Jobs that build the property graph from the feeds, or change the stored one.
+
+A change publishes the graph's next version under ``graph_store``, all or nothing. The next change
+with the same ``out_dir`` continues from there, and the analyses take that folder as their input.
+"""
 
 from uuid import uuid4
 
@@ -7,34 +11,51 @@ from pyspark.sql import functions as F
 
 from billweave.cleaning.feeds import read_clean_feeds
 from billweave.graph import build, database, maintenance, merge, views
+from billweave.graph.bulk_files import write_bulk_files
 from billweave.graph.model import HAS_INVOICE, INVOICE, NODE_KEYS, OWNS, WORKED_FOR, WORKED_ON
-from billweave.graph.store import GraphStore, read_stored_graph
+from billweave.graph.store import STORE_FOLDER, GraphStore, read_stored_graph
+from billweave.operators.joins import row_counts
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import materialize, output_folder
 from billweave.sources.tables import write_table
 
 
 def graph_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the earlier run's graph with that of the feeds, and list its edges."""
-    feeds = read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS)
-    graph = build.rebuild_graph(*feeds, _rejects(spark, data_dir), output_folder(spark, out_dir))
-    return views.edge_listing(graph)
+    """Replace the earlier run's graph with that of the feeds, and list its edges.
+
+    Unlike a merge, this forgets what the feeds have lost and can be repeated without doubling hours.
+    Overwrites one table per label and edge type, and ``graph_rejects``.
+    """
+    folder = output_folder(spark, out_dir)
+    return views.edge_listing(build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), folder))
 
 
 def graph_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and show all nodes of the feeds' graph under readable ids."""
-    graph = views.viewable_graph(*read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS))
-    return write_table(views.node_view(graph), output_folder(spark, out_dir), "nodes").drop("properties")
+    """Store and show all nodes of the feeds' graph under readable ids.
+
+    An id such as ``Customer:Acme`` is the same in every run, so it can be bookmarked. Overwrites the
+    table ``nodes``, which also holds each node's properties as a map.
+    """
+    nodes = views.node_view(views.viewable_graph(*_feeds(spark, data_dir)))
+    return write_table(nodes, output_folder(spark, out_dir), "nodes").drop("properties")
 
 
 def graph_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and show all edges of the feeds' graph between readable ids."""
-    graph = views.viewable_graph(*read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS))
-    return write_table(views.edge_view(graph), output_folder(spark, out_dir), "edges").drop("properties")
+    """Store and show all edges of the feeds' graph between readable ids.
+
+    The ids are those of ``graph_nodes``. Overwrites the table ``edges``, which also holds each
+    edge's properties as a map.
+    """
+    edges = views.edge_view(views.viewable_graph(*_feeds(spark, data_dir)))
+    return write_table(edges, output_folder(spark, out_dir), "edges").drop("properties")
 
 
 def graph_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the feed rows that lack a key the graph needs."""
+    """Quarantine the feed rows that lack a key the graph needs.
+
+    Returns them with their raw values, to be corrected at the source. Overwrites the table
+    ``graph_rejects``, which holds each row as JSON.
+    """
     rejects = materialize(_rejects(spark, data_dir))
     write_table(build.as_quarantine(rejects), output_folder(spark, out_dir), build.REJECTS)
     names = ["customer_name", "project_name", "employee_name"]
@@ -43,7 +64,11 @@ def graph_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def graph_merge_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the project list into the stored graph, and list its OWNS edges; new ids show as null."""
+    """Upsert the project list into the stored graph: customers, projects and OWNS edges.
+
+    A stored customer keeps its location. Returns every OWNS edge to a project afterwards, with a
+    null id for whatever is new.
+    """
     merged = merge.merge_projects(_store(spark, data_dir, out_dir), read_feed(spark, data_dir, "projects"))
     return merged.links(OWNS).select(
         "edge_id", "customer_id", "customer_name", "lat", "lon", "project_id", "project_name"
@@ -51,7 +76,11 @@ def graph_merge_projects(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def graph_merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the invoices into the stored graph, and list its HAS_INVOICE edges; new ids show as null."""
+    """Upsert the invoices into the stored graph: customers, invoices and HAS_INVOICE edges.
+
+    An invoice is known by number, date and amount together, so an amended one becomes another node.
+    Returns every HAS_INVOICE edge afterwards, with a null id for whatever is new.
+    """
     merged = merge.merge_invoices(_store(spark, data_dir, out_dir), read_feed(spark, data_dir, "invoices"))
     return merged.links(HAS_INVOICE).select(
         "edge_id", "customer_id", "customer_name", "invoice_id", *NODE_KEYS[INVOICE]
@@ -59,7 +88,11 @@ def graph_merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def graph_merge_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the time entries into the stored graph, and list who worked for whom and on what."""
+    """Upsert a batch of time entries into the stored graph, adding its hours to WORKED_ON edges.
+
+    Merging a batch a second time adds its hours a second time. Returns every WORKED_FOR and
+    WORKED_ON edge afterwards, with a null id for whatever is new.
+    """
     merged = merge.merge_time_entries(_store(spark, data_dir, out_dir), read_feed(spark, data_dir, "time_entries"))
     start = ["edge_type", "edge_id", "employee_id", "employee_name"]
     worked_for = merged.links(WORKED_FOR).select(*start, "customer_id", "customer_name", F.lit(None))
@@ -68,24 +101,39 @@ def graph_merge_time_entries(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def graph_link_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add BELONGS_TO edges from customers with booked time to the companies they own."""
+    """Add BELONGS_TO edges from customers with booked time to the companies they own.
+
+    Companies come from other applications; without any, nothing happens. Returns every pair so
+    linked afterwards, and whether it ``is_new``.
+    """
     entries = read_feed(spark, data_dir, "time_entries")
     return maintenance.link_companies(_store(spark, data_dir, out_dir), entries)
 
 
 def graph_append_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a Project node per distinct project row, without merging, and report each one's id."""
+    """Append a Project node per distinct project row, without merging, and report each one's id.
+
+    Nothing is looked up, so a name may end up with several nodes; ``graph_merge_duplicates`` fuses them.
+    """
     projects = read_feed(spark, data_dir, "projects")
     return maintenance.append_projects(_store(spark, data_dir, out_dir), projects)
 
 
 def graph_merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fuse stored nodes that have one natural key, and combine their edges."""
+    """Repair the stored graph: fuse the nodes that have one natural key, and combine their edges.
+
+    The smallest id survives, hours are added up, and dangling edges are quarantined. Returns the
+    edges afterwards, each with the number that went into it.
+    """
     return maintenance.merge_duplicates(_store(spark, data_dir, out_dir))
 
 
 def graph_wipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete the feeds' nodes and edges unless another edge depends on them, and list what remains."""
+    """Delete the feeds' nodes and edges from the stored graph, sparing other applications' data.
+
+    Returns what is spared. If one of those edges ``blocks_wipe``, because it would lose a node, the
+    old graph stays current and whole.
+    """
     return maintenance.wipe(_store(spark, data_dir, out_dir)).elements()
 
 
@@ -98,24 +146,34 @@ def graph_database_load(
 ) -> DataFrame:
     """Pack the feeds' graph into transactions for a graph database and, given a connection, send them.
 
-    Without ``connect`` this is a dry run that only stores the outbox. To repeat a load without
-    adding its hours again, pass the same ``load_id``.
+    Without ``connect`` this is a dry run that only overwrites the table ``outbox``. To repeat a load
+    without adding its hours again, pass the same ``load_id``. One row per step of the load.
     """
-    graph = build.build_graph(*read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS))
+    graph = build.compute_graph(*_feeds(spark, data_dir))
     outbox = write_table(database.pack_transactions(graph), output_folder(spark, out_dir), "outbox")
     if connect:
         database.send_transactions(outbox, connect, load_id or uuid4().hex)
-    return outbox.groupBy("step").agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("row_count").alias("row_count"),
-        F.lit(connect is not None).alias("sent"),
-    )
+    return database.summarize(outbox).withColumn("sent", F.lit(connect is not None))
 
 
-def _store(spark: SparkSession, data_dir: str, out_dir: str | None) -> GraphStore:
-    """The graph's versions in the output folder, which start from the stored graph in the input folder."""
-    return GraphStore(spark, output_folder(spark, out_dir), initial=read_stored_graph(spark, data_dir))
+def graph_bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feeds' graph as CSV files for a graph database's offline importer.
+
+    This is the way to fill an empty database when the graph is too large for transactions.
+    Overwrites one folder per label and edge type under ``bulk_import``, and counts each one's rows.
+    """
+    graph = build.compute_graph(*_feeds(spark, data_dir))
+    return row_counts(write_bulk_files(graph, output_folder(spark, out_dir, "bulk_import")))
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS)
 
 
 def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.rejected_rows({name: read_feed(spark, data_dir, name) for name in build.GRAPH_FEEDS})
+
+
+def _store(spark: SparkSession, data_dir: str, out_dir: str | None) -> GraphStore:
+    """The graph's versions in the output folder, which start from the stored graph in the input folder."""
+    return GraphStore(spark, output_folder(spark, out_dir, STORE_FOLDER), initial=read_stored_graph(spark, data_dir))

@@ -1,5 +1,7 @@
 """Jobs that learn from the feeds and the stored graph."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import read_clean, read_clean_feeds
@@ -8,37 +10,66 @@ from billweave.models import billing, clusters, embeddings, hours, staffing
 from billweave.sources.feeds import read_feed
 
 
-def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the clients into five segments by billing, spending and hours."""
-    return clusters.segment_clients(*read_clean_feeds(spark, data_dir, "invoices", "expenses", "time_entries"))
+def client_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Sort the clients into segments by billing, spending and hours.
+
+    Clients in one segment are of a similar size and cost, and can be managed alike. One row per
+    client, with its three totals and a ``segment`` below ``count``.
+    """
+    feeds = read_clean_feeds(spark, data_dir, "invoices", "expenses", "time_entries")
+    return clusters.segment_clients(*feeds, count)
+
+
+def project_service_regions(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
+    """Group the project locations into service regions, each with a centre.
 
+    A centre is where an office would be closest to its region's sites. One row per distinct valid
+    location, with a ``region`` below ``count``.
+    """
+    return clusters.service_regions(read_feed(spark, data_dir, "projects"), count)
 
-def project_service_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the project locations into twelve regions, each with a centre."""
-    return clusters.service_regions(read_feed(spark, data_dir, "projects"))
 
+def client_billing_forecast(spark: SparkSession, data_dir: str, cutoff: date = billing.FORECAST_CUTOFF) -> DataFrame:
+    """Forecast each active client's billing for the quarter after a cutoff.
 
-def client_billing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each active client's billing for the last quarter of 2024, beside what was billed."""
-    return billing.forecast_billing(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
+    One row per client billed in the year before. Only rows dated before the cutoff shape the
+    ``forecast``; what was in fact billed afterwards stands beside it, to judge it by.
+    """
+    return billing.forecast_billing(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 
 
-def client_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each active client's risk of going unbilled in the second half of 2024."""
-    return billing.churn_risk(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
+def client_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = billing.CHURN_CUTOFF) -> DataFrame:
+    """Estimate each active client's risk of going unbilled in the half year after a cutoff.
+
+    One row per client billed in the year before. Only rows dated before the cutoff shape the
+    ``risk``; whether the client in fact ``churned`` stands beside it, to judge it by.
+    """
+    return billing.churn_risk(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 
 
 def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the hours totals that entries without hours would void or understate."""
+    """Complete the hours totals that entries without hours would void or understate.
+
+    One row per employee, project and client. ``completed_hours`` counts each such entry at the
+    ``expected_hours`` learned from those that have hours.
+    """
     return hours.complete_hours(read_clean(spark, data_dir, "time_entries"))
 
 
-def staffing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new employees for each stored client, and check them against the time entries."""
-    suggestions = staffing.suggest_staff(read_stored_graph(spark, data_dir))
+def staffing_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Suggest employees who are likely to work for each stored client next.
+
+    Up to ``count`` rows per client, learned from the stored graph alone. The newer time entries
+    only tell whether a suggestion has since been ``confirmed``.
+    """
+    suggestions = staffing.suggest_staff(read_stored_graph(spark, data_dir), count)
     return staffing.with_confirmation(suggestions, read_feed(spark, data_dir, "time_entries"))
 
 
-def graph_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored customer, project and employee a vector and a place in a drawing."""
-    return embeddings.embed_nodes(read_stored_graph(spark, data_dir))
+def graph_node_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 64, seed: int = 1) -> DataFrame:
+    """Give every stored customer, project and employee a vector and a place in a drawing.
+
+    Nodes that share work get similar vectors, which serve for similarity search; ``x`` and ``y``
+    lay out a graph that is too large for a graph browser.
+    """
+    return embeddings.embed_nodes(read_stored_graph(spark, data_dir), dimensions, seed=seed)

@@ -10,56 +10,95 @@ from billweave.sources.scratch import materialize, output_folder
 
 
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeats, nulls, distinct and invalid values in every column of the raw feeds."""
+    """Count repeats, nulls, distinct and invalid values in every column of the raw feeds.
+
+    One row per feed and column. The counts are exact, so a change from day to day is a real one.
+    """
     return profile.profile_feeds(read_feeds(spark, data_dir))
 
 
 def conflicting_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find invoice numbers that a client has more than once, and what they add to its total."""
+    """Find invoice numbers that a client has more than once, and what they add to its total.
+
+    Cleaning removes only exact copies, so an invoice that came again with another amount, date or
+    format is counted twice. One row per client and number.
+    """
     return invoices.conflicts(read_clean(spark, data_dir, "invoices"))
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of numbers missing from each client's invoices."""
+    """Find the runs of numbers missing from each client's invoices.
+
+    Every client's invoices count from 1, so a gap is billing that never reached the feed.
+    """
     return invoices.number_gaps(read_feed(spark, data_dir, "invoices"))
 
 
-def suspected_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag invoices that repeat a client's amount under another number within a week."""
-    return invoices.double_billing(read_clean(spark, data_dir, "invoices"))
+def suspected_double_billing(
+    spark: SparkSession, data_dir: str, within_days: int = invoices.DOUBLE_BILLING_DAYS
+) -> DataFrame:
+    """Flag invoices that repeat a client's amount under another number within a few days.
+
+    One row per such invoice, with the ``earlier_number`` that it seems to repeat.
+    """
+    return invoices.double_billing(read_clean(spark, data_dir, "invoices"), within_days)
 
 
 def invoice_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag amounts far from the client's usual size, such as lost decimal points."""
+    """Flag amounts far from the client's usual size, such as lost decimal points.
+
+    One hundredfold invoice can decide a ranking. Amounts are judged by the median, which such an
+    invoice does not move, and only for clients with at least five invoices.
+    """
     return invoices.amount_outliers(read_clean(spark, data_dir, "invoices"))
 
 
 def unmatched_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours that the project join drops, and say why."""
+    """Find the hours that the project join drops from the extracts, and say why.
+
+    One row per project and client as booked, with the ``reason`` missing_name, other_customer or
+    unknown_project.
+    """
     entries = read_clean(spark, data_dir, "time_entries")
     return hours.unmatched_entries(entries, read_feed(spark, data_dir, "projects"))
 
 
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each client's hours from the raw feed to the joined extract."""
+    """Trace each client's hours from the raw feed to the joined extract.
+
+    This explains why the two differ: repeats are removed, unlisted projects are dropped, and
+    projects with several locations multiply their hours. One row per client.
+    """
     entries = read_feed(spark, data_dir, "time_entries")
     return hours.reconciliation(entries, read_feed(spark, data_dir, "projects"))
 
 
 def time_entry_review_sample(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5, seed: int = 1
 ) -> DataFrame:
-    """Publish a repeatable random sample of five time entries per client as CSV."""
-    sample = materialize(hours.sample_per_client(read_clean(spark, data_dir, "time_entries"), seed=seed))
+    """Publish a repeatable random sample of each client's time entries as CSV.
+
+    The full extract is too large to review by hand; this has up to ``size`` entries per client, the
+    same ones for the same ``seed``. Overwrites the folder named like the job.
+    """
+    sample = materialize(hours.sample_per_client(read_clean(spark, data_dir, "time_entries"), size, seed))
     write_extract(sample, output_folder(spark, out_dir), "time_entry_review_sample")
     return sample
 
 
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List client names that differ only in case, spacing or Unicode form."""
+    """List client names that differ only in case, spacing or Unicode form.
+
+    The four systems meet by name alone, so each spelling passes for a client of its own. One row
+    per such spelling, with the most used one as ``preferred_name``.
+    """
     return names.name_variants(read_feeds(spark, data_dir).values())
 
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a client's name, typos included, to one identity."""
+    """Map every spelling of a client's name, typos included, to one identity.
+
+    One row per name in any feed. Replacing names with their ``resolved_name`` stops totals and
+    graph nodes from splitting.
+    """
     return names.resolve_identities(read_feeds(spark, data_dir).values())

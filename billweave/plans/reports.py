@@ -3,97 +3,179 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import read_clean, read_clean_feeds
+from billweave.quality.names import resolve_identities
 from billweave.reports import billing, clients, estimates, hours, sites
 from billweave.sources.feeds import read_feed, read_feeds
 
 
-def highest_billed_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the client with the highest total amount billed."""
-    return clients.highest_billed(read_clean(spark, data_dir, "invoices"))
+def billed_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what each client was billed, less its credit notes.
 
+    The total is null if none of the client's amounts is readable. Invoices without a client form one row.
+    """
+    return clients.billed_per_client(read_clean(spark, data_dir, "invoices"))
 
-def highest_roi_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the client with the highest amount billed per hour worked."""
-    return clients.highest_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"))
+
+def hours_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the hours booked for each client.
+
+    Unlike ``roi_per_client``, this also shows the clients that were never billed for the work.
+    """
+    return clients.hours_per_client(read_clean(spark, data_dir, "time_entries"))
+
+
+def highest_billed_client(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
+    """Find the client with the highest total amount billed.
+
+    The first ``count`` rows of ``billed_per_client``; ties go to the smallest name.
+    """
+    return clients.highest_billed(read_clean(spark, data_dir, "invoices"), count)
+
+
+def highest_roi_client(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
+    """Find the client with the highest amount billed per hour worked.
+
+    The first ``count`` rows of ``roi_per_client``; ties go to the smallest name.
+    """
+    return clients.highest_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"), count)
 
 
 def roi_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every client's billed total, hours and amount billed per hour."""
+    """List every client's billed total, hours and amount billed per hour.
+
+    One row per client with both invoices and time entries. ``roi`` is null where the hours are 0.
+    """
     return clients.client_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"))
 
 
+def roi_per_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every client's amount billed per hour, with all spellings of its name taken together.
+
+    A stray spelling with one invoice and one time entry can top ``roi_per_client``. Here it counts
+    for the client that ``resolve_customer_identities`` assigns it to.
+    """
+    identities = resolve_identities(read_feeds(spark, data_dir).values())
+    return clients.identity_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"), identities)
+
+
 def client_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all four systems into one row per client, with its net return per hour."""
+    """Combine all four systems into one row per client, with its net return per hour.
+
+    Unlike ROI, this takes off what was spent to win and keep the client, and includes prospects.
+    """
     feeds = read_clean_feeds(spark, data_dir, "projects", "invoices", "expenses", "time_entries")
     return clients.profitability(*feeds)
 
 
 def client_billing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all clients by billing and show how concentrated the revenue is."""
+    """Rank all clients by billing and show how concentrated the revenue is.
+
+    ``cumulative_share`` is the part of all revenue that comes from this client and those above it.
+    """
     return billing.billing_ranking(read_clean(spark, data_dir, "invoices"))
 
 
-def top_clients_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each quarter's ten highest-billed clients and their rank the quarter before."""
-    return billing.quarterly_leaders(read_clean(spark, data_dir, "invoices"))
+def top_clients_per_quarter(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List each quarter's highest-billed clients and their rank the quarter before.
+
+    Up to ``count`` rows per quarter. ``previous_rank`` is among all clients, so it shows how far one has risen.
+    """
+    return billing.quarterly_leaders(read_clean(spark, data_dir, "invoices"), count)
 
 
 def monthly_client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State each client's billing, spending and running balance month by month."""
+    """State each client's billing, spending and running balance month by month.
+
+    One row per client and month with an invoice or expense, beside that month's billing a year earlier.
+    """
     return billing.monthly_statements(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
 
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each quarter's new clients through the later quarters."""
+    """Follow each quarter's new clients through the later quarters.
+
+    One row per cohort and quarter since, with how many of its clients were still billed, and how much.
+    """
     return billing.cohort_retention(read_clean(spark, data_dir, "invoices"))
 
 
 def client_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the cost of winning each client against its first year's billing."""
+    """Set the cost of winning each client against its first year's billing.
+
+    The cost is what was spent before the first invoice; for a prospect that was never billed, everything.
+    """
     return billing.acquisition_cost(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
 
 
 def expense_to_next_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each business development expense to the client's next invoice."""
+    """Tie each business development expense to the client's next invoice.
+
+    One row per expense. ``days_to_invoice`` says how soon billing followed, and is null if it never did.
+    """
     return billing.next_invoices(*read_clean_feeds(spark, data_dir, "expenses", "invoices"))
 
 
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the hours per employee, project and client, and overall."""
+    """Total the hours per employee, project and client, and overall.
+
+    For drilling down: each ``rollup_level`` adds up to the same entries and hours.
+    """
     return hours.rollup(read_clean(spark, data_dir, "time_entries"))
 
 
 def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each employee's hours, main client and share of the revenue."""
+    """Show each employee's hours, main client and share of the revenue.
+
+    Invoices name no employee, so a client's billing is attributed in proportion to the hours worked for it.
+    """
     return hours.workload(*read_clean_feeds(spark, data_dir, "time_entries", "invoices"))
 
 
 def project_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each client's billing and spending over its projects by hours worked."""
+    """Spread each client's billing and spending over its projects by hours worked.
+
+    Neither invoices nor expenses name a project, so this is how projects can be compared. A client's
+    rows add up to its totals.
+    """
     return hours.revenue_allocation(*read_clean_feeds(spark, data_dir, "time_entries", "invoices", "expenses"))
 
 
 def hours_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count projects, clients, staff and hours per one-degree map cell."""
+    """Count projects, clients, staff and hours per one-degree map cell.
+
+    A project listed in several places is put in just one, so no hour is counted twice.
+    """
     projects = read_feed(spark, data_dir, "projects")
     return hours.by_map_cell(projects, read_clean(spark, data_dir, "time_entries"))
 
 
-def nearest_other_client_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every client site the nearest site of another client within 25 km."""
-    return sites.nearest_other_client(read_feed(spark, data_dir, "projects"))
+def nearest_other_client_site(spark: SparkSession, data_dir: str, radius_m: int = sites.VISIT_RADIUS_M) -> DataFrame:
+    """Find for every client site the nearest site of another client, to combine visits.
+
+    One row per site; the other site's columns are null if there is none within ``radius_m`` metres.
+    """
+    return sites.nearest_other_client(read_feed(spark, data_dir, "projects"), radius_m)
 
 
 def approx_client_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each client's, and all clients', distinct employees, projects and assignments."""
+    """Estimate each client's, and all clients', distinct employees, projects and assignments.
+
+    One pass over the raw time entries tells how large the graph will be. The row without a name is the total.
+    """
     return estimates.distinct_counts(read_feed(spark, data_dir, "time_entries"))
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's median and upper percentiles of invoice size."""
+    """Estimate each month's median and upper percentiles of invoice size.
+
+    Each figure is an amount that was really billed that month, found without sorting the month.
+    """
     return estimates.monthly_quantiles(read_clean(spark, data_dir, "invoices"))
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the clients that dominate each raw feed, with estimated row counts."""
+    """Find the clients that dominate each raw feed, with estimated row counts.
+
+    Lists every client with at least 0.1% of a feed's rows: the hot keys of its joins and hubs of the graph.
+    """
     return estimates.heavy_clients(read_feeds(spark, data_dir))

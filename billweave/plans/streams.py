@@ -1,7 +1,8 @@
 """Jobs that feed the stored tables through the streaming jobs, in several batches.
 
-Run again on the same ``out_dir``, each resumes from its checkpoint. To follow live arrivals, start
-the job's class from ``billweave.streaming`` on any streaming DataFrame instead.
+Each keeps its checkpoint and tables in the folder named like the job, and resumes from there when
+run again on the same ``out_dir``. Order and batching never change a result, and no row is too late.
+To follow live arrivals, start the job's class from ``billweave.streaming`` on any streaming DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +17,68 @@ from billweave.streaming.job import StreamJob
 
 
 def stream_clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each distinct invoice row to the cleaned table as it arrives."""
-    return _run(CleanInvoices(spark, output_folder(spark, out_dir)), data_dir, "invoices")
+    """Append each distinct invoice row to the cleaned table as it arrives.
+
+    The table ends up as that of ``clean_invoices``, without being rewritten for every delivery.
+    """
+    folder = output_folder(spark, out_dir, "stream_clean_invoices")
+    return _run(CleanInvoices(spark, folder), data_dir, "invoices")
 
 
 def stream_monthly_billing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each client's monthly billing current, correcting past months for late invoices."""
-    return _run(MonthlyBilling(spark, output_folder(spark, out_dir)), data_dir, "invoices")
+    """Keep each client's monthly billing current, correcting past months for late invoices.
+
+    Invoices can come more than a year late, so no month is ever closed. One row per client and month.
+    """
+    folder = output_folder(spark, out_dir, "stream_monthly_billing")
+    return _run(MonthlyBilling(spark, folder), data_dir, "invoices")
 
 
 def stream_billing_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track each client's spells of continuous billing."""
-    return _run(BillingSpells(spark, output_folder(spark, out_dir)), data_dir, "invoices")
+    """Track each client's spells of continuous billing.
+
+    A pause of more than 90 days ends a spell, unless a late invoice bridges it. One row per spell.
+    """
+    folder = output_folder(spark, out_dir, "stream_billing_spells")
+    return _run(BillingSpells(spark, folder), data_dir, "invoices")
 
 
 def stream_client_roi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each client's amount billed per hour current from invoices and time entries."""
-    return _run(ClientRoi(spark, output_folder(spark, out_dir)), data_dir, "invoices", "time_entries")
+    """Keep each client's amount billed per hour current from invoices and time entries.
+
+    The table ends up as that of ``roi_per_client``; a batch writes only the clients that it changes.
+    """
+    folder = output_folder(spark, out_dir, "stream_client_roi")
+    return _run(ClientRoi(spark, folder), data_dir, "invoices", "time_entries")
 
 
 def stream_hours_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extend the hours extract with arriving time entries and their projects' locations."""
-    job = HoursExtract(spark, output_folder(spark, out_dir), read_feed(spark, data_dir, "projects"))
-    return _run(job, data_dir, "time_entries")
+    """Extend the hours extract with arriving time entries and their projects' locations.
+
+    The rows are those of ``hours_per_project_per_employee``. The project list is read once per run.
+    """
+    folder = output_folder(spark, out_dir, "stream_hours_extract")
+    return _run(HoursExtract(spark, folder, read_feed(spark, data_dir, "projects")), data_dir, "time_entries")
 
 
 def stream_worked_on_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the WORKED_FOR edges and the hours on WORKED_ON edges current."""
-    job = StaffingEdges(spark, output_folder(spark, out_dir), read_feed(spark, data_dir, "projects"))
-    return _run(job, data_dir, "time_entries")
+    """Keep the WORKED_FOR edges and the hours on WORKED_ON edges current.
+
+    Also keeps the Employee and Customer nodes, and quarantines entries that lack either name. One
+    row per edge, whose ``target_name`` is the client or the project.
+    """
+    folder = output_folder(spark, out_dir, "stream_worked_on_hours")
+    return _run(StaffingEdges(spark, folder, read_feed(spark, data_dir, "projects")), data_dir, "time_entries")
 
 
 def stream_expense_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each client's spending current from delivered files, where a newer version replaces the old."""
-    return _run(ExpenseTotals(spark, output_folder(spark, out_dir)), data_dir, "export_files")
+    """Keep each client's spending current from delivered expense files.
+
+    A file that is sent again is a correction: all that its earlier version added is taken back.
+    Unusable files and lines are quarantined. One row per client.
+    """
+    folder = output_folder(spark, out_dir, "stream_expense_files")
+    return _run(ExpenseTotals(spark, folder), data_dir, "export_files")
 
 
 def _run(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:

@@ -32,6 +32,20 @@ def client_roi(invoices: DataFrame, time_entries: DataFrame) -> DataFrame:
     return with_roi(billed_per_client(invoices).join(hours_per_client(time_entries), "customer_name"))
 
 
+def identity_roi(invoices: DataFrame, time_entries: DataFrame, identities: DataFrame) -> DataFrame:
+    """``client_roi`` with each ``customer_name`` replaced by its ``resolved_name`` among the identities.
+
+    The feeds are totalled per spelling first, so only those totals meet the identities.
+    """
+
+    def resolved(totals: DataFrame, value: str) -> DataFrame:
+        named = totals.join(identities, "customer_name")
+        return named.select(F.col("resolved_name").alias("customer_name"), F.col(f"total_{value}").alias(value))
+
+    billed, worked = billed_per_client(invoices), hours_per_client(time_entries)
+    return client_roi(resolved(billed, "amount"), resolved(worked, "hours"))
+
+
 def highest_billed(invoices: DataFrame, count: int = 1) -> DataFrame:
     """The ``count`` clients with the greatest billed total."""
     return _leaders(billed_per_client(invoices), "total_amount", count)

@@ -16,11 +16,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billweave.sources.paths import create_marker, exists, join_path, list_names
+from billweave.sources.paths import create_marker, join_path, list_names
 from billweave.sources.tables import empty_table, write_table, write_tables
 
-# Upserts store only the changed rows. Every so many commits they store the whole table instead,
-# which bounds how many versions of a row a reader has to sift.
+# Commits store only the changed rows. Every so often they store the whole table instead, which
+# bounds how many parts a reader has to put together.
 COMMITS_PER_SNAPSHOT = 16
 
 
@@ -91,12 +91,19 @@ class CommitLog:
         return Commit(self.spark, self.root, f"{number:010d}-{uuid4().hex}")
 
     def last_version(self, name: str, schema: str) -> DataFrame | None:
-        """A table that commits replace whole, as the last one to write it left it."""
-        for commit in reversed(self.published()):
-            path = join_path(commit.folder, name)
-            if exists(self.spark, path):
-                return self.spark.read.schema(schema).parquet(path)
-        return None
+        """A table as the last commit to write it whole left it, with what ``extend`` has added since."""
+        parts = self._parts(name)
+        return self.spark.read.schema(schema).parquet(*parts) if parts else None
+
+    def extend(self, commit: Commit, name: str, current: DataFrame, added: DataFrame) -> DataFrame:
+        """Write rows that are added to a table's ``current`` ones, and return all of them as stored.
+
+        The current rows are written too only if the log does not hold them yet, or in too many parts.
+        """
+        added = current.limit(0).unionByName(added, allowMissingColumns=True)
+        if 0 < len(self._parts(name)) < COMMITS_PER_SNAPSHOT:
+            return current.union(commit.write(f"{name}_added", added))
+        return commit.write(name, current.union(added))
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
@@ -111,6 +118,17 @@ class CommitLog:
             return versions
         return _one_per_key(self._row_versions(table).unionByName(versions), table)
 
+    def _parts(self, name: str) -> list[str]:
+        """The folders that make up a table's last version, newest first."""
+        additions = []
+        for commit in reversed(self.published()):
+            written = list_names(self.spark, commit.folder)
+            if name in written:
+                return [*additions, join_path(commit.folder, name)]
+            if f"{name}_added" in written:
+                additions.append(join_path(commit.folder, f"{name}_added"))
+        return []
+
     def _row_versions(self, table: Table) -> DataFrame:
         commits = self.published()
         snapshot = max((c.number for c in commits if c.number % COMMITS_PER_SNAPSHOT == 0), default=0)

@@ -40,9 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job publishes: the folder its caller chose, or else a new one in the shared folder."""
-    return out_dir or join_path(shared_folder(spark), "billweave-output", uuid4().hex)
+def output_folder(spark: SparkSession, out_dir: str | None, *subfolders: str) -> str:
+    """Where a job publishes: under the folder its caller chose, or else under a new one in the shared folder."""
+    return join_path(out_dir or join_path(shared_folder(spark), "billweave-output", uuid4().hex), *subfolders)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` independent tables side by side."""
-    writes = {str(position): partial(materialize, rows) for position, rows in enumerate(tables)}
+    writes = {position: partial(materialize, rows) for position, rows in enumerate(tables)}
     return list(run_together(tables[0].sparkSession, writes).values())
 
 

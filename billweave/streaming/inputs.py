@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.sources.paths import exists, join_path, list_names
+from billweave.sources.paths import exists, join_path
 from billweave.sources.schemas import TABLE_SCHEMAS
-from billweave.sources.tables import read_table
+from billweave.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
 
@@ -21,14 +21,18 @@ def backfill(
 ) -> DataFrame:
     """A stored table as a stream of about that many batches, to start a job from the history so far.
 
-    A stream takes files whole, so the rows are copied unchanged into ``<out_dir>/arrivals/<table>``
-    in files no larger than a batch. That is done once; a resumed job finds the same files, and
-    later deliveries can be put into the same folder.
+    The table is streamed from where it lies, and files added to it later are picked up on the next
+    run. A stream takes files whole, though, so a table of fewer files than batches is first cut up,
+    once and unchanged, into ``<out_dir>/arrivals``; later files then belong in that folder.
     """
-    folder = join_path(out_dir, "arrivals", table)
-    if not exists(spark, join_path(folder, "_SUCCESS")):
-        rows = read_table(spark, data_dir, table)
+    arrivals_dir = join_path(out_dir, "arrivals")
+    rows = read_table(spark, data_dir, table)
+    is_cut_up = exists(spark, join_path(table_path(arrivals_dir, table), "_SUCCESS"))
+    if not is_cut_up and len(rows.inputFiles()) < batches:
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
-    files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
-    return read_arrivals(spark, folder, table, max(math.ceil(files / batches), 1))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(table_path(arrivals_dir, table), "overwrite")
+        is_cut_up = True
+    source_dir = arrivals_dir if is_cut_up else data_dir
+    files = len(read_table(spark, source_dir, table).inputFiles())
+    return read_arrivals(spark, table_path(source_dir, table), table, max(math.ceil(files / batches), 1))

@@ -10,10 +10,18 @@ from billweave.sources.scratch import scratch_scope
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny tasks, for which large memory pages and thorough compiling never pay off.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

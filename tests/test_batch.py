@@ -114,13 +114,32 @@ def test_run_command_stores_the_result(spark, input_dir, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out/highest_billed_client_result")), [("North", 1120.0)])
 
 
+def test_run_command_passes_options_to_the_job(spark, input_dir, capsys):
+    main(["run", "highest_billed_client", str(input_dir), "--set", "count=2"])
+    shown = capsys.readouterr().out
+    assert "North" in shown and "South" in shown and "West" not in shown
+
+
 def test_list_command_describes_every_job(capsys):
     main(["list"])
     described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert described.keys() == find_jobs().keys()
 
 
-@pytest.mark.parametrize("arguments", [["run", "no_such_job", "in"], ["batch", "in", "out", "--file", "bills=x.csv"]])
+def test_describe_command_shows_the_options_of_a_job(capsys):
+    main(["describe", "client_churn_risk"])
+    assert "--set cutoff=2024-07-01" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["run", "no_such_job", "in"],
+        ["run", "client_churn_risk", "in", "--set", "cutoff=soon"],
+        ["run", "client_churn_risk", "in", "--set", "count=3"],
+        ["batch", "in", "out", "--file", "bills=x.csv"],
+    ],
+)
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit) as stop:
         main(arguments)

@@ -1,9 +1,11 @@
-"""Packing the graph into transactions and sending them. A recorder stands in for the database."""
+"""Handing the graph to a graph database, as transactions or as files. A recorder stands in for the database."""
 
+import csv
+import io
 import json
 import time
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,11 +13,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from billweave.cleaning.feeds import read_clean_feeds
-from billweave.graph import build, database
-from billweave.plans.graph_loads import graph_database_load
+from billweave.cli import PASSWORD_VARIABLE, main
+from billweave.graph import build, cypher, database
+from billweave.graph.model import OWN_EDGE_TYPES, OWN_LABELS
+from billweave.plans.graph_loads import graph_bulk_export, graph_database_load, graph_rebuild
 from tests.support import assert_rows
 
-STEP_OF = {statement: step for step, statement in database.STATEMENTS.items()}
+STEP_OF = {statement: step for step, statement in cypher.LOAD.items()}
 
 
 def recorder(folder: Path, failing_statement: str | None = None, failures: int = 0):
@@ -58,10 +62,10 @@ def test_the_outbox_holds_exactly_the_graph_in_small_transactions(spark, awkward
 def test_a_load_sends_everything_with_nodes_before_edges(spark, small_dir, tmp_path):
     summary = graph_database_load(spark, small_dir, connect=recorder(tmp_path / "sent"), load_id="monday").collect()
     sent = recorded(tmp_path / "sent")
-    indexes, merges = sent[: len(database.INDEX_STATEMENTS)], sent[len(database.INDEX_STATEMENTS) :]
-    assert [statement for statement, _ in indexes] == database.INDEX_STATEMENTS
+    indexes, merges = sent[: len(cypher.CREATE_INDEXES)], sent[len(cypher.CREATE_INDEXES) :]
+    assert [statement for statement, _ in indexes] == cypher.CREATE_INDEXES
     steps = [STEP_OF[statement] for statement, _ in merges]
-    assert steps == sorted(steps, key=list(database.STATEMENTS).index)
+    assert steps == sorted(steps, key=list(cypher.LOAD).index)
     assert {parameters["load_id"] for _, parameters in merges} == {"monday"}
     for step, transaction_count, row_count, was_sent in summary:
         sizes = [len(parameters["rows"]) for statement, parameters in merges if STEP_OF[statement] == step]
@@ -69,7 +73,7 @@ def test_a_load_sends_everything_with_nodes_before_edges(spark, small_dir, tmp_p
 
 
 def test_a_dry_run_says_that_nothing_was_sent(spark, small_dir):
-    assert_rows(graph_database_load(spark, small_dir).select("step", "sent"), [(s, False) for s in database.STATEMENTS])
+    assert_rows(graph_database_load(spark, small_dir).select("step", "sent"), [(s, False) for s in cypher.LOAD])
 
 
 @pytest.fixture
@@ -79,13 +83,58 @@ def outbox(spark):
 
 
 def test_a_retry_repeats_the_transaction_under_the_same_load_id(outbox, tmp_path):
-    statement = database.STATEMENTS["WORKED_ON"]
+    statement = cypher.LOAD["WORKED_ON"]
     database.send_transactions(outbox, recorder(tmp_path / "sent", statement, 2), "monday", first_pause_seconds=0)
     tries = [parameters for sent, parameters in recorded(tmp_path / "sent") if sent == statement]
     assert tries == [{"rows": json.loads(outbox.first().rows_json), "load_id": "monday"}] * 3
 
 
 def test_a_transaction_that_keeps_failing_fails_the_load(outbox, tmp_path):
-    connect = recorder(tmp_path / "sent", database.STATEMENTS["WORKED_ON"], failures=99)
+    connect = recorder(tmp_path / "sent", cypher.LOAD["WORKED_ON"], failures=99)
     with pytest.raises(Py4JJavaError, match="no reply"):
         database.send_transactions(outbox, connect, "monday", attempts=2, first_pause_seconds=0)
+
+
+def test_a_blocked_wipe_deletes_nothing():
+    statements = []
+
+    def run(statement, _):
+        statements.append(statement)
+        return [{"edge_type": "BELONGS_TO"}]
+
+    with pytest.raises(database.WipeBlockedError, match="BELONGS_TO"):
+        database.wipe(lambda: nullcontext(run))
+    assert statements == [cypher.FIND_BLOCKING_EDGE]
+
+
+def test_the_load_command_wipes_and_then_sends_a_rebuilt_graph(spark, small_dir, tmp_path, monkeypatch):
+    edges = graph_rebuild(spark, small_dir, str(tmp_path / "graph")).count()
+    # Address and login are made up for the test; nothing connects to them.
+    monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
+    monkeypatch.setattr(database, "bolt", lambda *_: recorder(tmp_path / "sent"))
+    main(["load-database", str(tmp_path / "graph"), "bolt://graph.invalid", "loader", "--wipe", "--connections", "2"])
+
+    sent = recorded(tmp_path / "sent")
+    opening = [cypher.FIND_BLOCKING_EDGE, *cypher.WIPE, *cypher.CREATE_INDEXES]
+    assert [statement for statement, _ in sent[: len(opening)]] == opening
+    sizes = [len(values["rows"]) for statement, values in sent[len(opening) :] if STEP_OF[statement] in OWN_EDGE_TYPES]
+    assert sum(sizes) == edges
+
+
+def test_bulk_files_have_unique_node_ids_and_no_dangling_edge(spark, awkward_dir, tmp_path):
+    def records(*names: str) -> list[dict]:
+        parts = [part for name in names for part in (tmp_path / "bulk_import" / name).glob("*.csv")]
+        return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+
+    counts = dict(graph_bulk_export(spark, awkward_dir, str(tmp_path)).collect())
+    assert counts == {name: len(records(name)) for name in OWN_LABELS + OWN_EDGE_TYPES}
+    ids = [node[":ID"] for node in records(*OWN_LABELS)]
+    assert len(ids) == len(set(ids))
+    assert {edge[end] for edge in records(*OWN_EDGE_TYPES) for end in (":START_ID", ":END_ID")} == set(ids)
+    assert list(records("WORKED_ON")[0]) == [":START_ID", ":END_ID", ":TYPE", "hours:double"]
+    assert list(records("Invoice")[0])[1:] == [
+        ":LABEL",
+        "invoice_number:long",
+        "invoice_date:date",
+        "invoice_amount:double",
+    ]

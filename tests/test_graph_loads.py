@@ -7,8 +7,8 @@ import pytest
 
 from billweave.graph import maintenance, merge
 from billweave.graph.model import EDGE_ENDS, NODE_KEYS, OWN_LABELS, StoredGraph
-from billweave.graph.store import GraphStore, read_stored_graph
-from billweave.plans import graph_loads
+from billweave.graph.store import STORE_FOLDER, GraphStore, read_stored_graph
+from billweave.plans import deliveries, graph_analysis, graph_loads
 from billweave.sources.feeds import read_feed
 from tests.support import Stopped, assert_rows, frame, sql_rows, stop_before_publishing, write_inputs
 
@@ -106,6 +106,25 @@ def test_a_stopped_merge_adds_no_hours_and_a_repeated_one_adds_them_again(spark,
         assert_rows(store.current().links("WORKED_ON").select("edge_id", "hours"), [(1, hours)])
 
 
+def test_a_later_merge_writes_only_what_it_adds(spark, tmp_path):
+    store = store_of(spark, tmp_path, [(1, "Office", "Docks")], [])
+    merge.merge_projects(store, frame(spark, "projects", [("ROOF", "A")]))
+    merge.merge_projects(store, frame(spark, "projects", [("ROOF", "A"), ("WALL", "A")]))
+    assert written(spark, tmp_path, "nodes").count() == 3
+    assert_rows(written(spark, tmp_path, "nodes_added").select("node_name"), [("WALL",)])
+    assert written(spark, tmp_path, "edges_added").count() == 1
+    assert_rows(store.current().links("OWNS").select("customer_name", "project_name"), [("A", "ROOF"), ("A", "WALL")])
+
+
+def test_jobs_share_an_output_folder_and_analyses_read_the_graph_in_it(spark, tiny_dir, tmp_path):
+    out_dir = str(tmp_path / "out")
+    graph_loads.graph_merge_projects(spark, tiny_dir, out_dir)
+    assert deliveries.merge_invoice_exports(spark, tiny_dir, out_dir).count() == 2
+    graph_loads.graph_merge_time_entries(spark, tiny_dir, out_dir)
+    summary = graph_analysis.graph_customer_summary(spark, out_dir)
+    assert_rows(summary.select("customer_name", "employee_count", "project_hours"), [("A", 0, 2.5), ("B", 1, 0.0)])
+
+
 def test_new_nodes_do_not_take_over_dangling_edges(spark, tmp_path):
     dangling = spark.range(2, 200_000).selectExpr("id", "1L", "id", "'OWNS'", "double(NULL)")
     edges = frame(spark, "stored_edges", []).union(dangling)
@@ -130,7 +149,8 @@ def test_a_wipe_is_all_or_nothing(spark, tmp_path):
 
 
 def test_companies_are_linked_once(spark, tmp_path):
-    store = store_of(spark, tmp_path, [(1, "Customer", "A"), (2, "Company", "H")], [(1, 1, 2, "OWNS"), (2, 1, 2, "OWNS")])
+    nodes = [(1, "Customer", "A"), (2, "Company", "H")]
+    store = store_of(spark, tmp_path, nodes, [(1, 1, 2, "OWNS"), (2, 1, 2, "OWNS")])
     entries = frame(spark, "time_entries", [("Ann", None, "A")])
     for is_new in (True, False):
         assert_rows(maintenance.link_companies(store, entries), [(1, "A", 2, "H", is_new)])
@@ -145,7 +165,7 @@ def test_appended_projects_are_stored_under_the_returned_ids(spark, data_dir, tm
         assert message == (None if name is None else f"{name}, from node {node_id}")
     expected = sql_rows(data_dir, "FROM stored_nodes") + [(i, "Project", name, *[None] * 5) for i, name, _ in created]
     assert len({node[0] for node in expected}) == len(expected)
-    assert_rows(GraphStore(spark, str(tmp_path)).current().nodes, expected)
+    assert_rows(GraphStore(spark, str(tmp_path / STORE_FOLDER)).current().nodes, expected)
 
 
 def test_repairing_a_repaired_graph_changes_nothing(spark, awkward_dir, tmp_path):

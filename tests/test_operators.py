@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billweave.operators.components import connected_components
 from billweave.operators.ids import IdRange, unused_ids
-from billweave.operators.joins import join_skewed
+from billweave.operators.joins import join_skewed, numbered_copies
 from billweave.operators.kmeans import kmeans
 from billweave.operators.nearest import nearest_of_other_owner
 from billweave.operators.ordered import exact_median, top_per_group, with_previous, with_running_sums
@@ -57,6 +57,13 @@ def test_a_hot_key_is_split_when_rows_join_their_own_totals(spark, how):
         assert_rows(result, rows.join(totals, "key", how).groupBy("key").max())
 
 
+def test_the_copies_of_one_row_are_numbered_across_tasks(spark):
+    sizes = {"hot": [1003], "full block": [10], None: [1]}
+    copies = numbered_copies(as_rows(spark, sizes), F.col("value"), "copy", block=10)
+    assert_rows(copies, [(name, size, i + 1) for name, (size,) in sizes.items() for i in range(size)])
+    assert copies.where("name = 'hot'").select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_top_per_group_limits_before_the_shuffle(spark, groups):
     top = top_per_group(as_rows(spark, groups), ["name"], ["value"], 2, "rank")
     assert "row_number(), 2, Partial" in final_plan(top)

@@ -9,12 +9,14 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from billweave.cleaning.feeds import clean
-from billweave.plans import quality
+from billweave.functions.names import name_key
+from billweave.plans import quality, reports, with_shared_subqueries
 from billweave.quality.hours import sample_per_client
 from billweave.sources.feeds import read_feed
 from billweave.sources.schemas import FEEDS
 from tests import brute_force
-from tests.support import assert_rows, sql_rows
+from tests.awkward import NAMES
+from tests.support import assert_rows, frame, sql_rows
 
 
 def name_counts(data_dir) -> Counter:
@@ -30,6 +32,13 @@ def most_used(names, counts: Counter) -> str:
     return min(names, key=lambda name: (-counts[name], name))
 
 
+def test_name_keys_fold_case_and_form_in_any_script(spark):
+    names = ["İSTANBUL I", "ΟΔΟΣ ΣΑΣ", "STRAẞE", "ﬁ ½ Ⅳ ㎏", "a\N{IDEOGRAPHIC SPACE}\t b\x0b", *NAMES[1:]]
+    keys = frame(spark, "name string", [(name,) for name in [None, *names]]).select("name", name_key("name"))
+    assert keys.dtypes[1][1] == "string"
+    assert_rows(keys, [(None, None), *[(name, plain_form(name)) for name in names]])
+
+
 def test_name_variants(spark, data_dir):
     counts, families = name_counts(data_dir), defaultdict(list)
     for name in counts:
@@ -53,6 +62,25 @@ def test_identities(spark, data_dir):
     assert_rows(quality.resolve_customer_identities(spark, data_dir), expected)
 
 
+def test_roi_per_identity_adds_up_all_spellings(spark, data_dir):
+    resolved = {name: identity for name, identity, _ in quality.resolve_customer_identities(spark, data_dir).collect()}
+
+    def totals(statement: str) -> dict:
+        values = defaultdict(list)
+        for name, value in sql_rows(data_dir, with_shared_subqueries(f"{statement} WHERE customer_name IS NOT NULL")):
+            values[resolved[name]] += [] if value is None else [value]
+        return {identity: sum(found) if found else None for identity, found in values.items()}
+
+    billed = totals("SELECT customer_name, amount FROM cleaned_invoices")
+    worked = totals("SELECT customer_name, hours FROM cleaned_entries")
+    expected = [
+        (name, billed[name], hours, billed[name] / hours if hours and billed[name] is not None else None)
+        for name, hours in worked.items()
+        if name in billed
+    ]
+    assert_rows(reports.roi_per_identity(spark, data_dir), expected)
+
+
 def test_the_sample_has_five_real_entries_per_client_whatever_the_input_order(spark, data_dir, tmp_path):
     raw = read_feed(spark, data_dir, "time_entries")
     sample = quality.time_entry_review_sample(spark, data_dir, str(tmp_path))

@@ -52,6 +52,20 @@ def test_an_unpublished_commit_is_invisible(spark, tmp_path):
     assert_rows(log.last_version("table", SCHEMA), [("second", 1.0)])
 
 
+def test_an_extended_table_is_written_whole_again_once_it_has_too_many_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
+    log, current, parts = CommitLog(spark, str(tmp_path)), frame(spark, SCHEMA, [("initial", 1.0)]), []
+    for name in "abcd":
+        commit = log.begin()
+        extended = log.extend(commit, "table", current, frame(spark, "name string", [(name,)]))
+        commit.publish()
+        current = log.last_version("table", SCHEMA)
+        assert_rows(current, extended)
+        parts.append(len({Path(file).parent for file in current.inputFiles()}))
+    assert parts == [1, 2, 1, 2]
+    assert_rows(current, [("initial", 1.0), *[(name, None) for name in "abcd"]])
+
+
 def test_upserts_give_the_same_rows_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
     log = CommitLog(spark, str(tmp_path))

@@ -61,7 +61,19 @@ def test_stops_just_before_and_just_after_publishing_lose_and_double_nothing(
         job(spark, awkward_dir, str(tmp_path))
 
     assert_rows(job(spark, awkward_dir, str(tmp_path)), sql_rows(awkward_dir, sql_statements()[job.__name__]))
-    assert [commit.number for commit in CommitLog(spark, str(tmp_path)).published()] == [0, 1, 2]
+    assert [commit.number for commit in CommitLog(spark, str(tmp_path / job.__name__)).published()] == [0, 1, 2]
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_path):
+    table = tmp_path / "in" / "invoices.parquet"
+    table.mkdir(parents=True)
+    for numbers, expected in [((1, 2, 2), (2, 3.0)), ((4,), (3, 7.0))]:
+        for number in numbers:
+            rows = arrow_table("invoices", [("A", number, f"${number}", DAY)])
+            pq.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
+        totals = streams.stream_monthly_billing(spark, str(table.parent), str(tmp_path / "out"))
+        assert_rows(totals, [("A", DAY, *expected)])
+    assert not list((tmp_path / "out").glob("*/arrivals"))
 
 
 def test_a_copy_of_an_invoice_is_dropped_even_after_a_restart(spark, tmp_path, deliver):
