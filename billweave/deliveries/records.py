@@ -1,32 +1,21 @@
 """From delivered files, which are the rows of ``export_files``, to their lines and fields."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.csv_text import first_line, record_fields, split_lines, split_record, typed_value
 from billweave.sources.paths import size_in_bytes
 from billweave.sources.schemas import FEEDS, Feed
-from billweave.sources.tables import read_table, table_path
 
 SKIPPED_FILES_SCHEMA = "file_id bigint, feed string, file_name string, reason string"
 QUARANTINED_LINES_SCHEMA = "file_id bigint, line_no bigint, problem string, line string"
 
-# Parquet's usual row group, which is the least that one task reads.
+# One task reads at least a Parquet row group, usually of this size, but parsing far less keeps it busy.
 ROW_GROUP_BYTES = 128 * 2**20
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files, spread over all cores, since parsing them costs far more than reading.
-
-    A table with a row group for every core is spread already, and its text is not shuffled.
-    """
-    files = read_table(spark, data_dir, "export_files")
-    cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, table_path(data_dir, "export_files")) >= cores * ROW_GROUP_BYTES:
-        return files
-    return files.repartition(cores, "file_id")
+BYTES_WORTH_A_TASK = 2**19
 
 
 def arrival() -> Column:
@@ -61,7 +50,7 @@ def data_lines(files: DataFrame) -> DataFrame:
     The fields are null unless the line is well quoted and has as many as the header has names.
     """
     return (
-        with_column_names(files)
+        _spread(with_column_names(files))
         .select("*", F.posexplode(split_lines("csv_text")).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -110,3 +99,14 @@ def skipped_files(files: DataFrame, reason: Column | None = None) -> DataFrame:
     """The files for which there is a reason to skip them; by default, a problem with the header."""
     reason = header_problem() if reason is None else reason
     return files.select("file_id", "feed", "file_name", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """The files dealt out to more tasks, if their table is too small to have a row group for every core."""
+    spark, parts = files.sparkSession, files.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(parts) >= cores:
+        return files
+    size = sum(size_in_bytes(spark, unquote(part)) for part in parts)
+    tasks = min(size // BYTES_WORTH_A_TASK, cores)
+    return files.repartition(tasks, "file_id") if tasks > max(len(parts), size / ROW_GROUP_BYTES) else files

@@ -47,7 +47,7 @@ class TimeBatchLoader:
         """Apply the files that no earlier run has seen. Runs must follow the order of arrival."""
         files = files.where(F.col("feed") == TIME_ENTRIES.name)
         commit = self.log.begin()
-        outcomes = commit.write(FILES.name, self._judge(files))
+        outcomes = commit.write(FILES.name, self._outcomes(files))
         batches = files.join(outcomes.where("outcome = 'applied'"), "file_id", "left_semi")
         records = materialize(feed_records(batches, TIME_ENTRIES, REQUIRED_KEYS[TIME_ENTRIES.name]))
         hours = join_skewed(_added_hours(usable(records)), known_projects(projects), "project_name", "left_semi")
@@ -70,7 +70,8 @@ class TimeBatchLoader:
                 self.load(files.where(arrived <= end), projects)
         self.load(files, projects)
 
-    def _judge(self, files: DataFrame) -> DataFrame:
+    def _outcomes(self, files: DataFrame) -> DataFrame:
+        """The rows that the record of files gains."""
         seen = self.log.read(FILES)
         unseen = files.select("file_id", "file_name", "received_at", header_problem().alias("problem")).join(
             seen, "file_id", "left_anti"

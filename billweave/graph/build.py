@@ -5,7 +5,8 @@ Expenses add nothing to the graph.
 """
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,9 +167,9 @@ def rejected_rows(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _rejected(feed: str, raw: DataFrame) -> DataFrame:
-    values = {name: parse_amount(name) if name == "amount" else F.col(name) for name in REQUIRED_KEYS[feed]}
-    missing_key = F.coalesce(*[F.when(value.isNull(), name) for name, value in values.items()])
-    rejected = raw.where(missing_key.isNotNull()).distinct()
+    missing = {name: F.isnull(parse_amount(name) if name == "amount" else name) for name in REQUIRED_KEYS[feed]}
+    missing_key = F.coalesce(*[F.when(is_missing, name) for name, is_missing in missing.items()])
+    rejected = raw.where(reduce(or_, missing.values())).distinct()
     return rejected.select(F.lit(feed).alias("feed"), missing_key.alias("missing_key"), "*")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.numbers import or_zero, sum_or_zero
-from billweave.graph.model import COMPANY, CUSTOMER, HAS_INVOICE, OWNS, WORKED_FOR, WORKED_ON, StoredGraph
+from billweave.graph.model import COMPANY, CUSTOMER, HAS_INVOICE, OWNS, WORKED_FOR, WORKED_ON, StoredGraph, id_column
 from billweave.operators.components import connected_components
 from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.pairs import shared_items
@@ -109,8 +109,9 @@ def company_holdings(graph: StoredGraph) -> DataFrame:
         .where(F.col("hops") > 0)
         .withColumnsRenamed({"source": "customer_id", "node": "company_id"})
     )
-    named = join_skewed(join_skewed(held, graph.labelled(CUSTOMER), "customer_id"), graph.labelled(COMPANY), "company_id")
-    return named.select("customer_id", "customer_name", "company_id", "company_name", "hops")
+    for label in (CUSTOMER, COMPANY):
+        held = join_skewed(held, graph.labelled(label), id_column(label))
+    return held.select("customer_id", "customer_name", "company_id", "company_name", "hops")
 
 
 def components(graph: StoredGraph) -> DataFrame:

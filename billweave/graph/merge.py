@@ -30,7 +30,7 @@ from billweave.graph.model import (
     StoredGraph,
     id_column,
 )
-from billweave.graph.store import EDGES, NODES, GraphStore, unused_edge_ids, unused_node_ids
+from billweave.graph.store import EDGES, GraphStore, unused_edge_ids, unused_node_ids
 from billweave.operators.ids import IdRange
 from billweave.operators.joins import join_skewed, union_all
 from billweave.session import run_together

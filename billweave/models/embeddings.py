@@ -1,7 +1,5 @@
 """Vectors for the graph's customers, projects and employees, close where they share work."""
 
-from collections.abc import Iterable
-
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from billweave.graph.model import CUSTOMER, EMPLOYEE, PROJECT, StoredGraph
 from billweave.operators.components import both_ways, simple_links
 from billweave.operators.joins import join_skewed
+from billweave.session import shuffle_partitions
 from billweave.sources.scratch import discard, materialize, materialize_counted
 
 EMBEDDED_LABELS = (CUSTOMER, PROJECT, EMPLOYEE)
@@ -26,26 +25,27 @@ def embed_nodes(graph: StoredGraph, dimensions: int = 64, steps: int = 4, seed:
     nodes = graph.nodes.where(F.col("node_label").isin(*EMBEDDED_LABELS))
     neighbours = both_ways(simple_links(StoredGraph(nodes, graph.edges).neighbours()))
     links = materialize(neighbours.union(nodes.select("node_id", "node_id")))
-    axes = range(dimensions)
 
-    noise = _array(f"xxhash64(node, {seed}, {axis}) / {2.0**63}D" for axis in axes)
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    vectors, node_count = materialize_counted(degrees.withColumn("vector", noise))
-    weight = 1 / (_length("vector", axes) * F.sqrt("degree"))
-    weighted_sum = _array(f"sum(vector[{i}] * weight)" for i in axes)
+    noise = F.transform(F.lit(list(range(dimensions))), lambda axis: F.xxhash64("node", F.lit(seed), axis) / 2.0**63)
+    # Vectors are far larger than ids, so Spark must not size these tasks by the ids.
+    degrees = links.groupBy("node").count().repartition(shuffle_partitions(links.sparkSession))
+    damped = _scaled("vector", length=1 / F.sqrt("count")).alias("vector")
+    vectors, node_count = materialize_counted(degrees.withColumn("vector", noise).select("node", damped))
+
+    # One sum per axis is added up on the map side, so a hub never receives its neighbours' vectors singly.
+    vector_sum = F.array(*[F.expr(f"sum(vector[{axis}])") for axis in range(dimensions)]).alias("vector")
     for _ in range(steps):
         finished = vectors
         vectors = materialize(
-            join_skewed(links, vectors.withColumn("weight", weight), "node")
+            join_skewed(links, vectors, "node")
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), weighted_sum.alias("vector"))
+            .agg(F.count("*").alias("count"), vector_sum)
+            .select("node", damped)
         )
         discard(finished)
     discard(links)
 
-    embedded = vectors.withColumn("length", _length("vector", axes)).select(
-        F.col("node").alias("node_id"), _array(f"vector[{i}] / length" for i in axes).alias("embedding")
-    )
+    embedded = vectors.select(F.col("node").alias("node_id"), _scaled("vector", length=F.lit(1.0)).alias("embedding"))
     drawn = embedded.withColumns(_layout(embedded) if node_count > 2 else {"x": F.lit(0.0), "y": F.lit(0.0)})
     return nodes.select("node_id", "node_label", "node_name").join(drawn, "node_id")
 
@@ -53,16 +53,15 @@ def embed_nodes(graph: StoredGraph, dimensions: int = 64, steps: int = 4, seed:
 def _layout(embedded: DataFrame) -> dict[str, Column]:
     vectors = embedded.select(array_to_vector("embedding").alias("features"))
     components = PCA(k=2, inputCol="features").fit(vectors).pc.toArray().T.tolist()
-    return {
-        name: F.expr(" + ".join(f"embedding[{i}] * ({weight!r}D)" for i, weight in enumerate(component)))
-        for name, component in zip("xy", components)
-    }
+    products = [F.zip_with("embedding", F.lit(component), lambda a, b: a * b) for component in components]
+    return {name: F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) for name, terms in zip("xy", products)}
 
 
-def _array(elements: Iterable[str]) -> Column:
-    """An array written out element by element, which unlike ``transform`` is compiled."""
-    return F.expr(f"array({', '.join(elements)})")
-
-
-def _length(vector: str, axes: range) -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow({vector}[{i}], 2)" for i in axes)))
+def _scaled(vector: str, length: Column) -> Column:
+    """The vector at the given length, in single precision, which halves what is stored and shuffled."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: (value * length / F.sqrt(squares)).cast("float")),
+    )

@@ -30,7 +30,7 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each of ``sums``, its sum up to and including the row, and ``<name>_total`` for the group.
 
-    The running sum of the constant 1 is the row's rank. ``order`` must tell a group's rows apart.
+    The running sum of the constant 1 is the row's rank. Rows that tie in ``order`` follow in any order.
     """
     sliced = _slices(rows.withColumns(dict(sums)), group, order)
     slices = Window.partitionBy(*group).orderBy("_slice")
@@ -54,6 +54,7 @@ def with_running_sums(
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the ``order`` columns in the group's preceding row, if there is one."""
     sliced = _slices(rows, group, order)
+    # This window has no partitions, but it sees only one row per slice.
     carried = (
         sliced.groupBy("_slice")
         .agg(F.max(F.struct(*group, *order)).alias("last"))
@@ -71,10 +72,11 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: Column) -> DataFr
     The median of an even count is the mean of the middle two. Unlike Spark's own ``median``, this
     never holds a group's values in one buffer.
     """
-    copies = rows.where(value.isNotNull()).groupBy(*group, value.alias("_value")).count()
-    placed = with_running_sums(copies, group, ["_value"], {"_place": F.col("count")})
+    # Any order among equal values will do, as long as it lets many of them be cut into slices.
+    values = rows.where(value.isNotNull()).select(*group, value.alias("_value"), F.hash("*").alias("_tie"))
+    placed = with_running_sums(values, group, ["_value", "_tie"], {"_place": F.lit(1)})
     half = F.col("_place_total") / 2
-    middle = placed.where((F.col("_place") >= half) & (F.col("_place") - F.col("count") <= half))
+    middle = placed.where(F.col("_place").between(half, half + 1))
     return middle.groupBy(*group).agg(
         (F.min("_value") / 2 + F.max("_value") / 2).alias("median"),
         F.max("_place_total").alias("value_count"),

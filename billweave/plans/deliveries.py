@@ -6,7 +6,6 @@ from billweave.cleaning.feeds import read_clean
 from billweave.deliveries import any_layout, inspection
 from billweave.deliveries.ingest import ingest
 from billweave.deliveries.invoice_merge import InvoiceTable
-from billweave.deliveries.records import read_for_parsing
 from billweave.deliveries.time_batches import TimeBatchLoader
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import output_folder
@@ -19,7 +18,7 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields are bound to columns by position, so a changed header would misplace values. One row per
     file, with the ``status`` ok, respelled, reordered, mismatch, empty or unknown_feed.
     """
-    return inspection.check_headers(read_table(spark, data_dir, "export_files"))
+    return inspection.check_headers(_files(spark, data_dir))
 
 
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file and column, with the first of int, bigint, double, date and string that fits
     all its values.
     """
-    return inspection.infer_schemas(read_for_parsing(spark, data_dir))
+    return inspection.infer_schemas(_files(spark, data_dir))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     malformed or bad_value. Overwrites ``<feed>.parquet``, which the other jobs take as input,
     ``quarantined_lines`` and ``skipped_files``.
     """
-    return ingest(read_for_parsing(spark, data_dir), output_folder(spark, out_dir))
+    return ingest(_files(spark, data_dir), output_folder(spark, out_dir))
 
 
 def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A file's own header decides what is cleaned, so a new kind of export needs no new code.
     Overwrites ``cleaned_records``. One row per file says what was read, kept, totalled and filled.
     """
-    files = read_for_parsing(spark, data_dir)
+    files = _files(spark, data_dir)
     records = write_table(any_layout.clean_records(files), output_folder(spark, out_dir), "cleaned_records")
     return any_layout.summarize(files, records)
 
@@ -60,7 +59,7 @@ def merge_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     table = InvoiceTable(spark, output_folder(spark, out_dir, "merged_invoices"))
     table.create_if_missing(read_clean(spark, data_dir, "invoices"))
-    table.merge(read_for_parsing(spark, data_dir))
+    table.merge(_files(spark, data_dir))
     return table.rows().drop("received_at", "line_no")
 
 
@@ -74,5 +73,9 @@ def graph_resume_time_batches(
     project.
     """
     loader = TimeBatchLoader(spark, output_folder(spark, out_dir, "time_batches"))
-    loader.catch_up(read_table(spark, data_dir, "export_files"), read_feed(spark, data_dir, "projects"), runs)
+    loader.catch_up(_files(spark, data_dir), read_feed(spark, data_dir, "projects"), runs)
     return loader.worked_on()
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")

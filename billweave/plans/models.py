@@ -33,7 +33,7 @@ def client_billing_forecast(spark: SparkSession, data_dir: str, cutoff: date = b
     """Forecast each active client's billing for the quarter after a cutoff.
 
     One row per client billed in the year before. Only rows dated before the cutoff shape the
-    ``forecast``; what was in fact billed afterwards stands beside it, to judge it by.
+    ``forecast``; what was in fact billed afterwards stands beside it for comparison.
     """
     return billing.forecast_billing(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 
@@ -42,7 +42,7 @@ def client_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = billing
     """Estimate each active client's risk of going unbilled in the half year after a cutoff.
 
     One row per client billed in the year before. Only rows dated before the cutoff shape the
-    ``risk``; whether the client in fact ``churned`` stands beside it, to judge it by.
+    ``risk``; whether the client in fact ``churned`` stands beside it for comparison.
     """
     return billing.churn_risk(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 

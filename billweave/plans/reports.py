@@ -112,7 +112,7 @@ def expense_to_next_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per expense. ``days_to_invoice`` says how soon billing followed, and is null if it never did.
     """
-    return billing.next_invoices(*read_clean_feeds(spark, data_dir, "expenses", "invoices"))
+    return billing.next_invoices(read_clean(spark, data_dir, "expenses"), read_feed(spark, data_dir, "invoices"))
 
 
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

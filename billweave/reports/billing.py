@@ -143,12 +143,12 @@ def next_invoices(expenses: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each expense with its client's first numbered invoice on or after that day.
 
     This as-of join is worked out on each client's calendar and then looked up by the expenses, so
-    expenses and invoices are never paired with one another.
+    expenses and invoices are never paired with one another. The invoices need not be cleaned.
     """
     key = ["customer_name", "expense_date"]
     invoice_days = invoices.withColumnRenamed("invoice_date", "expense_date").select(*key, "invoice_number")
     calendar = (
-        union_all([invoice_days, expenses.select(*key)])
+        union_all([invoice_days, expenses.select(*key).distinct()])
         .where(present(*key))
         .groupBy(*key)
         .agg(F.min("invoice_number").alias("invoice_number"))

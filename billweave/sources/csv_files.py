@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.sources.paths import join_path
+from billweave.sources.paths import join_path, size_in_bytes
 from billweave.sources.schemas import Feed
 
 # RFC 4180 with a header line: quotes are doubled, and spaces around a value belong to it.
@@ -44,7 +44,11 @@ def read_csv(
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool | None = None) -> DataFrame:
     """A raw feed from CSV with the feed's header, under the column names of its table."""
-    return read_csv(spark, path, feed.csv_schema, multiline).toDF(*feed.columns)
+    rows = read_csv(spark, path, feed.csv_schema, multiline)
+    # Spark would take a failed export for a feed without rows, and a run would then empty its outputs.
+    if not size_in_bytes(spark, path):
+        raise ValueError(f"{path} is empty; it must at least hold the header {feed.header}")
+    return rows.toDF(*feed.columns)
 
 
 def write_extract(rows: DataFrame, folder: str, name: str) -> DataFrame:

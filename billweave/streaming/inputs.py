@@ -9,6 +9,8 @@ from billweave.sources.schemas import TABLE_SCHEMAS
 from billweave.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
+# A stop loses the running batch, so a very large table is worked off in more batches than asked for.
+MOST_FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -35,4 +37,5 @@ def backfill(
         is_cut_up = True
     source_dir = arrivals_dir if is_cut_up else data_dir
     files = len(read_table(spark, source_dir, table).inputFiles())
-    return read_arrivals(spark, table_path(source_dir, table), table, max(math.ceil(files / batches), 1))
+    files_per_batch = min(max(round(files / batches), 1), MOST_FILES_PER_BATCH)
+    return read_arrivals(spark, table_path(source_dir, table), table, files_per_batch)

@@ -1,7 +1,9 @@
 """What all streaming jobs share: exactly-once output, and repeats dropped however late they come."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType
@@ -29,7 +31,21 @@ def first_copies(stream: DataFrame) -> DataFrame:
     store compares bytes, so doubles are given one bit pattern per value first.
     """
     doubles = [field.name for field in stream.schema if isinstance(field.dataType, DoubleType)]
-    return stream.withColumns({name: canonical(name) for name in doubles}).dropDuplicates()
+    return thin_copies(stream.withColumns({name: canonical(name) for name in doubles})).dropDuplicates()
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """The rows without the copies that lie close together, found without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such step of its own, and would send all copies of a row
+    to one task even if they make up a third of the feed.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
 
 
 class StreamJob(ABC):

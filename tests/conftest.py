@@ -13,15 +13,16 @@ from tests.support import write_inputs
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    # The tests run thousands of tiny tasks, for which large memory pages and thorough compiling never pay off.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # The tests run thousands of tiny tasks, each of which would otherwise clear a large memory page.
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    """A local session that, like a cluster, runs a failed task again."""
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

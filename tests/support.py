@@ -81,10 +81,15 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
         assert len(row) == len(other) and all(map(_same_value, row, other)), f"{row} instead of {other}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up with when the DataFrame was collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
+    """Run a DataFrame and return its ``executed_plan``."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

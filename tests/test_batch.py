@@ -1,7 +1,9 @@
 """The daily run and the command line."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -126,6 +128,11 @@ def test_list_command_describes_every_job(capsys):
     assert described.keys() == find_jobs().keys()
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == find_jobs().keys()
+
+
 def test_describe_command_shows_the_options_of_a_job(capsys):
     main(["describe", "client_churn_risk"])
     assert "--set cutoff=2024-07-01" in capsys.readouterr().out

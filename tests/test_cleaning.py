@@ -107,6 +107,12 @@ def test_a_wrong_header_fails_the_job(spark, tmp_path, header):
         cleaning.clean_expenses(spark, str(tmp_path))
 
 
+def test_a_file_without_even_a_header_fails_the_job(spark, tmp_path):
+    (tmp_path / "expenses.csv").touch()
+    with pytest.raises(ValueError, match="header"):
+        cleaning.clean_expenses(spark, str(tmp_path))
+
+
 def test_a_missing_file_fails_the_job(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cleaning.clean_expenses(spark, str(tmp_path))
@@ -126,6 +132,13 @@ def test_text_survives_an_extract(spark, tmp_path):
     assert_rows(write_extract(rows, str(tmp_path), "extract"), [(text or None, text or None) for text in texts])
 
 
+@pytest.mark.parametrize("name", ["a\rb", "a\nb", "a\r\nb", '"', "#1", " "])
+def test_an_extract_can_be_read_as_a_feed(spark, tmp_path, name):
+    rows = [(name, "$5", None), (None, None, None)]
+    write_extract(frame(spark, "expenses", rows).toDF(*EXPENSES.header.split(",")), str(tmp_path), "feed")
+    assert_rows(read_feed_csv(spark, str(tmp_path / "feed"), EXPENSES), rows)
+
+
 def test_an_extract_is_overwritten_and_has_a_header_even_when_empty(spark, small_dir, tmp_path):
     out_dir = tmp_path / "out"
     cleaning.task_management_extract(spark, small_dir, str(out_dir))

@@ -1,8 +1,10 @@
 """What the delivery jobs write, and how they behave when run again. The broken files are made up for the tests."""
 
+import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from billweave.cleaning.feeds import clean
 from billweave.deliveries import time_batches
@@ -13,7 +15,8 @@ from billweave.deliveries.records import data_lines
 from billweave.plans.reports import highest_billed_client
 from billweave.sources.commits import CommitLog
 from billweave.sources.schemas import FEEDS
-from tests.support import Stopped, assert_rows, frame, stop_before_publishing
+from billweave.sources.tables import read_table
+from tests.support import Stopped, assert_rows, frame, stop_before_publishing, write_inputs
 
 
 def delivery(file_id, feed, name, day, *lines, header=None):
@@ -36,6 +39,16 @@ def test_records_are_split_by_strict_quoting(spark):
     assert {row.line: row.fields for row in data_lines(files).collect()} == fields
 
 
+def test_the_files_of_one_row_group_are_parsed_by_several_tasks(spark, tmp_path):
+    rng = random.Random(1)
+    files = [delivery(i, "expenses", "f", 1, f"{rng.randbytes(20_000).hex()},$1,2025-01-05") for i in range(60)]
+    data_dir = write_inputs(tmp_path / "with space", export_files=files)
+    lines = data_lines(read_table(spark, data_dir, "export_files"))
+    tasks = [task for task, _ in lines.select(F.spark_partition_id(), F.size("fields")).collect()]
+    assert len(tasks) == 60
+    assert len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_ingest_writes_tables_and_quarantine_and_doubles_nothing(spark, tmp_path):
     lines = ['A,1,"$1,000",2025-01-05', "", "A,2,$1,000,2025-01-05", "A,3,$5,2025-02-30"]
     files = [

@@ -37,7 +37,9 @@ def test_distinct_counts(spark, data_dir):
 
 def test_distinct_counts_of_large_clients(spark):
     entries = spark.range(1, 400_000).selectExpr(
-        "string(id % 50021) AS employee_name", "string(id % 997) AS project_name", "string(int(ln(id))) AS customer_name"
+        "string(id % 50021) AS employee_name",
+        "string(id % 997) AS project_name",
+        "string(int(ln(id))) AS customer_name",
     )
     check_distinct_counts(estimates.distinct_counts(entries), entries)
 

@@ -1,10 +1,12 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from billweave.cli import find_jobs
 from billweave.plans import sql_statements
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, executed_plan, run_sql
 
 JOBS = find_jobs()
 STATEMENTS = sql_statements()
@@ -18,6 +20,7 @@ def test_job_matches_its_statement(spark, request, name, tables):
     result = JOBS[name](spark, data_dir)
     assert result.columns == columns
     assert_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

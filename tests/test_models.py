@@ -104,12 +104,16 @@ def test_churn_risk_ranks_like_idle_days_or_better_and_is_calibrated(spark, data
 
 @pytest.mark.parametrize(
     ("model", "cutoff", "prediction"),
-    [(billing.forecast_billing, billing.FORECAST_CUTOFF, "forecast"), (billing.churn_risk, billing.CHURN_CUTOFF, "risk")],
+    [
+        (billing.forecast_billing, billing.FORECAST_CUTOFF, "forecast"),
+        (billing.churn_risk, billing.CHURN_CUTOFF, "risk"),
+    ],
 )
 def test_rows_from_the_cutoff_on_change_no_prediction(spark, medium_dir, model, cutoff, prediction):
     invoices, expenses = read_clean_feeds(spark, medium_dir, "invoices", "expenses")
     blind = model(invoices.where(F.col("invoice_date") < cutoff), expenses.where(F.col("expense_date") < cutoff))
-    assert_rows(model(invoices, expenses).select("customer_name", prediction), blind.select("customer_name", prediction))
+    columns = ["customer_name", prediction]
+    assert_rows(model(invoices, expenses).select(*columns), blind.select(*columns))
 
 
 def test_a_single_invoice_is_enough_for_a_prediction(spark):

@@ -83,6 +83,17 @@ def test_a_copy_of_an_invoice_is_dropped_even_after_a_restart(spark, tmp_path, d
     assert_rows(result, [("A", 1, 100.0, DAY)] * 2 + [(None, None, None, None)])
 
 
+def test_the_copies_of_a_hot_row_are_thinned_before_they_reach_the_state(spark, tmp_path):
+    rows = [("A", 1, "$5", DAY) if i % 3 == 0 else ("A", i, None, None) for i in range(30_000)]
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table("invoices", rows), tmp_path / "in" / "0.parquet")
+    job = CleanInvoices(spark, str(tmp_path / "out"))
+    query = job.start(read_arrivals(spark, str(tmp_path / "in"), "invoices", files_per_batch=1))
+    query.awaitTermination()
+    assert job.result().count() == 20_001
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_doubles_that_are_equal_but_for_their_bits_are_copies(spark, tmp_path, deliver):
     (other_nan,) = struct.unpack(">d", bytes.fromhex("fff8000000000001"))
     job = HoursExtract(spark, str(tmp_path / "out"), frame(spark, "projects", [("ROOF", "A")]))
