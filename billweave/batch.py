@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.cleaning.feeds import clean
+from billweave.cleaning.feeds import CLEANED_FOLDER, clean
 from billweave.graph.build import REJECTS, rebuild_graph, rejected_rows
 from billweave.operators.joins import row_counts
 from billweave.reports.clients import highest_billed, highest_roi
@@ -59,7 +59,7 @@ def run_batch(
         for name, file_name in file_names.items()
     }
     raw = run_together(spark, reads)
-    cleaned = write_tables({name: clean(rows) for name, rows in raw.items()}, join_path(out_dir, "cleaned"))
+    cleaned = write_tables({name: clean(rows) for name, rows in raw.items()}, join_path(out_dir, CLEANED_FOLDER))
 
     steps = {
         "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),

@@ -8,12 +8,15 @@ from pyspark.sql.types import StringType
 
 from billweave.functions.numbers import parse_amount
 from billweave.sources.csv_files import read_csv
-from billweave.sources.feeds import read_feed
-from billweave.sources.paths import join_path
+from billweave.sources.feeds import has_feed, read_feed
+from billweave.sources.paths import exists, join_path
 
 COORDINATES = ("lat", "lon")
 PLACEHOLDER_COORDINATE = 0.0
 
+# Where in an output folder the cleaned feeds are stored.
+CLEANED_FOLDER = "cleaned"
+
 
 class Missing(Enum):
     """What to do about missing values (null or NaN) in a table that has coordinates."""
@@ -48,7 +51,14 @@ def with_numeric_amount(rows: DataFrame, amount: str = "amount") -> DataFrame:
 
 
 def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four feeds from a folder, cleaned."""
+    """One of the four feeds from a folder, cleaned.
+
+    Dropping repeats is most jobs' largest shuffle. It is saved if the folder is the output of an
+    earlier cleaning. A raw feed in the folder always comes first, since it may be newer.
+    """
+    stored = join_path(data_dir, CLEANED_FOLDER, name)
+    if exists(spark, stored) and not has_feed(spark, data_dir, name):
+        return spark.read.parquet(stored)
     return clean(read_feed(spark, data_dir, name))
 
 
@@ -57,8 +67,6 @@ def read_clean_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[Da
     return [read_clean(spark, data_dir, name) for name in names]
 
 
-def clean_csv(
-    spark: SparkSession, folder: str, file_name: str, missing: Missing = Missing.PLACEHOLDER
-) -> DataFrame:
+def clean_csv(spark: SparkSession, folder: str, file_name: str, missing: Missing = Missing.PLACEHOLDER) -> DataFrame:
     """Clean a CSV file of any layout: types are inferred, and the header's names are kept as found."""
     return clean(read_csv(spark, join_path(folder, file_name)), missing, amount="Amount")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
@@ -44,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command. Any failure is raised, so the process ends with an error."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("billweave").setLevel(logging.INFO)
     try:
         with scratch_scope():
             arguments.action(arguments)

@@ -65,8 +65,9 @@ def _upsert(table: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy(*_KEY)
         .agg(F.max(version).alias("version"), F.max("origin").alias("earlier_origin"))
     )
-    base_keys = base.select(*_KEY, F.lit("updated").alias("origin")).distinct()
-    winners = latest.join(base_keys, _KEY, "left").select(
+    changed = changes.select(*_KEY).distinct()
+    replaced = join_skewed(base, changed, _KEY, "left_semi").select(*_KEY).distinct()
+    winners = latest.join(replaced.withColumn("origin", F.lit("updated")), _KEY, "left").select(
         *_KEY, "version.*", F.coalesce("earlier_origin", "origin", F.lit("inserted")).alias("origin")
     )
-    return join_skewed(base, changes.select(*_KEY).distinct(), _KEY, "left_anti").unionByName(winners)
+    return join_skewed(base, changed, _KEY, "left_anti").unionByName(winners)

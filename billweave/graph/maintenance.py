@@ -1,5 +1,6 @@
 """Changes to the stored graph other than merging a feed. Each publishes one new version."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,11 @@ from billweave.graph.model import (
     StoredGraph,
 )
 from billweave.graph.store import EDGES, NODES, GraphStore, unused_edge_ids, unused_node_ids
-from billweave.operators.joins import join_skewed
+from billweave.operators.joins import join_skewed, with_new_key
 from billweave.sources.scratch import discard, materialize, materialize_counted
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Wipe:
@@ -43,7 +46,7 @@ def wipe(store: GraphStore) -> Wipe:
     If a spared edge would lose a node, the old graph stays current. The remainder and the
     ``blocking_edges`` are written either way.
     """
-    graph, commit = store.current(), store.begin()
+    commit, graph = store.begin(), store.current()
     is_own = F.col("node_label").isin(*OWN_LABELS)
     other_types = graph.edges.where(~F.col("edge_type").isin(*ALWAYS_WIPED))
     # Only nodes that are to go lend their label here, so any label marks an end that would be lost.
@@ -60,7 +63,9 @@ def wipe(store: GraphStore) -> Wipe:
             "blocking_edges": spared.where("blocks_wipe").drop("blocks_wipe"),
         }
     )
-    if not blocking:
+    if blocking:
+        logger.warning("Nothing was wiped: %d edges would lose a node; see %s/blocking_edges", blocking, commit.folder)
+    else:
         commit.publish()
     return Wipe(StoredGraph(stored[NODES], spared), applied=not blocking)
 
@@ -70,16 +75,11 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
 
     Returns all pairs so linked afterwards, and whether the link ``is_new``.
     """
-    graph, commit = store.current(), store.begin()
+    commit, graph = store.begin(), store.current()
     active = time_entries.where(present("employee_name")).select("customer_name").distinct()
-    existing = graph.edges.where(F.col("edge_type") == BELONGS_TO).select(*EDGE_KEY).distinct()
-    created = (
-        join_skewed(graph.links(OWNS, to=COMPANY), active, "customer_name", "left_semi")
-        .select("customer_id", "company_id", F.lit(BELONGS_TO))
-        .toDF(*EDGE_KEY)
-        .distinct()
-        .join(existing, EDGE_KEY, "left_anti")
-    )
+    owned = join_skewed(graph.links(OWNS, to=COMPANY), active, "customer_name", "left_semi")
+    wanted = owned.select("customer_id", "company_id", F.lit(BELONGS_TO)).toDF(*EDGE_KEY)
+    created = with_new_key(wanted, graph.edges.where(F.col("edge_type") == BELONGS_TO), EDGE_KEY)
     ids = unused_edge_ids(graph)
     edges = store.add_edges(commit, ids.assign(created, "edge_id", EDGE_KEY))
     commit.publish()
@@ -93,7 +93,7 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
 
 def append_projects(store: GraphStore, raw_projects: DataFrame) -> DataFrame:
     """Create a Project node for every distinct row, stored already or not, and return a message for each."""
-    graph, commit = store.current(), store.begin()
+    commit, graph = store.begin(), store.current()
     ids = unused_node_ids(graph)
     created = ids.assign(raw_projects.distinct(), "node_id", raw_projects.columns).select(
         "node_id", F.lit(PROJECT).alias("node_label"), F.col("project_name").alias("node_name")
@@ -112,7 +112,7 @@ def merge_duplicates(store: GraphStore) -> DataFrame:
     Edges with a missing end go to ``dropped_edges``. Returns the combined edges with their
     ``merged_count``; their hours are the sum, or null if any part's are.
     """
-    graph, commit = store.current(), store.begin()
+    commit, graph = store.begin(), store.current()
     nodes = materialize(graph.survivors())
     edges = graph.edges
     for end in ("src", "dst"):

@@ -32,7 +32,7 @@ from billweave.graph.model import (
 )
 from billweave.graph.store import EDGES, GraphStore, unused_edge_ids, unused_node_ids
 from billweave.operators.ids import IdRange
-from billweave.operators.joins import join_skewed, union_all
+from billweave.operators.joins import join_skewed, union_all, with_new_key
 from billweave.session import run_together
 from billweave.sources.scratch import discard, materialize
 
@@ -57,7 +57,7 @@ def merge_projects(store: GraphStore, raw_projects: DataFrame) -> Merged:
 
     def addition(ownership: DataFrame) -> PropertyGraph:
         return PropertyGraph(
-            nodes={CUSTOMER: build.customer_nodes(ownership), PROJECT: build.known_projects(ownership)},
+            nodes={CUSTOMER: build.customer_nodes(ownership), PROJECT: ownership.select(*NODE_KEYS[PROJECT])},
             edges={OWNS: ownership.drop("location")},
         )
 
@@ -70,7 +70,7 @@ def merge_invoices(store: GraphStore, raw_invoices: DataFrame) -> Merged:
 
     def addition(billing: DataFrame) -> PropertyGraph:
         return PropertyGraph(
-            nodes={label: build.keys_of(billing, label) for label in (CUSTOMER, INVOICE)},
+            nodes={label: billing.select(*NODE_KEYS[label]) for label in (CUSTOMER, INVOICE)},
             edges={HAS_INVOICE: billing},
         )
 
@@ -83,7 +83,7 @@ def merge_time_entries(store: GraphStore, raw_entries: DataFrame) -> Merged:
 
     def addition(assignments: DataFrame) -> PropertyGraph:
         return PropertyGraph(
-            nodes={label: build.keys_of(assignments, label) for label in (EMPLOYEE, CUSTOMER)},
+            nodes={label: assignments.select(*NODE_KEYS[label]) for label in (EMPLOYEE, CUSTOMER)},
             edges={
                 WORKED_FOR: build.keys_of(assignments, EMPLOYEE, CUSTOMER),
                 WORKED_ON: build.hours_on_projects(assignments),
@@ -99,9 +99,9 @@ def _merge(
 ) -> Merged:
     """Publish the stored graph plus what a feed's facts add as the next version, with the rejects in it.
 
-    An added edge whose end is neither stored nor among the added nodes is left out.
+    The added nodes may repeat. An added edge whose end is neither stored nor among them is left out.
     """
-    graph, commit = store.current(), store.begin()
+    commit, graph = store.begin(), store.current()
     preparations = {
         "facts": partial(materialize, facts),
         "node_ids": partial(unused_node_ids, graph),
@@ -116,8 +116,8 @@ def _merge(
 
     with_nodes = StoredGraph(nodes, graph.edges)
     wanted = {name: _between_ids(with_nodes, name, edges) for name, edges in addition.edges.items()}
-    existing = graph.edges.where(F.col("edge_type").isin(*wanted)).select(*EDGE_KEY).distinct()
-    created = edge_ids.assign(union_all(wanted.values()).join(existing, EDGE_KEY, "left_anti"), "edge_id", EDGE_KEY)
+    existing = graph.edges.where(F.col("edge_type").isin(*wanted))
+    created = edge_ids.assign(with_new_key(union_all(wanted.values()), existing, EDGE_KEY), "edge_id", EDGE_KEY)
     if WORKED_ON in wanted:
         edges = commit.write(EDGES, union_all([_add_hours(graph.edges, wanted[WORKED_ON]), created]))
     else:
@@ -131,7 +131,7 @@ def _merge(
 def _missing_nodes(graph: StoredGraph, label: str, nodes: DataFrame) -> DataFrame:
     """The nodes whose key is not stored yet, in the store's columns but without ids."""
     key = NODE_KEYS[label]
-    missing = nodes.join(graph.labelled(label).select(*key).distinct(), key, "left_anti")
+    missing = with_new_key(nodes, graph.labelled(label), key)
     named = missing if label == INVOICE else missing.withColumnRenamed(key[0], "node_name")
     return named.withColumn("node_label", F.lit(label))
 

@@ -23,6 +23,11 @@ CHURN_CUTOFF = date(2024, 7, 1)
 
 TRAINING_QUARTERS = 7
 DAYS_PER_QUARTER = 91.3
+DAYS_PER_YEAR = 365
+
+# The pace of a client that started within the year is measured from shortly before its first invoice.
+LEAD_IN_DAYS = 15
+FEWEST_ACTIVE_DAYS = 45
 
 # With fewer past pictures than this, a rule of thumb is used instead of a fitted model.
 FEWEST_EXAMPLES = 30
@@ -124,8 +129,7 @@ def _snapshots(invoices: DataFrame, expenses: DataFrame, cutoff: date, horizon_m
     def total(name: str, first: int, last: int) -> Column:
         return sum_or_zero(F.when(offset.between(first, last), F.col(name)))
 
-    # A client that started within the year is judged by the time since then, plus a short lead-in.
-    days_active = F.least(F.greatest(F.col("age_days") + 15, F.lit(45)), F.lit(365))
+    days_active = F.least(F.greatest(F.col("age_days") + LEAD_IN_DAYS, F.lit(FEWEST_ACTIVE_DAYS)), F.lit(DAYS_PER_YEAR))
     return (
         months.withColumn("months_back", F.explode(F.lit(dates)))
         .where(offset.between(-12, horizon_months - 1))

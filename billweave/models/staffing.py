@@ -56,7 +56,7 @@ def suggest_staff(graph: StoredGraph, count: int = 5) -> DataFrame:
 
 def with_confirmation(suggestions: DataFrame, time_entries: DataFrame) -> DataFrame:
     """Add ``confirmed``: whether the employee has in fact booked time for the client."""
-    booked = time_entries.select(*_PAIR, F.lit(True).alias("confirmed")).distinct()
+    booked = time_entries.select(*_PAIR).distinct().withColumn("confirmed", F.lit(True))
     checked = suggestions.join(booked, _PAIR, "left").fillna({"confirmed": False})
     return checked.select(*suggestions.columns, "confirmed")
 

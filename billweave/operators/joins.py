@@ -33,6 +33,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def with_new_key(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key of ``rows`` that ``existing`` lacks. Rows that repeat a key must be equal.
+
+    This is ``distinct`` and an anti-join in a single shuffle, before which both sides are reduced.
+    """
+    both = union_all([rows, existing.select(*key, F.lit(True).alias("_exists"))])
+    others = [F.max(name).alias(name) for name in both.columns if name not in key]
+    return both.groupBy(*key).agg(*others).where(F.col("_exists").isNull()).select(*rows.columns)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``output_name`` and ``row_count``, even if that is 0."""
     count = F.count("*").alias("row_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.batch import HOURS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT
-from billweave.cleaning.feeds import Missing, clean, read_clean, read_clean_feeds
+from billweave.cleaning.feeds import CLEANED_FOLDER, Missing, clean, read_clean, read_clean_feeds
 from billweave.cleaning.locations import backfill_locations
 from billweave.reports.hours import project_hours, without_location
 from billweave.sources.csv_files import write_extract
@@ -16,7 +16,7 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store the invoices without repeated rows and with numeric amounts.
 
     The billing system exports dollars as text and sends some rows twice. A row whose amount is
-    unreadable stays, with a null amount. Overwrites the table ``invoices``.
+    unreadable stays, with a null amount. Overwrites ``cleaned/invoices``.
     """
     return _store_clean(spark, data_dir, out_dir, "invoices")
 
@@ -25,7 +25,7 @@ def clean_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store the business development expenses without repeated rows and with numeric amounts.
 
     Expenses have no id, so two real ones of the same client, amount and day count as one. Refunds
-    stay negative. Overwrites the table ``expenses``.
+    stay negative. Overwrites ``cleaned/expenses``.
     """
     return _store_clean(spark, data_dir, out_dir, "expenses")
 
@@ -34,7 +34,7 @@ def clean_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the time entries without repeated rows.
 
     Entries have neither id nor date, so equal hours booked twice on the same work count once. No
-    value is changed. Overwrites the table ``time_entries``.
+    value is changed. Overwrites ``cleaned/time_entries``.
     """
     return _store_clean(spark, data_dir, out_dir, "time_entries")
 
@@ -42,7 +42,7 @@ def clean_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clean_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the project list without repeated rows and with 0.0 for missing coordinates.
 
-    A project keeps one row for each location it is listed with. Overwrites the table ``projects``.
+    A project keeps one row for each location it is listed with. Overwrites ``cleaned/projects``.
     """
     return _store_clean(spark, data_dir, out_dir, "projects")
 
@@ -112,7 +112,7 @@ def backfill_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> DataFrame:
-    return write_table(read_clean(spark, data_dir, feed), output_folder(spark, out_dir), feed)
+    return write_table(read_clean(spark, data_dir, feed), output_folder(spark, out_dir, CLEANED_FOLDER), feed)
 
 
 def _project_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from billweave.cleaning.feeds import read_clean, read_clean_feeds
 from billweave.graph import audit, build, insights, staffing
 from billweave.graph.store import read_stored_graph
-from billweave.sources.feeds import read_feed
 
 
 def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def clients_sharing_staff(spark: SparkSession, data_dir: str, count: int = 5) ->
     These clients compete for the same people. Up to ``count`` rows per client; ``similarity`` is
     the share of the two clients' combined staff that works for both.
     """
-    return staffing.similar_clients(read_feed(spark, data_dir, "time_entries"), count)
+    return staffing.similar_clients(read_clean(spark, data_dir, "time_entries"), count)
 
 
 def approx_similar_employees(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -109,7 +108,7 @@ def approx_similar_employees(spark: SparkSession, data_dir: str, threshold: floa
 
     One row per pair whose common projects make up at least the ``threshold`` of their combined ones.
     """
-    return staffing.similar_employees(read_feed(spark, data_dir, "time_entries"), threshold)
+    return staffing.similar_employees(read_clean(spark, data_dir, "time_entries"), threshold)
 
 
 def staffing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +134,4 @@ def approx_broker_scores(spark: SparkSession, data_dir: str, sample_size: int =
     One row per employee; the higher the ``broker_score``, the more of the firm's connections depend
     on that person. A larger ``sample_size`` of starting points costs more and errs less.
     """
-    return staffing.broker_scores(read_feed(spark, data_dir, "time_entries"), sample_size, seed)
+    return staffing.broker_scores(read_clean(spark, data_dir, "time_entries"), sample_size, seed)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.cleaning.feeds import read_clean
+from billweave.cleaning.feeds import read_clean, read_clean_feeds
 from billweave.quality import hours, invoices, names, profile
 from billweave.sources.csv_files import write_extract
 from billweave.sources.feeds import read_feed, read_feeds
@@ -31,7 +31,7 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every client's invoices count from 1, so a gap is billing that never reached the feed.
     """
-    return invoices.number_gaps(read_feed(spark, data_dir, "invoices"))
+    return invoices.number_gaps(read_clean(spark, data_dir, "invoices"))
 
 
 def suspected_double_billing(
@@ -59,8 +59,7 @@ def unmatched_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per project and client as booked, with the ``reason`` missing_name, other_customer or
     unknown_project.
     """
-    entries = read_clean(spark, data_dir, "time_entries")
-    return hours.unmatched_entries(entries, read_feed(spark, data_dir, "projects"))
+    return hours.unmatched_entries(*read_clean_feeds(spark, data_dir, "time_entries", "projects"))
 
 
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,16 +143,13 @@ def next_invoices(expenses: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each expense with its client's first numbered invoice on or after that day.
 
     This as-of join is worked out on each client's calendar and then looked up by the expenses, so
-    expenses and invoices are never paired with one another. The invoices need not be cleaned.
+    expenses and invoices are never paired with one another.
     """
     key = ["customer_name", "expense_date"]
-    invoice_days = invoices.withColumnRenamed("invoice_date", "expense_date").select(*key, "invoice_number")
-    calendar = (
-        union_all([invoice_days, expenses.select(*key).distinct()])
-        .where(present(*key))
-        .groupBy(*key)
-        .agg(F.min("invoice_number").alias("invoice_number"))
+    invoice_days = invoices.groupBy("customer_name", F.col("invoice_date").alias("expense_date")).agg(
+        F.min("invoice_number").alias("invoice_number")
     )
+    calendar = invoice_days.join(expenses.select(*key).distinct(), key, "full").where(present(*key))
     invoice = F.struct("invoice_number", F.col("expense_date").alias("invoice_date"))
     from_then_on = Window.partitionBy("customer_name").orderBy(F.desc("expense_date"))
     upcoming = F.last(F.when(present("invoice_number"), invoice), ignorenulls=True).over(from_then_on)

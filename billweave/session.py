@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips sorting when all partitions of its smaller side turn out to be below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Nearly every row of a feed is a group of its own, so a small cache of groups only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # One run has a few hundred stages. Spark would otherwise keep the compiled code of only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

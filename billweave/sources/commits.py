@@ -6,9 +6,11 @@ Each load writes into a new folder and then publishes it by creating one empty m
     <root>/published/0000000007-<attempt>
 
 Readers see published folders only, so a load that stops part way changes nothing and can simply
-be run again. One writer at a time is assumed. Nothing here overwrites or removes a file.
+be run again. Loads must take turns: one that finds itself overtaken refuses to publish, but there
+is no lock. Nothing here overwrites or removes a file.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -23,6 +25,12 @@ from billweave.sources.tables import empty_table, write_table, write_tables
 # bounds how many parts a reader has to put together.
 COMMITS_PER_SNAPSHOT = 16
 
+logger = logging.getLogger(__name__)
+
+
+class OvertakenError(RuntimeError):
+    """Another load published first, so this one was worked out from tables that are no longer current."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -66,7 +74,10 @@ class Commit:
 
     def publish(self) -> None:
         """Make everything written so far visible at once."""
+        if self.number < CommitLog(self.spark, self.root).next_number():
+            raise OvertakenError(f"{self.root} already has a commit {self.number}; run the load again")
         create_marker(self.spark, join_path(self.root, "published", self.name))
+        logger.info("Published %s", self.folder)
 
 
 @dataclass(frozen=True)

@@ -8,16 +8,24 @@ from billweave.sources.schemas import FEEDS
 from billweave.sources.tables import read_table, table_path
 
 
+def has_feed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the raw feed."""
+    return exists(spark, table_path(data_dir, name)) or exists(spark, _csv_path(data_dir, name))
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw feed from ``<name>.parquet`` or, where there is none, from ``<name>.csv``."""
     if exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
-    csv_path = join_path(data_dir, f"{name}.csv")
-    if exists(spark, csv_path):
-        return read_feed_csv(spark, csv_path, FEEDS[name])
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    if exists(spark, _csv_path(data_dir, name)):
+        return read_feed_csv(spark, _csv_path(data_dir, name), FEEDS[name])
+    raise FileNotFoundError(f"This needs the raw feed, but {data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four raw feeds, by name."""
     return {name: read_feed(spark, data_dir, name) for name in FEEDS}
+
+
+def _csv_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.csv")

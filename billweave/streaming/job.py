@@ -90,7 +90,10 @@ class UpsertJob(StreamJob):
         return self._launch(stream.writeStream.outputMode(output_mode).foreachBatch(self._commit))
 
     def _commit(self, batch: DataFrame, number: int) -> None:
-        if number < self.log.next_number():
+        last_published = self.log.next_number() - 1
+        if number < last_published:
+            raise RuntimeError(f"The checkpoint in {self.out_dir} is behind the tables; start in a new folder")
+        if number == last_published:
             # Published just before a stop. The batch still has to run, for Spark to save its state.
             batch.write.format("noop").mode("append").save()
             return

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billweave.operators.components import connected_components
 from billweave.operators.ids import IdRange, unused_ids
-from billweave.operators.joins import join_skewed, numbered_copies
+from billweave.operators.joins import join_skewed, numbered_copies, with_new_key
 from billweave.operators.kmeans import kmeans
 from billweave.operators.nearest import nearest_of_other_owner
 from billweave.operators.ordered import exact_median, top_per_group, with_previous, with_running_sums
@@ -22,7 +22,7 @@ from billweave.operators.similarity import most_similar, similar_pairs
 from billweave.operators.typos import one_edit_links
 from billweave.session import session_settings
 from tests import brute_force
-from tests.support import assert_rows, final_plan, frame
+from tests.support import NAN, assert_rows, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -57,6 +57,13 @@ def test_a_hot_key_is_split_when_rows_join_their_own_totals(spark, how):
         assert_rows(result, rows.join(totals, "key", how).groupBy("key").max())
 
 
+def test_new_keys_are_found_in_one_shuffle(spark):
+    rows = frame(spark, "key double, note string", [(1.0, "a"), (1.0, "a"), (2.0, None), (NAN, "b"), (-0.0, "c")])
+    new = with_new_key(rows, frame(spark, "key double", [(NAN,), (0.0,), (0.0,), (3.0,), (None,)]), ["key"])
+    assert final_plan(new).count("Exchange") == 1
+    assert_rows(new, [(1.0, "a"), (2.0, None)])
+
+
 def test_the_copies_of_one_row_are_numbered_across_tasks(spark):
     sizes = {"hot": [1003], "full block": [10], None: [1]}
     copies = numbered_copies(as_rows(spark, sizes), F.col("value"), "copy", block=10)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from billweave.cleaning.feeds import clean
 from billweave.graph import build, merge, views
 from billweave.graph.store import GraphStore, read_stored_graph
-from billweave.plans import quality, reports
+from billweave.plans import cleaning, quality, reports
 from billweave.reports.hours import project_hours
 from billweave.session import session_settings
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import materialize_counted
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, write_inputs
 
 
 @pytest.fixture
@@ -70,6 +70,18 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_dir):
     assert "PushedFilters: [Or(IsNull(employee_name),IsNull(customer_name))]" in rejected
 
 
+def test_a_report_on_cleaned_tables_shuffles_only_totals(spark, awkward_dir, tmp_path):
+    cleaning.clean_invoices(spark, awkward_dir, str(tmp_path))
+    totals = reports.billed_per_client(spark, str(tmp_path))
+    assert final_plan(totals).count("Exchange") == 1
+    assert_rows(totals, reports.billed_per_client(spark, awkward_dir))
+
+
+def test_a_raw_feed_comes_before_a_cleaned_table_that_may_be_stale(spark, awkward_dir, tmp_path):
+    cleaning.clean_invoices(spark, awkward_dir, str(tmp_path))
+    assert_rows(reports.billed_per_client(spark, write_inputs(tmp_path, invoices=[("A", 1, "$5")])), [("A", 5.0)])
+
+
 def test_the_extract_splits_a_hot_project(hot_feeds, small_tasks):
     projects, _, entries = hot_feeds
     assert "skew=true" in final_plan(project_hours(projects, entries))

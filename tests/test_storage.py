@@ -52,6 +52,15 @@ def test_an_unpublished_commit_is_invisible(spark, tmp_path):
     assert_rows(log.last_version("table", SCHEMA), [("second", 1.0)])
 
 
+def test_a_load_that_was_overtaken_publishes_nothing(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    slow, quick = log.begin(), log.begin()
+    quick.publish()
+    with pytest.raises(commits.OvertakenError):
+        slow.publish()
+    assert log.published() == [quick]
+
+
 def test_an_extended_table_is_written_whole_again_once_it_has_too_many_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
     log, current, parts = CommitLog(spark, str(tmp_path)), frame(spark, SCHEMA, [("initial", 1.0)]), []

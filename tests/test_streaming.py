@@ -76,6 +76,12 @@ def test_a_table_of_many_files_is_streamed_in_place_and_new_files_are_picked_up(
     assert not list((tmp_path / "out").glob("*/arrivals"))
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, awkward_dir, tmp_path):
+    CommitLog(spark, str(tmp_path / "stream_monthly_billing")).begin(5).publish()
+    with pytest.raises(StreamingQueryException, match="behind the tables"):
+        streams.stream_monthly_billing(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_copy_of_an_invoice_is_dropped_even_after_a_restart(spark, tmp_path, deliver):
     job = CleanInvoices(spark, str(tmp_path / "out"))
     deliver(job, invoices=[("A", 1, "$100", DAY), (None, None, None, None)])
