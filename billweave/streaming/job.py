@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs on several threads take turns at that.
+_STARTING = Lock()
+
 
 def first_copies(stream: DataFrame) -> DataFrame:
     """Each distinct raw row when it first arrives.
@@ -70,7 +74,7 @@ class StreamJob(ABC):
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", join_path(self.out_dir, "checkpoint"))
-        with session_settings(self.spark, STATE_SETTINGS):
+        with _STARTING, session_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**self._trigger).start()
 
 

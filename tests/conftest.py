@@ -13,7 +13,7 @@ from tests.support import write_inputs
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
     # The tests run thousands of tiny tasks, each of which would otherwise clear a large memory page.
     "spark.buffer.pageSize": "2m",
 }

@@ -1,25 +1,42 @@
 """Every job that has a SQL statement returns what DuckDB makes of that statement."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, Row
 
 from billweave.cli import find_jobs
 from billweave.plans import sql_statements
+from billweave.sources.scratch import scratch_scope
 from tests.support import assert_rows, executed_plan, run_sql
 
 JOBS = find_jobs()
 STATEMENTS = sql_statements()
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request) -> dict[tuple[str, str], Future]:
+    """The selected tests' jobs, run a few at a time, since on small tables one leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> tuple[DataFrame, list[Row]]:
+        result = JOBS[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
+    cases = [(case["name"], case["tables"]) for case in selected]
+    with scratch_scope(), ThreadPoolExecutor(5) as pool:
+        return {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_statement(runs, request, name, tables):
+    columns, expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
+    result, rows = runs[name, tables].result()
     assert result.columns == columns
-    assert_rows(result, expected)
+    assert_rows(rows, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
 
 
@@ -28,6 +45,8 @@ def test_awkward_tables_give_every_statement_something_to_return(awkward_dir, na
     assert run_sql(awkward_dir, STATEMENTS[name])[1]
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"approx_client_distinct_counts"}))
-def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_other_jobs_return_nothing_for_empty_tables(runs, name, tables):
+    _, rows = runs[name, tables].result()
+    assert rows == []
