@@ -27,6 +27,17 @@ def sphere_point(radius: float = 1.0) -> dict[str, Column]:
     }
 
 
+def z_order() -> Column:
+    """A valid location's place along a Z-order curve, on which neighbours are mostly close on the map too."""
+
+    def spread_bits(degrees: str) -> Column:
+        # Reading binary digits in base 4 leaves a free bit beside each one.
+        step = F.floor((F.col(degrees) + 180) / 360 * 2**30)
+        return F.conv(F.bin(step), 4, 10).cast("bigint")
+
+    return spread_bits("lat") * 2 + spread_bits("lon")
+
+
 def arc_metres(chord_metres: Column) -> Column:
     """The distance over the surface between two points that lie a straight line apart."""
     return 2 * EARTH_RADIUS_M * F.asin(F.least(chord_metres / (2 * EARTH_RADIUS_M), F.lit(1.0)))

@@ -1,89 +1,132 @@
 """An exact nearest-neighbour join on the globe that stays near linear where sites crowd.
 
-Sites are placed in cubes of a three-dimensional grid, and each looks into the few cubes within its
-reach. A cube with few sites shows them all. A crowded one shows only a summary of each of its
-sub-cubes: the box around their sites, and one site standing in for the rest. A sub-cube is opened
-in the next pass only by those sites for which its box could hold something better than they have.
+A quick guess first tells each site its *reach*: a distance within which its answer must lie. Sites
+are placed in the cubes of three-dimensional grids, and each looks into the few cubes within its
+reach, on the grid whose cubes are about that large. So a site in a town searches small cubes, and
+one in the country large ones.
+
+Most cubes show all their sites. A crowded one shows only a summary of each of its sub-cubes:
+the box around their sites, and one site standing in for the rest. A sub-cube is opened in the next
+pass only by those sites for which its box could hold something better than they have.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.functions.geo import EARTH_RADIUS_M, arc_metres, great_circle_metres, sphere_point
+from billweave.functions.geo import EARTH_RADIUS_M, arc_metres, great_circle_metres, sphere_point, z_order
 from billweave.operators.joins import join_skewed, union_all
 from billweave.sources.scratch import discard, materialize, materialize_counted
 
 SITE = ["owner", "lat", "lon"]
 AXES = ("x", "y", "z")
 
-SITES_PER_OPEN_CUBE = 64
+# A cube is crowded if showing it whole would take more comparisons than this for each site involved.
+COMPARISONS_PER_SITE = 128
+# The cubes of a grid have a side of this many metres to the power of the grid's level.
 SUB_CUBES_PER_SIDE = 4
-# Cubes this small are shown whole, however crowded, which ends the search.
-SMALLEST_SIDE_M = 0.001
+# Cubes of a millimetre are shown whole, however crowded, which ends the search.
+FINEST_LEVEL = -5
+# The sites that are tried for the guess, by their offset along the Z-order curve.
+GUESSES = (-3, -2, -1, 1, 2, 3)
 # Keeps a lower bound below the true distance in spite of floating-point error.
 BOUND_SLACK_M = 1e-6
 
 
-def nearest_of_other_owner(sites: DataFrame, radius_m: int, crowd: int = SITES_PER_OPEN_CUBE) -> DataFrame:
+def nearest_of_other_owner(sites: DataFrame, radius_m: int, crowd: int = COMPARISONS_PER_SITE) -> DataFrame:
     """For each distinct ``owner``, ``lat`` and ``lon``, the nearest site of a different owner.
 
     Adds ``other_owner``, ``other_lat``, ``other_lon`` and ``distance_m``, which are null if there is
     none within the radius. Distances are whole metres; ties go to the smallest owner, lat and lon.
     """
-    points = materialize(sites.select(*SITE).distinct().withColumns(sphere_point(EARTH_RADIUS_M)))
-    reach = radius_m + 1
-    side = 2.0 ** math.ceil(math.log2(2 * reach))
-    searches, targets, best = _cubes_in_reach(points, reach, side), points, None
+    points = _with_reach(sites.select(*SITE).distinct(), radius_m)
+    points = materialize(points.withColumns(sphere_point(EARTH_RADIUS_M)))
+    levels = F.explode(F.sequence(_level(F.lit(0)), _level(F.lit(radius_m))))
+    targets = points.withColumn("level", levels).select(*SITE, *AXES, _cube(F.col("level")).alias("cube"))
+    searches, best = _cubes_in_reach(points), None
     while True:
-        limit = crowd if side > SMALLEST_SIDE_M else math.inf
-        targets, crowded_sites = materialize_counted(_in_cubes(targets, side, limit), F.col("crowded"))
-        side /= SUB_CUBES_PER_SIDE
+        targets, crowded_sites = materialize_counted(_in_searched_cubes(targets, searches, crowd), F.col("crowded"))
         shown = targets.where("NOT crowded").select("cube", F.struct(*SITE).alias("other"))
-        seen = [join_skewed(searches, shown, "cube")]
-        if crowded_sites:
-            summaries = materialize(_summaries(targets.where("crowded"), side))
-            stand_in = F.when(F.col("first.owner") != F.col("owner"), F.col("first")).otherwise(F.col("second"))
-            seen.append(join_skewed(searches, summaries, "cube").withColumn("other", stand_in))
-        earlier, best = best, _best_matches(union_all(seen), best, radius_m)
+        seen = join_skewed(searches, shown, "cube")
         if not crowded_sites:
+            best = _best_matches(seen, best)
             break
-        best = materialize(best)
-        finished = searches
-        searches, still_open = materialize_counted(_worth_opening(seen[-1], best, radius_m))
-        discard(finished, summaries, earlier)
+
+        crowded = targets.where("crowded").withColumn("sub_cube", _cube(F.col("cube.level") - 1))
+        summaries = materialize(_summaries(crowded))
+        stand_in = F.when(F.col("first.owner") != F.col("owner"), F.col("first")).otherwise(F.col("second"))
+        glimpsed = join_skewed(searches, summaries, "cube").withColumn("other", stand_in)
+        finished = (searches, summaries, best)
+        best = materialize(_best_matches(union_all([seen, glimpsed]), best))
+        searches, still_open = materialize_counted(_worth_opening(glimpsed, best))
+        discard(*finished)
         if not still_open:
             break
-        in_sub_cubes = targets.where("crowded").select(*SITE, *AXES, _cube(side).alias("cube"))
-        targets = join_skewed(in_sub_cubes, searches.select("cube").distinct(), "cube", "left_semi")
+        targets = crowded.select(*SITE, *AXES, F.col("sub_cube").alias("cube"))
     return points.join(best, SITE, "left").select(
         *SITE, *[F.col(f"match.other.{name}").alias(f"other_{name}") for name in SITE], "match.distance_m"
     )
 
 
-def _cube(side: float) -> Column:
-    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES])
+def _with_reach(sites: DataFrame, radius_m: int) -> DataFrame:
+    """Add ``reach``: the radius, or the distance to some other owner's site if a nearer one is at hand.
 
+    A poor guess costs time but never changes the result, so it need not look beyond its partition.
+    """
+    placed = sites.withColumn("place", z_order()).repartitionByRange("place", "owner")
+    curve = Window.partitionBy("stretch").orderBy("place", "owner")
+    site, before = F.struct(*SITE), F.col("before")
+    # In a run of one owner's sites, the site just before the run belongs to someone else.
+    before_run = F.last(F.when(before["owner"] != F.col("owner"), before), ignorenulls=True).over(curve)
+    guesses = F.array(before_run, *[F.lead(site, offset).over(curve) for offset in GUESSES])
+    distances = F.transform("guesses", lambda guess: F.when(guess["owner"] != F.col("owner"), _metres_to(guess)))
+    return (
+        placed.withColumn("stretch", F.spark_partition_id())
+        .withColumn("before", F.lag(site).over(curve))
+        .withColumn("guesses", guesses)
+        .select(*SITE, F.least(F.lit(radius_m), F.ceil(F.array_min(distances))).alias("reach"))
+    )
 
-def _cubes_in_reach(points: DataFrame, reach: float, side: float) -> DataFrame:
-    """Each site with every ``cube`` that its surroundings touch: at most two along each axis."""
-    for axis in AXES:
-        steps = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-        points = points.withColumn(f"cube_{axis}", F.explode(steps))
-    cube = F.struct(*[F.col(f"cube_{axis}").alias(axis) for axis in AXES])
-    return points.select(*SITE, *AXES, cube.alias("cube"))
 
+def _level(reach: Column) -> Column:
+    """The finest grid whose cubes are twice as large as a reach in whole metres."""
+    return F.ceil(F.log(float(SUB_CUBES_PER_SIDE), 2 * (reach + 1)))
 
-def _in_cubes(points: DataFrame, side: float, limit: float) -> DataFrame:
-    """Each site with its ``cube``, and whether that is ``crowded`` with more sites than the limit."""
-    placed = points.select(*SITE, *AXES, _cube(side).alias("cube"))
-    return join_skewed(placed, placed.groupBy("cube").agg((F.count("*") > limit).alias("crowded")), "cube")
 
+def _step(position: Column, level: Column) -> Column:
+    return F.floor(position / F.pow(SUB_CUBES_PER_SIDE, level))
+
+
+def _cube(level: Column) -> Column:
+    return F.struct(level.alias("level"), *[_step(F.col(axis), level).alias(axis) for axis in AXES])
+
+
+def _cubes_in_reach(points: DataFrame) -> DataFrame:
+    """Each site with every ``cube`` that its reach touches: one or two along each axis."""
+    level, margin = F.col("level"), F.col("reach") + 1
+    points = points.withColumn("level", _level(F.col("reach")))
+    for axis in AXES:
+        steps = F.sequence(_step(F.col(axis) - margin, level), _step(F.col(axis) + margin, level))
+        points = points.withColumn(f"cube_{axis}", F.explode(steps))
+    cube = F.struct("level", *[F.col(f"cube_{axis}").alias(axis) for axis in AXES])
+    return points.select(*SITE, *AXES, "reach", cube.alias("cube"))
+
+
+def _in_searched_cubes(targets: DataFrame, searches: DataFrame, crowd: int) -> DataFrame:
+    """The targets in whose cube some site searches, and whether that cube is ``crowded``."""
+    shown, searching = F.col("shown").cast("double"), F.col("searching")
+    crowded = (shown * searching > crowd * (shown + searching)) & (F.col("cube.level") > FINEST_LEVEL)
+    cubes = (
+        union_all([targets.select("cube", "lat"), searches.select("cube", "reach")])
+        .groupBy("cube")
+        .agg(F.count("lat").alias("shown"), F.count("reach").alias("searching"))
+        .where((shown > 0) & (searching > 0))
+    )
+    return join_skewed(targets, cubes.select("cube", crowded.alias("crowded")), "cube")
 
-def _summaries(crowded: DataFrame, side: float) -> DataFrame:
+
+def _summaries(crowded: DataFrame) -> DataFrame:
     """Per ``sub_cube``, its box, its ``first`` site, and as ``second`` the first of any other owner."""
-    placed = crowded.withColumns({"sub_cube": _cube(side), "site": F.struct(*SITE)})
+    placed = crowded.withColumn("site", F.struct(*SITE))
     firsts = placed.groupBy("sub_cube").agg(F.min("site").alias("first"))
     return (
         join_skewed(placed, firsts, "sub_cube")
@@ -97,34 +140,41 @@ def _summaries(crowded: DataFrame, side: float) -> DataFrame:
     )
 
 
-def _match(metres: Column) -> Column:
-    """Distance and other site in one struct, which orders better matches first."""
-    return F.struct(F.floor(metres + 0.5).alias("distance_m"), "other")
-
-
-def _best_matches(seen: DataFrame, earlier: DataFrame | None, radius_m: int) -> DataFrame:
-    metres = great_circle_metres(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
+def _best_matches(seen: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Per site, the best ``match`` among the other sites seen now and earlier."""
+    # The difference in latitude alone rules out most sites, and is far cheaper than the distance.
+    north_m = F.abs(F.radians(F.col("other.lat") - F.col("lat"))) * EARTH_RADIUS_M
     matches = (
-        seen.where(F.col("other.owner") != F.col("owner"))
-        .select(*SITE, _match(metres).alias("match"))
-        .where(F.col("match.distance_m") <= radius_m)
+        seen.where((north_m <= F.col("reach") + 1) & (F.col("other.owner") != F.col("owner")))
+        .withColumn("match", _match(_metres_to(F.col("other"))))
+        .where(F.col("match.distance_m") <= F.col("reach"))
+        .select(*SITE, "match")
     )
     if earlier is not None:
         matches = matches.unionByName(earlier)
     return matches.groupBy(*SITE).agg(F.min("match").alias("match"))
 
 
-def _worth_opening(seen: DataFrame, best: DataFrame, radius_m: int) -> DataFrame:
+def _worth_opening(glimpsed: DataFrame, best: DataFrame) -> DataFrame:
     """The searches of the next pass: sub-cubes whose best conceivable match beats the site's own."""
     gaps = [F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in AXES]
     conceivable = _match(arc_metres(F.sqrt(sum(gap * gap for gap in gaps))) - BOUND_SLACK_M)
     hopes = (
-        seen.where(F.col("other").isNotNull())
-        .select(*SITE, *AXES, F.col("sub_cube").alias("cube"), conceivable.alias("hope"))
-        .where(F.col("hope.distance_m") <= radius_m)
+        glimpsed.where(F.col("other").isNotNull())
+        .select(*SITE, *AXES, "reach", F.col("sub_cube").alias("cube"), conceivable.alias("hope"))
+        .where(F.col("hope.distance_m") <= F.col("reach"))
     )
     return (
         hopes.join(best, SITE, "left")
         .where(F.col("match").isNull() | (F.col("hope") < F.col("match")))
-        .select(*SITE, *AXES, "cube")
+        .select(*SITE, *AXES, F.least("reach", "match.distance_m").alias("reach"), "cube")
     )
+
+
+def _metres_to(site: Column) -> Column:
+    return great_circle_metres(F.col("lat"), F.col("lon"), site["lat"], site["lon"])
+
+
+def _match(metres: Column) -> Column:
+    """Distance and other site in one struct, which orders better matches first."""
+    return F.struct(F.floor(metres + 0.5).alias("distance_m"), "other")

@@ -10,7 +10,7 @@ from billweave.functions.numbers import or_zero
 from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.ordered import top_per_group, with_running_sums
 from billweave.operators.pairs import pairs_in_groups, shared_items
-from billweave.sources.scratch import materialize, materialize_counted
+from billweave.sources.scratch import discard, materialize
 
 # An item with more holders than this is popular. The limit affects the cost, never the result.
 POPULAR_ITEM_HOLDERS = 128
@@ -87,22 +87,15 @@ def most_similar(members: DataFrame, count: int, popular_above: int = POPULAR_IT
     Owners are paired directly only through items with few holders. Those who share nothing but
     popular items are covered by ``_matches_by_popular_items``, so the result is exact.
     """
-    popularity = members.groupBy("item").agg((F.count("*") > popular_above).alias("popular"))
-    members, popular_rows = materialize_counted(join_skewed(members, popularity, "item"), F.col("popular"))
-    owners = materialize(
-        members.groupBy("owner").agg(
-            F.count("*").alias("size"), _fingerprint(F.when(F.col("popular"), F.col("item"))).alias("kind")
-        )
-    )
-    rare = join_skewed(members.where("NOT popular").drop("popular"), owners, "owner")
+    rare, owners, kinds = _split_by_popularity(members, popular_above)
+    rare = join_skewed(rare, owners, "owner")
     matches = (
-        _side(rare, "a", keep="item")
-        .join(_side(rare, "b", keep="item"), "item")
+        join_skewed(_side(rare, "a", keep="item"), _side(rare, "b", keep="item"), "item")
         .groupBy("owner_a", "size_a", "kind_a", "owner_b", "size_b", "kind_b")
         .agg(F.count("*").alias("shared"))
     )
-    if popular_rows:
-        overlaps = materialize(_kind_overlaps(members.where("popular"), owners))
+    if kinds is not None:
+        overlaps = materialize(_kind_overlaps(kinds))
         in_full = join_skewed(matches, overlaps, ["kind_a", "kind_b"], "left").withColumn(
             "shared", F.col("shared") + or_zero("popular_shared")
         )
@@ -111,15 +104,33 @@ def most_similar(members: DataFrame, count: int, popular_above: int = POPULAR_IT
             .groupBy("owner_a", "size_a", "owner_b", "size_b")
             .agg(F.max("shared").alias("shared"))
         )
-    scored = matches.where("owner_a != owner_b").select(
-        "owner_a", "owner_b", "shared", _jaccard().alias("similarity")
-    )
+    scored = matches.where("owner_a != owner_b").select("owner_a", "owner_b", "shared", _jaccard().alias("similarity"))
     return top_per_group(scored, ["owner_a"], [F.desc("similarity"), "owner_b"], count, "rank")
 
 
-def _kind_overlaps(popular: DataFrame, owners: DataFrame) -> DataFrame:
-    """How many popular items two kinds share. Owners are of one kind if they hold the same popular items."""
-    kinds = join_skewed(popular, owners, "owner").select("kind", "item").distinct()
+def _split_by_popularity(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The members with rare items, each owner's ``size`` and ``kind``, and each kind's popular items, if any.
+
+    Owners are of one kind if they hold the same popular items. Many popular items make many kinds,
+    so the limit is raised until no item is held by more kinds than a rare one is by owners.
+    """
+    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    members = materialize(join_skewed(members, holders, "item"))
+    while True:
+        popular = F.col("holders") > limit
+        rare = members.where(~popular).drop("holders")
+        kind = _fingerprint(F.when(popular, F.col("item")))
+        owners = materialize(members.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind")))
+        kinds = join_skewed(members.where(popular), owners, "owner").select("kind", "item").distinct()
+        most_kinds = kinds.groupBy("item").count().agg(F.max("count")).first()[0] or 0
+        if most_kinds <= limit:
+            return rare, owners, kinds if most_kinds else None
+        discard(owners)
+        limit *= 2
+
+
+def _kind_overlaps(kinds: DataFrame) -> DataFrame:
+    """How many popular items two kinds share."""
     return (
         join_skewed(_side(kinds, "a", keep="item"), _side(kinds, "b", keep="item"), "item")
         .groupBy("kind_a", "kind_b")

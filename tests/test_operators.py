@@ -5,11 +5,13 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from billweave.operators import similarity
 from billweave.operators.components import connected_components
 from billweave.operators.ids import IdRange, unused_ids
 from billweave.operators.joins import join_skewed, numbered_copies, with_new_key
@@ -184,6 +186,14 @@ def test_most_similar_is_exact_whatever_counts_as_popular(spark, sets, popular_a
     assert_rows(most_similar(as_members(spark, sets), 5, popular_above), expected)
 
 
+def test_many_mildly_popular_items_do_not_pair_up_the_holders_of_a_hot_one(spark):
+    sets = {f"owner {i:03d}": {-1, i // 5, 1000 + i % 60} for i in range(300)}
+    with patch.object(similarity, "_kind_overlaps", wraps=similarity._kind_overlaps) as pairing:
+        assert most_similar(as_members(spark, sets), 5, popular_above=4).count() == 300 * 5
+    (kinds,) = pairing.call_args.args
+    assert kinds.count() == 1
+
+
 def metres_between(one, other):
     points = [
         (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
@@ -210,6 +220,15 @@ def test_nearest_sites_are_exact_in_crowds_at_poles_and_across_the_date_line(spa
     assert_rows(nearest_of_other_owner(rows, 25_000, crowd), expected)
 
 
+def test_nearest_sites_are_exact_between_two_owners_dense_estates(spark):
+    rng = random.Random(6)
+    estates = {"east": (48.0, 11.05), "west": (48.0, 11.0)}
+    sites = [(owner, rng.gauss(lat, 0.002), rng.gauss(lon, 0.002)) for owner, (lat, lon) in [*estates.items()] * 150]
+    nearest = [min((metres_between(site, other), other) for other in sites if other[0] != site[0]) for site in sites]
+    found = nearest_of_other_owner(frame(spark, "owner string, lat double, lon double", sites), 25_000, crowd=16)
+    assert_rows(found, [(*site, *other, metres) for site, (metres, other) in zip(sites, nearest)])
+
+
 @pytest.mark.parametrize(("rare_points", "clusters"), [(0, 1), (2, 3), (4, 5), (9, 5)])
 def test_kmeans_fills_every_cluster_it_can_and_keeps_equal_points_together(spark, rare_points, clusters):
     points = frame(spark, "id bigint, x double", enumerate([0.1] * 500 + [2.0**i for i in range(rare_points)]))
