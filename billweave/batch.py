@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import CLEANED_FOLDER, clean
-from billweave.graph.build import REJECTS, rebuild_graph, rejected_rows
+from billweave.graph.build import GRAPH_FOLDER, REJECTS, rebuild_graph, rejected_rows
 from billweave.operators.joins import row_counts
 from billweave.reports.clients import highest_billed, highest_roi
 from billweave.reports.hours import project_hours, without_location
@@ -64,7 +64,7 @@ def run_batch(
     steps = {
         "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),
         "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
-        "graph": partial(_write_graph, raw, cleaned, join_path(out_dir, "graph")),
+        "graph": partial(_write_graph, raw, cleaned, join_path(out_dir, GRAPH_FOLDER)),
     }
     extracts, answers, graph = run_together(spark, steps).values()
     # The cleaned projects are listed under the name of their extract.

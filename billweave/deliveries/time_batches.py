@@ -15,7 +15,7 @@ from billweave.functions.numbers import strict_sum
 from billweave.graph.build import REQUIRED_KEYS, known_projects
 from billweave.operators.joins import join_skewed
 from billweave.sources.commits import CommitLog, Table
-from billweave.sources.schemas import TIME_ENTRIES
+from billweave.sources.schemas import PROJECT_KEY, TIME_ENTRIES
 from billweave.sources.scratch import discard, materialize
 
 WORKED_ON = Table(
@@ -63,12 +63,14 @@ class TimeBatchLoader:
     def catch_up(self, files: DataFrame, projects: DataFrame, runs: int) -> None:
         """Work off a backlog in that many runs of about equal size, so that a stop costs one at most."""
         files = files.where(F.col("feed") == TIME_ENTRIES.name)
+        projects = materialize(projects.select(*PROJECT_KEY).distinct())
         if runs > 1:
             arrived = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
             ends = files.agg(F.percentile_approx(arrived, [run / runs for run in range(1, runs)])).first()[0]
             for end in sorted(set(ends or [])):
                 self.load(files.where(arrived <= end), projects)
         self.load(files, projects)
+        discard(projects)
 
     def _outcomes(self, files: DataFrame) -> DataFrame:
         """The rows that the record of files gains."""

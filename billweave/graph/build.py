@@ -42,6 +42,8 @@ REQUIRED_KEYS = {
 
 GRAPH_FEEDS = tuple(REQUIRED_KEYS)
 
+# Where in an output folder a rebuilt graph is stored, and the name of its quarantine table.
+GRAPH_FOLDER = "graph"
 REJECTS = "graph_rejects"
 
 

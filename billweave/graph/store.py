@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from billweave.graph.model import StoredGraph
 from billweave.operators.ids import IdRange, unused_ids
 from billweave.sources.commits import Commit, CommitLog
-from billweave.sources.paths import join_path
+from billweave.sources.paths import exists, join_path
 from billweave.sources.schemas import EDGES_SCHEMA, NODES_SCHEMA
-from billweave.sources.tables import empty_table, read_table
+from billweave.sources.tables import empty_table, read_table, table_path
 
 NODES, EDGES = "nodes", "edges"
 
@@ -48,6 +48,12 @@ class GraphStore:
         return self._log.extend(commit, EDGES, self.current().edges, edges)
 
 
+def has_stored_graph(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds any part of what ``read_stored_graph`` reads."""
+    dumped = any(exists(spark, table_path(data_dir, name)) for name in ("stored_nodes", "stored_edges"))
+    return dumped or bool(CommitLog(spark, join_path(data_dir, STORE_FOLDER)).published())
+
+
 def read_stored_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
     """The graph in a folder: the last version published there, or else ``stored_nodes`` and ``stored_edges``."""
     log = CommitLog(spark, join_path(data_dir, STORE_FOLDER))

@@ -112,7 +112,7 @@ def backfill_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> DataFrame:
-    return write_table(read_clean(spark, data_dir, feed), output_folder(spark, out_dir, CLEANED_FOLDER), feed)
+    return write_table(clean(read_feed(spark, data_dir, feed)), output_folder(spark, out_dir, CLEANED_FOLDER), feed)
 
 
 def _project_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,10 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the delivered files into one typed table per feed, and quarantine what does not fit.
 
     Of a file that was sent again, only the latest version is read. Returns each of its lines as ok,
-    malformed or bad_value. Overwrites ``<feed>.parquet``, which the other jobs take as input,
-    ``quarantined_lines`` and ``skipped_files``.
+    malformed or bad_value. Overwrites the feeds' tables, ``quarantined_lines`` and ``skipped_files``
+    under ``ingested``, a folder that the other jobs can take as their input.
     """
-    return ingest(_files(spark, data_dir), output_folder(spark, out_dir))
+    return ingest(_files(spark, data_dir), output_folder(spark, out_dir, "ingested"))
 
 
 def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from billweave.cleaning.feeds import read_clean_feeds
 from billweave.graph import build, database, maintenance, merge, views
 from billweave.graph.bulk_files import write_bulk_files
 from billweave.graph.model import HAS_INVOICE, INVOICE, NODE_KEYS, OWNS, WORKED_FOR, WORKED_ON
-from billweave.graph.store import STORE_FOLDER, GraphStore, read_stored_graph
+from billweave.graph.store import STORE_FOLDER, GraphStore, has_stored_graph, read_stored_graph
 from billweave.operators.joins import row_counts
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import materialize, output_folder
@@ -24,9 +24,9 @@ def graph_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Replace the earlier run's graph with that of the feeds, and list its edges.
 
     Unlike a merge, this forgets what the feeds have lost and can be repeated without doubling hours.
-    Overwrites one table per label and edge type, and ``graph_rejects``.
+    Overwrites one table per label and edge type, and ``graph_rejects``, under ``graph``.
     """
-    folder = output_folder(spark, out_dir)
+    folder = output_folder(spark, out_dir, build.GRAPH_FOLDER)
     return views.edge_listing(build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), folder))
 
 
@@ -175,5 +175,6 @@ def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, out_dir: str | None) -> GraphStore:
-    """The graph's versions in the output folder, which start from the stored graph in the input folder."""
-    return GraphStore(spark, output_folder(spark, out_dir, STORE_FOLDER), initial=read_stored_graph(spark, data_dir))
+    """The graph's versions in the output folder, starting from the input folder's graph if it has one."""
+    initial = read_stored_graph(spark, data_dir) if has_stored_graph(spark, data_dir) else None
+    return GraphStore(spark, output_folder(spark, out_dir, STORE_FOLDER), initial)

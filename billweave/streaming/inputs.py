@@ -12,10 +12,14 @@ BACKFILL_BATCHES = 3
 # A stop loses the running batch, so a very large table is worked off in more batches than asked for.
 MOST_FILES_PER_BATCH = 10_000
 
+# By default Spark silently skips a file whose timestamp is a week behind the newest one it has seen.
+OLDEST_FILE_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under the table's declared schema."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=OLDEST_FILE_AGE)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
 def backfill(

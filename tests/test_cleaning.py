@@ -120,6 +120,13 @@ def test_a_missing_file_fails_the_job(spark, tmp_path):
         clean_csv(spark, str(tmp_path), "missing.csv")
 
 
+def test_a_cleaned_table_is_never_overwritten_from_itself(spark, small_dir, tmp_path):
+    rows = cleaning.clean_expenses(spark, small_dir, str(tmp_path)).count()
+    with pytest.raises(FileNotFoundError):
+        cleaning.clean_expenses(spark, str(tmp_path), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "cleaned" / "expenses")).count() == rows
+
+
 def test_a_failed_write_fails_the_job(spark, small_dir, tmp_path):
     (tmp_path / "not_a_folder").write_text("")
     with pytest.raises(Py4JJavaError):

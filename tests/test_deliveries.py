@@ -12,6 +12,7 @@ from billweave.deliveries.any_layout import clean_records
 from billweave.deliveries.ingest import ingest
 from billweave.deliveries.invoice_merge import InvoiceTable
 from billweave.deliveries.records import data_lines
+from billweave.plans.deliveries import ingest_export_files
 from billweave.plans.reports import highest_billed_client
 from billweave.sources.commits import CommitLog
 from billweave.sources.schemas import FEEDS
@@ -74,6 +75,14 @@ def test_ingest_writes_tables_and_quarantine_and_doubles_nothing(spark, tmp_path
     assert_rows(highest_billed_client(spark, str(tmp_path)), [("A", 1000.0)])
 
 
+def test_ingesting_into_the_input_folder_spares_its_feeds(spark, tmp_path):
+    file = delivery(1, "invoices", "jan.csv", 1, "Delivered,1,$9,2025-01-05")
+    folder = write_inputs(tmp_path, invoices=[("Original", 1, "$5")], export_files=[file])
+    ingest_export_files(spark, folder, out_dir=folder)
+    assert_rows(highest_billed_client(spark, folder), [("Original", 5.0)])
+    assert_rows(highest_billed_client(spark, f"{folder}/ingested"), [("Delivered", 9.0)])
+
+
 def test_records_of_any_layout_are_cleaned_under_their_own_names(spark):
     file = delivery(1, "projects", "f", 1, '"$1,000",$2,$3,,NaN,', header="Amount,amount,Amount,lat,lon,Note")
     (row,) = clean_records(frame(spark, "export_files", [file])).collect()

@@ -108,7 +108,7 @@ def test_a_blocked_wipe_deletes_nothing():
 
 
 def test_the_load_command_wipes_and_then_sends_a_rebuilt_graph(spark, small_dir, tmp_path, monkeypatch):
-    edges = graph_rebuild(spark, small_dir, str(tmp_path / "graph")).count()
+    edges = graph_rebuild(spark, small_dir, str(tmp_path)).count()
     # Address and login are made up for the test; nothing connects to them.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     monkeypatch.setattr(database, "bolt", lambda *_: recorder(tmp_path / "sent"))

@@ -38,7 +38,7 @@ def tiny_dir(tmp_path):
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_graph(spark, awkward_dir, tiny_dir, tmp_path):
     out_dir = tmp_path / "graph"
-    graph_loads.graph_rebuild(spark, awkward_dir, str(out_dir))
+    graph_loads.graph_rebuild(spark, awkward_dir, str(tmp_path))
     tables = {path.name: spark.read.parquet(str(path)) for path in out_dir.iterdir()}
     for label in OWN_LABELS:
         assert tables[label].count() == tables[label].select(*NODE_KEYS[label]).distinct().count()
@@ -46,7 +46,7 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_graph(spark, awkward_dir, tiny_
         for label in EDGE_ENDS[edge_type]:
             assert tables[edge_type].join(tables[label], NODE_KEYS[label], "left_anti").isEmpty()
 
-    graph_loads.graph_rebuild(spark, tiny_dir, str(out_dir))
+    graph_loads.graph_rebuild(spark, tiny_dir, str(tmp_path))
     counts = {path.name: spark.read.parquet(str(path)).count() for path in out_dir.iterdir()}
     assert counts == dict.fromkeys(tables, 1) | {"Customer": 2}
     assert len(counts) == 9
@@ -125,6 +125,13 @@ def test_jobs_share_an_output_folder_and_analyses_read_the_graph_in_it(spark, ti
     assert_rows(summary.select("customer_name", "employee_count", "project_hours"), [("A", 0, 2.5), ("B", 1, 0.0)])
 
 
+def test_a_graph_can_be_started_and_continued_beside_its_feeds(spark, tmp_path):
+    for project, expected in [("ROOF", [("ROOF",)]), ("WALL", [("ROOF",), ("WALL",)])]:
+        (tmp_path / "projects.csv").write_text(f"Project_Name,Customer_Name,lat,lon\n{project},A,1,2\n")
+        owned = graph_loads.graph_merge_projects(spark, str(tmp_path), str(tmp_path))
+        assert_rows(owned.select("project_name"), expected)
+
+
 def test_new_nodes_do_not_take_over_dangling_edges(spark, tmp_path):
     dangling = spark.range(2, 200_000).selectExpr("id", "1L", "id", "'OWNS'", "double(NULL)")
     edges = frame(spark, "stored_edges", []).union(dangling)

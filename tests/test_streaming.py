@@ -1,5 +1,6 @@
 """The streaming jobs across late rows, stops and restarts."""
 
+import os
 import struct
 from datetime import date, datetime, timedelta
 
@@ -89,6 +90,15 @@ def test_a_copy_of_an_invoice_is_dropped_even_after_a_restart(spark, tmp_path, d
     assert_rows(result, [("A", 1, 100.0, DAY)] * 2 + [(None, None, None, None)])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_ignored(spark, tmp_path, deliver):
+    job = CleanInvoices(spark, str(tmp_path / "out"))
+    deliver(job, invoices=[("A", 1, "$1", DAY)])
+    late = tmp_path / "arrivals" / "invoices" / "restored.parquet"
+    pq.write_table(arrow_table("invoices", [("A", 2, "$2", DAY)]), late)
+    os.utime(late, (datetime(2020, 1, 1).timestamp(),) * 2)
+    assert_rows(deliver(job, invoices=[]).select("invoice_number"), [(1,), (2,)])
+
+
 def test_the_copies_of_a_hot_row_are_thinned_before_they_reach_the_state(spark, tmp_path):
     rows = [("A", 1, "$5", DAY) if i % 3 == 0 else ("A", i, None, None) for i in range(30_000)]
     (tmp_path / "in").mkdir()
