@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from billweave.functions.numbers import canonical
-from billweave.session import session_settings
+from billweave.session import session_settings, shuffle_partitions
 from billweave.sources.commits import Commit, CommitLog
 from billweave.sources.paths import join_path
 
@@ -74,7 +74,7 @@ class StreamJob(ABC):
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", join_path(self.out_dir, "checkpoint"))
-        with _STARTING, session_settings(self.spark, STATE_SETTINGS):
+        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**self._trigger).start()
 
 
@@ -104,3 +104,11 @@ class UpsertJob(StreamJob):
         commit = self.log.begin(number)
         self._write(commit, batch)
         commit.publish()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store of its own, so one machine gets no more than it has cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and shuffle_partitions(spark) > context.defaultParallelism:
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS

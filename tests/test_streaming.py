@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billweave.plans import sql_statements, streams
+from billweave.session import session_settings, shuffle_partitions
 from billweave.sources.commits import Commit, CommitLog
 from billweave.sources.schemas import EXPENSES
 from billweave.streaming.billing import BillingSpells, CleanInvoices, ClientRoi
 from billweave.streaming.expenses import ExpenseTotals
 from billweave.streaming.hours import HoursExtract, StaffingEdges
-from billweave.streaming.inputs import read_arrivals
+from billweave.streaming.inputs import backfill, read_arrivals
 from tests.support import NAN, Stopped, arrow_table, assert_rows, frame, sql_rows, stop_before_publishing
 
 DAY = date(2024, 1, 1)
@@ -110,6 +111,16 @@ def test_the_copies_of_a_hot_row_are_thinned_before_they_reach_the_state(spark,
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_one_machine_keeps_its_state_on_disk_in_one_store_per_core(spark, small_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = CleanInvoices(spark, str(tmp_path)).start(backfill(spark, small_dir, "invoices", str(tmp_path)))
+        assert shuffle_partitions(spark) == 2000
+        query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_doubles_that_are_equal_but_for_their_bits_are_copies(spark, tmp_path, deliver):
     (other_nan,) = struct.unpack(">d", bytes.fromhex("fff8000000000001"))
     job = HoursExtract(spark, str(tmp_path / "out"), frame(spark, "projects", [("ROOF", "A")]))
