@@ -21,8 +21,14 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 
     Put the side with the hot keys first; outer, semi and anti joins can split only that side.
     Spark still broadcasts a side instead when it finds it below the broadcast threshold.
+
+    A key must have the same type on both sides, since equal numbers of different types hash differently.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    for key in keys:
+        if types[key] != other_types[key]:
+            raise TypeError(f"Join key {key} is {types[key]} on one side and {other_types[key]} on the other")
     key_hash = F.hash(*keys).alias("_key_hash")
     joined = rows.select("*", key_hash).join(other.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")

@@ -5,10 +5,12 @@ when it plans the next join.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,15 +19,19 @@ from pyspark.sql import functions as F
 from billweave.session import run_together
 from billweave.sources.paths import hadoop_path, join_path
 
+Arguments = ParamSpec("Arguments")
 
-@dataclass(frozen=True)
+
+@dataclass
 class _ScratchTable:
     rows: DataFrame
     path: str
+    scope: object
 
 
 # The tables this process wrote, by the identity of their DataFrame. Nothing else is ever removed.
 _written: dict[int, _ScratchTable] = {}
+_scope: ContextVar[object] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +60,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = join_path(shared_folder(spark), "billweave-scratch", uuid4().hex)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _written[id(stored)] = _ScratchTable(stored, path)
+    _written[id(stored)] = _ScratchTable(stored, path, _scope.get())
     return stored
 
 
@@ -88,9 +94,36 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free, when the block ends, the scratch tables written meanwhile. Consume the results inside it."""
-    earlier = {table.path for table in _written.values()}
+    """Free, when the block ends, the scratch tables that it wrote. Consume the results inside it.
+
+    What other threads write meanwhile is theirs, unless the block started them with ``run_together``.
+    """
+    outer = _scope.set(object())
     try:
         yield
     finally:
-        discard(*[table.rows for table in _written.values() if table.path not in earlier])
+        own = _in_scope()
+        _scope.reset(outer)
+        discard(*[table.rows for table in own])
+
+
+def frees_scratch(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function free the scratch tables that it wrote, except those that its result reads."""
+
+    @wraps(function)
+    def tidily(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result = function(*args, **kwargs)
+            own = _in_scope()
+            folders = {file.split("/")[-2] for file in result.inputFiles()} if own else set()
+            for table in own:
+                if table.path.split("/")[-1] in folders:
+                    table.scope = outer
+            return result
+
+    return tidily
+
+
+def _in_scope() -> list[_ScratchTable]:
+    return [table for table in list(_written.values()) if table.scope is _scope.get()]
