@@ -64,12 +64,6 @@ def decode(text: bytes) -> str:
     return text.decode("utf-8", "replace")
 
 
-def repeat_rows(batch: pa.RecordBatch, names: list[str], counts: Iterable[int]) -> dict[str, pa.Array]:
-    """Some columns of a batch, with each row as often as ``counts`` says."""
-    rows = np.repeat(np.arange(len(batch)), list(counts))
-    return {name: batch[name].take(rows) for name in names}
-
-
 def list_column(arrays: list[np.ndarray]) -> pa.ListArray:
     """One list per array; there must be at least one."""
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from billweave.llm.batches import Batches, decode, map_batches, repeat_rows, text_slices
+from billweave.llm.batches import Batches, decode, map_batches, text_slices
 from billweave.llm.corpus import KEY, KEY_SCHEMA, document_id, document_key, spread, store, whole_text
 from billweave.llm.spans import SPANS_SCHEMA, merged_spans, read_spans, spans_column, without_spans
 from billweave.operators.joins import join_skewed
@@ -84,7 +84,7 @@ def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
         hashes = np.frombuffer(b"".join([xxh3_128_digest(digests[first:stop]) for first, stop in ranges]), np.int64)
         yield pa.record_batch(
             {
-                **repeat_rows(batch, KEY, np.bincount(owners[firsts], minlength=len(batch))),
+                **{name: batch[name].take(owners[firsts]) for name in KEY},
                 "begin": begins[firsts],
                 "end": ends[stops - 1],
                 "hash": hashes[::2],

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from billweave.llm.batches import Batches, map_batches, repeat_rows, text_slices
+from billweave.llm.batches import Batches, map_batches, text_slices
 from billweave.llm.corpus import KEY, KEY_SCHEMA, document_id, document_key, spread, store, whole_text
 from billweave.llm.induced_sorting import only, shifted, sorted_suffixes
 from billweave.llm.spans import SPANS_SCHEMA, merged_spans, read_spans, spans_column, without_spans
@@ -133,9 +133,10 @@ def _cut_segments(batches: Batches, length: int, reach: int) -> Batches:
             cores += [xxh3_64_intdigest(text[anchor : anchor + core_bytes]) for anchor in anchors]
             contents += [xxh3_64_intdigest(text[start : end + length - 1]) for start, end in zip(starts, ends)]
         starts, ends, anchors = np.concatenate(places, axis=1)
+        owners = np.repeat(np.arange(len(batch)), [found.shape[1] for found in places])
         yield pa.record_batch(
             {
-                **repeat_rows(batch, KEY, [found.shape[1] for found in places]),
+                **{name: batch[name].take(owners) for name in KEY},
                 "start": starts,
                 "windows": ends - starts,
                 "anchor": anchors - starts,
