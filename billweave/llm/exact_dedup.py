@@ -53,9 +53,11 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10, shard_documents: int
     hashes, count = materialize_counted(rows.select(F.xxhash64("normalised").alias("hash")))
     shards = max(count // shard_documents, docs.sparkSession.sparkContext.defaultParallelism)
     bits = min(max(count.bit_length() + spare_bits, shards.bit_length() + 2), 62)
-    repeated = store(_repeated_fingerprints(hashes.select(_fingerprint(F.col("hash"), bits)), bits, shards.bit_length()))
+    fingerprints = hashes.select(_fingerprint(F.col("hash"), bits))
+    repeated = store(_repeated_fingerprints(fingerprints, bits, shards.bit_length()))
 
-    routed = join_skewed(rows.select("*", _fingerprint(F.xxhash64("normalised"), bits)), repeated, "fingerprint", "left")
+    rows = rows.select("*", _fingerprint(F.xxhash64("normalised"), bits))
+    routed = join_skewed(rows, repeated, "fingerprint", "left")
     routed = store(
         routed.select(
             "doc_id",

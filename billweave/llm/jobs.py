@@ -36,7 +36,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by its URL or those of its aliases, also through ``redirects.parquet`` if there is one."""
+    """Allow or block each page by its URL or those of its aliases. Also follows ``redirects.parquet``, if any."""
     log = table_path(data_dir, "redirects")
     redirects = spark.read.parquet(log) if exists(spark, log) else None
     return judge_urls(spark.read.parquet(table_path(data_dir, "pages")), rule_table(spark, URL_RULES), redirects)
@@ -55,7 +55,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("nearest_lang").alias("lang_pred"), "score", "rejected")
+    predicted = F.col("nearest_lang").alias("lang_pred")
+    return found.select("doc_id", held_out.alias("held_out"), predicted, "score", "rejected")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

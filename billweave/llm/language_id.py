@@ -30,6 +30,7 @@ MAX_CENTROIDS = 1024
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _WINDOW_CHARACTERS = 1 << 20
 _MAX_ITERATIONS = 20
+_VECTORS = "lang string, draw bigint, features array<bigint>, weights array<float>"
 _CENTROIDS = "lang string, number bigint, centroid array<float>, radius double"
 
 SparseVector = tuple[np.ndarray, np.ndarray]
@@ -67,7 +68,7 @@ def fit_languages(
         return _cluster(vectors.sort_by("draw"), centroids_per_language, tolerance)
 
     sample = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
-    vectors = map_batches(sample, _vectorise, "lang string, draw bigint, features array<bigint>, weights array<float>", idf=idf)
+    vectors = map_batches(sample, _vectorise, _VECTORS, idf=idf)
     found = vectors.groupBy("lang").applyInArrow(cluster, _CENTROIDS).toArrow()
     found = found.sort_by([("lang", "ascending"), ("number", "ascending")])
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
@@ -174,7 +175,8 @@ def _cluster(sample: pa.Table, clusters: int, tolerance: float) -> pa.Table:
 def _classify(batches: Batches, shared: Broadcast) -> Batches:
     for batch, texts in text_slices(batches):
         languages, scores, rejected = zip(*[_nearest(decode(text), shared.value) for text in texts])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "nearest_lang": languages, "score": scores, "rejected": rejected})
+        found = {"nearest_lang": languages, "score": scores, "rejected": rejected}
+        yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
 
 def _nearest(text: str, model: LanguageModel) -> tuple[str, float, bool]:

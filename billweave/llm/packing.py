@@ -142,7 +142,8 @@ def _pack_partition(batches: Batches, vocabulary: Vocabulary, packing: Packing)
             for length, number, start in window.pieces:
                 ids = documents[number]
                 parts.append(ids[start : start + length])
-                described.append((doc_ids[number], start, length, checksum(parts[-1]), len(ids), offset, next_row + number))
+                row_id = next_row + number
+                described.append((doc_ids[number], start, length, checksum(parts[-1]), len(ids), offset, row_id))
                 offset += length
             sequences.append(np.concatenate(parts))
             descriptions.append(described)

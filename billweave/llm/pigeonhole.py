@@ -58,7 +58,8 @@ def hamming_links(fingerprints: DataFrame, distance: int, search: Search = Searc
         group: _shares_by_distance(histogram / max(count, 1), len(group), distance)
         for group, histogram in zip(groups, histograms.reshape(len(groups), -1))
     }
-    entries = map_batches(fingerprints, _index_and_probe, _ENTRIES, parts=parts, nearby=nearby, count=count, distance=distance)
+    estimates = {"parts": parts, "nearby": nearby, "count": count}
+    entries = map_batches(fingerprints, _index_and_probe, _ENTRIES, distance=distance, **estimates)
     cells = union_all(_uncrowded(entries, distance, search.max_cell)).repartition(*_CELL).sortWithinPartitions(*_CELL)
     return map_batches(cells, _verify_cells, "node bigint, neighbour bigint", distance=distance)
 
@@ -162,7 +163,8 @@ def _uncrowded(entries: DataFrame, distance: int, max_cell: int) -> Iterator[Dat
     crowded_entries = True
     while crowded_entries:
         entries = store(entries)
-        sizes = entries.groupBy(*_CELL).agg(F.count("*").alias("size"), (F.max("indexed") & F.max("probing")).alias("met"))
+        met = F.some("indexed") & F.some("probing")
+        sizes = entries.groupBy(*_CELL).agg(F.count("*").alias("size"), met.alias("met"))
         # With so few bits left, a cell is as small as the probes of a few fingerprints.
         crowded = (F.col("size") > max_cell) & (F.bit_count("mask") < 64 - distance)
         live = sizes.where("met AND size > 1").select(*_CELL, crowded.alias("crowded"))

@@ -58,7 +58,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Returns per row ``doc_id``, the counts of ``text_statistics``, ``base_failed``, ``kept``, the
     Mahalanobis ``distance`` (null if the base rules fail) and ``KEY``.
     """
-    texts = spread(docs.select(document_id(), *document_key(), group_key("lang", "source").alias("group"), whole_text()))
+    group = group_key("lang", "source").alias("group")
+    texts = spread(docs.select(document_id(), *document_key(), group, whole_text()))
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     vector = {f"x{i}": F.expr(f"if(base_failed, NULL, {formula})") for i, formula in enumerate(_VECTOR)}
     rows = store(text_statistics(texts)).withColumn("base_failed", F.expr(failed)).withColumns(vector)
@@ -102,7 +103,8 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr("size(array_distinct(flatten(transform(windows, w -> sequence(w.at, w.at + 2)))))"),
     }
-    return parsed.select(*texts.drop("text").columns, *[count.cast("bigint").alias(name) for name, count in counts.items()])
+    others = texts.drop("text").columns
+    return parsed.select(*others, *[count.cast("bigint").alias(name) for name, count in counts.items()])
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

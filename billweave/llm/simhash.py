@@ -22,7 +22,9 @@ _SPACE = re.compile(rb"\s|\Z")
 
 
 @frees_scratch
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, search: Search = Search()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, search: Search = Search()
+) -> DataFrame:
     """Group the documents that a chain of fingerprints, at most ``max_distance`` bits apart, connects.
 
     Texts without a word, null ones too, have the fingerprint zero and are linked like any other.
@@ -40,7 +42,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     leaders = components.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
     led = distinct.join(join_skewed(components, leaders, "component"), "fingerprint", "left")
-    return join_skewed(rows, led.select("fingerprint", F.coalesce("leader", "first").alias("first")), "fingerprint").select(
+    firsts = led.select("fingerprint", F.coalesce("leader", "first").alias("first"))
+    return join_skewed(rows, firsts, "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),

@@ -102,12 +102,14 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, layo
     and null ids come last. An empty table gives files without rows.
     """
     files = TokenFiles(docs.sparkSession, folder)
-    ordered = docs.select(document_id(), *document_key(), whole_text()).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    texts = docs.select(document_id(), *document_key(), whole_text())
+    ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     encoded = map_batches(ordered, _encode_shard, _TOKENS, vocabulary=vocabulary)
     encoded.write.options(**layout.writer_options()).parquet(join_path(folder, "tokens"))
 
     # This window has no partitions, but it sees only one row per file.
-    sizes = files.documents().groupBy("shard").agg(F.count("*").alias("documents"), F.max("token_end").alias("shard_tokens"))
+    totals = [F.count("*").alias("documents"), F.max("token_end").alias("shard_tokens")]
+    sizes = files.documents().groupBy("shard").agg(*totals)
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
     sizes.withColumn("shard_start", before).write.parquet(join_path(folder, "shards"))
     return files

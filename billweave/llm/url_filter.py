@@ -44,7 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Returns ``page_id``, ``host``, ``path``, the page's own ``rule``, ``verdict``, the ``alias_rule``
     that decided in its place, and ``alias_group``, which all aliases of a page share.
     """
-    parts = [urls.host(F.col("url")).alias("host"), urls.path(F.col("url")).alias("path"), urls.address(F.col("url")).alias("address")]
+    url = F.col("url")
+    parts = [urls.host(url).alias("host"), urls.path(url).alias("path"), urls.address(url).alias("address")]
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     pages = store(pages.select("page_id", "url", *parts, urls.declared_targets(F.col("html")).alias("targets")))
     links = store(_links(pages, redirects))
@@ -54,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     edges = links.select(urls.address(F.col("url")).alias("node"), urls.address(F.col("target")).alias("neighbour"))
     components = connected_components(edges).toDF("address", "component")
     # "allow" sorts first, which gives it precedence.
-    decisions = _with_alias_group(ruled, components).groupBy("alias_group").agg(F.min(F.struct("action", "rule")).alias("alias"))
+    decision = F.min(F.struct("action", "rule")).alias("alias")
+    decisions = _with_alias_group(ruled, components).groupBy("alias_group").agg(decision)
 
     judged = _with_alias_group(join_skewed(pages, ruled, ends.columns, "left"), components)
     return join_skewed(judged, decisions, "alias_group", "left").select(
@@ -86,7 +88,8 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
     )
     labels = F.sequence(F.lit(1), F.least(F.regexp_count("host", F.lit(r"\.")) + 1, F.lit(_MAX_LABELS)))
-    domains = places.withColumn("labels", F.explode(labels)).withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+    domain = F.expr("substring_index(host, '.', -labels)")
+    domains = places.withColumn("labels", F.explode(labels)).withColumn("domain", domain)
     fitting = join_skewed(domains, rules, "domain").where(F.col("path").startswith(F.col("prefix")))
     rule = F.concat("domain", "prefix")
     best = F.min(F.struct(-F.length(rule), "action", rule.alias("rule"))).alias("best")
@@ -94,4 +97,5 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_alias_group(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return join_skewed(rows, components, "address", "left").withColumn("alias_group", F.coalesce("component", "address"))
+    linked = join_skewed(rows, components, "address", "left")
+    return linked.withColumn("alias_group", F.coalesce("component", "address"))

@@ -52,7 +52,8 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (0, "ab"), (1, "other"), (None, "alone")])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text", "row"), [(1, "a b", "extra"), (1, "other", "extra"), (None, "alone", "extra")])
+    expected = [(1, "a b", "extra"), (1, "other", "extra"), (None, "alone", "extra")]
+    assert_rows(kept.select("doc_id", "text", "row"), expected)
 
 
 def test_the_job_matches_its_statement(spark, medium_dir):

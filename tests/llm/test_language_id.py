@@ -46,7 +46,7 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, model, labelled):
 
 
 def test_only_texts_without_a_letter_have_no_nearest_language(spark, model):
-    rows = [(1, "12 ́ ² 🙂"), *odd_rows()]
+    rows = [(1, "12 \u0301 ² 🙂"), *odd_rows()]
     found = identify_languages(documents(spark, rows), model).selectExpr("doc_id", "nearest_lang != 'und'")
     assert_rows(found, [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows])
 

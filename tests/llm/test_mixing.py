@@ -46,7 +46,8 @@ def test_quotas_are_met_by_whole_epochs_and_evenly_interleaved(spark, as_if_larg
     for source in set(SOURCES):
         own = [row for row in reads if row.source == source]
         assert sum(row.n_tokens for row in own) == pytest.approx(own[0].weight * budget, abs=3.5)
-        assert sum(row.n_tokens for row in own if row.position < 0.25) == pytest.approx(own[0].weight * budget / 4, abs=3.5)
+        first_quarter = sum(row.n_tokens for row in own if row.position < 0.25)
+        assert first_quarter == pytest.approx(own[0].weight * budget / 4, abs=3.5)
         times = Counter(row.doc_id for row in own)
         assert len({times[row[0]] for row in ROWS if row[3] == source}) == 2 and max(times.values()) <= 3
     assert_rows(plan_mixture(documents(spark, ROWS[::-1]).repartition(3), mixture), reads)

@@ -10,7 +10,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     large = [(n, prose(n, 150), "en", "large") for n in range(90)]
     small = [(100 + n, prose(100 + n, 150), "en", "small") for n in range(10)]
     # Made up to be dropped: a stub, corrupted text, a copy without spaces around its stops, and a near copy.
-    unwanted = ["Too short.", prose(200, 150).replace(" ", "### "), small[0][1].replace(". ", "."), small[1][1].capitalize()]
+    unwanted = ["Too short.", prose(200, 150).replace(" ", "### ")]
+    unwanted += [small[0][1].replace(". ", "."), small[1][1].capitalize()]
     rows = large + small + [(200 + n, text, "en", "small") for n, text in enumerate(unwanted)] + odd_rows(1000)
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 

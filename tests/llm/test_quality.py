@@ -56,7 +56,8 @@ def test_junk_goes_unless_it_is_normal_for_its_source_and_copies_shift_nothing(s
     # Deliberately corrupted text, made up for the test.
     tables = [prose(n, 200).replace(" ", " | ") for n in range(40)]
     clean = [(n, prose(n, 60 + 10 * n), "en", None) for n in range(60)]
-    junk = [(100 + n, text, "en", None) for n, text in enumerate([*tables[:10], prose(1, 200).upper(), *[tables[0]] * 200])]
+    junk_texts = [*tables[:10], prose(1, 200).upper(), *[tables[0]] * 200]
+    junk = [(100 + n, text, "en", None) for n, text in enumerate(junk_texts)]
     normal_there = [(500 + n, text, "en", "tables") for n, text in enumerate(tables)]
     found = judge_quality(documents(spark, clean + junk + normal_there))
     assert_rows(found.where("kept").select("doc_id"), [row[:1] for row in clean + normal_there])

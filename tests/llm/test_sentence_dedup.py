@@ -31,7 +31,8 @@ def test_sentences_end_at_stops_and_line_breaks():
 
 
 def test_the_first_occurrence_stays_and_short_runs_are_left_alone(spark):
-    passage, long_sentence = "One two three four. Five six seven eight! Nine ten eleven twelve? ", "word " * 24 + "end. "
+    passage = "One two three four. Five six seven eight! Nine ten eleven twelve? "
+    long_sentence = "word " * 24 + "end. "
     rows = [
         (2, f"Own start. {passage.replace(' ', '  ')}Own end."),
         (1, f"Yes. No. Well. {passage}Between. {passage}"),

@@ -80,7 +80,8 @@ def test_groups_of_edited_copies_and_odd_rows_match_brute_force(spark, as_if_lar
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = documents(spark, [(3, "A b c d"), (2, "a b  c d"), (2, "a b  c d"), (2, "something else"), (5, None), (4, "")])
+    copies = [(3, "A b c d"), (2, "a b  c d"), (2, "a b  c d")]
+    docs = documents(spark, [*copies, (2, "something else"), (5, None), (4, "")])
     assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(2, "a b  c d"), (2, "something else"), (4, "")])
 
 

@@ -46,7 +46,8 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark, as_if_larg
         (8, "http://spam.net/y", canonical("http://example.net/en/y")),
     ]
     hops = [(f"http://hop.test/{n}", f"http://hop.test/{(n + 1) % 12}") for n in range(12)]
-    redirects = frame(spark, "url string, target string", [*hops, ("http://hop.test/6", "http://spam.net/x"), (None, "")])
+    hops += [("http://hop.test/6", "http://spam.net/x"), (None, "")]
+    redirects = frame(spark, "url string, target string", hops)
     found = judge_urls(documents(spark, pages, PAGES), rule_table(spark, URL_RULES), redirects)
     expected = [(n, "block", "net/") for n in (1, 2, 3, 4)]
     expected += [(5, "allow", None), (6, "allow", None), (7, "allow", "example.net/en/"), (8, "block", None)]
