@@ -8,6 +8,7 @@ import math
 from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -81,7 +82,7 @@ def pack_lengths(lengths: list[int], packing: Packing) -> list[Window]:
     """Windows for documents of these lengths. Long ones first fill windows of their own.
 
     The rest is balanced over as few windows as could hold it, and over more for as long as one
-    overflows. Once the padding allows no more, each overfull window's longest piece is halved instead.
+    overflows. Once the padding allows no more, what still overflows is cut off and balanced back in.
     """
     capacity, full, pieces = packing.capacity, [], []
     for document, length in enumerate(lengths):
@@ -91,27 +92,31 @@ def pack_lengths(lengths: list[int], packing: Packing) -> list[Window]:
             pieces.append(Piece(rest, document, length - rest))
     least = sum(piece.length for piece in pieces) / capacity
     count, most = math.ceil(least), math.ceil(least / (1 - packing.max_padding))
-    while True:
-        windows = balance(pieces, count)
-        overfull = [window for window in windows if window.load > capacity]
-        if not overfull:
-            return full + windows
+    windows = balance(pieces, count)
+    while overflow := sum(max(window.load - capacity, 0) for window in windows):
         if count < most:
-            count = min(count + math.ceil(sum(window.load - capacity for window in overfull) / capacity), most)
+            count = min(count + math.ceil(overflow / capacity), most)
+            windows = balance(pieces, count)
         else:
-            longest = {max(window.pieces) for window in overfull}
-            pieces = [part for piece in pieces for part in (_halves(piece) if piece in longest else [piece])]
+            trimmed, cut_off = zip(*[_trim(window, capacity) for window in windows])
+            windows = balance(list(chain(*cut_off)), count, sorted(trimmed))
+    return full + windows
 
 
-def balance(pieces: list[Piece], count: int) -> list[Window]:
+def balance(pieces: list[Piece], count: int, begun: list[Window] | None = None) -> list[Window]:
     """Share pieces among at most ``count`` windows of nearly equal load, lightest first.
 
-    Each piece starts as a partial partition whose other windows are empty, and not stored. The two
-    most unbalanced partitions are merged, the heaviest window of one with the lightest of the other
-    and so on, until one is left.
+    Each piece starts as a partial partition whose other windows are empty, and not stored; ``begun``
+    may be one more. The two most unbalanced partitions are merged, the heaviest window of one with
+    the lightest of the other and so on, until one is left.
     """
-    heap = [(-piece.length, number, [Window(piece.length, (piece,))]) for number, piece in enumerate(pieces)]
-    heapq.heapify(heap)
+
+    def entry(number: int, windows: list[Window]) -> tuple:
+        imbalance = windows[-1].load - (windows[0].load if len(windows) == count else 0)
+        return -imbalance, number, windows
+
+    partitions = [[Window(piece.length, (piece,))] for piece in pieces] + ([begun] if begun else [])
+    heap = sorted(entry(number, windows) for number, windows in enumerate(partitions))
     while len(heap) > 1:
         (_, number, windows), (_, _, others) = heapq.heappop(heap), heapq.heappop(heap)
         if len(windows) < len(others):
@@ -123,14 +128,21 @@ def balance(pieces: list[Piece], count: int) -> list[Window]:
         del windows[:paired]
         for window in others:
             insort(windows, window)
-        imbalance = windows[-1].load - (windows[0].load if len(windows) == count else 0)
-        heapq.heappush(heap, (-imbalance, number, windows))
+        heapq.heappush(heap, entry(number, windows))
     return heap[0][2] if heap else []
 
 
-def _halves(piece: Piece) -> list[Piece]:
-    half = piece.length // 2
-    return [piece._replace(length=half), Piece(piece.length - half, piece.document, piece.start + half)]
+def _trim(window: Window, capacity: int) -> tuple[Window, list[Piece]]:
+    """A window that fits, and what it had to give up: its shortest pieces, and the end of at most one more."""
+    kept, cut_off, room = [], [], capacity
+    for piece in sorted(window.pieces, reverse=True):
+        fits = min(piece.length, room)
+        if fits:
+            kept.append(piece._replace(length=fits))
+        if fits < piece.length:
+            cut_off.append(Piece(piece.length - fits, piece.document, piece.start + fits))
+        room -= fits
+    return Window(capacity - room, tuple(kept)), cut_off
 
 
 def _pack_partition(batches: Batches, vocabulary: Vocabulary, packing: Packing) -> Batches:

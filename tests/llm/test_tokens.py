@@ -21,7 +21,7 @@ from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_rows, final_plan
 
 ROWS = [(n * 7 % 300, prose(n, n * 13 % 400)) for n in range(300)] + odd_rows()
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎​́.,!'1aSΣİé世🙂", "the", "'s", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u180e\u200b\u0301.,!'1aSΣİé世🙂", "the", "'s", "<|endoftext|>", "<|"]
 
 
 @cache
@@ -52,6 +52,12 @@ def test_remembering_and_forgetting_words_changes_no_id(spark, monkeypatch, name
     check()
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, EXPORT_TOKENIZER])
+def test_every_letter_is_spelled_as_the_tokenizer_would(spark, name):
+    text = " ".join(f"{c}a{c} b{c}{c}, {c}" for c in map(chr, range(0x500)))
+    assert Vocabulary.load(spark, tokenizer_file(name)).encode([text.encode()])[0].tolist() == plain_ids(name, text)
+
+
 @pytest.mark.parametrize(("count", "loads"), [(1, [30]), (2, [14, 16]), (3, [8, 11, 11]), (6, [4, 5, 6, 7, 8])])
 def test_differencing_pairs_opposite_imbalances(count, loads):
     assert [window.load for window in balance([Piece(n, n, 0) for n in range(4, 9)], count)] == loads
@@ -67,9 +73,21 @@ def test_documents_that_fit_badly_are_cut_to_save_padding():
     assert max(window.load for window in windows) <= 2048 and 1100 * 900 / (2048 * len(windows)) > 0.985
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 16))
+def test_any_lengths_are_packed_whole_and_within_the_padding_limit(lengths, capacity):
+    windows = pack_lengths(lengths, Packing(capacity))
+    pieces = [piece for window in windows for piece in window.pieces]
+    places = sorted((document, start + step) for length, document, start in pieces for step in range(length))
+    assert places == [(document, place) for document, length in enumerate(lengths) for place in range(length)]
+    assert all(window.load == sum(piece.length for piece in window.pieces) <= capacity for window in windows)
+    assert (len(windows) - 1) * capacity * 0.99 <= sum(lengths)
+
+
 def test_every_id_lies_in_exactly_one_piece(spark):
     vocabulary = Vocabulary.load(spark, tokenizer_file(PACKING_TOKENIZER))
-    pieces = sequence_pieces(pack_sequences(documents(spark, ROWS), vocabulary, Packing(512, group_tokens=20_000))).collect()
+    sequences = pack_sequences(documents(spark, ROWS), vocabulary, Packing(512, group_tokens=20_000))
+    pieces = sequence_pieces(sequences).collect()
     restored, filled = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = restored[piece.row_id, piece.doc_id, piece.doc_tokens]
@@ -83,7 +101,9 @@ def test_every_id_lies_in_exactly_one_piece(spark):
     assert max(filled.values()) <= 512 and sum(filled.values()) / (512 * len(filled)) > 0.96
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_token_files_round_trip_in_order(spark, as_if_large, tmp_path, encoding, stored_as):
     vocabulary = Vocabulary.load(spark, tokenizer_file(EXPORT_TOKENIZER))
     layout = Layout(encoding, row_group_bytes=10_000, page_bytes=4000)
