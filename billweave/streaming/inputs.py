@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billweave.sources.paths import exists, join_path
+from billweave.sources.paths import create_marker, join_path, list_names
 from billweave.sources.schemas import TABLE_SCHEMAS
 from billweave.sources.tables import read_table, table_path
 
@@ -27,19 +28,32 @@ def backfill(
 ) -> DataFrame:
     """A stored table as a stream of about that many batches, to start a job from the history so far.
 
-    The table is streamed from where it lies, and files added to it later are picked up on the next
-    run. A stream takes files whole, though, so a table of fewer files than batches is first cut up,
-    once and unchanged, into ``<out_dir>/arrivals``; later files then belong in that folder.
+    The table is streamed from where it lies, so files added to it are picked up on the next run. A
+    stream takes files whole, though. Any file that holds much more than one batch's share at the
+    first start is therefore read from pieces instead, which are cut once into ``<out_dir>/pieces``.
     """
-    arrivals_dir = join_path(out_dir, "arrivals")
-    rows = read_table(spark, data_dir, table)
-    is_cut_up = exists(spark, join_path(table_path(arrivals_dir, table), "_SUCCESS"))
-    if not is_cut_up and len(rows.inputFiles()) < batches:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(table_path(arrivals_dir, table), "overwrite")
-        is_cut_up = True
-    source_dir = arrivals_dir if is_cut_up else data_dir
-    files = len(read_table(spark, source_dir, table).inputFiles())
-    files_per_batch = min(max(round(files / batches), 1), MOST_FILES_PER_BATCH)
-    return read_arrivals(spark, table_path(source_dir, table), table, files_per_batch)
+    rows, pieces_dir = read_table(spark, data_dir, table), join_path(out_dir, "pieces")
+    file_key = F.xxhash64(F.regexp_extract("_metadata.file_path", rf"/{table}\.parquet.*", 0))
+    cut_files = _cut_large_files(rows, file_key, table_path(pieces_dir, table), batches)
+    # As a pattern, the table's path can be streamed whether it is a folder or a single file.
+    in_place = _in_batches(spark, table_path(data_dir, f"{{{table}}}"), table, batches)
+    pieces = _in_batches(spark, table_path(pieces_dir, table), table, batches)
+    return in_place.where(~file_key.isin(cut_files)).union(pieces)
+
+
+def _cut_large_files(rows: DataFrame, file_key: Column, folder: str, batches: int) -> list[int]:
+    """The keys of the files that have been cut into the folder. One marker, made last, lists them."""
+    markers = f"{folder}.cut"
+    if not list_names(rows.sparkSession, markers):
+        share = math.ceil(rows.count() / batches)
+        # Fewer files than there are batches can be this large.
+        large = rows.groupBy(file_key.alias("key")).count().where(F.col("count") > 1.25 * share).collect()
+        keys = [file.key for file in large]
+        rows.where(file_key.isin(keys)).write.option("maxRecordsPerFile", share).parquet(folder, "overwrite")
+        create_marker(rows.sparkSession, join_path(markers, "_".join(["files", *map(str, keys)])))
+    return [int(key) for key in list_names(rows.sparkSession, markers)[0].split("_")[1:]]
+
+
+def _in_batches(spark: SparkSession, path: str, table: str, batches: int) -> DataFrame:
+    files = len(spark.read.schema(TABLE_SCHEMAS[table]).parquet(path).inputFiles())
+    return read_arrivals(spark, path, table, min(max(round(files / batches), 1), MOST_FILES_PER_BATCH))

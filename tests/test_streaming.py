@@ -66,16 +66,26 @@ def test_stops_just_before_and_just_after_publishing_lose_and_double_nothing(
     assert [commit.number for commit in CommitLog(spark, str(tmp_path / job.__name__)).published()] == [0, 1, 2]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_new_files_are_picked_up(spark, tmp_path):
-    table = tmp_path / "in" / "invoices.parquet"
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_files_added_to_a_table_of_any_size_are_picked_up(spark, tmp_path, files):
+    table, out_dir = tmp_path / "in" / "invoices.parquet", tmp_path / "out"
     table.mkdir(parents=True)
-    for numbers, expected in [((1, 2, 2), (2, 3.0)), ((4,), (3, 7.0))]:
-        for number in numbers:
-            rows = arrow_table("invoices", [("A", number, f"${number}", DAY)])
+    first = [range(1 + file, 7, files) for file in range(files)]
+    for added, expected in [(first, (6, 21.0)), ([(6, 10)], (7, 31.0))]:
+        for numbers in added:
+            rows = arrow_table("invoices", [("A", number, f"${number}", DAY) for number in numbers])
             pq.write_table(rows, table / f"{len(list(table.iterdir()))}.parquet")
-        totals = streams.stream_monthly_billing(spark, str(table.parent), str(tmp_path / "out"))
-        assert_rows(totals, [("A", DAY, *expected)])
-    assert not list((tmp_path / "out").glob("*/arrivals"))
+        assert_rows(streams.stream_monthly_billing(spark, str(table.parent), str(out_dir)), [("A", DAY, *expected)])
+    assert len(CommitLog(spark, str(out_dir / "stream_monthly_billing")).published()) >= 3
+    copied = spark.read.parquet(str(out_dir / "stream_monthly_billing" / "pieces" / table.name))
+    assert copied.count() == (0 if files == 3 else 6)
+
+
+def test_a_file_that_was_cut_into_pieces_is_not_read_whole_as_well(spark, small_dir, tmp_path):
+    sizes = []
+    writer = backfill(spark, small_dir, "invoices", str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert len(sizes) == 3 and [(sum(sizes),)] == sql_rows(small_dir, "SELECT count(*) FROM invoices")
 
 
 def test_tables_without_their_checkpoint_are_not_continued(spark, awkward_dir, tmp_path):
