@@ -1,10 +1,11 @@
 """Predicting each active client's billing after a cutoff date.
 
-Both models learn from the same picture of a client, taken at the cutoff and at earlier quarters:
+Both models learn from the same picture of a client, taken at the cutoff and at every earlier quarter:
 its last twelve months, and what followed. They are fitted only on the earlier pictures whose
 outcome was known by the cutoff. The outcome after the cutoff is returned for comparison alone.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,12 +17,12 @@ from billweave.functions.dates import month_index
 from billweave.functions.nulls import present
 from billweave.functions.numbers import finite, is_positive, or_zero, sum_or_zero
 from billweave.operators.joins import union_all
+from billweave.operators.ordered import exact_median
 from billweave.sources.scratch import materialize
 
 FORECAST_CUTOFF = date(2024, 10, 1)
 CHURN_CUTOFF = date(2024, 7, 1)
 
-TRAINING_QUARTERS = 7
 DAYS_PER_QUARTER = 91.3
 DAYS_PER_YEAR = 365
 
@@ -29,19 +30,17 @@ DAYS_PER_YEAR = 365
 LEAD_IN_DAYS = 15
 FEWEST_ACTIVE_DAYS = 45
 
-# With fewer past pictures than this, a rule of thumb is used instead of a fitted model.
-FEWEST_EXAMPLES = 30
 REGULARISATION = 1e-3
-# In training, an average invoice beyond this multiple of the usual one is taken for a typing error.
-LARGEST_PLAUSIBLE_GROWTH = 3.0
+
+logger = logging.getLogger(__name__)
 
 
 def forecast_billing(invoices: DataFrame, expenses: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each active client's billing in the year before the cutoff, in the quarter after, and its forecast.
 
     The forecast is the expected number of invoices, from a linear model, times the client's usual
-    amount, times how much larger than usual invoices were in the same quarter a year before. The
-    usual amount is a geometric mean, which a lost decimal point hardly moves.
+    amount, times how much larger than usual the median client's invoices were in the same quarter a
+    year before. The usual amount is a geometric mean, so a lost decimal point hardly moves either.
     """
     history = materialize(_snapshots(invoices, expenses, cutoff, horizon_months=3))
     past = history.where(F.col("months_back") > 0)
@@ -49,21 +48,11 @@ def forecast_billing(invoices: DataFrame, expenses: DataFrame, cutoff: date = FO
     features = [level, level * _momentum("invoices"), level * _momentum("expenses"), F.col("recent_invoices")]
 
     growth = F.try_divide("later_billed", F.col("later_invoices") * F.col("usual_amount"))
-    weight = F.when(
-        (F.col("months_back") == 12) & growth.between(0, LARGEST_PLAUSIBLE_GROWTH), F.col("later_invoices")
-    )
-    summary = past.agg(
-        F.count_if(F.col("later_invoices") > 0).alias("examples"),
-        F.stddev_pop("later_invoices").alias("spread"),
-        F.try_divide(F.sum(growth * weight), F.sum(weight)).alias("season"),
-    ).first()
-
-    expected_invoices = level
-    if summary.examples >= FEWEST_EXAMPLES and summary.spread:
-        # The variance of a count grows with its mean, so busy clients weigh less per invoice.
-        weighted = past.withColumn("weight", 1 / (F.col("pace") + 1))
-        expected_invoices = _fit(weighted, features, F.col("later_invoices"), "gaussian")
-    forecast = expected_invoices * F.col("usual_amount") * (summary.season or 1.0)
+    season = exact_median(past.where(F.col("months_back") == 12), [], finite(growth)).first()["median"]
+    # The variance of a count grows with its mean, so busy clients weigh less per invoice.
+    weighted = past.withColumn("weight", 1 / (F.col("pace") + 1))
+    fitted = _fit(weighted, features, F.col("later_invoices"), "gaussian")
+    forecast = (level if fitted is None else fitted) * F.col("usual_amount") * (season or 1.0)
     return history.where(F.col("months_back") == 0).select(
         "customer_name",
         F.col("billed").alias("trailing_billed"),
@@ -89,10 +78,8 @@ def churn_risk(invoices: DataFrame, expenses: DataFrame, cutoff: date = CHURN_CU
         F.log(_momentum("expenses")),
         F.signum("expenses"),
     ]
-    examples, lost = past.agg(F.count("*"), F.count_if(churned)).first()
-    risk = 1 - _still_billing()
-    if examples >= FEWEST_EXAMPLES and 0 < lost < examples:
-        risk = 1 / (1 + F.exp(-_fit(past.withColumn("weight", F.lit(1.0)), features, churned, "binomial")))
+    log_odds = _fit(past.withColumn("weight", F.lit(1.0)), features, churned, "binomial")
+    risk = 1 - _still_billing() if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return history.where(F.col("months_back") == 0).select(
         "customer_name", "idle_days", churned.alias("churned"), risk.alias("risk")
     )
@@ -119,7 +106,10 @@ def _snapshots(invoices: DataFrame, expenses: DataFrame, cutoff: date, horizon_m
         )
     )
 
-    dates = [0, *[horizon_months + 3 * quarter for quarter in range(TRAINING_QUARTERS)]]
+    # A month is part of the pictures taken up to a year after it, or up to the horizon before it.
+    dates = F.sequence(-12 - F.col("month"), horizon_months - 1 - F.col("month"))
+    known_for = F.col("months_back") - horizon_months
+    is_taken = (F.col("months_back") == 0) | ((known_for >= 0) & (known_for % 3 == 0))
     offset = F.col("month") + F.col("months_back")
     taken_on = F.add_months(F.lit(cutoff), -F.col("months_back"))
 
@@ -131,8 +121,8 @@ def _snapshots(invoices: DataFrame, expenses: DataFrame, cutoff: date, horizon_m
 
     days_active = F.least(F.greatest(F.col("age_days") + LEAD_IN_DAYS, F.lit(FEWEST_ACTIVE_DAYS)), F.lit(DAYS_PER_YEAR))
     return (
-        months.withColumn("months_back", F.explode(F.lit(dates)))
-        .where(offset.between(-12, horizon_months - 1))
+        months.withColumn("months_back", F.explode(dates))
+        .where(is_taken)
         .groupBy("customer_name", "months_back")
         .agg(
             *[total(name, -12, -1).alias(name) for name in ("invoices", "expenses", "billed")],
@@ -160,8 +150,14 @@ def _still_billing() -> Column:
     return established * F.exp(-F.greatest(F.col("overdue_invoices") - 1, F.lit(0.0)) / 3)
 
 
-def _fit(examples: DataFrame, features: list[Column], label: Column, family: str) -> Column:
-    """Fit a generalised linear model on rows with a ``weight``; return its linear predictor as a column."""
+def _fit(examples: DataFrame, features: list[Column], label: Column, family: str) -> Column | None:
+    """Fit a generalised linear model on rows with a ``weight``; return its linear predictor as a column.
+
+    Without two different outcomes there is nothing to fit.
+    """
+    if examples.agg(F.count_distinct(label)).first()[0] < 2:
+        logger.warning("The history shows no two different outcomes, so a rule of thumb stands in for the model")
+        return None
     named = {f"feature_{i}": feature for i, feature in enumerate(features)}
     assembler = VectorAssembler(inputCols=list(named), outputCol="features")
     training = assembler.transform(examples.withColumns({**named, "label": label.cast("double")}))

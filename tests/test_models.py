@@ -123,6 +123,16 @@ def test_a_single_invoice_is_enough_for_a_prediction(spark):
     assert 0 < billing.churn_risk(invoices, expenses).first().risk < 1
 
 
+def test_even_a_few_clients_from_long_ago_train_the_model(spark):
+    rows = [("Steady", 90.0, date(year, month, 1)) for year in (2001, 2002, 2003) for month in range(1, 13)]
+    rows.append(("A", 90.0, date(2024, 6, 1)))
+    invoices = frame(spark, "customer_name string, amount double, invoice_date date", rows)
+    expenses = frame(spark, "expenses", [])
+    for model in (billing.forecast_billing, billing.churn_risk):
+        by_rule_of_thumb = model(invoices.where("customer_name = 'A'"), expenses).first()
+        assert model(invoices, expenses).first()[-1] != pytest.approx(by_rule_of_thumb[-1])
+
+
 KNOWN_HOURS = """
     SELECT * FROM accepted_entries WHERE project_name IS NOT NULL AND isfinite(hours) AND hours >= 0
 """
