@@ -5,38 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billweave.operators.joins import join_skewed
+from billweave.operators.joins import join_skewed, union_all
 from billweave.session import shuffle_partitions
 
 TILE_SIDE = 1_000
 
 
-def pairs_in_groups(
-    rows: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE
-) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
+    """An inner join for keys that have many rows on both sides. Each side is read more than once.
+
+    A key's rows are cut into blocks of about ``tile_side``, and each two blocks meet in a tile of
+    their own, so no task is left with more of a key than a few such tiles.
+    """
+    sides = {"_row": left, "_column": right}
+    marked = union_all(rows.select(*key, F.lit(1).alias(axis)) for axis, rows in sides.items())
+    blocks = marked.groupBy(*key).agg(*[F.ceil(F.count(axis) / tile_side).alias(f"{axis}s") for axis in sides])
+    blocks, tile = blocks.where("_rows > 0 AND _columns > 0"), [*key, *sides]
+
+    def in_tiles(axis: str, other_axis: str) -> DataFrame:
+        columns = sides[axis].columns
+        own_block = F.pmod(F.xxhash64(*columns), F.col(f"{axis}s")).alias(axis)
+        any_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other_axis}s") - 1)).alias(other_axis)
+        placed = join_skewed(sides[axis], blocks, key).select(*columns, own_block, any_block)
+        # A fixed partition count keeps Spark from merging tiles, whose input is small but output large.
+        return placed.repartition(shuffle_partitions(left.sparkSession), *tile)
+
+    return in_tiles("_row", "_column").join(in_tiles("_column", "_row").hint("merge"), tile).drop(*sides)
+
+
+def pairs_in_groups(rows: DataFrame, group: Sequence[str], member: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each pair of a group's distinct members, as structs ``a`` and ``b`` of their other columns.
 
-    ``a`` is the smaller member. This is for results that consist of the pairs themselves. A large
-    group is cut into blocks of about ``tile_side`` members, and each two blocks meet in a tile of
-    their own, so no task is left with more of a group than a few such tiles.
+    ``a`` is the smaller member. This is for results that consist of the pairs themselves.
     """
-    blocks = rows.groupBy(*group).agg(F.count("*").alias("_members")).where("_members > 1")
-    blocks = blocks.select(*group, F.ceil(F.col("_members") / tile_side).alias("_blocks"))
-    placed = join_skewed(rows, blocks, group)
     values = F.struct(*[name for name in rows.columns if name not in group])
-    own_block = F.pmod(F.xxhash64(member), F.col("_blocks"))
-    any_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
-    tile = [*group, "_row", "_column"]
-    # A fixed partition count keeps Spark from merging tiles, whose input is small but output large.
-    tasks = shuffle_partitions(rows.sparkSession)
-    left = placed.select(*group, own_block.alias("_row"), any_block.alias("_column"), values.alias("a"))
-    right = placed.select(*group, any_block.alias("_row"), own_block.alias("_column"), values.alias("b"))
-    return (
-        left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile).hint("merge"), tile)
-        .where(F.col("a")[member] < F.col("b")[member])
-        .select(*group, "a", "b")
-    )
+    sides = [rows.select(*group, values.alias(side)) for side in "ab"]
+    return join_in_tiles(*sides, group, tile_side).where(F.col("a")[member] < F.col("b")[member])
 
 
 def shared_items(pairs: DataFrame, smaller: DataFrame, larger: DataFrame, item: str) -> DataFrame:

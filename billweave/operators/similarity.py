@@ -6,11 +6,10 @@ Both operators take ``members``: a stored table of distinct, non-null (``owner``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions.numbers import or_zero
 from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.ordered import top_per_group, with_running_sums
-from billweave.operators.pairs import pairs_in_groups, shared_items
-from billweave.sources.scratch import discard, materialize
+from billweave.operators.pairs import join_in_tiles, pairs_in_groups, shared_items
+from billweave.sources.scratch import discard, materialize, materialize_all
 
 # An item with more holders than this is popular. The limit affects the cost, never the result.
 POPULAR_ITEM_HOLDERS = 128
@@ -18,6 +17,10 @@ POPULAR_ITEM_HOLDERS = 128
 # Lets a product that should be a whole number count as one in spite of floating-point error.
 _SLACK = 1e-9
 
+_ASKER = ["popular_a", "size_a"]
+# First matches are looked for among sets that begin alike for up to this many items. It too affects only the cost.
+_LONGEST_BEGINNING = 8
+
 
 def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``owner_a`` < ``owner_b`` whose ``similarity`` reaches the threshold, which is above 0.
@@ -63,7 +66,7 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     pair = ["set_a", "size_a", "set_b", "size_b"]
     candidates = (
-        join_skewed(_side(smaller, "a", keep="item"), _side(larger, "b", keep="item"), "item")
+        join_in_tiles(_side(smaller, "a", keep="item"), _side(larger, "b", keep="item"), ["item"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(F.least("rest_a", "rest_b") >= part * (size_a + size_b) * (1 - _SLACK))
         .select(*pair)
@@ -87,76 +90,98 @@ def most_similar(members: DataFrame, count: int, popular_above: int = POPULAR_IT
     Owners are paired directly only through items with few holders. Those who share nothing but
     popular items are covered by ``_matches_by_popular_items``, so the result is exact.
     """
-    rare, owners, kinds = _split_by_popularity(members, popular_above)
-    rare = join_skewed(rare, owners, "owner")
-    matches = (
-        join_skewed(_side(rare, "a", keep="item"), _side(rare, "b", keep="item"), "item")
-        .groupBy("owner_a", "size_a", "kind_a", "owner_b", "size_b", "kind_b")
-        .agg(F.count("*").alias("shared"))
-    )
-    if kinds is not None:
-        overlaps = materialize(_kind_overlaps(kinds))
-        in_full = join_skewed(matches, overlaps, ["kind_a", "kind_b"], "left").withColumn(
-            "shared", F.col("shared") + or_zero("popular_shared")
-        )
-        matches = (
-            union_all([in_full, _matches_by_popular_items(owners, overlaps, count)])
-            .groupBy("owner_a", "size_a", "owner_b", "size_b")
-            .agg(F.max("shared").alias("shared"))
-        )
+    rare, owners, any_popular = _split_by_popularity(members, popular_above)
+    matches = join_skewed(_side(rare, "a", keep="item"), _side(rare, "b", keep="item"), "item")
+    matches = matches.groupBy("owner_a", "owner_b").agg(F.count("*").alias("shared"))
+    for side in "ba":
+        matches = join_skewed(matches, _side(owners, side), f"owner_{side}")
+    pair = ["owner_a", "size_a", "owner_b", "size_b"]
+    matches = matches.select(*pair, (F.col("shared") + _popular_shared()).alias("shared"))
+    if any_popular:
+        by_popular = _matches_by_popular_items(owners.where(F.size("popular") > 0), count + 1)
+        matches = union_all([matches, by_popular]).groupBy(*pair).agg(F.max("shared").alias("shared"))
     scored = matches.where("owner_a != owner_b").select("owner_a", "owner_b", "shared", _jaccard().alias("similarity"))
     return top_per_group(scored, ["owner_a"], [F.desc("similarity"), "owner_b"], count, "rank")
 
 
-def _split_by_popularity(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The members with rare items, each owner's ``size`` and ``kind``, and each kind's popular items, if any.
+def _split_by_popularity(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, bool]:
+    """The members with rare items; each owner's ``size`` and ``popular`` items, rarest first; and whether any are.
 
-    Owners are of one kind if they hold the same popular items. Many popular items make many kinds,
-    so the limit is raised until no item is held by more kinds than a rare one is by owners.
+    Owners with the same popular items are searched as one. If mildly popular items keep the holders
+    of a hot one apart, and pairing through them costs far less than that does, the limit is raised.
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
     members = materialize(join_skewed(members, holders, "item"))
     while True:
-        popular = F.col("holders") > limit
-        rare = members.where(~popular).drop("holders")
-        kind = _fingerprint(F.when(popular, F.col("item")))
-        owners = materialize(members.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind")))
-        kinds = join_skewed(members.where(popular), owners, "owner").select("kind", "item").distinct()
-        most_kinds = kinds.groupBy("item").count().agg(F.max("count")).first()[0] or 0
-        if most_kinds <= limit:
-            return rare, owners, kinds if most_kinds else None
+        is_popular = F.col("holders") > limit
+        popular = F.sort_array(F.collect_list(F.when(is_popular, F.struct("holders", "item"))))["item"]
+        owners = materialize(members.groupBy("owner").agg(F.count("*").alias("size"), popular.alias("popular")))
+        higher_limit = F.pow(2, F.floor(F.log2("holders")) + 1).alias("limit")
+        mildest = members.where(is_popular).groupBy(higher_limit).agg(F.sum("holders").alias("pairs"))
+        mildest = mildest.orderBy("limit").first()
+        kinds = owners.select("popular").distinct().select(F.explode("popular").alias("item")).groupBy("item").count()
+        if not mildest or 16 * mildest.pairs > kinds.agg(F.sum(F.pow("count", 2))).first()[0]:
+            return members.where(~is_popular).select("owner", "item"), owners, bool(mildest)
         discard(owners)
-        limit *= 2
+        limit = mildest.limit
 
 
-def _kind_overlaps(kinds: DataFrame) -> DataFrame:
-    """How many popular items two kinds share."""
-    return (
-        join_skewed(_side(kinds, "a", keep="item"), _side(kinds, "b", keep="item"), "item")
-        .groupBy("kind_a", "kind_b")
-        .agg(F.count("*").alias("popular_shared"))
+def _matches_by_popular_items(owners: DataFrame, count: int) -> DataFrame:
+    """Each owner's best matches, itself perhaps among them, if only popular items were shared.
+
+    Of owners with the same popular items the smallest sets then win, and the answer is the same for
+    all askers that agree in those items and in size. Shared rare items can only raise these matches,
+    so an owner that ranks behind them here and shares no rare item stays behind them.
+    """
+    askers, offers = materialize_all(
+        _side(owners, "a").select(*_ASKER).distinct(),
+        _side(top_per_group(owners, ["popular"], ["size", "owner"], count, "place").drop("place"), "b"),
     )
+    candidates = _candidates(materialize(_with_floor(askers, offers, count)), offers)
+    good = candidates.withColumn("shared", _popular_shared()).where(_jaccard() >= F.col("floor"))
+    distinct = good.select(*_ASKER, "owner_b", "size_b", "shared").distinct()
+    best = top_per_group(distinct, _ASKER, [_jaccard().desc(), "owner_b"], count, "place")
+    return join_skewed(_side(owners, "a"), best, _ASKER)
 
 
-def _matches_by_popular_items(owners: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
-    """Each owner's best matches if only popular items were shared, and one more in case it is itself.
+def _with_floor(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """A similarity that ``count`` offers are known to reach, from a few that begin alike or share an item."""
 
-    All owners of a kind then offer the same overlap, so the smallest sets win, and the answer is
-    the same for all askers of one kind and size. Shared rare items can only raise these matches,
-    so an owner that ranks behind them here and shares no rare item stays behind them.
+    def by_hint(rows: DataFrame, items: str) -> DataFrame:
+        beginnings = F.transform(F.slice(items, 1, _LONGEST_BEGINNING), lambda _, i: F.slice(items, 1, i + 1))
+        return rows.withColumn("hint", F.explode(F.array_union(beginnings, F.transform(items, lambda x: F.array(x)))))
+
+    few = top_per_group(by_hint(offers, "popular_b"), ["hint"], ["size_b", "owner_b"], 2 * count, "place")
+    tried = join_skewed(by_hint(askers, "popular_a"), few, "hint").withColumn("shared", _popular_shared())
+    scores = tried.select(*_ASKER, "owner_b", _jaccard().alias("similarity")).distinct()
+    best = top_per_group(scores, _ASKER, [F.desc("similarity")], count, "place")
+    return best.groupBy(*_ASKER).agg(F.when(F.count("*") == count, F.min("similarity")).otherwise(0.0).alias("floor"))
+
+
+def _candidates(askers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The pairs that could reach the asker's floor.
+
+    From their first common item on, two sets can share no more than the fewer items that either has
+    left. That is tested once for all offers that are alike in item, size and ``rest``, before any pair is made.
     """
-    asker = ["kind_a", "size_a"]
-    smallest = top_per_group(owners, ["kind"], ["size", "owner"], count + 1, "place").drop("place")
-    offers = join_skewed(overlaps.withColumnRenamed("popular_shared", "shared"), _side(smallest, "b"), "kind_b")
-    offered = join_skewed(offers, _side(owners, "a").select(*asker).distinct(), "kind_a")
-    best = top_per_group(offered, asker, [_jaccard().desc(), "owner_b"], count + 1, "place")
-    return join_skewed(_side(owners, "a"), best, asker)
+
+    def by_item(rows: DataFrame, side: str) -> DataFrame:
+        placed = rows.select("*", F.posexplode(f"popular_{side}").alias("place", "item"))
+        return placed.withColumn(f"rest_{side}", F.size(f"popular_{side}") - F.col("place")).drop("place")
+
+    alike, offered = ["item", "size_b", "rest_b"], by_item(offers, "b")
+    probes = join_skewed(by_item(askers, "a"), offered.select(*alike).distinct(), "item")
+    hopeful = probes.withColumn("shared", F.least("rest_a", "rest_b")).where(_jaccard() >= F.col("floor"))
+    return join_in_tiles(materialize(hopeful.drop("shared", "rest_a")), offered, alike)
+
+
+def _popular_shared() -> Column:
+    return F.size(F.array_intersect("popular_a", "popular_b")).cast("bigint")
 
 
 def _fingerprint(item: Column) -> Column:
-    """Aggregate: 128 bits that identify a set of distinct items, whatever their order. Nulls are skipped."""
-    hashes = {half: F.when(item.isNotNull(), F.xxhash64(F.lit(half), item)) for half in ("high", "low")}
-    return F.struct(*[or_zero(F.bit_xor(value)).alias(half) for half, value in hashes.items()])
+    """Aggregate: 128 bits that identify a set of distinct items, whatever their order."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), item)).alias(half) for half in ("high", "low")])
 
 
 def _jaccard() -> Column:

@@ -18,7 +18,7 @@ from billweave.operators.joins import join_skewed, numbered_copies, with_new_key
 from billweave.operators.kmeans import kmeans
 from billweave.operators.nearest import nearest_of_other_owner
 from billweave.operators.ordered import exact_median, top_per_group, with_previous, with_running_sums
-from billweave.operators.pairs import pairs_in_groups
+from billweave.operators.pairs import join_in_tiles, pairs_in_groups
 from billweave.operators.paths import shortest_paths
 from billweave.operators.similarity import most_similar, similar_pairs
 from billweave.operators.typos import one_edit_links
@@ -186,12 +186,29 @@ def test_most_similar_is_exact_whatever_counts_as_popular(spark, sets, popular_a
     assert_rows(most_similar(as_members(spark, sets), 5, popular_above), expected)
 
 
+def pairs_compared_in_most_similar(spark, sets, popular_above):
+    with patch.object(similarity, "_candidates", wraps=similarity._candidates) as pairing:
+        assert most_similar(as_members(spark, sets), 5, popular_above).count() == len(sets) * 5
+    return similarity._candidates(*pairing.call_args.args)
+
+
 def test_many_mildly_popular_items_do_not_pair_up_the_holders_of_a_hot_one(spark):
     sets = {f"owner {i:03d}": {-1, i // 5, 1000 + i % 60} for i in range(300)}
-    with patch.object(similarity, "_kind_overlaps", wraps=similarity._kind_overlaps) as pairing:
-        assert most_similar(as_members(spark, sets), 5, popular_above=4).count() == 300 * 5
-    (kinds,) = pairing.call_args.args
-    assert kinds.count() == 1
+    assert pairs_compared_in_most_similar(spark, sets, popular_above=4).count() == 6
+
+
+def test_a_few_items_that_a_third_of_all_owners_hold_are_pruned(spark):
+    draw = random.Random(1)
+    sets = {f"owner {i:04d}": set(draw.sample(range(20), 7)) for i in range(2000)}
+    through_any_item = 20 * (2000 * 7 / 20) ** 2
+    assert pairs_compared_in_most_similar(spark, sets, popular_above=128).count() < through_any_item / 2
+
+
+def test_no_task_gets_all_pairs_of_one_key(spark):
+    left, right = (spark.range(300).selectExpr("0 AS item", f"id AS {side}") for side in "ab")
+    tasks = join_in_tiles(left, right, ["item"], tile_side=30).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 300 * 300 > 4 * max(sizes)
 
 
 def metres_between(one, other):
@@ -236,3 +253,8 @@ def test_kmeans_fills_every_cluster_it_can_and_keeps_equal_points_together(spark
     assigned = points.select("x", clustering.cluster).distinct().collect()
     assert len(assigned) == rare_points + 1
     assert len({cluster for _, cluster in assigned}) == clusters
+
+
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        join_skewed(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
