@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import CLEANED_FOLDER, clean
-from billweave.graph.build import GRAPH_FOLDER, REJECTS, rebuild_graph, rejected_rows
+from billweave.graph.build import GRAPH_FEEDS, rebuild_graph, rejected_rows
 from billweave.operators.joins import row_counts
 from billweave.reports.clients import highest_billed, highest_roi
 from billweave.reports.hours import project_hours, without_location
 from billweave.session import run_together
 from billweave.sources.csv_files import read_feed_csv, write_extract
+from billweave.sources.feeds import MALFORMED_FOLDER
 from billweave.sources.paths import join_path
 from billweave.sources.schemas import FEEDS
-from billweave.sources.scratch import materialize
+from billweave.sources.scratch import materialize, scratch_scope
 from billweave.sources.tables import write_table, write_tables
 
 PROJECTS_EXTRACT = "task_management"
@@ -33,29 +34,27 @@ class BatchRun:
     summary: DataFrame
 
 
+@scratch_scope()
 def run_batch(
-    spark: SparkSession,
-    input_dir: str,
-    out_dir: str,
-    file_names: Mapping[str, str] | None = None,
-    multiline: bool | None = None,
+    spark: SparkSession, input_dir: str, out_dir: str, file_names: Mapping[str, str] | None = None
 ) -> BatchRun:
-    """Read the feeds from ``input_dir`` and overwrite these folders in ``out_dir``::
+    """Read the feeds from ``input_dir``, replace the graph in ``out_dir``, and overwrite these folders there::
 
-        cleaned/    one Parquet table per feed
-        extracts/   the three CSV extracts
-        answers/    the highest-billed and the highest-ROI client
-        graph/      one table per label and edge type, and the rejected rows
-        summary/    the row count of every output
+        cleaned/           one Parquet table per feed
+        malformed_lines/   per feed, the lines that are no records
+        extracts/          the three CSV extracts
+        answers/           the highest-billed and the highest-ROI client
+        graph/             one table per label and edge type, and the rejected rows
+        summary/           the row count of every output
 
     A feed is the file or folder ``<feed>.csv``, unless ``file_names`` gives it another name. A
-    missing feed or a wrong header fails the run before any extract, answer or graph table is
-    touched. No output depends on an earlier run, so a run that stopped is simply started again.
-    For ``multiline``, see ``read_csv``.
+    missing feed or a wrong header fails the run before any table, extract or answer is touched.
+    No output depends on an earlier run, so a run that stopped is simply started again.
     """
     file_names = {name: f"{name}.csv" for name in FEEDS} | dict(file_names or {})
+    malformed = join_path(out_dir, MALFORMED_FOLDER)
     reads = {
-        name: partial(read_feed_csv, spark, join_path(input_dir, file_name), FEEDS[name], multiline)
+        name: partial(read_feed_csv, spark, join_path(input_dir, file_name), FEEDS[name], join_path(malformed, name))
         for name, file_name in file_names.items()
     }
     raw = run_together(spark, reads)
@@ -64,16 +63,16 @@ def run_batch(
     steps = {
         "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),
         "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
-        "graph": partial(_write_graph, raw, cleaned, join_path(out_dir, GRAPH_FOLDER)),
+        "graph": partial(rebuild_graph, *[cleaned[name] for name in GRAPH_FEEDS], rejected_rows(raw), out_dir),
     }
-    extracts, answers, graph = run_together(spark, steps).values()
+    (extracted, extracts), answers, graph = run_together(spark, steps).values()
     # The cleaned projects are listed under the name of their extract.
-    outputs = extracts | {name: rows for name, rows in cleaned.items() if name != "projects"} | answers | graph
-    return BatchRun(outputs, write_table(row_counts(outputs), out_dir, "summary"))
+    tables = {name: rows for name, rows in cleaned.items() if name != "projects"} | answers | graph
+    return BatchRun(extracts | tables, write_table(row_counts(extracted | tables), out_dir, "summary"))
 
 
-def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Returns the extracts' rows from Parquet, so that counting them does not parse the CSV files."""
+def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> tuple[dict[str, DataFrame], ...]:
+    """Returns the extracts' rows in Parquet, which are quick to count, and as read back from the CSV files."""
     hours = materialize(project_hours(cleaned["projects"], cleaned["time_entries"]))
     extracts = {
         PROJECTS_EXTRACT: cleaned["projects"],
@@ -81,8 +80,7 @@ def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str,
         HOURS_EXTRACT_NO_LOCATION: without_location(hours),
     }
     writes = {name: partial(write_extract, rows, folder, name) for name, rows in extracts.items()}
-    run_together(hours.sparkSession, writes)
-    return extracts
+    return extracts, run_together(hours.sparkSession, writes)
 
 
 def _write_answers(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -91,11 +89,3 @@ def _write_answers(cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, D
         HIGHEST_ROI: highest_roi(cleaned["invoices"], cleaned["time_entries"]),
     }
     return write_tables(answers, folder)
-
-
-def _write_graph(raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    # Rejects keep their raw values. Cleaning changes none in time entries, so that feed is not parsed again.
-    rejects = rejected_rows({**raw, "time_entries": cleaned["time_entries"]})
-    graph = rebuild_graph(cleaned["projects"], cleaned["invoices"], cleaned["time_entries"], rejects, folder)
-    quarantine = rejects.sparkSession.read.parquet(join_path(folder, REJECTS))
-    return {**graph.nodes, **graph.edges, REJECTS: quarantine}

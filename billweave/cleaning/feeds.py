@@ -50,8 +50,8 @@ def with_numeric_amount(rows: DataFrame, amount: str = "amount") -> DataFrame:
     return rows.withColumn(amount, parse_amount(amount) if is_text else F.col(amount).cast("double"))
 
 
-def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the four feeds from a folder, cleaned.
+def read_clean(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """One of the four feeds from a folder, cleaned. For ``out_dir``, see ``read_feed``.
 
     Dropping repeats is most jobs' largest shuffle. It is saved if the folder is the output of an
     earlier cleaning. A raw feed in the folder always comes first, since it may be newer.
@@ -59,7 +59,7 @@ def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = join_path(data_dir, CLEANED_FOLDER, name)
     if exists(spark, stored) and not has_feed(spark, data_dir, name):
         return spark.read.parquet(stored)
-    return clean(read_feed(spark, data_dir, name))
+    return clean(read_feed(spark, data_dir, name, out_dir))
 
 
 def read_clean_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -67,6 +67,15 @@ def read_clean_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[Da
     return [read_clean(spark, data_dir, name) for name in names]
 
 
-def clean_csv(spark: SparkSession, folder: str, file_name: str, missing: Missing = Missing.PLACEHOLDER) -> DataFrame:
-    """Clean a CSV file of any layout: types are inferred, and the header's names are kept as found."""
-    return clean(read_csv(spark, join_path(folder, file_name)), missing, amount="Amount")
+def clean_csv(
+    spark: SparkSession,
+    folder: str,
+    file_name: str,
+    missing: Missing = Missing.PLACEHOLDER,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Clean a CSV file of any layout: types are inferred, and the header's names are kept as found.
+
+    Malformed lines go to the table at ``quarantine``; without one they fail the read.
+    """
+    return clean(read_csv(spark, join_path(folder, file_name), quarantine), missing, amount="Amount")

@@ -8,17 +8,17 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave import plans
 from billweave.batch import HIGHEST_BILLED, HIGHEST_ROI, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT, run_batch
 from billweave.graph import database
-from billweave.graph.build import read_graph
+from billweave.graph.store import STORE_FOLDER, GraphStore
 from billweave.session import build_session
+from billweave.sources.paths import join_path
 from billweave.sources.schemas import FEEDS
-from billweave.sources.scratch import materialize, scratch_scope
+from billweave.sources.scratch import scratch_scope
 from billweave.sources.tables import write_table
 
 Job = Callable[..., DataFrame]
@@ -27,7 +27,7 @@ Job = Callable[..., DataFrame]
 PASSWORD_VARIABLE = "BILLWEAVE_GRAPH_PASSWORD"
 
 # A job's parameters of these types can be set from the command line.
-_READERS = {int: int, float: float, date: date.fromisoformat}
+_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -78,7 +78,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _batch(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    run = run_batch(spark, arguments.input_dir, arguments.out_dir, dict(arguments.file), arguments.multiline)
+    run = run_batch(spark, arguments.input_dir, arguments.out_dir, dict(arguments.file))
     for name in (PROJECTS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, HIGHEST_BILLED, HIGHEST_ROI):
         print(name)
         run.outputs[name].show(arguments.rows, truncate=60)
@@ -89,13 +89,12 @@ def _load_database(arguments: argparse.Namespace) -> None:
     if PASSWORD_VARIABLE not in os.environ:
         raise argparse.ArgumentTypeError(f"put the database password into {PASSWORD_VARIABLE}")
     connect = database.bolt(arguments.uri, arguments.user, os.environ[PASSWORD_VARIABLE], arguments.database)
-    outbox = materialize(database.pack_transactions(read_graph(_session(arguments), arguments.graph_dir)))
+    spark = _session(arguments)
+    graph = GraphStore(spark, join_path(arguments.out_dir, STORE_FOLDER)).last_rebuilt()
     if arguments.wipe:
         database.wipe(connect)
-    load_id = arguments.load_id or uuid4().hex
-    print(f"If this load stops, resume it with --load-id {load_id}")
-    database.send_transactions(outbox, connect, load_id, arguments.connections)
-    database.summarize(outbox).show(arguments.rows)
+    folder = join_path(arguments.out_dir, database.OUTBOX_FOLDER)
+    database.load(spark, lambda: graph, folder, connect, arguments.connections, not arguments.wipe).show(arguments.rows)
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -142,20 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("input_dir", help=f"folder holding {', '.join(f'{name}.csv' for name in FEEDS)}")
     batch.add_argument("out_dir", help="folder whose outputs are overwritten")
     batch.add_argument("--file", type=_feed_file, metavar="FEED=NAME", help="a feed's own file name", **repeatable)
-    batch.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        help="whether values may hold line breaks; by default an extra scan finds out",
-    )
     batch.set_defaults(action=_batch)
 
     load = commands.add_parser("load-database", parents=[spark], help="send a rebuilt graph to a graph database")
-    load.add_argument("graph_dir", help="folder of the graph's tables, such as <out_dir>/graph of a batch run")
+    load.add_argument("out_dir", help="output folder of a batch run or rebuild; a load that stopped there is resumed")
     load.add_argument("uri", help="the database's Bolt address")
     load.add_argument("user", help=f"who logs in, with the password in {PASSWORD_VARIABLE}")
     load.add_argument("--database", help="which database on that server; by default the user's own")
     load.add_argument("--wipe", action="store_true", help="first delete what earlier loads put there")
-    load.add_argument("--load-id", help="the id of a load that stopped, to finish it without adding hours twice")
     load.add_argument("--connections", type=int, default=database.CONNECTIONS, help="how many to use at once")
     load.set_defaults(action=_load_database)
     return parser

@@ -31,7 +31,7 @@ class InvoiceTable:
 
     def rows(self) -> DataFrame:
         """The table as last published."""
-        stored = self._log.last_version("invoices", _SCHEMA)
+        stored = self._log.last_version("invoices", _SCHEMA, _KEY)
         return empty_table(self._log.spark, _SCHEMA) if stored is None else stored
 
     def create_if_missing(self, invoices: DataFrame) -> None:
@@ -42,32 +42,25 @@ class InvoiceTable:
             commit.publish()
 
     def merge(self, files: DataFrame) -> None:
-        """Upsert the invoice deliveries among the files, and quarantine what is unusable, all or nothing."""
+        """Upsert the invoice deliveries among the files, and quarantine what is unusable, all or nothing.
+
+        Only the rows that change are written.
+        """
         files = files.where(F.col("feed") == INVOICES.name)
         records = materialize(feed_records(files, INVOICES, required=[*_KEY, "invoice_date"]))
-        commit = self._log.begin()
-        commit.write_all(
-            {
-                "invoices": _upsert(self.rows(), with_numeric_amount(usable(records))),
-                "quarantined_lines": quarantined_lines(records),
-                "skipped_files": skipped_files(files),
-            }
-        )
+        commit, table = self._log.begin(), self.rows()
+        commit.write_all({"quarantined_lines": quarantined_lines(records), "skipped_files": skipped_files(files)})
+        winners = _new_winners(table, with_numeric_amount(usable(records)))
+        self._log.extend(commit, "invoices", table, changed=winners, key=_KEY)
         commit.publish()
         discard(records)
 
 
-def _upsert(table: DataFrame, changes: DataFrame) -> DataFrame:
-    base, delivered = table.where("origin = 'kept'"), table.where("origin != 'kept'")
-    version = F.struct("received_at", "file_id", "line_no", "amount", "invoice_date")
-    latest = (
-        union_all([delivered, changes])
-        .groupBy(*_KEY)
-        .agg(F.max(version).alias("version"), F.max("origin").alias("earlier_origin"))
-    )
-    changed = changes.select(*_KEY).distinct()
-    replaced = join_skewed(base, changed, _KEY, "left_semi").select(*_KEY).distinct()
-    winners = latest.join(replaced.withColumn("origin", F.lit("updated")), _KEY, "left").select(
-        *_KEY, "version.*", F.coalesce("earlier_origin", "origin", F.lit("inserted")).alias("origin")
-    )
-    return join_skewed(base, changed, _KEY, "left_anti").unionByName(winners)
+def _new_winners(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The latest change to each key, unless the table has that or a later one. Base rows have no arrival, so lose."""
+    concerned = join_skewed(table, changes.select(*_KEY).distinct(), _KEY, "left_semi")
+    version = F.struct("received_at", "file_id", "line_no", "amount", "invoice_date", "origin")
+    origin = F.when(F.some(F.col("origin") != "inserted"), "updated").otherwise("inserted")
+    latest = union_all([concerned, changes]).groupBy(*_KEY).agg(F.max(version).alias("version"), origin.alias("new"))
+    won = latest.where(F.isnull("version.origin")).select(*_KEY, "version.*", "new")
+    return won.drop("origin").withColumnRenamed("new", "origin")

@@ -13,9 +13,19 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # quantifiers keep the match linear and free of recursion however long the field is.
 _FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# How values of each type are written. A bare cast would also take the likes of 2d and 0x1p3 for numbers.
+_SPELLINGS = {
+    "int": "[+-]?[0-9]++",
+    "bigint": "[+-]?[0-9]++",
+    "double": rf"\s*+(?:{_NUMBER}|(?i:nan|[+-]?inf(?:inity)?))\s*+",
+    "date": _ISO_DATE,
+    "timestamp": f"{_ISO_DATE}(?:[ T].++)?",
+    "boolean": "(?i:true|false)",
+}
+VALUE_TYPES = tuple(_SPELLINGS)
 
 
 def first_line(text: Column | str) -> Column:
@@ -47,13 +57,11 @@ def record_fields(pieces: Column | str, field_count: Column) -> Column:
 
 def is_decimal(field: Column) -> Column:
     """True for a decimal number with optional sign and exponent, or NaN, with nothing around it."""
-    return field.rlike(_DECIMAL)
+    return field.rlike(rf"\A(?:{_NUMBER}|NaN)\z")
 
 
 def typed_value(field: Column, spark_type: str) -> Column:
-    """A field as a string, int, bigint, double or date; null if it is empty or no such value."""
+    """A field as a string or one of the ``VALUE_TYPES``; null if it is empty or no such value."""
     if spark_type == "string":
         return F.when(field != "", field)
-    if spark_type == "double":
-        return field.try_cast("double")
-    return F.when(field.rlike(_ISO_DATE if spark_type == "date" else _INTEGER), field.try_cast(spark_type))
+    return F.when(field.rlike(rf"\A{_SPELLINGS[spark_type]}\z"), field.try_cast(spark_type))

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.nulls import present
@@ -19,19 +19,18 @@ from billweave.graph.model import (
     HAS_INVOICE,
     INVOICE,
     NODE_KEYS,
-    OWN_EDGE_TYPES,
-    OWN_LABELS,
     OWNS,
     PROJECT,
     WORKED_FOR,
     WORKED_ON,
     PropertyGraph,
 )
+from billweave.graph.store import STORE_FOLDER, GraphStore
 from billweave.operators.joins import join_skewed, union_all
 from billweave.session import run_together
 from billweave.sources.paths import join_path
 from billweave.sources.scratch import discard, materialize, materialize_all
-from billweave.sources.tables import write_table, write_tables
+from billweave.sources.tables import write_tables
 
 # The columns without which a feed's row cannot be merged into the graph.
 REQUIRED_KEYS = {
@@ -42,7 +41,7 @@ REQUIRED_KEYS = {
 
 GRAPH_FEEDS = tuple(REQUIRED_KEYS)
 
-# Where in an output folder a rebuilt graph is stored, and the name of its quarantine table.
+# Where in an output folder a rebuilt graph's tables are copied to, and the name of its quarantine table.
 GRAPH_FOLDER = "graph"
 REJECTS = "graph_rejects"
 
@@ -100,7 +99,8 @@ def hours_on_projects(assignments: DataFrame) -> DataFrame:
 
 def build_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame) -> PropertyGraph:
     """The graph of three cleaned feeds, not yet computed. Each table reads only what it needs of them."""
-    return _from_facts(ownership_facts(projects), billing_facts(invoices), assignment_facts(time_entries))
+    accepted_entries = time_entries.where(present(*REQUIRED_KEYS["time_entries"]))
+    return _from_facts(ownership_facts(projects), billing_facts(invoices), accepted_entries)
 
 
 def compute_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame) -> PropertyGraph:
@@ -131,33 +131,31 @@ def _from_facts(ownership: DataFrame, billing: DataFrame, assignments: DataFrame
 
 def rebuild_graph(
     projects: DataFrame, invoices: DataFrame, time_entries: DataFrame, rejects: DataFrame, out_dir: str
-) -> PropertyGraph:
-    """Replace the graph in a folder with that of three cleaned feeds, and return it as stored.
+) -> dict[str, DataFrame]:
+    """Replace the graph in an output folder with that of three cleaned feeds, and return its tables as stored.
 
-    Every label's and edge type's table is overwritten, as is the quarantine of ``rejects``. Nothing
-    of an earlier graph is read, so a run that stopped is repaired by running again.
+    There is one per label and edge type, and the quarantine of ``rejects``. They are published as the
+    next version in ``graph_store``, which owes nothing to earlier ones, so a stop leaves the old graph
+    or the new one. Then they overwrite their copies in ``graph``, for readers that need a fixed path.
     """
-    facts = run_together(
-        projects.sparkSession,
+    commit = GraphStore(projects.sparkSession, join_path(out_dir, STORE_FOLDER)).begin()
+    commit.start_over()
+    *facts, quarantine = run_together(
+        commit.spark,
         {
             "ownership": partial(materialize, ownership_facts(projects)),
-            "billing": partial(write_table, billing_facts(invoices), out_dir, HAS_INVOICE),
+            "billing": partial(commit.write, HAS_INVOICE, billing_facts(invoices)),
             "assignments": partial(materialize, assignment_facts(time_entries)),
+            "rejects": partial(commit.write, REJECTS, as_quarantine(rejects)),
         },
-    )
-    graph = _from_facts(**facts)
-    pending = {**graph.nodes, **graph.edges, REJECTS: as_quarantine(rejects)}
-    stored = {HAS_INVOICE: pending.pop(HAS_INVOICE)} | write_tables(pending, out_dir)
-    discard(*facts.values())
-    return PropertyGraph({name: stored[name] for name in graph.nodes}, {name: stored[name] for name in graph.edges})
-
-
-def read_graph(spark: SparkSession, folder: str) -> PropertyGraph:
-    """The graph that ``rebuild_graph`` left in a folder."""
-    nodes, edges = (
-        {name: spark.read.parquet(join_path(folder, name)) for name in names} for names in (OWN_LABELS, OWN_EDGE_TYPES)
-    )
-    return PropertyGraph(nodes, edges)
+    ).values()
+    graph = _from_facts(*facts)
+    pending = {**graph.nodes, **graph.edges}
+    stored = {REJECTS: quarantine, HAS_INVOICE: pending.pop(HAS_INVOICE)} | commit.write_all(pending)
+    commit.publish()
+    discard(*facts)
+    write_tables(stored, join_path(out_dir, GRAPH_FOLDER))
+    return stored
 
 
 def rejected_rows(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,6 +19,9 @@ from billweave.graph.model import (
 
 DELETIONS_PER_TRANSACTION = 10_000
 
+# A stopped load is finished before the next one starts, so an edge needs to remember only the latest.
+LOADS_REMEMBERED = 16
+
 
 def _node(variable: str, label: str) -> str:
     """The pattern of the node whose key is in ``row``. JSON has neither dates nor NaN, so both are text."""
@@ -42,7 +45,7 @@ _LOAD_CLAUSES = {
         f"{_merge_edge(WORKED_ON)} ON CREATE SET edge.hours = 0.0 "
         "SET edge.loads = coalesce(edge.loads, []) "
         "WITH edge, row WHERE NOT $load_id IN edge.loads "
-        "SET edge.hours = edge.hours + toFloat(row.hours), edge.loads = edge.loads + $load_id"
+        f"SET edge.hours = edge.hours + toFloat(row.hours), edge.loads = (edge.loads + $load_id)[-{LOADS_REMEMBERED}..]"
     ),
     BELONGS_TO: f"MATCH {_node('a', CUSTOMER)}-[:{OWNS}]->(b:{COMPANY}) MERGE (a)-[:{BELONGS_TO}]->(b)",
 }

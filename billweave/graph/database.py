@@ -2,8 +2,8 @@
 
 Spark works out the distinct nodes and edges and packs them into transactions, which it writes to an
 *outbox* table. Executors then send the outbox, nodes before edges. The statements can be repeated
-safely, so neither a retried transaction nor a task that is run again on another executor adds
-hours twice.
+safely, so no hours are added twice by a retried transaction, a task that is run again on another
+executor, or a load that is resumed.
 """
 
 import json
@@ -12,13 +12,15 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.graph import cypher
 from billweave.graph.build import keys_of
 from billweave.graph.model import BELONGS_TO, CUSTOMER, WORKED_FOR, PropertyGraph
 from billweave.operators.joins import union_all
+from billweave.sources.commits import CommitLog
+from billweave.sources.paths import create_marker, exists, join_path
 
 # Runs and commits one statement with its parameters and returns its rows, or raises.
 RunStatement = Callable[[str, dict], list[dict]]
@@ -28,6 +30,10 @@ Connect = Callable[[], AbstractContextManager[RunStatement]]
 ROWS_PER_TRANSACTION = 2_000
 CONNECTIONS = 8
 
+# Where in an output folder the loads are kept.
+OUTBOX_FOLDER = "outbox"
+_TRANSACTIONS, _SENT = "transactions", "_SENT"
+
 
 class WipeBlockedError(RuntimeError):
     """Another application's edge hangs on a node that the wipe would delete."""
@@ -45,6 +51,34 @@ def wipe(connect: Connect) -> None:
             run(statement, {})
 
 
+def load(
+    spark: SparkSession,
+    graph: Callable[[], PropertyGraph],
+    folder: str,
+    connect: Connect | None,
+    connections: int = CONNECTIONS,
+    resume: bool = True,
+) -> DataFrame:
+    """Store a graph's outbox in the folder, send it, and mark it as sent. Returns its ``summarize``.
+
+    If the folder's last load was never marked, that one is sent again instead, as stored and under
+    its own id, so what got through the first time is not added twice. Without ``connect`` the outbox
+    is only written, and counts as no load.
+    """
+    log = CommitLog(spark, folder)
+    commit = next(reversed(log.published()), None)
+    if not (connect and resume and commit) or exists(spark, join_path(commit.folder, _SENT)):
+        commit = log.begin()
+        commit.write(_TRANSACTIONS, pack_transactions(graph()))
+        if connect:
+            commit.publish()
+    outbox = spark.read.parquet(join_path(commit.folder, _TRANSACTIONS))
+    if connect:
+        send_transactions(outbox, connect, commit.name, connections)
+        create_marker(spark, join_path(commit.folder, _SENT))
+    return summarize(outbox).withColumn("sent", F.lit(connect is not None))
+
+
 def pack_transactions(graph: PropertyGraph, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> DataFrame:
     """The outbox: per transaction its ``step``, ``row_count`` and ``rows_json``. Store it before sending."""
     steps = {**graph.nodes, **graph.edges, BELONGS_TO: keys_of(graph.edges[WORKED_FOR], CUSTOMER)}

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from billweave.graph.model import (
 )
 from billweave.graph.store import EDGES, NODES, GraphStore, unused_edge_ids, unused_node_ids
 from billweave.operators.joins import join_skewed, with_new_key
+from billweave.session import run_together
 from billweave.sources.scratch import discard, materialize, materialize_counted
 
 logger = logging.getLogger(__name__)
@@ -80,11 +82,12 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
     owned = join_skewed(graph.links(OWNS, to=COMPANY), active, "customer_name", "left_semi")
     wanted = owned.select("customer_id", "company_id", F.lit(BELONGS_TO)).toDF(*EDGE_KEY)
     created = with_new_key(wanted, graph.edges.where(F.col("edge_type") == BELONGS_TO), EDGE_KEY)
-    ids = unused_edge_ids(graph)
-    edges = store.add_edges(commit, ids.assign(created, "edge_id", EDGE_KEY))
+    preparations = {"ids": partial(unused_edge_ids, graph), NODES: partial(store.add_nodes, commit, graph.nodes)}
+    ids, nodes = run_together(commit.spark, preparations).values()
+    edges = store.add_edges(commit, graph.edges, ids.assign(created, "edge_id", EDGE_KEY))
     commit.publish()
     return (
-        StoredGraph(graph.nodes, edges)
+        StoredGraph(nodes, edges)
         .links(BELONGS_TO)
         .select("customer_id", "customer_name", "company_id", "company_name", ids.holds("edge_id").alias("is_new"))
         .distinct()
@@ -94,11 +97,12 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
 def append_projects(store: GraphStore, raw_projects: DataFrame) -> DataFrame:
     """Create a Project node for every distinct row, stored already or not, and return a message for each."""
     commit, graph = store.begin(), store.current()
-    ids = unused_node_ids(graph)
+    preparations = {"ids": partial(unused_node_ids, graph), EDGES: partial(store.add_edges, commit, graph.edges)}
+    ids = run_together(commit.spark, preparations)["ids"]
     created = ids.assign(raw_projects.distinct(), "node_id", raw_projects.columns).select(
         "node_id", F.lit(PROJECT).alias("node_label"), F.col("project_name").alias("node_name")
     )
-    nodes = store.add_nodes(commit, created)
+    nodes = store.add_nodes(commit, graph.nodes, created)
     commit.publish()
     message = F.concat("node_name", F.lit(", from node "), F.col("node_id").cast("string"))
     return nodes.where(ids.holds("node_id")).select(

@@ -28,9 +28,10 @@ from billweave.graph.model import (
     WORKED_ON,
     PropertyGraph,
     StoredGraph,
+    as_stored,
     id_column,
 )
-from billweave.graph.store import EDGES, GraphStore, unused_edge_ids, unused_node_ids
+from billweave.graph.store import GraphStore, unused_edge_ids, unused_node_ids
 from billweave.operators.ids import IdRange
 from billweave.operators.joins import join_skewed, union_all, with_new_key
 from billweave.session import run_together
@@ -111,44 +112,33 @@ def _merge(
     facts, node_ids, edge_ids, _ = run_together(commit.spark, preparations).values()
     addition = addition_from(facts)
 
-    missing = union_all(_missing_nodes(graph, label, nodes) for label, nodes in addition.nodes.items())
-    nodes = store.add_nodes(commit, node_ids.assign(missing, "node_id", missing.columns))
+    missing = union_all(
+        as_stored(label, with_new_key(nodes, graph.labelled(label), NODE_KEYS[label]))
+        for label, nodes in addition.nodes.items()
+    )
+    nodes = store.add_nodes(commit, graph.nodes, node_ids.assign(missing, "node_id", missing.columns))
 
     with_nodes = StoredGraph(nodes, graph.edges)
-    wanted = {name: _between_ids(with_nodes, name, edges) for name, edges in addition.edges.items()}
+    wanted = {name: with_nodes.between_ids(name, edges) for name, edges in addition.edges.items()}
     existing = graph.edges.where(F.col("edge_type").isin(*wanted))
     created = edge_ids.assign(with_new_key(union_all(wanted.values()), existing, EDGE_KEY), "edge_id", EDGE_KEY)
-    if WORKED_ON in wanted:
-        edges = commit.write(EDGES, union_all([_add_hours(graph.edges, wanted[WORKED_ON]), created]))
+    if WORKED_ON not in wanted:
+        edges = store.add_edges(commit, graph.edges, created)
+    elif store.is_written_out:
+        edges = store.add_edges(commit, graph.edges, created, _add_hours(graph.edges, wanted[WORKED_ON], "inner"))
     else:
-        edges = store.add_edges(commit, created)
+        # All edges have to be written anyway, so they take their hours along on the way.
+        others = graph.edges.where(F.col("edge_type") != WORKED_ON)
+        edges = store.add_edges(commit, others.union(_add_hours(graph.edges, wanted[WORKED_ON], "left")), created)
 
     commit.publish()
     discard(facts)
     return Merged(StoredGraph(nodes, edges), node_ids, edge_ids)
 
 
-def _missing_nodes(graph: StoredGraph, label: str, nodes: DataFrame) -> DataFrame:
-    """The nodes whose key is not stored yet, in the store's columns but without ids."""
-    key = NODE_KEYS[label]
-    missing = with_new_key(nodes, graph.labelled(label), key)
-    named = missing if label == INVOICE else missing.withColumnRenamed(key[0], "node_name")
-    return named.withColumn("node_label", F.lit(label))
-
-
-def _between_ids(graph: StoredGraph, edge_type: str, edges: DataFrame) -> DataFrame:
-    """Edges between keys as edges between the ids of all nodes with those keys."""
-    for label, end in zip(EDGE_ENDS[edge_type], ("src_id", "dst_id")):
-        key = NODE_KEYS[label]
-        ids = graph.labelled(label).select(*key, F.col(id_column(label)).alias(end))
-        edges = join_skewed(edges, ids, key).drop(*key)
-    return edges.withColumn("edge_type", F.lit(edge_type))
-
-
-def _add_hours(edges: DataFrame, worked_on: DataFrame) -> DataFrame:
-    """The stored edges after new hours were added to them. A null on either side gives null."""
+def _add_hours(edges: DataFrame, worked_on: DataFrame, how: str) -> DataFrame:
+    """Stored WORKED_ON edges after new hours were added to them. A null on either side gives null."""
     booked = worked_on.select(*EDGE_KEY, F.struct("hours").alias("booked"))
     hours = F.when(F.col("booked").isNull(), F.col("hours")).otherwise(F.col("hours") + F.col("booked.hours"))
-    is_worked_on = F.col("edge_type") == WORKED_ON
-    updated = join_skewed(edges.where(is_worked_on), booked, EDGE_KEY, "left").withColumn("hours", hours)
-    return edges.where(~is_worked_on).unionByName(updated.drop("booked"))
+    joined = join_skewed(edges.where(F.col("edge_type") == WORKED_ON), booked, EDGE_KEY, how)
+    return joined.withColumn("hours", hours).select(*edges.columns)

@@ -59,6 +59,12 @@ def natural_key() -> Column:
     return F.when(complete, F.struct("node_label", name, *parts))
 
 
+def as_stored(label: str, nodes: DataFrame) -> DataFrame:
+    """Nodes of one label in the store's columns, but without ids."""
+    named = nodes if label == INVOICE else nodes.withColumnRenamed(NODE_KEYS[label][0], "node_name")
+    return named.withColumn("node_label", F.lit(label))
+
+
 @dataclass(frozen=True)
 class PropertyGraph:
     """A graph as the feeds describe it: one table per label and edge type, under natural keys."""
@@ -66,6 +72,11 @@ class PropertyGraph:
     nodes: dict[str, DataFrame] = field(default_factory=dict)
     edges: dict[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, tables: dict[str, DataFrame]) -> "PropertyGraph":
+        """The graph among tables that are named after all the feeds' labels and edge types."""
+        return cls({name: tables[name] for name in OWN_LABELS}, {name: tables[name] for name in OWN_EDGE_TYPES})
+
 
 @dataclass(frozen=True)
 class StoredGraph:
@@ -94,6 +105,14 @@ class StoredGraph:
             links = join_skewed(links, self.labelled(label), id_column(label))
         return links
 
+    def between_ids(self, edge_type: str, edges: DataFrame) -> DataFrame:
+        """Edges between natural keys as edges between the ids of all nodes with those keys."""
+        for label, end in zip(EDGE_ENDS[edge_type], ("src_id", "dst_id")):
+            key = NODE_KEYS[label]
+            ids = self.labelled(label).select(*key, F.col(id_column(label)).alias(end))
+            edges = join_skewed(edges, ids, key).drop(*key)
+        return edges.withColumn("edge_type", F.lit(edge_type))
+
     def edges_with_labels(self, how: str = "inner") -> DataFrame:
         """The edges with ``src_label`` and ``dst_label``. Only a left join keeps those with a missing end."""
         edges, labels = self.edges, self.nodes.select("node_id", "node_label")

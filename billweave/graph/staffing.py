@@ -1,23 +1,28 @@
 """The staffing network: employees and the clients they book time for."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.nulls import present
-from billweave.functions.numbers import is_finite, is_positive, or_zero
+from billweave.functions.numbers import is_finite, is_positive
 from billweave.graph.model import CUSTOMER, EMPLOYEE
 from billweave.graph.views import readable_id
 from billweave.operators.components import both_ways
-from billweave.operators.joins import join_skewed
+from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.pairs import pairs_in_groups
 from billweave.operators.paths import path_shares, shortest_paths
 from billweave.operators.propagation import propagate_labels
 from billweave.operators.similarity import most_similar, similar_pairs
 from billweave.sources.schemas import PROJECT_KEY
-from billweave.sources.scratch import materialize, materialize_counted
+from billweave.sources.scratch import discard, frees_scratch, materialize, materialize_counted
 
 _STAFFING = ("employee_name", "customer_name")
 
+# About as many starting nodes as it takes for a first idea of the error.
+_FIRST_SOURCES = 64
+
 
 def coworkers(time_entries: DataFrame) -> DataFrame:
     """The pairs of employees who worked on the same project of the same client.
@@ -92,28 +97,56 @@ def reach_of_top_client(time_entries: DataFrame, invoices: DataFrame) -> DataFra
     )
 
 
-def broker_scores(time_entries: DataFrame, sample_size: int = 64, seed: int = 1) -> DataFrame:
-    """Each employee's estimated share of the shortest paths in the network, and number of clients.
+def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders: int = 20, seed: int = 1) -> DataFrame:
+    """Each employee's number of clients, estimated share of the shortest paths, and its ``standard_error``.
 
     ``broker_score`` estimates betweenness centrality: the chance that a shortest path between two
     other nodes, picked at random, runs through the employee. Paths are followed through the whole
-    network from a uniform sample of starting nodes (Brandes and Pich, "Centrality estimation in
-    large networks", 2007). The estimate is unbiased, and exact once the sample holds every node.
+    network from a uniform sample of starting nodes. The sample grows until each of the ``leaders``
+    with the highest scores has a standard error of at most ``relative_error`` times its score. At
+    worst, or for an error of 0, it takes in every node, and the scores are exact.
     """
     # Every link is followed once per starting node, so the search carries hashes instead of names.
     hashes = [F.xxhash64(end).alias(end) for end in ("node", "neighbour")]
     named = materialize(_network(time_entries).select(F.col("node").alias("name"), *hashes))
     nodes, node_count = materialize_counted(named.groupBy("name", "node").agg(F.count("*").alias("customer_count")))
-    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "name"), "name").limit(sample_size)
-    pairs_seen = max(min(sample_size, node_count) * (node_count - 1) * (node_count - 2), 1) / max(node_count, 1)
-    return (
-        nodes.where(F.col("name").startswith(f"{EMPLOYEE}:"))
-        .join(path_shares(named.drop("name"), sample.selectExpr("node AS source")), "node", "left")
-        .select(
-            _name_in("name").alias("employee_name"),
-            "customer_count",
-            (or_zero("share") / pairs_seen).alias("broker_score"),
-        )
+    employees = nodes.where(F.col("name").startswith(f"{EMPLOYEE}:"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "name"), 12) / 2**52
+
+    sums = nodes.selectExpr("node", "0D AS total", "0D AS squares")
+    sampled, done, wanted = 0, 0.0, _FIRST_SOURCES / max(node_count, 1)
+    while True:
+        sources, added = materialize_counted(nodes.where((draw >= done) & (draw < wanted)).selectExpr("node AS source"))
+        earlier, sums, sampled = sums, _add_shares(sums, named.drop("name"), sources), sampled + added
+        discard(earlier, sources)
+        scores = _estimates(employees.join(sums, "node"), sampled, node_count)
+        leading = scores.orderBy(F.desc("broker_score"), "employee_name").limit(leaders)
+        worst = leading.agg(F.max(F.try_divide("standard_error", "broker_score"))).first()[0]
+        if sampled == node_count or worst is not None and worst < relative_error:
+            return scores
+        # The error falls with the root of the sample's size. A first idea of it is not trusted far.
+        growth = (worst / relative_error) ** 2 if worst and relative_error else math.inf
+        done, wanted = wanted, wanted * min(max(growth, 1.5), 4)
+
+
+@frees_scratch
+def _add_shares(sums: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
+    shares = path_shares(links, sources).selectExpr("node", "share AS total", "share * share AS squares")
+    totals = [F.sum(name).alias(name) for name in ("total", "squares")]
+    return materialize(union_all([sums, shares]).groupBy("node").agg(*totals))
+
+
+def _estimates(sums: DataFrame, sampled: int, node_count: int) -> DataFrame:
+    """The mean share per source and its standard error, in a sample without replacement, scaled to all pairs."""
+    scale = node_count / max((node_count - 1) * (node_count - 2), 1)
+    mean = F.col("total") / max(sampled, 1)
+    spread = F.greatest(F.col("squares") / max(sampled, 1) - mean * mean, F.lit(0.0))
+    unsampled = (node_count - sampled) / max(node_count, 1)
+    return sums.select(
+        _name_in("name").alias("employee_name"),
+        "customer_count",
+        (scale * mean).alias("broker_score"),
+        (scale * F.sqrt(spread * unsampled / max(sampled - 1, 1))).alias("standard_error"),
     )
 
 

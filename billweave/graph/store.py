@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.graph.model import StoredGraph
-from billweave.operators.ids import IdRange, unused_ids
+from billweave.graph.model import CUSTOMER, EDGE_KEY, OWN_EDGE_TYPES, OWN_LABELS, PropertyGraph, StoredGraph, as_stored
+from billweave.operators.ids import LARGEST_ID, IdRange, unused_ids
+from billweave.operators.joins import union_all
 from billweave.sources.commits import Commit, CommitLog
 from billweave.sources.paths import exists, join_path
 from billweave.sources.schemas import EDGES_SCHEMA, NODES_SCHEMA
+from billweave.sources.scratch import materialize
 from billweave.sources.tables import empty_table, read_table, table_path
 
 NODES, EDGES = "nodes", "edges"
 
+# With the type in the key, reading one type of edge passes over the changes to the others.
+_EDGE_IDENTITY = ("edge_type", "edge_id")
+
 # Where in their output folder the jobs that change the graph keep its versions.
 STORE_FOLDER = "graph_store"
 
@@ -20,32 +25,56 @@ class GraphStore:
     """Successive versions of a graph under one folder, starting from ``initial`` or from nothing.
 
     A change writes into a commit and then publishes it, so a stop leaves either the old graph or
-    the new one. The initial tables are never written to: the first change to one copies it into
-    the store, and from then on a change that only adds nodes or edges writes just those.
+    the new one. The first change to the initial graph, or to a rebuilt one, writes all its nodes and
+    edges under their ids. From then on a change writes just the rows that it adds or alters.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: StoredGraph | None = None):
         self._log = CommitLog(spark, root)
-        self._initial = initial or StoredGraph(empty_table(spark, NODES_SCHEMA), empty_table(spark, EDGES_SCHEMA))
+        self._initial = initial or _empty_graph(spark)
+
+    @property
+    def is_written_out(self) -> bool:
+        """Whether the store holds the current nodes and edges, so that a change need not write them."""
+        return self._log.holds(NODES) and self._log.holds(EDGES)
 
     def current(self) -> StoredGraph:
-        """The graph as last published."""
+        """The graph as last published. A rebuilt one is given its ids now, the same ones every time."""
+        commits = self._log.published()
+        if commits and (rebuilt := _rebuilt_in(commits[-1])):
+            return _numbered(rebuilt)
         return StoredGraph(
             self._log.last_version(NODES, NODES_SCHEMA) or self._initial.nodes,
-            self._log.last_version(EDGES, EDGES_SCHEMA) or self._initial.edges,
+            self._log.last_version(EDGES, EDGES_SCHEMA, _EDGE_IDENTITY) or self._initial.edges,
         )
 
+    def write_out(self) -> StoredGraph:
+        """Publish the current graph as it is, under its ids, so that no later reader has to give them."""
+        commit, graph = self.begin(), self.current()
+        stored = commit.write_all({NODES: graph.nodes, EDGES: graph.edges})
+        commit.publish()
+        return StoredGraph(stored[NODES], stored[EDGES])
+
+    def last_rebuilt(self) -> PropertyGraph:
+        """The graph as the last published rebuild left it, under natural keys."""
+        for commit in reversed(self._log.published()):
+            if rebuilt := _rebuilt_in(commit):
+                return rebuilt
+        raise FileNotFoundError(f"No graph has been rebuilt in {self._log.root}")
+
     def begin(self) -> Commit:
-        """A commit for the next version. Writing ``nodes`` or ``edges`` into it replaces them all."""
+        """A commit for the next version. Writing ``nodes`` and ``edges`` into it replaces them all."""
         return self._log.begin()
 
-    def add_nodes(self, commit: Commit, nodes: DataFrame) -> DataFrame:
-        """Write new nodes into the commit, and return all nodes of that version."""
-        return self._log.extend(commit, NODES, self.current().nodes, nodes)
+    def add_nodes(self, commit: Commit, current: DataFrame, added: DataFrame | None = None) -> DataFrame:
+        """Give the commit the current nodes and any new ones, and return them all as stored."""
+        return self._log.extend(commit, NODES, current, added)
 
-    def add_edges(self, commit: Commit, edges: DataFrame) -> DataFrame:
-        """Write new edges into the commit, and return all edges of that version."""
-        return self._log.extend(commit, EDGES, self.current().edges, edges)
+    def add_edges(
+        self, commit: Commit, current: DataFrame, added: DataFrame | None = None, changed: DataFrame | None = None
+    ) -> DataFrame:
+        """Give the commit the current edges, any new ones and any altered ones, and return them all as stored."""
+        return self._log.extend(commit, EDGES, current, added, changed, _EDGE_IDENTITY)
 
 
 def has_stored_graph(spark: SparkSession, data_dir: str) -> bool:
@@ -56,11 +85,10 @@ def has_stored_graph(spark: SparkSession, data_dir: str) -> bool:
 
 def read_stored_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
     """The graph in a folder: the last version published there, or else ``stored_nodes`` and ``stored_edges``."""
-    log = CommitLog(spark, join_path(data_dir, STORE_FOLDER))
-    return StoredGraph(
-        log.last_version(NODES, NODES_SCHEMA) or read_table(spark, data_dir, "stored_nodes"),
-        log.last_version(EDGES, EDGES_SCHEMA) or read_table(spark, data_dir, "stored_edges"),
-    )
+    root = join_path(data_dir, STORE_FOLDER)
+    if CommitLog(spark, root).published():
+        return GraphStore(spark, root).current()
+    return StoredGraph(read_table(spark, data_dir, "stored_nodes"), read_table(spark, data_dir, "stored_edges"))
 
 
 def unused_node_ids(graph: StoredGraph) -> IdRange:
@@ -72,3 +100,22 @@ def unused_node_ids(graph: StoredGraph) -> IdRange:
 def unused_edge_ids(graph: StoredGraph) -> IdRange:
     """Ids for new edges."""
     return unused_ids(graph.edges.select("edge_id"))
+
+
+def _empty_graph(spark: SparkSession) -> StoredGraph:
+    return StoredGraph(empty_table(spark, NODES_SCHEMA), empty_table(spark, EDGES_SCHEMA))
+
+
+def _rebuilt_in(commit: Commit) -> PropertyGraph | None:
+    if not exists(commit.spark, join_path(commit.folder, CUSTOMER)):
+        return None
+    tables = {name: commit.spark.read.parquet(join_path(commit.folder, name)) for name in OWN_LABELS + OWN_EDGE_TYPES}
+    return PropertyGraph.of(tables)
+
+
+def _numbered(graph: PropertyGraph) -> StoredGraph:
+    empty, ids = _empty_graph(graph.nodes[CUSTOMER].sparkSession), IdRange(1, LARGEST_ID)
+    nodes = union_all(as_stored(label, rows) for label, rows in graph.nodes.items())
+    nodes = materialize(union_all([empty.nodes, ids.assign(nodes, "node_id", nodes.columns)]))
+    edges = union_all(StoredGraph(nodes, empty.edges).between_ids(name, rows) for name, rows in graph.edges.items())
+    return StoredGraph(nodes, materialize(union_all([empty.edges, ids.assign(edges, "edge_id", EDGE_KEY)])))

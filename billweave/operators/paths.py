@@ -8,6 +8,9 @@ from billweave.sources.scratch import discard, materialize, materialize_counted,
 
 _PLACE = ["source", "node"]
 
+# How far a node is from either end of a path: 1, 2 or 3 hops, or more.
+_REACHES = (1, 2, 3, 4)
+
 
 def shortest_paths(links: DataFrame, sources: DataFrame, symmetric: bool) -> DataFrame:
     """Every ``node`` that each ``source`` reaches along the links (``node``, ``neighbour``), however far.
@@ -21,24 +24,32 @@ def shortest_paths(links: DataFrame, sources: DataFrame, symmetric: bool) -> Dat
 
 
 def path_shares(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per ``node``, the ``share`` of shortest paths through it, summed over the sources and all targets.
+    """Per ``source`` and ``node``, a ``share`` whose sum over all possible sources is the node's betweenness.
 
     This is the dependency of Brandes, "A faster algorithm for betweenness centrality" (2001),
     passed back one step at a time from the far end of the search. The links must be symmetric.
+    Nearly all paths from a source run through its neighbours, which would make a sample of sources
+    erratic. So a path counts double from the end that is further from the node, and not from the
+    other (after Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality", 2008).
     """
     steps = _search(links, sources, symmetric=True)
-    shares = [materialize(steps[-1].select(*_PLACE, "paths", F.lit(0.0).alias("share")))]
+    # The dependency is kept apart by the reach from the node to the target.
+    parts = [f"part_{reach}" for reach in _REACHES]
+    nothing = [f"0D AS {part}" for part in parts]
+    one_hop_on = ["1", *parts[:-2], f"({parts[-2]} + {parts[-1]})"]
+    shares = [materialize(steps[-1].selectExpr(*_PLACE, "hops", "paths", *nothing))]
     # Only the nodes of the nearer step bring their paths along; what is offered to others is dropped.
-    totals = [F.max("paths").alias("paths"), (F.max("paths") * F.sum("offer")).alias("share")]
+    totals = ["max(hops) AS hops", "max(paths) AS paths", *[f"max(paths) * sum({part}) AS {part}" for part in parts]]
     for nearer in reversed(steps[1:-1]):
         offers = join_skewed(links, shares[-1], "node").selectExpr(
-            "source", "neighbour AS node", "(1 + share) / paths AS offer"
+            "source", "neighbour AS node", *[f"{offer} / paths AS {part}" for offer, part in zip(one_hop_on, parts)]
         )
-        takers = nearer.selectExpr(*_PLACE, "paths", "0D AS offer")
-        credited = union_all([takers, offers]).groupBy(*_PLACE).agg(*totals)
+        takers = nearer.selectExpr(*_PLACE, "hops", "paths", *nothing)
+        credited = union_all([takers, offers]).groupBy(*_PLACE).agg(*map(F.expr, totals))
         shares.append(materialize(credited.where("paths IS NOT NULL")))
     discard(*steps)
-    return read_together(shares).groupBy("node").agg(F.sum("share").alias("share"))
+    weighted = [f"(1 + sign(least(hops, {_REACHES[-1]}) - {reach})) * part_{reach}" for reach in _REACHES]
+    return read_together(shares).selectExpr(*_PLACE, f"{' + '.join(weighted)} AS share")
 
 
 def _search(links: DataFrame, sources: DataFrame, symmetric: bool) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 Every public function in these modules takes a session and the folder of the input tables, and
 returns its result as a DataFrame. Jobs that publish tables or extracts also take ``out_dir``;
 without it they write to a new folder under ``spark.checkpoint.dir``. Any jobs can share an ``out_dir``.
+Of its intermediate tables a job keeps only those that its result reads.
 
 Unless a job says otherwise, rows that repeat in every raw column count once, names match only if
 they are exactly equal, and an amount that cannot be read as a number is null.

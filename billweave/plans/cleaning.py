@@ -1,17 +1,25 @@
-"""Jobs that clean the feeds and publish the extracts. A feed may be Parquet, or CSV with its header."""
+"""Jobs that clean the feeds and publish the extracts.
+
+A feed may be Parquet, or CSV with its header. Jobs with an ``out_dir`` put the lines of a CSV feed
+that are no records into ``malformed_lines``; the others fail on them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.batch import HOURS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT
-from billweave.cleaning.feeds import CLEANED_FOLDER, Missing, clean, read_clean, read_clean_feeds
+from billweave.cleaning.feeds import CLEANED_FOLDER, Missing, clean, read_clean
 from billweave.cleaning.locations import backfill_locations
+from billweave.cleaning.salvage import CLEAN, QUARANTINED, salvage_invoices
 from billweave.reports.hours import project_hours, without_location
 from billweave.sources.csv_files import write_extract
 from billweave.sources.feeds import read_feed
-from billweave.sources.scratch import output_folder
+from billweave.sources.paths import join_path
+from billweave.sources.schemas import INVOICES
+from billweave.sources.scratch import frees_scratch, materialize, output_folder
 from billweave.sources.tables import write_table
 
 
+@frees_scratch
 def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the invoices without repeated rows and with numeric amounts.
 
@@ -21,6 +29,7 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _store_clean(spark, data_dir, out_dir, "invoices")
 
 
+@frees_scratch
 def clean_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the business development expenses without repeated rows and with numeric amounts.
 
@@ -30,6 +39,7 @@ def clean_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _store_clean(spark, data_dir, out_dir, "expenses")
 
 
+@frees_scratch
 def clean_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the time entries without repeated rows.
 
@@ -39,6 +49,7 @@ def clean_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _store_clean(spark, data_dir, out_dir, "time_entries")
 
 
+@frees_scratch
 def clean_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the project list without repeated rows and with 0.0 for missing coordinates.
 
@@ -47,25 +58,29 @@ def clean_projects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _store_clean(spark, data_dir, out_dir, "projects")
 
 
+@frees_scratch
 def task_management_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the cleaned project list as CSV for manual review.
 
     A missing location is no reason to lose a project, so it shows as 0.0. Overwrites the folder
     ``task_management`` and returns its rows as read back.
     """
-    projects = read_clean(spark, data_dir, "projects")
-    return write_extract(projects, output_folder(spark, out_dir), PROJECTS_EXTRACT)
+    folder = output_folder(spark, out_dir)
+    return write_extract(read_clean(spark, data_dir, "projects", folder), folder, PROJECTS_EXTRACT)
 
 
+@frees_scratch
 def hours_per_project_per_employee(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every time entry with its project's location as CSV.
 
     Nothing is summed. An entry comes once for each listing of its project, so not at all if that is
     unlisted. Overwrites the folder named like the job and returns its rows as read back.
     """
-    return write_extract(_project_hours(spark, data_dir), output_folder(spark, out_dir), HOURS_EXTRACT)
+    folder = output_folder(spark, out_dir)
+    return write_extract(_project_hours(spark, data_dir, folder), folder, HOURS_EXTRACT)
 
 
+@frees_scratch
 def hours_per_project_per_employee_no_location(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -74,10 +89,27 @@ def hours_per_project_per_employee_no_location(
     These are the rows of ``hours_per_project_per_employee``, just as many, in a smaller file.
     Overwrites the folder named like the job and returns its rows as read back.
     """
-    hours = without_location(_project_hours(spark, data_dir))
-    return write_extract(hours, output_folder(spark, out_dir), HOURS_EXTRACT_NO_LOCATION)
+    folder = output_folder(spark, out_dir)
+    return write_extract(without_location(_project_hours(spark, data_dir, folder)), folder, HOURS_EXTRACT_NO_LOCATION)
+
+
+@frees_scratch
+def salvage_invoice_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_name: str = "invoices.csv"
+) -> DataFrame:
+    """Load a damaged invoice CSV file so that a bad line costs only that line.
+
+    Returns every invoice and every bad line with its ``status``. Overwrites the CSV folder
+    ``salvaged_invoices``, under the file's own header, and the table ``unsalvaged_lines``. Only a
+    missing file or a wrong header fails the job.
+    """
+    rows, folder = materialize(salvage_invoices(spark, join_path(data_dir, file_name))), output_folder(spark, out_dir)
+    write_table(rows.where(rows.status == QUARANTINED).select("line_text"), folder, "unsalvaged_lines")
+    write_extract(rows.where(rows.status == CLEAN).select(*INVOICES.columns), folder, "salvaged_invoices")
+    return rows
 
 
+@frees_scratch
 def projects_keep_null_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the project list, leaving missing coordinates missing.
 
@@ -86,6 +118,7 @@ def projects_keep_null_location(spark: SparkSession, data_dir: str) -> DataFrame
     return clean(read_feed(spark, data_dir, "projects"), Missing.KEEP)
 
 
+@frees_scratch
 def projects_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the project list, dropping every row with a null or NaN.
 
@@ -94,6 +127,7 @@ def projects_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_feed(spark, data_dir, "projects"), Missing.DROP_ROW)
 
 
+@frees_scratch
 def projects_min_three_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the project list, keeping the rows that have at least three of their four values.
 
@@ -102,6 +136,7 @@ def projects_min_three_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_feed(spark, data_dir, "projects"), Missing.REQUIRE_THREE)
 
 
+@frees_scratch
 def backfill_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every project exactly one location, borrowing its customer's usual one if need be.
 
@@ -112,8 +147,9 @@ def backfill_project_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> DataFrame:
-    return write_table(clean(read_feed(spark, data_dir, feed)), output_folder(spark, out_dir, CLEANED_FOLDER), feed)
+    folder = output_folder(spark, out_dir)
+    return write_table(clean(read_feed(spark, data_dir, feed, folder)), join_path(folder, CLEANED_FOLDER), feed)
 
 
-def _project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return project_hours(*read_clean_feeds(spark, data_dir, "projects", "time_entries"))
+def _project_hours(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    return project_hours(*[read_clean(spark, data_dir, feed, out_dir) for feed in ("projects", "time_entries")])

@@ -8,10 +8,11 @@ from billweave.deliveries.ingest import ingest
 from billweave.deliveries.invoice_merge import InvoiceTable
 from billweave.deliveries.time_batches import TimeBatchLoader
 from billweave.sources.feeds import read_feed
-from billweave.sources.scratch import output_folder
+from billweave.sources.scratch import frees_scratch, output_folder
 from billweave.sources.tables import read_table, write_table
 
 
+@frees_scratch
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every delivered file's header with that of its feed.
 
@@ -21,6 +22,7 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.check_headers(_files(spark, data_dir))
 
 
+@frees_scratch
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column names and types, to expose drift between deliveries.
 
@@ -30,6 +32,7 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.infer_schemas(_files(spark, data_dir))
 
 
+@frees_scratch
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered files into one typed table per feed, and quarantine what does not fit.
 
@@ -40,6 +43,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest(_files(spark, data_dir), output_folder(spark, out_dir, "ingested"))
 
 
+@frees_scratch
 def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean delivered files of any layout, store their records, and report on each file.
 
@@ -51,6 +55,7 @@ def clean_any_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return any_layout.summarize(files, records)
 
 
+@frees_scratch
 def merge_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the delivered invoices, new and amended, into the cleaned invoice table.
 
@@ -63,6 +68,7 @@ def merge_invoice_exports(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.rows().drop("received_at", "line_no")
 
 
+@frees_scratch
 def graph_resume_time_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:

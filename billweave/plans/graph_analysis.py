@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.cleaning.feeds import read_clean, read_clean_feeds
-from billweave.graph import audit, build, insights, staffing
+from billweave.graph import audit, build, insights, neighbourhoods, staffing
+from billweave.graph.model import StoredGraph
 from billweave.graph.store import read_stored_graph
+from billweave.sources.scratch import frees_scratch, output_folder
+from billweave.sources.tables import write_tables
 
 
+@frees_scratch
 def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored nodes and edges that break the rules of the graph.
 
@@ -16,6 +20,7 @@ def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.integrity_problems(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def graph_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per client the links that a rebuild would add, remove and keep.
 
@@ -26,6 +31,7 @@ def graph_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drift(fresh, read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def graph_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where natural keys fuse different clients' projects or invoices into one node.
 
@@ -36,6 +42,7 @@ def graph_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.key_collisions(build.ownership_facts(projects), build.billing_facts(invoices))
 
 
+@frees_scratch
 def graph_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each stored customer's projects, invoices, billing, staff and hours.
 
@@ -45,6 +52,22 @@ def graph_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_summary(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
+def graph_client_neighbourhoods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cut the stored graph into one view per client: its neighbours and every relationship among them.
+
+    The whole graph is too large to look at. Overwrites ``neighbourhood_nodes`` and ``neighbourhood_edges``,
+    whose files are sorted so that one ``customer_id`` is quick to read. One row per client and edge.
+    """
+    views = neighbourhoods.neighbourhoods(read_stored_graph(spark, data_dir))
+    tables = {
+        "neighbourhood_nodes": views.nodes.sortWithinPartitions("customer_id"),
+        "neighbourhood_edges": views.edges.sortWithinPartitions("customer_id"),
+    }
+    return neighbourhoods.edge_listing(StoredGraph(*write_tables(tables, output_folder(spark, out_dir)).values()))
+
+
+@frees_scratch
 def graph_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many stored nodes of each label have how many edges of each type.
 
@@ -53,6 +76,7 @@ def graph_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.degree_distribution(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def worked_for_without_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored employees who worked for a client but on none of its projects.
 
@@ -61,6 +85,7 @@ def worked_for_without_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unbacked_work(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def customer_company_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every company that a stored customer owns, directly or through others.
 
@@ -69,6 +94,7 @@ def customer_company_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.company_holdings(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored graph into its connected pieces.
 
@@ -78,6 +104,7 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.components(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each stored node is.
 
@@ -86,6 +113,7 @@ def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.centrality(read_stored_graph(spark, data_dir))
 
 
+@frees_scratch
 def coworker_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who works with whom, and by how many hours their work overlaps.
 
@@ -94,6 +122,7 @@ def coworker_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.coworkers(read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def clients_sharing_staff(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find for each client the others whose staff overlaps most with its own.
 
@@ -103,6 +132,7 @@ def clients_sharing_staff(spark: SparkSession, data_dir: str, count: int = 5) ->
     return staffing.similar_clients(read_clean(spark, data_dir, "time_entries"), count)
 
 
+@frees_scratch
 def approx_similar_employees(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Find employees with nearly the same projects, who could stand in for each other.
 
@@ -111,6 +141,7 @@ def approx_similar_employees(spark: SparkSession, data_dir: str, threshold: floa
     return staffing.similar_employees(read_clean(spark, data_dir, "time_entries"), threshold)
 
 
+@frees_scratch
 def staffing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the informal teams of employees and the clients they mostly serve.
 
@@ -120,6 +151,7 @@ def staffing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.communities(read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def hops_from_top_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the shortest chain of working relationships from the highest-billed client to everyone.
 
@@ -128,10 +160,14 @@ def hops_from_top_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.reach_of_top_client(*read_clean_feeds(spark, data_dir, "time_entries", "invoices"))
 
 
-def approx_broker_scores(spark: SparkSession, data_dir: str, sample_size: int = 64, seed: int = 1) -> DataFrame:
+@frees_scratch
+def approx_broker_scores(
+    spark: SparkSession, data_dir: str, relative_error: float = 0.1, leaders: int = 20, seed: int = 1
+) -> DataFrame:
     """Estimate which employees bridge otherwise separate groups of clients.
 
     One row per employee; the higher the ``broker_score``, the more of the firm's connections depend
-    on that person. A larger ``sample_size`` of starting points costs more and errs less.
+    on that person. Paths are sampled until each of the ``leaders`` has a ``standard_error`` below
+    ``relative_error`` times its score. Half the error costs four times as much.
     """
-    return staffing.broker_scores(read_clean(spark, data_dir, "time_entries"), sample_size, seed)
+    return staffing.broker_scores(read_clean(spark, data_dir, "time_entries"), relative_error, leaders, seed)

@@ -1,35 +1,56 @@
 """Jobs that build the property graph from the feeds, or change the stored one.
 
-A change publishes the graph's next version under ``graph_store``, all or nothing. The next change
-with the same ``out_dir`` continues from there, and the analyses take that folder as their input.
+A rebuild or change publishes the graph's next version under ``graph_store``, all or nothing. The next
+change with the same ``out_dir`` continues from there, and the analyses take that folder as their input.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.cleaning.feeds import read_clean_feeds
-from billweave.graph import build, database, maintenance, merge, views
+from billweave.deliveries.graph_merge import merge_deliveries
+from billweave.graph import build, database, insights, maintenance, merge, views
 from billweave.graph.bulk_files import write_bulk_files
-from billweave.graph.model import HAS_INVOICE, INVOICE, NODE_KEYS, OWNS, WORKED_FOR, WORKED_ON
+from billweave.graph.model import HAS_INVOICE, INVOICE, NODE_KEYS, OWNS, WORKED_FOR, WORKED_ON, PropertyGraph
 from billweave.graph.store import STORE_FOLDER, GraphStore, has_stored_graph, read_stored_graph
-from billweave.operators.joins import row_counts
+from billweave.operators.joins import row_counts, union_all
+from billweave.sources.commits import CommitLog
 from billweave.sources.feeds import read_feed
-from billweave.sources.scratch import materialize, output_folder
-from billweave.sources.tables import write_table
+from billweave.sources.scratch import frees_scratch, materialize, output_folder
+from billweave.sources.tables import read_table, write_table
 
 
+@frees_scratch
 def graph_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the earlier run's graph with that of the feeds, and list its edges.
 
     Unlike a merge, this forgets what the feeds have lost and can be repeated without doubling hours.
-    Overwrites one table per label and edge type, and ``graph_rejects``, under ``graph``.
+    Also overwrites one table per label and edge type, and ``graph_rejects``, under ``graph``.
     """
-    folder = output_folder(spark, out_dir, build.GRAPH_FOLDER)
-    return views.edge_listing(build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), folder))
+    tables = build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), output_folder(spark, out_dir))
+    return views.edge_listing(PropertyGraph.of(tables))
+
 
+@frees_scratch
+def graph_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the graph from the feeds, upsert the later deliveries, and summarise each client after both.
 
+    One row per client and ``stage``, ``rebuilt`` or ``merged``. As it starts with a rebuild, it can be
+    repeated without doubling hours. Unusable deliveries go to ``unmerged_deliveries``.
+    """
+    folder = output_folder(spark, out_dir)
+    build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), folder)
+    store = GraphStore(spark, output_folder(spark, folder, STORE_FOLDER))
+    rebuilt = store.write_out()
+    files = read_table(spark, data_dir, "export_files")
+    merge_deliveries(store, files, output_folder(spark, folder, "unmerged_deliveries"))
+    return union_all(
+        insights.customer_summary(graph).select(F.lit(stage).alias("stage"), "*").drop("customer_id", "total_billed")
+        for stage, graph in [("rebuilt", rebuilt), ("merged", store.current())]
+    )
+
+
+@frees_scratch
 def graph_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and show all nodes of the feeds' graph under readable ids.
 
@@ -40,6 +61,7 @@ def graph_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_table(nodes, output_folder(spark, out_dir), "nodes").drop("properties")
 
 
+@frees_scratch
 def graph_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and show all edges of the feeds' graph between readable ids.
 
@@ -50,6 +72,7 @@ def graph_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_table(edges, output_folder(spark, out_dir), "edges").drop("properties")
 
 
+@frees_scratch
 def graph_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the feed rows that lack a key the graph needs.
 
@@ -63,6 +86,7 @@ def graph_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return rejects.select("feed", "missing_key", *names, *values)
 
 
+@frees_scratch
 def graph_merge_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the project list into the stored graph: customers, projects and OWNS edges.
 
@@ -75,6 +99,7 @@ def graph_merge_projects(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@frees_scratch
 def graph_merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the invoices into the stored graph: customers, invoices and HAS_INVOICE edges.
 
@@ -87,6 +112,7 @@ def graph_merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@frees_scratch
 def graph_merge_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert a batch of time entries into the stored graph, adding its hours to WORKED_ON edges.
 
@@ -100,6 +126,7 @@ def graph_merge_time_entries(spark: SparkSession, data_dir: str, out_dir: str |
     return worked_for.union(worked_on).toDF(*start, "target_id", "target_name", "hours")
 
 
+@frees_scratch
 def graph_link_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add BELONGS_TO edges from customers with booked time to the companies they own.
 
@@ -110,6 +137,7 @@ def graph_link_companies(spark: SparkSession, data_dir: str, out_dir: str | None
     return maintenance.link_companies(_store(spark, data_dir, out_dir), entries)
 
 
+@frees_scratch
 def graph_append_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a Project node per distinct project row, without merging, and report each one's id.
 
@@ -119,6 +147,7 @@ def graph_append_projects(spark: SparkSession, data_dir: str, out_dir: str | Non
     return maintenance.append_projects(_store(spark, data_dir, out_dir), projects)
 
 
+@frees_scratch
 def graph_merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the stored graph: fuse the nodes that have one natural key, and combine their edges.
 
@@ -128,6 +157,7 @@ def graph_merge_duplicates(spark: SparkSession, data_dir: str, out_dir: str | No
     return maintenance.merge_duplicates(_store(spark, data_dir, out_dir))
 
 
+@frees_scratch
 def graph_wipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the feeds' nodes and edges from the stored graph, sparing other applications' data.
 
@@ -137,25 +167,23 @@ def graph_wipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return maintenance.wipe(_store(spark, data_dir, out_dir)).elements()
 
 
+@frees_scratch
 def graph_database_load(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    connect: database.Connect | None = None,
-    load_id: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, connect: database.Connect | None = None
 ) -> DataFrame:
     """Pack the feeds' graph into transactions for a graph database and, given a connection, send them.
 
-    Without ``connect`` this is a dry run that only overwrites the table ``outbox``. To repeat a load
-    without adding its hours again, pass the same ``load_id``. One row per step of the load.
+    The transactions and the load's id are kept under ``outbox``, so sending needs an ``out_dir``. Run
+    again after a stop, the job finishes that load and adds no hours twice. Without ``connect`` this
+    is a dry run. One row per step of the load.
     """
-    graph = build.compute_graph(*_feeds(spark, data_dir))
-    outbox = write_table(database.pack_transactions(graph), output_folder(spark, out_dir), "outbox")
-    if connect:
-        database.send_transactions(outbox, connect, load_id or uuid4().hex)
-    return database.summarize(outbox).withColumn("sent", F.lit(connect is not None))
+    if connect and not out_dir:
+        raise ValueError("A load needs an out_dir, from which it can be resumed")
+    folder = output_folder(spark, out_dir, database.OUTBOX_FOLDER)
+    return database.load(spark, lambda: build.compute_graph(*_feeds(spark, data_dir)), folder, connect)
 
 
+@frees_scratch
 def graph_bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feeds' graph as CSV files for a graph database's offline importer.
 
@@ -176,5 +204,6 @@ def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(spark: SparkSession, data_dir: str, out_dir: str | None) -> GraphStore:
     """The graph's versions in the output folder, starting from the input folder's graph if it has one."""
-    initial = read_stored_graph(spark, data_dir) if has_stored_graph(spark, data_dir) else None
-    return GraphStore(spark, output_folder(spark, out_dir, STORE_FOLDER), initial)
+    root = output_folder(spark, out_dir, STORE_FOLDER)
+    starts_from_input = not CommitLog(spark, root).published() and has_stored_graph(spark, data_dir)
+    return GraphStore(spark, root, read_stored_graph(spark, data_dir) if starts_from_input else None)

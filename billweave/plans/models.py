@@ -8,8 +8,10 @@ from billweave.cleaning.feeds import read_clean, read_clean_feeds
 from billweave.graph.store import read_stored_graph
 from billweave.models import billing, clusters, embeddings, hours, staffing
 from billweave.sources.feeds import read_feed
+from billweave.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def client_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Sort the clients into segments by billing, spending and hours.
 
@@ -20,6 +22,7 @@ def client_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return clusters.segment_clients(*feeds, count)
 
 
+@frees_scratch
 def project_service_regions(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """Group the project locations into service regions, each with a centre.
 
@@ -29,6 +32,7 @@ def project_service_regions(spark: SparkSession, data_dir: str, count: int = 12)
     return clusters.service_regions(read_feed(spark, data_dir, "projects"), count)
 
 
+@frees_scratch
 def client_billing_forecast(spark: SparkSession, data_dir: str, cutoff: date = billing.FORECAST_CUTOFF) -> DataFrame:
     """Forecast each active client's billing for the quarter after a cutoff.
 
@@ -38,6 +42,7 @@ def client_billing_forecast(spark: SparkSession, data_dir: str, cutoff: date = b
     return billing.forecast_billing(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 
 
+@frees_scratch
 def client_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = billing.CHURN_CUTOFF) -> DataFrame:
     """Estimate each active client's risk of going unbilled in the half year after a cutoff.
 
@@ -47,6 +52,7 @@ def client_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = billing
     return billing.churn_risk(*read_clean_feeds(spark, data_dir, "invoices", "expenses"), cutoff)
 
 
+@frees_scratch
 def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the hours totals that entries without hours would void or understate.
 
@@ -56,6 +62,7 @@ def estimate_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.complete_hours(read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def staffing_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Suggest employees who are likely to work for each stored client next.
 
@@ -66,6 +73,7 @@ def staffing_recommendations(spark: SparkSession, data_dir: str, count: int = 5)
     return staffing.with_confirmation(suggestions, read_feed(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def graph_node_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 64, seed: int = 1) -> DataFrame:
     """Give every stored customer, project and employee a vector and a place in a drawing.
 

@@ -6,9 +6,10 @@ from billweave.cleaning.feeds import read_clean, read_clean_feeds
 from billweave.quality import hours, invoices, names, profile
 from billweave.sources.csv_files import write_extract
 from billweave.sources.feeds import read_feed, read_feeds
-from billweave.sources.scratch import materialize, output_folder
+from billweave.sources.scratch import frees_scratch, materialize, output_folder
 
 
+@frees_scratch
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeats, nulls, distinct and invalid values in every column of the raw feeds.
 
@@ -17,6 +18,7 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_feeds(read_feeds(spark, data_dir))
 
 
+@frees_scratch
 def conflicting_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find invoice numbers that a client has more than once, and what they add to its total.
 
@@ -26,6 +28,7 @@ def conflicting_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.conflicts(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of numbers missing from each client's invoices.
 
@@ -34,6 +37,7 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.number_gaps(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def suspected_double_billing(
     spark: SparkSession, data_dir: str, within_days: int = invoices.DOUBLE_BILLING_DAYS
 ) -> DataFrame:
@@ -44,6 +48,7 @@ def suspected_double_billing(
     return invoices.double_billing(read_clean(spark, data_dir, "invoices"), within_days)
 
 
+@frees_scratch
 def invoice_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag amounts far from the client's usual size, such as lost decimal points.
 
@@ -53,6 +58,7 @@ def invoice_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.amount_outliers(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def unmatched_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours that the project join drops from the extracts, and say why.
 
@@ -62,6 +68,7 @@ def unmatched_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.unmatched_entries(*read_clean_feeds(spark, data_dir, "time_entries", "projects"))
 
 
+@frees_scratch
 def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each client's hours from the raw feed to the joined extract.
 
@@ -72,6 +79,7 @@ def hours_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.reconciliation(entries, read_feed(spark, data_dir, "projects"))
 
 
+@frees_scratch
 def time_entry_review_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5, seed: int = 1
 ) -> DataFrame:
@@ -85,6 +93,7 @@ def time_entry_review_sample(
     return sample
 
 
+@frees_scratch
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List client names that differ only in case, spacing or Unicode form.
 
@@ -94,6 +103,7 @@ def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_variants(read_feeds(spark, data_dir).values())
 
 
+@frees_scratch
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a client's name, typos included, to one identity.
 

@@ -6,8 +6,10 @@ from billweave.cleaning.feeds import read_clean, read_clean_feeds
 from billweave.quality.names import resolve_identities
 from billweave.reports import billing, clients, estimates, hours, sites
 from billweave.sources.feeds import read_feed, read_feeds
+from billweave.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def billed_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what each client was billed, less its credit notes.
 
@@ -16,6 +18,7 @@ def billed_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.billed_per_client(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def hours_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the hours booked for each client.
 
@@ -24,6 +27,7 @@ def hours_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.hours_per_client(read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def highest_billed_client(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
     """Find the client with the highest total amount billed.
 
@@ -32,6 +36,7 @@ def highest_billed_client(spark: SparkSession, data_dir: str, count: int = 1) ->
     return clients.highest_billed(read_clean(spark, data_dir, "invoices"), count)
 
 
+@frees_scratch
 def highest_roi_client(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
     """Find the client with the highest amount billed per hour worked.
 
@@ -40,6 +45,7 @@ def highest_roi_client(spark: SparkSession, data_dir: str, count: int = 1) -> Da
     return clients.highest_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"), count)
 
 
+@frees_scratch
 def roi_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every client's billed total, hours and amount billed per hour.
 
@@ -48,6 +54,7 @@ def roi_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.client_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"))
 
 
+@frees_scratch
 def roi_per_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every client's amount billed per hour, with all spellings of its name taken together.
 
@@ -58,6 +65,7 @@ def roi_per_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.identity_roi(*read_clean_feeds(spark, data_dir, "invoices", "time_entries"), identities)
 
 
+@frees_scratch
 def client_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all four systems into one row per client, with its net return per hour.
 
@@ -67,6 +75,7 @@ def client_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.profitability(*feeds)
 
 
+@frees_scratch
 def client_billing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all clients by billing and show how concentrated the revenue is.
 
@@ -75,6 +84,7 @@ def client_billing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.billing_ranking(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def top_clients_per_quarter(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each quarter's highest-billed clients and their rank the quarter before.
 
@@ -83,6 +93,7 @@ def top_clients_per_quarter(spark: SparkSession, data_dir: str, count: int = 10)
     return billing.quarterly_leaders(read_clean(spark, data_dir, "invoices"), count)
 
 
+@frees_scratch
 def monthly_client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """State each client's billing, spending and running balance month by month.
 
@@ -91,6 +102,7 @@ def monthly_client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.monthly_statements(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
 
 
+@frees_scratch
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each quarter's new clients through the later quarters.
 
@@ -99,6 +111,7 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.cohort_retention(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def client_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the cost of winning each client against its first year's billing.
 
@@ -107,6 +120,7 @@ def client_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.acquisition_cost(*read_clean_feeds(spark, data_dir, "invoices", "expenses"))
 
 
+@frees_scratch
 def expense_to_next_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each business development expense to the client's next invoice.
 
@@ -115,6 +129,7 @@ def expense_to_next_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.next_invoices(*read_clean_feeds(spark, data_dir, "expenses", "invoices"))
 
 
+@frees_scratch
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the hours per employee, project and client, and overall.
 
@@ -123,6 +138,7 @@ def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.rollup(read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each employee's hours, main client and share of the revenue.
 
@@ -131,6 +147,7 @@ def employee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.workload(*read_clean_feeds(spark, data_dir, "time_entries", "invoices"))
 
 
+@frees_scratch
 def project_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each client's billing and spending over its projects by hours worked.
 
@@ -140,6 +157,7 @@ def project_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.revenue_allocation(*read_clean_feeds(spark, data_dir, "time_entries", "invoices", "expenses"))
 
 
+@frees_scratch
 def hours_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count projects, clients, staff and hours per one-degree map cell.
 
@@ -149,6 +167,7 @@ def hours_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.by_map_cell(projects, read_clean(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def nearest_other_client_site(spark: SparkSession, data_dir: str, radius_m: int = sites.VISIT_RADIUS_M) -> DataFrame:
     """Find for every client site the nearest site of another client, to combine visits.
 
@@ -157,6 +176,7 @@ def nearest_other_client_site(spark: SparkSession, data_dir: str, radius_m: int
     return sites.nearest_other_client(read_feed(spark, data_dir, "projects"), radius_m)
 
 
+@frees_scratch
 def approx_client_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each client's, and all clients', distinct employees, projects and assignments.
 
@@ -165,6 +185,7 @@ def approx_client_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
     return estimates.distinct_counts(read_feed(spark, data_dir, "time_entries"))
 
 
+@frees_scratch
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's median and upper percentiles of invoice size.
 
@@ -173,6 +194,7 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.monthly_quantiles(read_clean(spark, data_dir, "invoices"))
 
 
+@frees_scratch
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clients that dominate each raw feed, with estimated row counts.
 

@@ -8,7 +8,7 @@ To follow live arrivals, start the job's class from ``billweave.streaming`` on a
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.sources.feeds import read_feed
-from billweave.sources.scratch import output_folder
+from billweave.sources.scratch import frees_scratch, output_folder
 from billweave.streaming.billing import BillingSpells, CleanInvoices, ClientRoi, MonthlyBilling
 from billweave.streaming.expenses import ExpenseTotals
 from billweave.streaming.hours import HoursExtract, StaffingEdges
@@ -16,6 +16,7 @@ from billweave.streaming.inputs import backfill
 from billweave.streaming.job import StreamJob
 
 
+@frees_scratch
 def stream_clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each distinct invoice row to the cleaned table as it arrives.
 
@@ -25,6 +26,7 @@ def stream_clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _run(CleanInvoices(spark, folder), data_dir, "invoices")
 
 
+@frees_scratch
 def stream_monthly_billing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each client's monthly billing current, correcting past months for late invoices.
 
@@ -34,6 +36,7 @@ def stream_monthly_billing(spark: SparkSession, data_dir: str, out_dir: str | No
     return _run(MonthlyBilling(spark, folder), data_dir, "invoices")
 
 
+@frees_scratch
 def stream_billing_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track each client's spells of continuous billing.
 
@@ -43,6 +46,7 @@ def stream_billing_spells(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _run(BillingSpells(spark, folder), data_dir, "invoices")
 
 
+@frees_scratch
 def stream_client_roi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each client's amount billed per hour current from invoices and time entries.
 
@@ -52,6 +56,7 @@ def stream_client_roi(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _run(ClientRoi(spark, folder), data_dir, "invoices", "time_entries")
 
 
+@frees_scratch
 def stream_hours_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the hours extract with arriving time entries and their projects' locations.
 
@@ -61,6 +66,7 @@ def stream_hours_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     return _run(HoursExtract(spark, folder, read_feed(spark, data_dir, "projects")), data_dir, "time_entries")
 
 
+@frees_scratch
 def stream_worked_on_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the WORKED_FOR edges and the hours on WORKED_ON edges current.
 
@@ -71,6 +77,7 @@ def stream_worked_on_hours(spark: SparkSession, data_dir: str, out_dir: str | No
     return _run(StaffingEdges(spark, folder, read_feed(spark, data_dir, "projects")), data_dir, "time_entries")
 
 
+@frees_scratch
 def stream_expense_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each client's spending current from delivered expense files.
 

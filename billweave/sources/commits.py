@@ -11,13 +11,14 @@ is no lock. Nothing here overwrites or removes a file.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billweave.operators.joins import join_skewed, union_all
 from billweave.sources.paths import create_marker, join_path, list_names
 from billweave.sources.tables import empty_table, write_table, write_tables
 
@@ -25,6 +26,8 @@ from billweave.sources.tables import empty_table, write_table, write_tables
 # bounds how many parts a reader has to put together.
 COMMITS_PER_SNAPSHOT = 16
 
+_STARTS_OVER = "_STARTS_OVER"
+
 logger = logging.getLogger(__name__)
 
 
@@ -72,6 +75,10 @@ class Commit:
         """Write independent tables side by side and return them as stored."""
         return write_tables(tables, self.folder)
 
+    def start_over(self) -> None:
+        """Void the tables that earlier commits wrote whole or extended, once this one is published."""
+        create_marker(self.spark, join_path(self.folder, _STARTS_OVER))
+
     def publish(self) -> None:
         """Make everything written so far visible at once."""
         if self.number < CommitLog(self.spark, self.root).next_number():
@@ -101,20 +108,46 @@ class CommitLog:
         number = self.next_number() if number is None else number
         return Commit(self.spark, self.root, f"{number:010d}-{uuid4().hex}")
 
-    def last_version(self, name: str, schema: str) -> DataFrame | None:
-        """A table as the last commit to write it whole left it, with what ``extend`` has added since."""
-        parts = self._parts(name)
-        return self.spark.read.schema(schema).parquet(*parts) if parts else None
-
-    def extend(self, commit: Commit, name: str, current: DataFrame, added: DataFrame) -> DataFrame:
-        """Write rows that are added to a table's ``current`` ones, and return all of them as stored.
+    def holds(self, name: str) -> bool:
+        """Whether there is a ``last_version`` of a table."""
+        return bool(self._parts(name)[0])
+
+    def last_version(self, name: str, schema: str, key: Sequence[str] = ()) -> DataFrame | None:
+        """A table as the last commit to write it whole left it, with what ``extend`` has added and changed since."""
+        parts, changes = self._parts(name)
+        if not parts:
+            return None
+        rows = self.spark.read.schema(schema).parquet(*parts)
+        if not changes:
+            return rows
+        versions = self.spark.read.schema(f"{schema}, commit_number bigint").parquet(*changes)
+        return _replaced(rows, _one_per_key(versions, Table(name, schema, tuple(key))).drop("commit_number"), key)
+
+    def extend(
+        self,
+        commit: Commit,
+        name: str,
+        current: DataFrame,
+        added: DataFrame | None = None,
+        changed: DataFrame | None = None,
+        key: Sequence[str] = (),
+    ) -> DataFrame:
+        """Write rows that are added to a table's ``current`` ones, and rows that replace those of their key.
 
         The current rows are written too only if the log does not hold them yet, or in too many parts.
+        Returns the whole table as stored.
         """
-        added = current.limit(0).unionByName(added, allowMissingColumns=True)
-        if 0 < len(self._parts(name)) < COMMITS_PER_SNAPSHOT:
-            return current.union(commit.write(f"{name}_added", added))
-        return commit.write(name, current.union(added))
+        parts, changes = self._parts(name)
+        in_parts = 0 < len(parts) + len(changes) < COMMITS_PER_SNAPSHOT
+        if changed is not None:
+            if in_parts:
+                versions = changed.withColumn("commit_number", F.lit(commit.number).cast("bigint"))
+                changed = commit.write(f"{name}_changed", versions).drop("commit_number")
+            current = _replaced(current, changed, key)
+        if added is not None:
+            added = union_all([current.limit(0), added])
+            current = current.union(commit.write(f"{name}_added", added) if in_parts else added)
+        return current if in_parts else commit.write(name, current)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
@@ -129,16 +162,18 @@ class CommitLog:
             return versions
         return _one_per_key(self._row_versions(table).unionByName(versions), table)
 
-    def _parts(self, name: str) -> list[str]:
-        """The folders that make up a table's last version, newest first."""
-        additions = []
+    def _parts(self, name: str) -> tuple[list[str], list[str]]:
+        """The folders with the rows of a table's last version, and those with changes to them."""
+        additions, changes = [], []
         for commit in reversed(self.published()):
             written = list_names(self.spark, commit.folder)
             if name in written:
-                return [*additions, join_path(commit.folder, name)]
-            if f"{name}_added" in written:
-                additions.append(join_path(commit.folder, f"{name}_added"))
-        return []
+                return [*additions, join_path(commit.folder, name)], changes
+            if _STARTS_OVER in written:
+                break
+            additions += [join_path(commit.folder, part) for part in written if part == f"{name}_added"]
+            changes += [join_path(commit.folder, part) for part in written if part == f"{name}_changed"]
+        return [], []
 
     def _row_versions(self, table: Table) -> DataFrame:
         commits = self.published()
@@ -152,6 +187,10 @@ class CommitLog:
         return self.spark.read.schema(schema).parquet(*[join_path(c.folder, name) for c in commits])
 
 
+def _replaced(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_skewed(rows, changed, key, "left_anti").select(*rows.columns).unionByName(changed)
+
+
 def _one_per_key(versions: DataFrame, table: Table) -> DataFrame:
     if table.totals is not None:
         totals = [total(name).alias(name) for name, total in table.totals.items()]

@@ -1,10 +1,23 @@
-"""Reading and writing CSV files. A failed read or write raises; nothing is swallowed."""
+"""Reading and writing CSV files. A failed read or write raises; nothing is swallowed.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are always read line by line, so any file can be split among tasks and a bad line cannot
+swallow its neighbours. The few lines that are no record by themselves get a second look: together
+with the next ones they may be a record with line breaks in a value.
+"""
+
+import logging
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.sources.paths import join_path, size_in_bytes
-from billweave.sources.schemas import Feed
+from billweave.functions.csv_text import VALUE_TYPES, record_fields, split_record, typed_value
+from billweave.sources.paths import join_path
+from billweave.sources.schemas import FEEDS, Feed
+from billweave.sources.scratch import materialize, materialize_counted
+from billweave.sources.tables import empty_table
 
 # RFC 4180 with a header line: quotes are doubled, and spaces around a value belong to it.
 DIALECT = {
@@ -14,51 +27,161 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks is read by one task, so no extract file grows large.
+# Many readers cannot split a file whose values may hold line breaks, so no extract file grows large.
 ROWS_PER_EXTRACT_FILE = 2_000_000
 
+# A quote that is still open after this many lines is taken for a stray one.
+MOST_LINES_PER_RECORD = 1_000
+
+_MALFORMED = "file string, line string"
+_TITLES = {field.name: field.title for feed in FEEDS.values() for field in feed.fields}
+
+logger = logging.getLogger(__name__)
 
-def records_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open, as a value with a line break does."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
+class MalformedCsvError(ValueError):
+    """Some lines are no records, and there is no quarantine to put them in."""
+
+
+def read_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """A CSV file of any layout, or a folder of them: names come from the header, and types from the content.
+
+    Lines are judged as in ``read_feed_csv``.
+    """
+    names = spark.read.options(**DIALECT).csv(path).columns
+    header = spark.read.text(path).first().value
+    texts = _read_values(spark, path, header, ["string"] * len(names), quarantine)
+    types = texts.agg(*[_narrowest_type(F.col(name)) for name in texts.columns]).first()
+    return texts.select(*[typed_value(F.col(name), kind) for name, kind in zip(texts.columns, types)]).toDF(*names)
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool | None = None
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, with a header line.
 
-    Under a ``schema``, a header that names other columns fails the read, and a value that does
-    not fit its type is null. Without one, names come from the header and types from the content.
-    Empty fields are null.
+def read_feed_csv(spark: SparkSession, path: str, feed: Feed, quarantine: str | None = None) -> DataFrame:
+    """A raw feed from CSV with the feed's header, parsed once and now, under the column names of its table.
 
-    Spark can split a file among tasks only if no record spans lines. Unless ``multiline`` says
-    which is the case, a parallel scan of the text finds out.
+    A field that is empty or does not fit its type is null, and blank lines are skipped. Lines with
+    broken quoting or too few or too many fields overwrite the table at ``quarantine``; without one
+    they fail the read. A quote within an unquoted field, as in ``5" Pipe Co``, is harmless.
     """
-    if multiline is None:
-        multiline = records_span_lines(spark, path)
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return _read_values(spark, path, feed.header, [field.type for field in feed.fields], quarantine).toDF(*feed.columns)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its ``file``, within which ``block`` and ``number`` give the order, and its ``ending``."""
+    has_return = F.col("value").endswith("\r")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.when(has_return, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line"),
+        F.when(has_return, "\r\n").otherwise("\n").alias("ending"),
+    )
+
+
+def line_fields(count: int) -> Column:
+    """The fields of the column ``line``; null unless it is a well-quoted record of that many."""
+    pieces = F.when(F.col("line").contains('"'), split_record("line")).otherwise(F.expr("split(line || ',', ',')"))
+    # As a generator's output the split is done once, not again for each use of a field.
+    return F.explode(F.transform(F.array(pieces), lambda split: record_fields(split, F.lit(count))))
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The ``number`` and text of each file's first line."""
+    first = [F.min("number").alias("number"), F.min_by("line", "number").alias("line")]
+    return lines.where("block = 0").groupBy("file").agg(*first)
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool | None = None) -> DataFrame:
-    """A raw feed from CSV with the feed's header, under the column names of its table."""
-    rows = read_csv(spark, path, feed.csv_schema, multiline)
-    # Spark would take a failed export for a feed without rows, and a run would then empty its outputs.
-    if not size_in_bytes(spark, path):
-        raise ValueError(f"{path} is empty; it must at least hold the header {feed.header}")
-    return rows.toDF(*feed.columns)
+def check_header(lines: DataFrame, path: str, header: str) -> None:
+    """Raise unless there are lines and every file's first is the header. A failed export is no feed without rows."""
+    wrong_file = F.when(~F.col("line").eqNullSafe(header), F.col("file"))
+    files, wrong = header_lines(lines).agg(F.count("*"), F.min(wrong_file)).first()
+    if wrong or not files:
+        raise ValueError(f"{wrong or path} does not start with the header {header}")
 
 
 def write_extract(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the CSV folder ``<folder>/<name>`` and return the rows as read back from it.
 
-    Text survives unchanged, except that empty text comes back as null.
+    Columns of the feeds get their titles in the header. Text survives unchanged, except that empty
+    text comes back as null.
     """
-    path = join_path(folder, name)
-    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_EXTRACT_FILE).csv(
-        path, mode="overwrite"
-    )
+    path, titled = join_path(folder, name), rows.toDF(*[_TITLES.get(column, column) for column in rows.columns])
+    titled.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_EXTRACT_FILE).csv(path, mode="overwrite")
     reader = rows.sparkSession.read.options(**DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
     return reader.schema(rows.schema).csv(path)
+
+
+def _read_values(spark: SparkSession, path: str, header: str, types: list[str], quarantine: str | None) -> DataFrame:
+    values = {f"value_{i}": typed_value(F.col("fields")[i], kind) for i, kind in enumerate(types)}
+    is_header = F.col("line") == header
+    # A record keeps only its values, and any other line its text as well.
+    parsed = (
+        read_lines(spark, path)
+        .withColumn("fields", line_fields(len(types)))
+        .withColumns({**values, "line": F.when(F.isnull("fields") | is_header, F.col("line"))})
+    )
+    lines, loose = materialize_counted(parsed.drop("fields"), ~is_header)
+    check_header(lines, path, header)
+
+    records, malformed = lines.where(F.isnull("line")).select(*values), empty_table(spark, _MALFORMED)
+    if loose:
+        mended = materialize(_mend(lines.where(~is_header), len(types)))
+        records = records.union(mended.where(F.isnotnull("fields")).select(*values.values()))
+        malformed = mended.where(F.isnull("fields")).drop("fields")
+        if example := malformed.first():
+            problem = f"{example.file} has lines without {len(types)} well-quoted fields, like {example.line[:200]!r}"
+            if not quarantine:
+                raise MalformedCsvError(problem)
+            logger.warning("%s; see %s", problem, quarantine)
+    if quarantine:
+        malformed.write.parquet(quarantine, "overwrite")
+    return records
+
+
+def _mend(loose: DataFrame, count: int) -> DataFrame:
+    """Turn lines into the ``fields`` of records where possible. What is left keeps its ``line``."""
+    quoted = '"[^"]*(?:""[^"]*)*"'
+    strict, lenient = (re.compile(",".join([f"({quoted}|{bare})"] * count)) for bare in ('[^",\n]*', '(?!")[^,]*'))
+    schema = pa.schema({"file": pa.string(), "line": pa.string(), "fields": pa.list_(pa.string())})
+
+    def outcome(row: dict, record: re.Match | None) -> dict:
+        if not record:
+            return {"file": row["file"], "line": row["line"]}
+        return {"fields": [field[1:-1].replace('""', '"') if field[:1] == '"' else field for field in record.groups()]}
+
+    def one_by_one(rows: list[dict]) -> list[dict]:
+        return [outcome(row, lenient.fullmatch(row["line"])) for row in rows if row["line"]]
+
+    def follows(row: dict, before: dict) -> bool:
+        is_next = row["number"] == before["number"] + 1 or row["block"] > before["block"]
+        return is_next and row["file"] == before["file"]
+
+    def mend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The lines since one that left a quote open.
+        held = []
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if held and not (follows(row, held[-1]) and len(held) < MOST_LINES_PER_RECORD):
+                    done += one_by_one(held)
+                    held = []
+                if row["line"].count('"') % 2:
+                    record = strict.fullmatch("".join(part["line"] + part["ending"] for part in held) + row["line"])
+                    done += [outcome(row, record)] if record else one_by_one(held)
+                    held = [] if record else [row]
+                elif held:
+                    held.append(row)
+                else:
+                    done += one_by_one([row])
+            yield pa.RecordBatch.from_pylist(done, schema)
+        yield pa.RecordBatch.from_pylist(one_by_one(held), schema)
+
+    order = ["file", "block", "number"]
+    in_order = loose.select(*order, "line", "ending").repartition("file").sortWithinPartitions(*order)
+    return in_order.mapInArrow(mend, f"{_MALFORMED}, fields array<string>")
+
+
+def _narrowest_type(text: Column) -> Column:
+    """Aggregate: the first type that all values of a column fit."""
+    values = F.greatest(F.count(text), F.lit(1))
+    fits = [F.when(F.count(typed_value(text, kind)) == values, kind) for kind in VALUE_TYPES]
+    return F.coalesce(*fits, F.lit("string"))

@@ -7,18 +7,25 @@ from billweave.sources.paths import exists, join_path
 from billweave.sources.schemas import FEEDS
 from billweave.sources.tables import read_table, table_path
 
+# Where in an output folder the lines of CSV feeds go that are no records.
+MALFORMED_FOLDER = "malformed_lines"
+
 
 def has_feed(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds the raw feed."""
     return exists(spark, table_path(data_dir, name)) or exists(spark, _csv_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw feed from ``<name>.parquet`` or, where there is none, from ``<name>.csv``."""
+def read_feed(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """A raw feed from ``<name>.parquet`` or, where there is none, from ``<name>.csv``.
+
+    Malformed CSV lines go to ``<out_dir>/malformed_lines/<name>``; without ``out_dir`` they fail the read.
+    """
     if exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     if exists(spark, _csv_path(data_dir, name)):
-        return read_feed_csv(spark, _csv_path(data_dir, name), FEEDS[name])
+        quarantine = out_dir and join_path(out_dir, MALFORMED_FOLDER, name)
+        return read_feed_csv(spark, _csv_path(data_dir, name), FEEDS[name], quarantine)
     raise FileNotFoundError(f"This needs the raw feed, but {data_dir} holds neither {name}.parquet nor {name}.csv")
 
 

@@ -19,7 +19,8 @@ class ExpenseTotals(UpsertJob):
 
     What each file contributed is remembered. When a newer version arrives, even an unusable one,
     the clients it concerns are totalled again from the files that still count. Nothing is ever
-    subtracted, so a huge amount that is taken back leaves no rounding error behind.
+    subtracted, so a huge amount that is taken back leaves no rounding error behind. Every so often
+    the contributions are written anew in one piece, without those of replaced files.
     """
 
     VERSIONS = Table(
@@ -54,22 +55,20 @@ class ExpenseTotals(UpsertJob):
         )
         files = batch.join(newer.select("version.file_id"), "file_id", "left_semi")
         lines = materialize(records.feed_records(files, EXPENSES, required=["customer_name", "expense_date"]))
-        stored = commit.write_all(
+        added = materialize(_contributions(records.usable(lines)), self.spark)
+        commit.write_all(
             {
                 self.VERSIONS.name: self.log.upsert(commit, self.VERSIONS, newer.drop("replaced")),
-                self.CONTRIBUTIONS.name: _contributions(records.usable(lines)),
                 self.QUARANTINED_LINES.name: records.quarantined_lines(lines),
                 self.SKIPPED_FILES.name: records.skipped_files(batch),
             }
         )
-        totals = _changed_totals(
-            earlier=self.log.read(self.CONTRIBUTIONS),
-            added=stored[self.CONTRIBUTIONS.name],
-            withdrawn_files=newer.select("replaced.file_id"),
-            remaining_files=held.join(newer, "file_name", "left_anti").select("version.file_id"),
-        )
+        earlier = self.log.last_version(self.CONTRIBUTIONS.name, self.CONTRIBUTIONS.schema) or added.limit(0)
+        remaining_files = held.join(newer, "file_name", "left_anti").select("version.file_id")
+        self.log.extend(commit, self.CONTRIBUTIONS.name, earlier.join(remaining_files, "file_id", "left_semi"), added)
+        totals = _changed_totals(earlier, added, newer.select("replaced.file_id"), remaining_files)
         commit.write(self.TOTALS.name, self.log.upsert(commit, self.TOTALS, totals))
-        discard(newer, lines)
+        discard(newer, lines, added)
 
 
 def _contributions(expenses: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 
 from billweave.batch import run_batch
 from billweave.cli import find_jobs, main
-from tests.support import assert_rows
+from billweave.plans import graph_analysis, graph_loads
+from tests.support import Stopped, assert_rows, stop_before_publishing
 
 FEED_LINES = {
     "projects": [
@@ -91,20 +91,40 @@ def test_a_run_writes_every_output_and_a_second_run_the_same(spark, input_dir, t
         "invoices": {"customer_name": "South", "invoice_number": 3, "amount": "TBD", "invoice_date": "2024-03-05"},
     }
     extract = spark.read.csv(str(out_dir / "extracts/hours_per_project_per_employee_no_location"), header=True)
-    assert extract.columns == ["project_name", "customer_name", "employee_name", "hours"]
+    assert extract.columns == ["Project_Name", "Customer_Name", "Employee_Name", "Hours"]
     assert extract.count() == 4
 
 
+def test_the_run_merges_analyses_rebuilds_and_the_wipe_work_on_one_graph(spark, input_dir, tmp_path):
+    feeds, out_dir = str(input_dir), str(tmp_path / "out")
+
+    def assert_hours_on_the_roof(hours):
+        summary = graph_analysis.graph_customer_summary(spark, out_dir).select("customer_name", "project_hours")
+        assert_rows(summary, [("North", hours), ("South", hours), ("West", 0.0)])
+
+    run_batch(spark, feeds, out_dir)
+    assert_hours_on_the_roof(32.0)
+    graph_loads.graph_merge_time_entries(spark, feeds, out_dir)
+    with stop_before_publishing(), pytest.raises(Stopped):
+        graph_loads.graph_rebuild(spark, feeds, out_dir)
+    assert_hours_on_the_roof(64.0)
+    graph_loads.graph_rebuild(spark, feeds, out_dir)
+    graph_loads.graph_append_projects(spark, feeds, out_dir)
+    assert_hours_on_the_roof(32.0)
+    assert graph_loads.graph_wipe(spark, feeds, out_dir).isEmpty()
+    assert graph_analysis.graph_customer_summary(spark, out_dir).isEmpty()
+
+
 @pytest.mark.parametrize("file_name", ["missing.csv", "projects.csv"])
 def test_a_missing_feed_or_wrong_header_stops_the_run_early(spark, input_dir, tmp_path, file_name):
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises((AnalysisException, ValueError)):
         run_batch(spark, str(input_dir), str(tmp_path / "out"), {"invoices": file_name})
     assert not any((tmp_path / "out" / name).exists() for name in ("extracts", "answers", "graph"))
 
 
 def test_batch_command_takes_other_file_names_and_reports_the_answers(spark, input_dir, tmp_path, capsys):
     (input_dir / "Billing - May.csv").write_text(f"{FEED_LINES['invoices'][0]}\nSouth,1,$77,2024-05-05\n")
-    main(["batch", str(input_dir), str(tmp_path / "out"), "--file", "invoices=Billing - May.csv", "--no-multiline"])
+    main(["batch", str(input_dir), str(tmp_path / "out"), "--file", "invoices=Billing - May.csv"])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|South|77.0|\n" in shown
     assert "|South|77.0|2.0|38.5|\n" in shown

@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 
 from billweave.cleaning.feeds import Missing, clean, clean_csv
+from billweave.functions.csv_text import typed_value
 from billweave.functions.numbers import parse_amount
 from billweave.plans import cleaning
 from billweave.session import session_settings
-from billweave.sources.csv_files import read_feed_csv, write_extract
-from billweave.sources.schemas import EXPENSES
+from billweave.sources.csv_files import MalformedCsvError, read_feed_csv, write_extract
+from billweave.sources.schemas import EXPENSES, INVOICES
 from tests.awkward import BOM, NAMES
 from tests.support import INF, NAN, assert_rows, frame, write_inputs
 
@@ -91,19 +92,52 @@ def test_feeds_are_accepted_as_csv(spark, tmp_path, job, file_name, lines, expec
     assert_rows(job(spark, str(tmp_path), str(tmp_path / "out")), expected)
 
 
-def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
+def test_a_large_csv_file_is_split_among_tasks_despite_odd_quotes_and_line_breaks(spark, tmp_path):
     path = tmp_path / "expenses.csv"
-    path.write_text(EXPENSES.header + "\n" + '"A, Inc.",$1,2020-01-30\n' * 2000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+    lines = '"A, Inc.",$1,2020-01-30\n5" Pipe Co,$1,2020-01-30\n"Three\n\n""lines""",$1,2020-01-30\n'
+    path.write_text(EXPENSES.header + "\n" + lines * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
         expenses = read_feed_csv(spark, str(path), EXPENSES)
-        assert expenses.rdd.getNumPartitions() > 1
-        assert expenses.count() == 2000
+    assert len(expenses.inputFiles()) > 10
+    names = ["A, Inc.", '5" Pipe Co', 'Three\n\n"lines"']
+    assert_rows(expenses.groupBy("customer_name").count(), [(name, 1000) for name in names])
+
+
+# Deliberately broken lines, made up for the tests: a stray quote, a surplus field and a missing one.
+BAD_LINES = ['"Acme,1,$5,2024-01-01', "A,1,$1,200.50,2024-01-01", "A,1,$5"]
+
+
+def test_a_bad_line_costs_only_itself_and_is_quarantined_or_fails_the_job(spark, tmp_path):
+    good = [f"Client,{number},$5,2024-01-01" for number in range(1000)]
+    (tmp_path / "invoices.csv").write_text("\n".join([INVOICES.header, *good[:10], *BAD_LINES, "", *good[10:]]))
+    assert cleaning.clean_invoices(spark, str(tmp_path), str(tmp_path / "out")).count() == 1000
+    assert_rows(spark.read.parquet(str(tmp_path / "out/malformed_lines/invoices")).select("line"), zip(BAD_LINES))
+    with pytest.raises(MalformedCsvError, match="invoices.csv"):
+        clean_csv(spark, str(tmp_path), "invoices.csv")
+
+
+def test_salvaging_judges_each_line_by_its_own_text(spark, tmp_path):
+    bad = [*BAD_LINES, *BAD_LINES, '5" Pipe Co,2,$5,', ""]
+    good = ['"A, Inc.",1,"$1,200.50",2024-01-01'] * 2 + ["B,,TBD,", '"B",,TBD,', INVOICES.header]
+    (tmp_path / "May.csv").write_text("\r\n".join([INVOICES.header, *bad, *good]))
+    found = cleaning.salvage_invoice_csv(spark, str(tmp_path), str(tmp_path), "May.csv")
+    kept = [("A, Inc.", 1, 1200.5, date(2024, 1, 1))]
+    kept += [(name, None, None, None) for name in ("B", "B", "Customer_Name")]
+    assert_rows(found, [("clean", *row, None) for row in kept] + [("quarantined", *[None] * 4, line) for line in bad])
+    assert_rows(spark.read.parquet(str(tmp_path / "unsalvaged_lines")), zip(bad))
+    assert read_feed_csv(spark, str(tmp_path / "salvaged_invoices"), INVOICES).count() == 4
+
+
+def test_only_plainly_written_numbers_are_doubles(spark):
+    cases = [("2d", None), ("0x1p3", None), ("1f", None), ("-1.5e1", -15.0), (" 2 ", 2.0), ("Infinity", INF)]
+    texts = frame(spark, "text string", [case[:1] for case in cases])
+    assert_rows(texts.select("text", typed_value(texts.text, "double")), cases)
 
 
 @pytest.mark.parametrize("header", ["Amount,Customer_Name,Date", "Customer_Name,Amount, Date", "Customer_Name,Amount"])
 def test_a_wrong_header_fails_the_job(spark, tmp_path, header):
     (tmp_path / "expenses.csv").write_text(f"{header}\nA,$1,2020-01-30\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
+    with pytest.raises(ValueError, match="header"):
         cleaning.clean_expenses(spark, str(tmp_path))
 
 
@@ -151,4 +185,4 @@ def test_an_extract_is_overwritten_and_has_a_header_even_when_empty(spark, small
     cleaning.task_management_extract(spark, small_dir, str(out_dir))
     cleaning.task_management_extract(spark, write_inputs(tmp_path / "empty"), str(out_dir))
     texts = [part.read_text() for part in (out_dir / "task_management").glob("*.csv")]
-    assert texts == ["project_name,customer_name,lat,lon\n"]
+    assert texts == ["Project_Name,Customer_Name,lat,lon\n"]

@@ -137,3 +137,13 @@ def test_time_files_add_their_hours_once_across_stops_and_reruns(spark, tmp_path
     outcomes = [(1, "wrong_header"), (2, "applied"), (3, "sent_again"), (4, "applied")]
     assert_rows(loader.log.read(time_batches.FILES).select("file_id", "outcome"), outcomes)
     assert_rows(loader.log.read(time_batches.QUARANTINED_LINES), [(2, 5, "no_employee_name", ",ROOF,A,1")])
+
+
+def test_an_invoice_merge_writes_only_the_rows_that_change(spark, tmp_path):
+    table = InvoiceTable(spark, str(tmp_path))
+    table.create_if_missing(clean(frame(spark, "invoices", [("A", n, "$1", date(2025, 1, 5)) for n in range(100)])))
+    for _ in range(2):
+        table.merge(frame(spark, "export_files", [delivery(1, "invoices", "a", 1, "A,7,$10,2025-01-05")]))
+    assert_rows(spark.read.parquet(f"{tmp_path}/data/*/invoices_changed").select("invoice_number"), [(7,)])
+    assert len(list(tmp_path.glob("data/*/invoices"))) == 1
+    assert table.rows().groupBy().sum("amount").first()[0] == 109

@@ -9,7 +9,7 @@ from billweave.graph.staffing import broker_scores
 from billweave.plans import graph_analysis
 from billweave.sources.feeds import read_feed
 from tests import brute_force
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, frame, sql_rows, write_inputs
 
 WEIGHTED_STAFFING = """
     SELECT customer_name, employee_name, count(*) FROM (SELECT DISTINCT * FROM time_entries)
@@ -50,16 +50,33 @@ def exact_broker_scores(data_dir) -> list[tuple]:
 
 def test_the_only_bridge_between_two_clients_lies_on_every_path(spark):
     entries = frame(spark, "time_entries", [("Ann", None, "A"), ("Ann", None, "B")])
-    assert_rows(broker_scores(entries), [("Ann", 2, 1.0)])
+    assert_rows(broker_scores(entries), [("Ann", 2, 1.0, 0.0)])
 
 
 def test_broker_scores_are_exact_when_every_node_is_sampled(spark, awkward_dir):
-    scores = broker_scores(read_feed(spark, awkward_dir, "time_entries"), sample_size=1000)
-    assert_rows(scores, exact_broker_scores(awkward_dir))
+    scores = broker_scores(read_feed(spark, awkward_dir, "time_entries"), relative_error=0)
+    assert_rows(scores, [(*row, 0.0) for row in exact_broker_scores(awkward_dir)])
 
 
-def test_sampled_broker_scores_track_the_exact_ones(spark, medium_dir):
-    estimates = {row[0]: row[2] for row in graph_analysis.approx_broker_scores(spark, medium_dir).collect()}
-    exact, estimated = np.array([(score, estimates[name]) for name, _, score in exact_broker_scores(medium_dir)]).T
+@pytest.mark.parametrize("seed", [1, 2])
+def test_sampled_broker_scores_meet_their_error_target_and_name_the_leaders(spark, medium_dir, seed):
+    found = {row[0]: row[2:] for row in graph_analysis.approx_broker_scores(spark, medium_dir, seed=seed).collect()}
+    exact, estimated, errors = np.array([(score, *found[name]) for name, _, score in exact_broker_scores(medium_dir)]).T
     assert np.corrcoef(exact, estimated)[0, 1] > 0.9
     assert estimated.sum() == pytest.approx(exact.sum(), rel=0.25)
+    leaders = np.argsort(-estimated)[:20]
+    assert len(set(leaders) & set(np.argsort(-exact)[:20])) >= 17
+    assert (errors[leaders] < 0.1 * estimated[leaders]).all()
+    assert (np.abs(estimated - exact)[leaders] <= 4 * errors[leaders] + 1e-12).all()
+
+
+def test_a_neighbourhood_holds_the_edges_among_a_customers_neighbours(spark, tmp_path):
+    nodes = [(1, "Customer", "A"), (2, "Customer", "A"), (3, "Project", "ROOF"), (4, "Employee", "Ann"), (5, "Project")]
+    edges = [(1, 1, 3, "OWNS"), (2, 4, 1, "WORKED_FOR"), (3, 4, 3, "WORKED_ON", 2.5), (4, 4, 5, "WORKED_ON")]
+    edges += [(5, 3, 3, "OWNS"), (6, 2, 99, "OWNS")]
+    data_dir = write_inputs(tmp_path, stored_nodes=nodes, stored_edges=edges)
+    found = graph_analysis.graph_client_neighbourhoods(spark, data_dir, data_dir)
+    expected = [(1, 3, 1, None), (1, 3, 2, None), (1, 3, 3, 2.5), (1, 3, 5, None), (2, 1, None, None)]
+    assert_rows(found.select("customer_id", "node_count", "edge_id", "hours"), expected)
+    stored = spark.read.parquet(f"{data_dir}/neighbourhood_nodes").select("customer_id", "node_name")
+    assert_rows(stored, [(1, "A"), (1, "ROOF"), (1, "Ann"), (2, "A")])

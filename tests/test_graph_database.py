@@ -7,6 +7,7 @@ import time
 from collections import defaultdict
 from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -17,7 +18,7 @@ from billweave.cli import PASSWORD_VARIABLE, main
 from billweave.graph import build, cypher, database
 from billweave.graph.model import OWN_EDGE_TYPES, OWN_LABELS
 from billweave.plans.graph_loads import graph_bulk_export, graph_database_load, graph_rebuild
-from tests.support import assert_rows
+from tests.support import Stopped, assert_rows, write_inputs
 
 STEP_OF = {statement: step for step, statement in cypher.LOAD.items()}
 
@@ -60,18 +61,41 @@ def test_the_outbox_holds_exactly_the_graph_in_small_transactions(spark, awkward
 
 
 def test_a_load_sends_everything_with_nodes_before_edges(spark, small_dir, tmp_path):
-    summary = graph_database_load(spark, small_dir, connect=recorder(tmp_path / "sent"), load_id="monday").collect()
+    summary = graph_database_load(spark, small_dir, str(tmp_path), recorder(tmp_path / "sent")).collect()
     sent = recorded(tmp_path / "sent")
     indexes, merges = sent[: len(cypher.CREATE_INDEXES)], sent[len(cypher.CREATE_INDEXES) :]
     assert [statement for statement, _ in indexes] == cypher.CREATE_INDEXES
     steps = [STEP_OF[statement] for statement, _ in merges]
     assert steps == sorted(steps, key=list(cypher.LOAD).index)
-    assert {parameters["load_id"] for _, parameters in merges} == {"monday"}
+    assert len({parameters["load_id"] for _, parameters in merges}) == 1
     for step, transaction_count, row_count, was_sent in summary:
         sizes = [len(parameters["rows"]) for statement, parameters in merges if STEP_OF[statement] == step]
         assert (len(sizes), sum(sizes), True) == (transaction_count, row_count, was_sent)
 
 
+def hours_in_the_database(folder: Path) -> float:
+    """What the recorded transactions would leave on one WORKED_ON edge, if their statement guards it as it should."""
+    hours, loads = 0.0, []
+    for statement, parameters in recorded(folder):
+        if STEP_OF.get(statement) == "WORKED_ON":
+            if "WHERE NOT $load_id IN edge.loads" not in statement or parameters["load_id"] not in loads:
+                hours += parameters["rows"][0]["hours"]
+            if "edge.loads = (edge.loads + $load_id)" in statement:
+                loads.append(parameters["load_id"])
+    return hours
+
+
+def test_a_stopped_load_is_resumed_without_adding_hours_twice(spark, tmp_path):
+    folder = write_inputs(tmp_path, projects=[("ROOF", "A")], time_entries=[("Ann", "ROOF", "A", 8.0)])
+    connect = recorder(tmp_path / "sent")
+    with patch.object(database, "create_marker", side_effect=Stopped), pytest.raises(Stopped):
+        graph_database_load(spark, folder, folder, connect)
+    # The first rerun finishes that load; only the second is a new one.
+    for hours in (8.0, 16.0):
+        graph_database_load(spark, folder, folder, connect)
+        assert hours_in_the_database(tmp_path / "sent") == hours
+
+
 def test_a_dry_run_says_that_nothing_was_sent(spark, small_dir):
     assert_rows(graph_database_load(spark, small_dir).select("step", "sent"), [(s, False) for s in cypher.LOAD])
 
@@ -112,7 +136,7 @@ def test_the_load_command_wipes_and_then_sends_a_rebuilt_graph(spark, small_dir,
     # Address and login are made up for the test; nothing connects to them.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     monkeypatch.setattr(database, "bolt", lambda *_: recorder(tmp_path / "sent"))
-    main(["load-database", str(tmp_path / "graph"), "bolt://graph.invalid", "loader", "--wipe", "--connections", "2"])
+    main(["load-database", str(tmp_path), "bolt://graph.invalid", "loader", "--wipe", "--connections", "2"])
 
     sent = recorded(tmp_path / "sent")
     opening = [cypher.FIND_BLOCKING_EDGE, *cypher.WIPE, *cypher.CREATE_INDEXES]

@@ -116,6 +116,23 @@ def test_a_later_merge_writes_only_what_it_adds(spark, tmp_path):
     assert_rows(store.current().links("OWNS").select("customer_name", "project_name"), [("A", "ROOF"), ("A", "WALL")])
 
 
+def test_a_later_batch_of_hours_writes_only_the_edges_that_it_changes(spark, tmp_path):
+    store = store_of(spark, tmp_path, [(1, "Project", "ROOF")], [])
+    for batch in [[("Ann", 1.0), ("Bo", 2.0)], [("Ann", 4.0)], [("Ann", 8.0)]]:
+        entries = frame(spark, "time_entries", [(name, "ROOF", "A", hours) for name, hours in batch])
+        merge.merge_time_entries(store, entries)
+    assert written(spark, tmp_path, "edges").count() == 4
+    assert_rows(spark.read.parquet(f"{tmp_path}/data/*/edges_changed").select("hours"), [(5.0,), (13.0,)])
+    assert_rows(store.current().links("WORKED_ON").select("employee_name", "hours"), [("Ann", 13.0), ("Bo", 2.0)])
+
+
+@pytest.mark.parametrize("job", [graph_loads.graph_append_projects, graph_loads.graph_link_companies])
+def test_a_first_change_to_only_nodes_or_only_edges_leaves_a_whole_graph(spark, small_dir, tmp_path, job):
+    job(spark, small_dir, str(tmp_path))
+    summaries = [graph_analysis.graph_customer_summary(spark, folder) for folder in (str(tmp_path), small_dir)]
+    assert_rows(*summaries)
+
+
 def test_jobs_share_an_output_folder_and_analyses_read_the_graph_in_it(spark, tiny_dir, tmp_path):
     out_dir = str(tmp_path / "out")
     graph_loads.graph_merge_projects(spark, tiny_dir, out_dir)

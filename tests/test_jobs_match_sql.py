@@ -13,6 +13,7 @@ from tests.support import assert_rows, executed_plan, run_sql
 
 JOBS = find_jobs()
 STATEMENTS = sql_statements()
+NOT_EMPTY_OR_NOT_ON_TABLES = {"approx_client_distinct_counts", "salvage_invoice_csv"}
 
 
 @pytest.fixture(scope="module")
@@ -20,13 +21,14 @@ def runs(spark, request) -> dict[tuple[str, str], Future]:
     """The selected tests' jobs, run a few at a time, since on small tables one leaves most cores idle."""
 
     def run(name: str, data_dir: str) -> tuple[DataFrame, list[Row]]:
-        result = JOBS[name](spark, data_dir)
-        return result, result.collect()
+        with scratch_scope():
+            result = JOBS[name](spark, data_dir)
+            return result, result.collect()
 
     selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
     folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
     cases = [(case["name"], case["tables"]) for case in selected]
-    with scratch_scope(), ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(5) as pool:
         return {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
 
 
@@ -46,7 +48,7 @@ def test_awkward_tables_give_every_statement_something_to_return(awkward_dir, na
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"approx_client_distinct_counts"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - NOT_EMPTY_OR_NOT_ON_TABLES))
 def test_other_jobs_return_nothing_for_empty_tables(runs, name, tables):
     _, rows = runs[name, tables].result()
     assert rows == []

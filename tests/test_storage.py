@@ -1,5 +1,6 @@
 """Scratch tables and commits."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from billweave.functions.numbers import strict_sum
+from billweave.plans.quality import invoice_amount_outliers
 from billweave.sources import commits
 from billweave.sources.commits import CommitLog, Table
 from billweave.sources.scratch import discard, materialize, scratch_scope, shared_folder
@@ -28,6 +30,21 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_scope_leaves_the_tables_of_other_threads_alone(spark):
+    with scratch_scope(), ThreadPoolExecutor() as pool:
+        theirs = pool.submit(materialize, spark.range(3)).result()
+    assert theirs.count() == 3
+    discard(theirs)
+
+
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark, small_dir):
+    folder = first_file(materialize(spark.range(1))).parents[1]
+    before = set(folder.iterdir())
+    result = invoice_amount_outliers(spark, small_dir)
+    assert set(folder.iterdir()) - before <= {Path(urlparse(file).path).parent for file in result.inputFiles()}
+    assert result.count()
+
+
 def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
     table = write_table(spark.range(3), str(tmp_path), "table")
     discard(table)
