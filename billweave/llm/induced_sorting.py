@@ -4,7 +4,7 @@ After Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external
 A suffix *rises* if it is smaller than the next one, and *falls* otherwise; a *valley* is a rising
 suffix after a falling one. Given the valleys in order, one sweep upwards through a priority queue
 puts all falling suffixes in order, and one sweep downwards all rising ones. The valleys themselves
-are ordered by recursion, on the names of the stretches between them.
+are ordered by recursion, on the names of the stretches between them, until those fit in memory.
 
 Suffixes travel in blocks of (positions, common), where ``common`` is the length of the prefix that
 a suffix shares with the one before it. Everything as long as the text is spooled to disk, so the
@@ -23,7 +23,7 @@ _LARGEST = np.iinfo(np.int64).max
 
 
 def sorted_suffixes(text: np.ndarray, alphabet: int, memory_bytes: int) -> Suffixes:
-    """All suffixes of a text of symbols below ``alphabet``, in ascending order."""
+    """All suffixes of a text of symbols below ``alphabet``, in descending order."""
     if not len(text):
         return iter(())
     level = _Level(text, alphabet, memory_bytes)
@@ -57,7 +57,7 @@ class _Level:
         self.text, self.alphabet, self.memory = text, alphabet, memory_bytes
         self.block = block_rows(memory_bytes)
         self.rank_bits, self.bucket_bits = len(text).bit_length(), (2 * alphabet - 1).bit_length()
-        if self.rank_bits + self.bucket_bits > 63:
+        if self.rank_bits > 32:
             raise ValueError("A shard must be smaller than 4 GiB")
         self.buckets, self.repeats = self._classify()
         valleys = Spool(memory_bytes)
@@ -68,9 +68,9 @@ class _Level:
         self.valleys = valleys.finish()
 
     def induce_all(self, valleys: Suffixes) -> Suffixes:
-        """All suffixes in ascending order, induced from the valleys in ascending order."""
+        """All suffixes in descending order, induced from the valleys in ascending order."""
         falling = only(self._sweep(valleys, downwards=False), lambda positions: self.buckets[positions] & 1 == 0)
-        return self._reversed(self._sweep(self._reversed(falling), downwards=True))
+        return self._sweep(self._reversed(falling), downwards=True)
 
     def sorted_valleys(self) -> Suffixes:
         """The valleys in ascending order. Prefixes shared in whole stretches are measured on in symbols."""
@@ -84,19 +84,17 @@ class _Level:
     def _sorted_stretch_suffixes(self) -> Suffixes:
         """Name each stretch by its rank, and sort the suffixes of the text of names."""
         names = spooled_zeros(len(self.valleys) - 1, np.int64, self.memory)
-        order = Spool(self.memory)
         count = previous_length = 0
-        for positions, common in only(self.induce_all(self._valleys_by_symbol()), self._is_valley):
+        for positions, common in self._reversed(only(self.induce_all(self._valleys_by_symbol()), self._is_valley)):
             numbers = self.valleys.searchsorted(positions)
             lengths = self.valleys[numbers + 1] - positions + 1
             ranks = count + np.cumsum((common < lengths) | (lengths != shifted(lengths, previous_length)))
             names[numbers] = ranks - 1
-            order.append(numbers)
             count, previous_length = int(ranks[-1]), lengths[-1]
-        numbers = order.finish()
-        if count < len(names):
-            return sorted_suffixes(names, count, self.memory)
-        return ((numbers[ranks], np.zeros_like(ranks)) for ranks in self._ranges(count))
+        if names.nbytes > self.memory:
+            return self._reversed(sorted_suffixes(names, count, self.memory))
+        numbers, common = _sorted_in_memory(names)
+        return ((numbers[ranks], common[ranks]) for ranks in self._ranges(len(names)))
 
     def _valleys_by_symbol(self) -> Suffixes:
         queue = DiskQueue(self.memory)
@@ -166,11 +164,11 @@ class _Level:
         return tuples
 
     def _reversed(self, suffixes: Suffixes) -> Suffixes:
-        backwards = spooled(map(np.column_stack, suffixes), self.memory)[::-1]
+        backwards = spooled((np.column_stack(block).astype(np.uint32) for block in suffixes), self.memory)[::-1]
         carried = 0
         for start in range(0, len(backwards), self.block):
-            positions, common = backwards[start : start + self.block].T
-            yield positions.copy(), shifted(common, carried)
+            positions, common = backwards[start : start + self.block].T.astype(np.int64, order="C")
+            yield positions, shifted(common, carried)
             carried = common[-1]
 
     def _extended(self, common: np.ndarray, positions: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -209,6 +207,18 @@ class _Level:
         return (np.arange(start, min(start + self.block, count)) for start in range(0, count, self.block))
 
 
+def _sorted_in_memory(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The end of the recursion: rank prefixes of 1, 2, 4, ... names, then measure common prefixes by those ranks."""
+    size, ranks = len(names), [np.append(names + 1, 0)]
+    while ranks[-1].max() < size:
+        following = ranks[-1].take(np.arange(size + 1) + (1 << (len(ranks) - 1)), mode="clip")
+        ranks.append(np.unique(ranks[-1].astype(np.int64) << 32 | following, return_inverse=True)[1].astype(np.int32))
+    order, common = ranks.pop().argsort(), np.zeros(size, np.int64)
+    for level in reversed(range(len(ranks))):
+        common += (ranks[level][order[1:] + common] == ranks[level][order[:-1] + common]) << level
+    return order[1:], common
+
+
 class _History:
     """The prefix that a suffix of a sweep's latest block shares with any earlier one: a range minimum.
 

@@ -58,8 +58,8 @@ def spooled_zeros(length: int, dtype: type, memory_bytes: int) -> np.ndarray:
 
 
 def block_rows(memory_bytes: int) -> int:
-    """How many rows to work on at a time, leaving room for some temporary arrays of that length."""
-    return max(memory_bytes // 128, 2)
+    """How many rows to work on at a time: what the allowance holds, but no more than a processor's cache does."""
+    return min(max(memory_bytes // 32, 2), 8192)
 
 
 class DiskQueue:

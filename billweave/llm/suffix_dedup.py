@@ -57,9 +57,9 @@ class Sharding:
     """
 
     reach: int = 128
-    shard_bytes: int = 32 << 20
+    shard_bytes: int = 2 << 20
     max_variants: int = 4096
-    memory_bytes: int = 1 << 20
+    memory_bytes: int = 4 << 20
 
 
 @frees_scratch

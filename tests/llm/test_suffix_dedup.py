@@ -29,7 +29,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
             if windows[text[at : at + length]] > 1:
                 covered[at : at + length] = True
         kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
-        results.append((doc_id, len(text), len(text) - len(kept), sum(gone for gone, _ in groupby(covered.tolist())), kept))
+        spans = sum(gone for gone, _ in groupby(covered.tolist()))
+        results.append((doc_id, len(text), len(text) - len(kept), spans, kept))
     return results
 
 
@@ -39,7 +40,7 @@ def removed(spark, rows: list[tuple], *options):
 
 
 def test_the_queue_acts_like_a_heap_while_it_spills():
-    draw, queue, heap = random.Random(0), DiskQueue(memory_bytes=1024), []
+    draw, queue, heap = random.Random(0), DiskQueue(memory_bytes=256), []
     for keys in np.random.default_rng(0).permutation(6000).reshape(-1, 20):
         queue.push(np.column_stack([keys, -keys]))
         heap = list(heapq.merge(heap, sorted(keys.tolist())))
@@ -51,10 +52,10 @@ def test_the_queue_acts_like_a_heap_while_it_spills():
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"aaaa", b"abaab", b"banana"]), max_size=40), st.integers(8, 13))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.integers(3, 11))
 def test_suffixes_and_common_prefixes_match_plain_sorting(parts, memory_bits):
     text = b"".join(parts)
-    order = sorted(range(len(text)), key=lambda at: text[at:])
+    order = sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
     shared = [len(commonprefix([text[before:], text[at:]])) for before, at in zip([len(text), *order], order)]
     blocks = sorted_suffixes(np.frombuffer(text, np.uint8), 256, 1 << memory_bits)
     assert [pair for block in blocks for pair in zip(*block)] == list(zip(order, shared))
@@ -63,7 +64,7 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(parts, memory_bits):
 def test_sorting_holds_far_less_than_its_result_in_memory():
     text = np.frombuffer(prose(1, 60).encode() * 700, np.uint8)
     tracemalloc.start()
-    result_bytes = sum(positions.nbytes + common.nbytes for positions, common in sorted_suffixes(text, 256, 1 << 16))
+    result_bytes = sum(positions.nbytes + common.nbytes for positions, common in sorted_suffixes(text, 256, 1 << 14))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert result_bytes == 16 * len(text) > 4 * peak
@@ -82,7 +83,7 @@ def test_crowded_cores_are_split_without_losing_a_match(spark, as_if_large):
     draw = random.Random(5)
     flanks = ["".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(300)]
     rows = [(n, flanks[n] + "a passage that is everywhere" + flanks[-n]) for n in range(150)]
-    sharding = Sharding(reach=16, shard_bytes=2000, max_variants=20, memory_bytes=4096)
+    sharding = Sharding(reach=16, shard_bytes=2000, max_variants=20, memory_bytes=1024)
     assert_rows(removed(spark, rows, 38, sharding), brute_force(rows, 38))
 
 
