@@ -18,6 +18,8 @@ from billweave.llm.suffix_dedup import Sharding, remove_repeated_strings
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 
+FRAGMENTS = [b"a", b"b", b"\0", b"\xff", b"aaaa", b"abaab", b"banana"]
+
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
