@@ -1,7 +1,5 @@
 """The staffing network: employees and the clients they book time for."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,9 +122,9 @@ def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders:
         worst = leading.agg(F.max(F.try_divide("standard_error", "broker_score"))).first()[0]
         if sampled == node_count or worst is not None and worst < relative_error:
             return scores
-        # The error falls with the root of the sample's size. A first idea of it is not trusted far.
-        growth = (worst / relative_error) ** 2 if worst and relative_error else math.inf
-        done, wanted = wanted, wanted * min(max(growth, 1.5), 4)
+        # Aim a little beyond the sample that this error calls for, but trust a first idea of it only so far.
+        variance_left = (relative_error / worst) ** 2 if worst else 0.0
+        done, wanted = wanted, wanted * min(1.25 / (wanted + (1 - wanted) * variance_left), 16)
 
 
 @frees_scratch

@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> D
     Lines are judged as in ``read_feed_csv``.
     """
     names = spark.read.options(**DIALECT).csv(path).columns
-    header = spark.read.text(path).first().value
+    header = "".join(line for (line,) in spark.read.text(path).take(1))
     texts = _read_values(spark, path, header, ["string"] * len(names), quarantine)
     types = texts.agg(*[_narrowest_type(F.col(name)) for name in texts.columns]).first()
     return texts.select(*[typed_value(F.col(name), kind) for name, kind in zip(texts.columns, types)]).toDF(*names)
@@ -58,9 +58,10 @@ def read_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> D
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, quarantine: str | None = None) -> DataFrame:
     """A raw feed from CSV with the feed's header, parsed once and now, under the column names of its table.
 
-    A field that is empty or does not fit its type is null, and blank lines are skipped. Lines with
-    broken quoting or too few or too many fields overwrite the table at ``quarantine``; without one
-    they fail the read. A quote within an unquoted field, as in ``5" Pipe Co``, is harmless.
+    A field that is empty or does not fit its type is null. Blank lines and repeats of the header are
+    skipped. Lines with broken quoting or too few or too many fields overwrite the table at
+    ``quarantine``; without one they fail the read. A quote within an unquoted field, as in
+    ``5" Pipe Co``, is harmless. A line that is a record by itself is never taken for part of another.
     """
     return _read_values(spark, path, feed.header, [field.type for field in feed.fields], quarantine).toDF(*feed.columns)
 
