@@ -102,10 +102,11 @@ def check_header(lines: DataFrame, path: str, header: str) -> None:
 def write_extract(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the CSV folder ``<folder>/<name>`` and return the rows as read back from it.
 
-    Columns of the feeds get their titles in the header. Text survives unchanged, except that empty
-    text comes back as null.
+    An extract of nothing but the feeds' columns has their titles as its header. Text survives
+    unchanged, except that empty text comes back as null.
     """
-    path, titled = join_path(folder, name), rows.toDF(*[_TITLES.get(column, column) for column in rows.columns])
+    path = join_path(folder, name)
+    titled = rows.withColumnsRenamed(_TITLES) if _TITLES.keys() >= set(rows.columns) else rows
     titled.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_EXTRACT_FILE).csv(path, mode="overwrite")
     reader = rows.sparkSession.read.options(**DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
     return reader.schema(rows.schema).csv(path)
