@@ -1,9 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -14,23 +11,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from billweave.llm.batches import Batches, decode, map_batches
+from billweave.llm.batches import Batches, map_batches
+from billweave.llm.word_cache import WordCache
 
 END_OF_DOCUMENT = 1
 
 _FOLDER_VARIABLE = "TOKENIZER_DIR"
 _LARGEST_DEFINITION_BYTES = 256 << 20
-_CACHE_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 130
-_PASSAGE_CHARACTERS = 1 << 18
 
-# Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
-_TRIAL_TEXT = "It's  12.5 km,\n\n  isn't it?\tÉté 世界\xa0a\r\nb of the  "
+# A Python worker keeps its cache from task to task.
+_word_cache = lru_cache(maxsize=1)(WordCache)
 
 
 @dataclass(frozen=True)
@@ -49,8 +40,8 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids, without added special tokens, followed by the end id."""
-        encoder, end = _encoder(self.definition.value), array("i", [self.end_id]).tobytes()
-        return [np.frombuffer(encoder.encode(decode(text)) + end, np.int32) for text in texts]
+        ids, ends = _word_cache(self.definition.value).encode(texts)
+        return np.split(np.insert(ids, ends, self.end_id), (ends + np.arange(len(ends)) + 1)[:-1])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,58 +60,6 @@ def with_checksum(rows: DataFrame) -> DataFrame:
     return map_batches(rows, _checksums, schema.toNullable().toDDL())
 
 
-class _Encoder(dict):
-    """A tokenizer that remembers the ids of words, each with the white space before it.
-
-    Looking a word up is many times faster than encoding it. It gives the same ids if the tokenizer
-    always cuts where a word ends, as byte-level and word-level ones do. One that fails a trial of
-    that is given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._bytes = 0
-        cuts_words = self._tokenizer.pre_tokenizer and len(self._tokenizer.pre_tokenizer.pre_tokenize_str("a b")) > 1
-        self._by_word = cuts_words and self._encode_words(_TRIAL_TEXT) == self._encode_whole(_TRIAL_TEXT)
-
-    def encode(self, text: str) -> bytes:
-        """A text's ids as 32-bit integers."""
-        return b"".join(map(self._encode_words, _passages(text))) if self._by_word else self._encode_whole(text)
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _CACHE_BYTES:
-            # Frequent words turn up early, so the later half is the one to forget.
-            while self._bytes > _CACHE_BYTES // 2:
-                self._bytes -= _entry_bytes(*self.popitem())
-        ids = self[word] = self._encode_whole(word)
-        self._bytes += _entry_bytes(word, ids)
-        return ids
-
-    def _encode_words(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text)))
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
-def _entry_bytes(word: str, ids: bytes) -> int:
-    return _BYTES_PER_ENTRY + len(word) + len(ids)
-
-
-def _passages(text: str) -> Iterator[str]:
-    """Cut a long text at word ends, so that its words are never all in memory."""
-    start = 0
-    while word_end := _WORD_END.search(text, start + _PASSAGE_CHARACTERS):
-        yield text[start : word_end.end()]
-        start = word_end.end()
-    yield text[start:]
-
-
 def _checksums(batches: Batches) -> Batches:
     for batch in batches:
         ids, offsets = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.tolist()

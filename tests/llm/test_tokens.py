@@ -5,23 +5,24 @@ from collections import defaultdict
 from functools import cache
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from billweave.llm import tokenizing
 from billweave.llm.jobs import EXPORT_TOKENIZER, PACKING_TOKENIZER
 from billweave.llm.packing import Packing, Piece, balance, pack_lengths, pack_sequences, sequence_pieces
 from billweave.llm.token_files import Layout, write_token_files
 from billweave.llm.tokenizing import Vocabulary, tokenizer_file, with_checksum
+from billweave.llm.word_cache import WordCache
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_rows, final_plan
 
 ROWS = [(n * 7 % 300, prose(n, n * 13 % 400)) for n in range(300)] + odd_rows()
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u180e\u200b\u0301.,!'1aSΣİé世🙂", "the", "'s", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u180e\u200b\u0301.,!'1aSΣİé×÷世🙂", "the", "'s", "<|endoftext|>", "<|"]
 
 
 @cache
@@ -39,15 +40,15 @@ def plain_checksum(ids: list[int]) -> int:
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, EXPORT_TOKENIZER])
-def test_remembering_and_forgetting_words_changes_no_id(spark, monkeypatch, name):
-    vocabulary = Vocabulary.load(spark, tokenizer_file(name))
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 5000)
+def test_remembering_and_forgetting_words_changes_no_id(name):
+    words = WordCache(tokenizer(name).to_str(), slot_bits=5)
+    assert words.by_word
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4))
     def check(texts):
-        found = vocabulary.encode([text.encode() for text in texts])
-        assert [ids.tolist() for ids in found] == [plain_ids(name, text) for text in texts]
+        ids, ends = words.encode([text.encode() for text in texts])
+        assert [[*part, 1] for part in np.split(ids, ends[:-1])] == [plain_ids(name, text) for text in texts]
 
     check()
 
@@ -58,6 +59,12 @@ def test_every_letter_is_spelled_as_the_tokenizer_would(spark, name):
     assert Vocabulary.load(spark, tokenizer_file(name)).encode([text.encode()])[0].tolist() == plain_ids(name, text)
 
 
+def test_a_tokenizer_that_cuts_elsewhere_is_given_whole_texts():
+    other = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    assert WordCache(other.to_str()).encode([b"one,\ntwo"])[0].tolist() == other.encode("one,\ntwo").ids
+
+
 @pytest.mark.parametrize(("count", "loads"), [(1, [30]), (2, [14, 16]), (3, [8, 11, 11]), (6, [4, 5, 6, 7, 8])])
 def test_differencing_pairs_opposite_imbalances(count, loads):
     assert [window.load for window in balance([Piece(n, n, 0) for n in range(4, 9)], count)] == loads
