@@ -42,7 +42,7 @@ _SMALLEST_SHARD_BYTES = 1 << 16
 _PIECES_PER_BATCH = 4096
 
 _SEGMENTS = f"{KEY_SCHEMA}, start int, windows int, anchor int, core bigint, content bigint"
-_PIECES = "core bigint, content bigint, crowded boolean, text binary"
+_PIECES = "core bigint, content bigint, recut boolean, text binary"
 _RUNS = "core bigint, content bigint, begin bigint, end bigint"
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS_SCHEMA}, kept binary"
 
@@ -51,15 +51,17 @@ _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS_SCHEMA
 class Sharding:
     """How the work is laid out. No setting changes the result.
 
-    ``reach`` is a power of two; a longer one shuffles fewer hashes and sorts more bytes. Shards hold
-    about ``shard_bytes``, and at most ``max_variants`` segments of one core. Any array or queue run
-    of a sort that is larger than ``memory_bytes`` lies on disk.
+    Reaches are powers of two; a longer one shuffles fewer hashes but leaves more bytes to sort. So
+    texts are cut with ``reach``, and what is left of them again with ``sort_reach``. Shards hold about
+    ``shard_bytes``, and at most ``max_variants`` segments of one core. Any array or queue run of a
+    sort that is larger than ``memory_bytes`` lies on disk.
     """
 
     reach: int = 128
-    shard_bytes: int = 2 << 20
+    sort_reach: int = 64
+    shard_bytes: int = 4 << 20
     max_variants: int = 4096
-    memory_bytes: int = 4 << 20
+    memory_bytes: int = 8 << 20
 
 
 @frees_scratch
@@ -95,7 +97,8 @@ def _repeated_windows(texts: DataFrame, length: int, sharding: Sharding) -> Data
     variants = store(variants.select("core", "content", "copies", "example.*"))
     copied = variants.where("copies > 1").selectExpr("core", "content", "0L AS begin", "bigint(windows) AS end")
 
-    pieces = store(_contested_pieces(texts, variants, length, reach, sharding.max_variants))
+    max_variants = sharding.max_variants if reach <= sharding.sort_reach else 0
+    pieces = store(_contested_pieces(texts, variants, length, reach, max_variants))
     runs = union_all([copied, *_compare_pieces(pieces, reach - 1 + _HASH_BYTES, replace(sharding, reach=reach))])
     placed = join_skewed(candidates, store(runs), ["core", "content"])
     return placed.selectExpr(*KEY, "start + begin AS begin", "start + end AS end")
@@ -104,19 +107,20 @@ def _repeated_windows(texts: DataFrame, length: int, sharding: Sharding) -> Data
 def _contested_pieces(texts: DataFrame, variants: DataFrame, length: int, reach: int, max_variants: int) -> DataFrame:
     """The bytes, with the core abridged, of each segment that shares its core with a different one."""
     rivals = variants.groupBy("core").count().where("count > 1")
-    contested = join_skewed(variants, rivals.select("core", (F.col("count") > max_variants).alias("crowded")), "core")
-    segment = F.struct("core", "content", "crowded", "start", "windows", "anchor")
+    contested = join_skewed(variants, rivals.select("core", (F.col("count") > max_variants).alias("recut")), "core")
+    segment = F.struct("core", "content", "recut", "start", "windows", "anchor")
     wanted = contested.groupBy(*KEY).agg(F.collect_list(segment).alias("segments"))
     return map_batches(join_skewed(texts, wanted, KEY), _abridge_segments, _PIECES, length=length, reach=reach)
 
 
 def _compare_pieces(pieces: DataFrame, length: int, sharding: Sharding) -> Iterator[DataFrame]:
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    for crowded, size in pieces.groupBy("crowded").agg(F.sum(F.length("text"))).collect():
-        own = pieces.where(F.col("crowded") == crowded).drop("crowded")
-        if crowded:
+    for recut, size in pieces.groupBy("recut").agg(F.sum(F.length("text"))).collect():
+        own = pieces.where(F.col("recut") == recut).drop("recut")
+        if recut:
             # This ends: at a reach of 1 a core is a whole window, and has no variants.
-            finer = replace(sharding, reach=max(sharding.reach // 8, 1))
+            reach = sharding.sort_reach if sharding.reach > sharding.sort_reach else max(sharding.reach // 8, 1)
+            finer = replace(sharding, reach=reach)
             yield _repeated_windows(own.toDF(*KEY, "text"), length, finer).toDF("core", "content", "begin", "end")
         else:
             count = max(math.ceil(size / sharding.shard_bytes), min(cores, math.ceil(size / _SMALLEST_SHARD_BYTES)))
@@ -171,7 +175,7 @@ def _abridge_segments(batches: Batches, length: int, reach: int) -> Batches:
             + texts[owner][start + anchor + length - reach + 1 : start + windows + length - 1]
             for owner, core, start, windows, anchor in zip(owners, *fields)
         ]
-        yield segments.select(["core", "content", "crowded"]).append_column("text", pa.array(pieces, pa.binary()))
+        yield segments.select(["core", "content", "recut"]).append_column("text", pa.array(pieces, pa.binary()))
 
 
 def _sort_shard(batches: Batches, length: int, memory_bytes: int) -> Batches:
