@@ -40,6 +40,7 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SMALLEST_SHARD_BYTES = 1 << 16
 _PIECES_PER_BATCH = 4096
+_WINDOWS_AT_ONCE = 1 << 16
 
 _SEGMENTS = f"{KEY_SCHEMA}, start int, windows int, anchor int, core bigint, content bigint"
 _PIECES = "core bigint, content bigint, recut boolean, text binary"
@@ -152,16 +153,17 @@ def _cut_segments(batches: Batches, length: int, reach: int) -> Batches:
 
 def _segment_places(text: bytes, length: int, reach: int) -> np.ndarray:
     """Three rows: each segment's first window, the window after its last, and its anchor."""
-    windows = len(text) - length + 1
-    if windows <= 0:
-        return np.empty((3, 0), np.int32)
-    lowest = np.ndarray(windows + reach - 1, "<u8", text, strides=(1,)) * _SCRAMBLE
-    lowest &= ~_LOW_HALF
-    lowest |= np.arange(len(lowest), dtype=np.uint64)
-    for doubling in range(reach.bit_length() - 1):
-        lowest = np.minimum(lowest[: -(1 << doubling)], lowest[1 << doubling :])
-    ends = np.append(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, windows)
-    return np.array([shifted(ends, 0), ends, lowest[ends - 1] & _LOW_HALF], np.int32)
+    places = [np.empty((3, 0), np.int32)]
+    for first in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
+        windows = min(len(text) - length + 1 - first, _WINDOWS_AT_ONCE)
+        lowest = np.ndarray(windows + reach - 1, "<u8", text, first, strides=(1,)) * _SCRAMBLE
+        lowest &= ~_LOW_HALF
+        lowest |= np.arange(len(lowest), dtype=np.uint64)
+        for doubling in range(reach.bit_length() - 1):
+            lowest = np.minimum(lowest[: -(1 << doubling)], lowest[1 << doubling :])
+        ends = np.append(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, windows)
+        places.append(first + np.array([shifted(ends, 0), ends, lowest[ends - 1] & _LOW_HALF], np.int32))
+    return np.concatenate(places, axis=1)
 
 
 def _abridge_segments(batches: Batches, length: int, reach: int) -> Batches:

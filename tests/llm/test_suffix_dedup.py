@@ -78,6 +78,7 @@ def test_copies_passages_and_odd_rows_match_brute_force(spark):
     rows += [(10, edited), (11, edited[:900] + "é" + edited[900:]), (12, "x" * 401), (13, "y" * 400), (14, "né" * 900)]
     # The halves of a string in neighbouring documents do not make an occurrence of it.
     rows += [(15, prose(3, 99)[:500]), (16, prose(3, 99)[:250]), (17, prose(3, 99)[250:500]), *odd_rows()]
+    rows.append((18, dict(rows)[905][65_000:66_500]))
     assert_rows(removed(spark, rows), brute_force(rows, 400))
 
 
