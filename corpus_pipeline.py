@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py CORPUS_DIR OUT_DIR``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents, with the columns that they came with.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.llm.corpus import store
@@ -14,7 +16,8 @@ from billweave.llm.packing import pack_sequences, sequence_pieces
 from billweave.llm.quality import drop_low_quality
 from billweave.llm.simhash import drop_near_duplicates
 from billweave.llm.tokenizing import Vocabulary, tokenizer_file
-from billweave.sources.scratch import discard, frees_scratch
+from billweave.session import build_session
+from billweave.sources.scratch import discard, frees_scratch, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +60,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet``. Each result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
+        previous, docs = docs, _stored_result(stage, spark, docs, sf_dir)
         discard(previous)
     return docs
+
+
+@frees_scratch
+def _stored_result(stage, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return store(stage(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus_dir", help="folder holding documents.parquet")
+    parser.add_argument("out_dir", help="new folder for the pieces of the sequences, with their token ids")
+    arguments = parser.parse_args(argv)
+    with scratch_scope():
+        run(build_session(), arguments.corpus_dir).write.parquet(arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -23,6 +23,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert max(piece.offset + piece.length for piece in pieces) <= 2048
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_the_command_takes_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).collect() == []
