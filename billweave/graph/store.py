@@ -27,6 +27,7 @@ class GraphStore:
     A change writes into a commit and then publishes it, so a stop leaves either the old graph or
     the new one. The first change to the initial graph, or to a rebuilt one, writes all its nodes and
     edges under their ids. From then on a change writes just the rows that it adds or alters.
+    Each label and edge type has files of its own, so a job reads only those that it asks for.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: StoredGraph | None = None):
@@ -51,9 +52,9 @@ class GraphStore:
     def write_out(self) -> StoredGraph:
         """Publish the current graph as it is, under its ids, so that no later reader has to give them."""
         commit, graph = self.begin(), self.current()
-        stored = commit.write_all({NODES: graph.nodes, EDGES: graph.edges})
+        nodes, edges = commit.write(NODES, graph.nodes, "node_label"), commit.write(EDGES, graph.edges, "edge_type")
         commit.publish()
-        return StoredGraph(stored[NODES], stored[EDGES])
+        return StoredGraph(nodes, edges)
 
     def last_rebuilt(self) -> PropertyGraph:
         """The graph as the last published rebuild left it, under natural keys."""
@@ -68,13 +69,13 @@ class GraphStore:
 
     def add_nodes(self, commit: Commit, current: DataFrame, added: DataFrame | None = None) -> DataFrame:
         """Give the commit the current nodes and any new ones, and return them all as stored."""
-        return self._log.extend(commit, NODES, current, added)
+        return self._log.extend(commit, NODES, current, added, apart_by="node_label")
 
     def add_edges(
         self, commit: Commit, current: DataFrame, added: DataFrame | None = None, changed: DataFrame | None = None
     ) -> DataFrame:
         """Give the commit the current edges, any new ones and any altered ones, and return them all as stored."""
-        return self._log.extend(commit, EDGES, current, added, changed, _EDGE_IDENTITY)
+        return self._log.extend(commit, EDGES, current, added, changed, _EDGE_IDENTITY, apart_by="edge_type")
 
 
 def has_stored_graph(spark: SparkSession, data_dir: str) -> bool:

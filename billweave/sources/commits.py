@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from billweave.operators.joins import join_skewed, union_all
 from billweave.sources.paths import create_marker, join_path, list_names
-from billweave.sources.tables import empty_table, write_table, write_tables
+from billweave.sources.tables import empty_table, read_folders, write_table, write_tables
 
 # Commits store only the changed rows. Every so often they store the whole table instead, which
 # bounds how many parts a reader has to put together.
@@ -67,9 +67,9 @@ class Commit:
         """Where the commit's tables lie."""
         return join_path(self.root, "data", self.name)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one table and return it as stored."""
-        return write_table(rows, self.folder, name)
+    def write(self, name: str, rows: DataFrame, apart_by: str | None = None) -> DataFrame:
+        """Write one table as ``write_table`` does, and return it as stored."""
+        return write_table(rows, self.folder, name, apart_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as stored."""
@@ -117,7 +117,7 @@ class CommitLog:
         parts, changes = self._parts(name)
         if not parts:
             return None
-        rows = self.spark.read.schema(schema).parquet(*parts)
+        rows = read_folders(self.spark, schema, *parts)
         if not changes:
             return rows
         versions = self.spark.read.schema(f"{schema}, commit_number bigint").parquet(*changes)
@@ -131,6 +131,7 @@ class CommitLog:
         added: DataFrame | None = None,
         changed: DataFrame | None = None,
         key: Sequence[str] = (),
+        apart_by: str | None = None,
     ) -> DataFrame:
         """Write rows that are added to a table's ``current`` ones, and rows that replace those of their key.
 
@@ -146,8 +147,8 @@ class CommitLog:
             current = _replaced(current, changed, key)
         if added is not None:
             added = union_all([current.limit(0), added])
-            current = current.union(commit.write(f"{name}_added", added) if in_parts else added)
-        return current if in_parts else commit.write(name, current)
+            current = current.union(commit.write(f"{name}_added", added, apart_by) if in_parts else added)
+        return current if in_parts else commit.write(name, current, apart_by)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""

@@ -28,11 +28,21 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite the table ``<folder>/<name>`` and return it as stored."""
+def write_table(rows: DataFrame, folder: str, name: str, apart_by: str | None = None) -> DataFrame:
+    """Overwrite the table ``<folder>/<name>`` and return it as stored.
+
+    Each value of the column ``apart_by`` gets files of its own, so that a filter on it skips the others.
+    The column stays in the files, since a folder name cannot tell null from empty text.
+    """
     path = join_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = rows.withColumn("part", F.crc32(apart_by)).write.partitionBy("part") if apart_by else rows.write
+    writer.mode("overwrite").parquet(path)
+    return read_folders(rows.sparkSession, rows.schema, path)
+
+
+def read_folders(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
+    """Tables that ``write_table`` wrote, as a single scan."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -122,6 +122,8 @@ def test_a_later_batch_of_hours_writes_only_the_edges_that_it_changes(spark, tmp
         entries = frame(spark, "time_entries", [(name, "ROOF", "A", hours) for name, hours in batch])
         merge.merge_time_entries(store, entries)
     assert written(spark, tmp_path, "edges").count() == 4
+    files = written(spark, tmp_path, "edges").select("_metadata.file_path", "edge_type").distinct().collect()
+    assert len(files) == len(dict(files))
     assert_rows(spark.read.parquet(f"{tmp_path}/data/*/edges_changed").select("hours"), [(5.0,), (13.0,)])
     assert_rows(store.current().links("WORKED_ON").select("employee_name", "hours"), [("Ann", 13.0), ("Bo", 2.0)])
 
