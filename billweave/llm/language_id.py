@@ -14,12 +14,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.llm.batches import Batches, decode, list_column, map_batches, sum_vectors, text_slices
 from billweave.llm.corpus import document_id, spread, whole_text
-from billweave.operators.ordered import top_per_group
 
 UNDETERMINED = "und"
 FEATURES = 1 << 15
@@ -30,6 +29,7 @@ MAX_CENTROIDS = 1024
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _WINDOW_CHARACTERS = 1 << 20
 _MAX_ITERATIONS = 20
+_BINS_PER_DOUBLING = 8
 _VECTORS = "lang string, draw bigint, features array<bigint>, weights array<float>"
 _CENTROIDS = "lang string, number bigint, centroid array<float>, radius double"
 
@@ -131,10 +131,17 @@ def _document_frequencies(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's texts with the smallest hashes. The limits are found first, so that no other text is shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    smallest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], size, "rank")
-    limits = smallest.groupBy("lang").agg(F.max("draw").alias("last_draw")).limit(max_languages + 1).toArrow()
+    """Each language's texts with the smallest hashes, at most ``size`` and at least one.
+
+    A histogram of the hashes gives the limits, so no language is sorted and no other text is shuffled.
+    """
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    draws = drawn.select("lang", "draw").distinct().withColumn("bin", F.floor(_BINS_PER_DOUBLING * F.log2("draw")))
+    totals = [F.count("*").alias("count"), F.min("draw").alias("min"), F.max("draw").alias("max")]
+    bins = draws.groupBy("lang", "bin").agg(*totals)
+    summed = bins.withColumn("texts", F.sum("count").over(Window.partitionBy("lang").orderBy("bin")))
+    last_draw = F.coalesce(F.max(F.when(F.col("texts") <= size, F.col("max"))), F.min("min"))
+    limits = summed.groupBy("lang").agg(last_draw.alias("last_draw")).limit(max_languages + 1).toArrow()
     if len(limits) > max_languages:
         raise ValueError(f"There are over {max_languages} languages; choose fewer centroids for each")
     within = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang").where("draw <= last_draw")
