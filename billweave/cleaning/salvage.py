@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billweave.cleaning.feeds import with_numeric_amount
 from billweave.functions.csv_text import typed_value
-from billweave.sources.csv_files import check_header, header_lines, line_fields, read_lines
+from billweave.sources.csv_files import check_header, header_lines, read_lines, with_fields
 from billweave.sources.schemas import INVOICES
 from billweave.sources.scratch import materialize
 
@@ -24,9 +24,8 @@ def salvage_invoices(spark: SparkSession, path: str) -> DataFrame:
     body = lines.where(~like_header).unionByName(later_headers)
 
     # Bad lines keep their repeats, so only they are told apart by their number.
-    judged = body.select("line", "number", line_fields(len(INVOICES.fields)).alias("fields"))
     is_bad = F.isnull("fields")
-    rows = judged.select(
+    rows = with_fields(body, len(INVOICES.fields)).select(
         F.when(is_bad, QUARANTINED).otherwise(CLEAN).alias("status"),
         *[typed_value(F.col("fields")[i], field.type).alias(field.name) for i, field in enumerate(INVOICES.fields)],
         F.when(is_bad, F.col("line")).alias("line_text"),

@@ -33,6 +33,7 @@ ROWS_PER_EXTRACT_FILE = 2_000_000
 # A quote that is still open after this many lines is taken for a stray one.
 MOST_LINES_PER_RECORD = 1_000
 
+_PLACE = ["file", "block", "number"]
 _MALFORMED = "file string, line string"
 _TITLES = {field.name: field.title for feed in FEEDS.values() for field in feed.fields}
 
@@ -78,11 +79,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def line_fields(count: int) -> Column:
-    """The fields of the column ``line``; null unless it is a well-quoted record of that many."""
+def with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add each line's ``fields``; null unless it is a well-quoted record of that many."""
     pieces = F.when(F.col("line").contains('"'), split_record("line")).otherwise(F.expr("split(line || ',', ',')"))
     # As a generator's output the split is done once, not again for each use of a field.
-    return F.explode(F.transform(F.array(pieces), lambda split: record_fields(split, F.lit(count))))
+    split = lines.withColumn("fields", F.explode(F.array(pieces)))
+    return split.withColumn("fields", record_fields("fields", F.lit(count)))
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -115,11 +117,11 @@ def write_extract(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def _read_values(spark: SparkSession, path: str, header: str, types: list[str], quarantine: str | None) -> DataFrame:
     values = {f"value_{i}": typed_value(F.col("fields")[i], kind) for i, kind in enumerate(types)}
     is_header = F.col("line") == header
-    # A record keeps only its values, and any other line its text as well.
+    # A record keeps only its values, and its place only if it might be the first line of a file.
     parsed = (
-        read_lines(spark, path)
-        .withColumn("fields", line_fields(len(types)))
+        with_fields(read_lines(spark, path), len(types))
         .withColumns({**values, "line": F.when(F.isnull("fields") | is_header, F.col("line"))})
+        .withColumns({name: F.expr(f"if(line IS NULL AND block > 0, NULL, {name})") for name in _PLACE})
     )
     lines, loose = materialize_counted(parsed.drop("fields"), ~is_header)
     check_header(lines, path, header)
@@ -177,8 +179,7 @@ def _mend(loose: DataFrame, count: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(done, schema)
         yield pa.RecordBatch.from_pylist(one_by_one(held), schema)
 
-    order = ["file", "block", "number"]
-    in_order = loose.select(*order, "line", "ending").repartition("file").sortWithinPartitions(*order)
+    in_order = loose.select(*_PLACE, "line", "ending").repartition("file").sortWithinPartitions(*_PLACE)
     return in_order.mapInArrow(mend, f"{_MALFORMED}, fields array<string>")
 
 
