@@ -1,7 +1,9 @@
 """Removing passages that came before, by the hashes of sliding runs of sentences."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from billweave.sources.scratch import discard, frees_scratch
 
 # A stop with its closing quotes and the white space after it, a full-width stop, or a line break.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？\n]\s*""")
+_WORD = re.compile(r"[^\s。！？]+[。！？]?|[。！？]")
 
-_DIGEST_BYTES = 16
 _SPANS = f"{KEY_SCHEMA}, begin bigint, end bigint, hash bigint, second_hash int"
 _RESULT = f"doc_id bigint, n_chars bigint, n_removed bigint, spans {SPANS_SCHEMA}, text string"
 
@@ -29,11 +31,24 @@ class SpanRule:
 
     A run of at least ``sentences`` does, unless it has fewer than ``min_words`` and might recur by
     chance. So does any run of ``long_words``, or else a passage of two long sentences would slip through.
+
+    A passage of ``passage_words`` may still hold no such run, if it lacks stops or begins and ends
+    within long sentences. There, runs of words stand in for spans, so that none survives a repeat whole.
     """
 
     sentences: int = 3
     min_words: int = 12
     long_words: int = 25
+    passage_words: int = 51
+
+    def __post_init__(self):
+        if min(astuple(self)) < 1:
+            raise ValueError("A span needs at least one sentence and one word")
+
+    @property
+    def run_words(self) -> int:
+        """The length of a run of words. The rest of a passage is the leeway for where one begins."""
+        return max(self.passage_words * 4 // 5, 1)
 
 
 @frees_scratch
@@ -41,14 +56,13 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """Remove every sentence that lies in a span of which there is an earlier occurrence.
 
     Earlier means in a document with a smaller id, or further up in the same one. A sentence ends at a
-    stop or a line break, and sentences are equal if their words are. Null, empty and short texts
-    stay as they are. Repeated rows are one document, and all get its result.
+    stop or a line break, and sentences are equal if their words are. A long sentence that shares only
+    a part with an earlier passage loses only words of that part. Null, empty and short texts stay as
+    they are. Repeated rows are one document, and all get its result.
 
     Returns per row ``doc_id``, ``n_chars``, ``n_removed``, the removed ``spans`` (``begin``, ``end``,
     in characters) and the remaining ``text``.
     """
-    if min(rule.sentences, rule.min_words, rule.long_words) < 1:
-        raise ValueError("A span needs at least one sentence and one word")
     texts = spread(docs.select(document_id(), *document_key(), whole_text()))
     spans = store(map_batches(texts, _hash_spans, _SPANS, rule=rule))
     # Most spans are unique, which counting bare hashes shows at little cost.
@@ -64,37 +78,48 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
 def split_sentences(text: str) -> list[tuple[int, int, list[str]]]:
     """Each sentence that has a word: where it begins, where the white space after it ends, and its words."""
-    edges = [0, *[match.end() for match in _SENTENCE_END.finditer(text)], len(text)]
+    ends = _SENTENCE_END.finditer(text, len(text) - len(text.lstrip()))
+    edges = [0, *map(re.Match.end, ends), len(text)]
     return [(begin, end, words) for begin, end in zip(edges, edges[1:]) if (words := text[begin:end].split())]
 
 
 def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
+    """A row per span, with ``begin`` and ``end`` counted in the words of its text."""
     for batch, texts in text_slices(batches):
-        sentence_counts, measures, digests = [], [], bytearray()
+        sentence_counts, word_counts, lines = [], [], []
         for text in texts:
-            sentences = split_sentences(decode(text))
+            sentences = [words for _, _, words in split_sentences(decode(text))]
             sentence_counts.append(len(sentences))
-            for begin, end, words in sentences:
-                measures += begin, end, len(words)
-                digests += xxh3_128_digest(" ".join(words).encode())
-        begins, ends, word_counts = np.array(measures, np.int64).reshape(-1, 3).T
-        owners = np.repeat(np.arange(len(batch)), sentence_counts)
-        firsts, stops = _shortest_spans(word_counts, owners, rule)
-        ranges = zip((firsts * _DIGEST_BYTES).tolist(), (stops * _DIGEST_BYTES).tolist())
-        hashes = np.frombuffer(b"".join([xxh3_128_digest(digests[first:stop]) for first, stop in ranges]), np.int64)
+            word_counts += map(len, sentences)
+            lines += map(" ".join, sentences)
+        # One sentence to a line, and one byte after every word.
+        content, word_counts = "\n".join([*lines, ""]).encode(), np.array(word_counts, np.int64)
+        data = np.frombuffer(content, np.uint8)
+        offsets = np.append(0, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1)
+        owners = np.repeat(np.arange(len(batch)), sentence_counts).repeat(word_counts)
+
+        spans = _shortest_spans(word_counts, owners, rule)
+        runs = _word_runs(content, owners, spans, rule)
+        digests = [
+            xxh3_128_digest(content[begin : end - 1], seed)
+            for seed, ranges in enumerate([spans, runs])
+            for begin, end in zip(*offsets[ranges].tolist())
+        ]
+        hashes, (firsts, stops) = np.frombuffer(b"".join(digests), np.int64), np.hstack([spans, runs])
+        words_before = owners.searchsorted(np.arange(len(batch)))[owners[firsts]]
         yield pa.record_batch(
             {
                 **{name: batch[name].take(owners[firsts]) for name in KEY},
-                "begin": begins[firsts],
-                "end": ends[stops - 1],
+                "begin": firsts - words_before,
+                "end": stops - words_before,
                 "hash": hashes[::2],
                 "second_hash": hashes[1::2].astype(np.int32),
             }
         )
 
 
-def _shortest_spans(word_counts: np.ndarray, owners: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest span from each sentence on, and up to it, as ranges of sentence numbers.
+def _shortest_spans(word_counts: np.ndarray, owners: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The shortest span from each sentence on, and up to it: the numbers of their first words, and of those after.
 
     Every sentence of a longer span lies in one of these within it, so the longer ones need no hash.
     """
@@ -111,14 +136,44 @@ def _shortest_spans(word_counts: np.ndarray, owners: np.ndarray, rule: SpanRule)
     forward = stop_from < len(edges)
     backward = (first_to >= 0) & (stop_from[first_to] != edges)
     firsts, stops = np.append(edges[forward], first_to[backward]), np.append(stop_from[forward], edges[backward])
-    within_a_text = owners[firsts] == owners[stops - 1]
-    return firsts[within_a_text], stops[within_a_text]
+    firsts, stops = words_before[firsts], words_before[stops]
+    return np.array([firsts, stops])[:, owners[firsts] == owners[stops - 1]]
+
+
+def _word_runs(content: bytes, owners: np.ndarray, spans: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """One run of words within each passage, unless a span lies inside that run; laid out like ``spans``.
+
+    Of the words at which it could begin, that with the least checksum is taken, so every occurrence of a
+    passage picks the same run and overlapping passages mostly share one (Schleimer, Wilkerson and Aiken,
+    "Winnowing", 2003).
+    """
+    passages, leeway = max(len(owners) - rule.passage_words + 1, 0), rule.passage_words - rule.run_words
+    ranks = np.fromiter(map(crc32, content.split()), np.uint64) << 32 | np.arange(len(owners), dtype=np.uint64)
+    least = reduce(np.minimum, (ranks[shift : shift + passages] for shift in range(leeway + 1)))
+    chosen = np.zeros(len(owners), bool)
+    chosen[least[owners[:passages] == owners[len(owners) - passages :]].astype(np.uint32)] = True
+    firsts = np.flatnonzero(chosen)
+
+    # For each word, the soonest end of a span that begins there or later.
+    soonest = np.full(len(owners) + 1, len(owners))
+    np.minimum.at(soonest, *spans)
+    soonest = np.minimum.accumulate(soonest[::-1])[::-1]
+    firsts = firsts[soonest[firsts + 1] >= firsts + rule.run_words]
+    return np.array([firsts, firsts + rule.run_words])
+
+
+def _in_characters(text: str, spans: np.ndarray) -> np.ndarray:
+    """Spans of words as spans of characters. White space goes with the word before it, or else with the first."""
+    if not len(spans):
+        return spans
+    starts = np.fromiter(map(re.Match.start, _WORD.finditer(text)), np.int64)
+    return np.concatenate([[0], starts[1:], [len(text)]])[spans]
 
 
 def _cut_sentences(batches: Batches) -> Batches:
     for batch, encoded in text_slices(batches):
         texts = [decode(text) for text in encoded]
-        spans = [merged_spans(found) for found in read_spans(batch["spans"])]
+        spans = list(map(_in_characters, texts, map(merged_spans, read_spans(batch["spans"]))))
         kept = [without_spans(text, found) for text, found in zip(texts, spans)]
         yield pa.record_batch(
             {

@@ -1,6 +1,7 @@
 """Removing repeated runs of sentences."""
 
 import random
+from zlib import crc32
 
 import pytest
 
@@ -9,6 +10,29 @@ from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_rows
 
 
+def is_span(run: tuple, rule: SpanRule) -> bool:
+    size = sum(map(len, run))
+    return size >= rule.long_words or len(run) >= rule.sentences and size >= rule.min_words
+
+
+def word_runs(text: str, rule: SpanRule) -> list[tuple[str, range]]:
+    """The runs of words that stand in for spans, in order, each with the characters that it covers."""
+    words, starts, runs = [], [], {}
+    for at, _, sentence in split_sentences(text):
+        for number, word in enumerate(sentence, 1):
+            at = text.index(word, at) + len(word)
+            starts.append(at - len(word))
+            words.append(word + ("\n" if number == len(sentence) else " "))
+    starts = [0, *starts[1:], len(text)]
+    for passage in range(len(words) - rule.passage_words + 1):
+        choices = range(passage, passage + rule.passage_words - rule.run_words + 1)
+        first = min(choices, key=lambda number: crc32(words[number][:-1].encode()))
+        run = "".join(words[first : first + rule.run_words])[:-1]
+        if not is_span([line.split() for line in run.split("\n")[1:-1]], rule):
+            runs[first] = run, range(starts[first], starts[first + rule.run_words])
+    return list(runs.values())
+
+
 def brute_force(rows: list[tuple], rule: SpanRule) -> list[tuple]:
     """Looks at every run of sentences, not only the shortest that count."""
     seen, left = set(), {}
@@ -17,10 +41,12 @@ def brute_force(rows: list[tuple], rule: SpanRule) -> list[tuple]:
         for first in range(len(sentences)):
             for stop in range(first + 1, len(sentences) + 1):
                 run = tuple(tuple(words) for _, _, words in sentences[first:stop])
-                size = sum(map(len, run))
-                if run in seen and (size >= rule.long_words or len(run) >= rule.sentences and size >= rule.min_words):
+                if run in seen and is_span(run, rule):
                     gone.update(range(sentences[first][0], sentences[stop - 1][1]))
                 seen.add(run)
+        for run, characters in word_runs(text or "", rule):
+            gone.update(characters if run in seen else ())
+            seen.add(run)
         left[doc_id, text] = len(gone), "".join(c for at, c in enumerate(text or "") if at not in gone)
     return [(doc_id, *left[doc_id, text]) for doc_id, text in rows]
 
@@ -43,15 +69,32 @@ def test_the_first_occurrence_stays_and_short_runs_are_left_alone(spark):
     assert_rows(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000), SpanRule(passage_words=3)])
 def test_shuffled_sentences_and_odd_rows_match_brute_force(spark, as_if_large, rule):
     draw = random.Random(3)
     pool = [" ".join([f"w{n}"] * size) + "." for n, size in enumerate([1, 1, 2, 5, 9, 14, 26])]
     rows = [(n, " ".join(draw.choices(pool, k=draw.randrange(14)))) for n in range(60)] + odd_rows(long_words=600)
+    rows += [(doc_id, f" \n好。。再见！a\xa0b\x1cc 世界？ {doc_id}") for doc_id in (70, 71)]
     found = remove_repeated_sentences(documents(spark, rows), rule)
     assert_rows(found.select("doc_id", "n_removed", "text"), brute_force(rows, rule))
 
 
+def test_no_passage_survives_a_repeat_wherever_its_stops_are(spark):
+    draw = random.Random(5)
+
+    def words(name: str, count: int, stops: float = 0) -> str:
+        return " ".join(f"{name}x{n}" + "." * (draw.random() < stops) for n in range(count))
+
+    passages = [words(f"shared{n}", 51, stops=n % 5 / 30) for n in range(200)]
+    parts = [(words(f"head{n}", n % 37), passages[n % 200], words(f"tail{n}", n % 41)) for n in range(400)]
+    found = remove_repeated_sentences(documents(spark, [(n, " ".join(part)) for n, part in enumerate(parts)]))
+    rows = found.collect()
+    assert sorted(row.doc_id for row in rows if row.n_removed) == list(range(200, 400))
+    for row in rows:
+        head, passage, tail = parts[row.doc_id]
+        assert row.text.startswith(head) and row.text.endswith(tail) and (passage in row.text) == (row.doc_id < 200)
+
+
 def test_a_very_long_copy_goes_entirely(spark):
     text = prose(1, 200_000)
     found = remove_repeated_sentences(documents(spark, [(None, text), (7, text)]))
