@@ -20,7 +20,7 @@ from billweave.graph.model import (
     PROJECT,
     StoredGraph,
 )
-from billweave.graph.store import EDGES, NODES, GraphStore, unused_edge_ids, unused_node_ids
+from billweave.graph.store import EDGES, NODES, GraphStore
 from billweave.operators.joins import join_skewed, with_new_key
 from billweave.session import run_together
 from billweave.sources.scratch import discard, materialize, materialize_counted
@@ -82,7 +82,10 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
     owned = join_skewed(graph.links(OWNS, to=COMPANY), active, "customer_name", "left_semi")
     wanted = owned.select("customer_id", "company_id", F.lit(BELONGS_TO)).toDF(*EDGE_KEY)
     created = with_new_key(wanted, graph.edges.where(F.col("edge_type") == BELONGS_TO), EDGE_KEY)
-    preparations = {"ids": partial(unused_edge_ids, graph), NODES: partial(store.add_nodes, commit, graph.nodes)}
+    preparations = {
+        "ids": partial(store.reserve_edge_ids, commit, graph),
+        NODES: partial(store.add_nodes, commit, graph.nodes),
+    }
     ids, nodes = run_together(commit.spark, preparations).values()
     edges = store.add_edges(commit, graph.edges, ids.assign(created, "edge_id", EDGE_KEY))
     commit.publish()
@@ -97,7 +100,10 @@ def link_companies(store: GraphStore, time_entries: DataFrame) -> DataFrame:
 def append_projects(store: GraphStore, raw_projects: DataFrame) -> DataFrame:
     """Create a Project node for every distinct row, stored already or not, and return a message for each."""
     commit, graph = store.begin(), store.current()
-    preparations = {"ids": partial(unused_node_ids, graph), EDGES: partial(store.add_edges, commit, graph.edges)}
+    preparations = {
+        "ids": partial(store.reserve_node_ids, commit, graph),
+        EDGES: partial(store.add_edges, commit, graph.edges),
+    }
     ids = run_together(commit.spark, preparations)["ids"]
     created = ids.assign(raw_projects.distinct(), "node_id", raw_projects.columns).select(
         "node_id", F.lit(PROJECT).alias("node_label"), F.col("project_name").alias("node_name")

@@ -31,7 +31,7 @@ from billweave.graph.model import (
     as_stored,
     id_column,
 )
-from billweave.graph.store import GraphStore, unused_edge_ids, unused_node_ids
+from billweave.graph.store import GraphStore
 from billweave.operators.ids import IdRange
 from billweave.operators.joins import join_skewed, union_all, with_new_key
 from billweave.session import run_together
@@ -105,8 +105,8 @@ def _merge(
     commit, graph = store.begin(), store.current()
     preparations = {
         "facts": partial(materialize, facts),
-        "node_ids": partial(unused_node_ids, graph),
-        "edge_ids": partial(unused_edge_ids, graph),
+        "node_ids": partial(store.reserve_node_ids, commit, graph),
+        "edge_ids": partial(store.reserve_edge_ids, commit, graph),
         "rejects": partial(commit.write, build.REJECTS, build.as_quarantine(rejects)),
     }
     facts, node_ids, edge_ids, _ = run_together(commit.spark, preparations).values()

@@ -20,6 +20,9 @@ _EDGE_IDENTITY = ("edge_type", "edge_id")
 # Where in their output folder the jobs that change the graph keep its versions.
 STORE_FOLDER = "graph_store"
 
+# Enough for trillions of new rows, and few enough for a quarter of a million changes between two searches.
+IDS_PER_CHANGE = 2**44
+
 
 class GraphStore:
     """Successive versions of a graph under one folder, starting from ``initial`` or from nothing.
@@ -67,6 +70,15 @@ class GraphStore:
         """A commit for the next version. Writing ``nodes`` and ``edges`` into it replaces them all."""
         return self._log.begin()
 
+    def reserve_node_ids(self, commit: Commit, graph: StoredGraph) -> IdRange:
+        """Ids for a commit's new nodes. The ends of dangling edges count as used, or a node would inherit the edge."""
+        ends = graph.edges.select(F.explode(F.array("src_id", "dst_id")))
+        return self._reserve(commit, "UNUSED_NODE_IDS", graph.nodes.select("node_id").union(ends))
+
+    def reserve_edge_ids(self, commit: Commit, graph: StoredGraph) -> IdRange:
+        """Ids for a commit's new edges."""
+        return self._reserve(commit, "UNUSED_EDGE_IDS", graph.edges.select("edge_id"))
+
     def add_nodes(self, commit: Commit, current: DataFrame, added: DataFrame | None = None) -> DataFrame:
         """Give the commit the current nodes and any new ones, and return them all as stored."""
         return self._log.extend(commit, NODES, current, added, apart_by="node_label")
@@ -77,6 +89,14 @@ class GraphStore:
         """Give the commit the current edges, any new ones and any altered ones, and return them all as stored."""
         return self._log.extend(commit, EDGES, current, added, changed, _EDGE_IDENTITY, apart_by="edge_type")
 
+    def _reserve(self, commit: Commit, note: str, used: DataFrame) -> IdRange:
+        """Each change notes the ids that it leaves, so ``used`` is read only by the first, and when they run out."""
+        left = self._log.last_note(note)
+        unused = IdRange(*left) if left and left[1] - left[0] >= IDS_PER_CHANGE else unused_ids(used)
+        taken = IdRange(unused.first, min(unused.first + IDS_PER_CHANGE - 1, unused.last))
+        commit.note(note, taken.last + 1, unused.last)
+        return taken
+
 
 def has_stored_graph(spark: SparkSession, data_dir: str) -> bool:
     """Whether the folder holds any part of what ``read_stored_graph`` reads."""
@@ -92,17 +112,6 @@ def read_stored_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
     return StoredGraph(read_table(spark, data_dir, "stored_nodes"), read_table(spark, data_dir, "stored_edges"))
 
 
-def unused_node_ids(graph: StoredGraph) -> IdRange:
-    """Ids for new nodes. The ends of dangling edges count as used, or a new node would inherit the edge."""
-    ends = graph.edges.select(F.explode(F.array("src_id", "dst_id")))
-    return unused_ids(graph.nodes.select("node_id").union(ends))
-
-
-def unused_edge_ids(graph: StoredGraph) -> IdRange:
-    """Ids for new edges."""
-    return unused_ids(graph.edges.select("edge_id"))
-
-
 def _empty_graph(spark: SparkSession) -> StoredGraph:
     return StoredGraph(empty_table(spark, NODES_SCHEMA), empty_table(spark, EDGES_SCHEMA))
 

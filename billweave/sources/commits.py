@@ -79,6 +79,10 @@ class Commit:
         """Void the tables that earlier commits wrote whole or extended, once this one is published."""
         create_marker(self.spark, join_path(self.folder, _STARTS_OVER))
 
+    def note(self, name: str, *numbers: int) -> None:
+        """Leave a few numbers for later loads, which find them with ``last_note`` once this one is published."""
+        create_marker(self.spark, join_path(self.folder, f"_{name}." + ".".join(map(str, numbers))))
+
     def publish(self) -> None:
         """Make everything written so far visible at once."""
         if self.number < CommitLog(self.spark, self.root).next_number():
@@ -108,6 +112,17 @@ class CommitLog:
         number = self.next_number() if number is None else number
         return Commit(self.spark, self.root, f"{number:010d}-{uuid4().hex}")
 
+    def last_note(self, name: str) -> list[int] | None:
+        """The numbers last noted under a name, unless a commit has started over since."""
+        for commit in reversed(self.published()):
+            written = list_names(self.spark, commit.folder)
+            for entry in written:
+                if entry.startswith(f"_{name}."):
+                    return [int(number) for number in entry.split(".")[1:]]
+            if _STARTS_OVER in written:
+                break
+        return None
+
     def holds(self, name: str) -> bool:
         """Whether there is a ``last_version`` of a table."""
         return bool(self._parts(name)[0])

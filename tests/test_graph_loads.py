@@ -2,12 +2,14 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from billweave.graph import maintenance, merge
 from billweave.graph.model import EDGE_ENDS, NODE_KEYS, OWN_LABELS, StoredGraph
 from billweave.graph.store import STORE_FOLDER, GraphStore, read_stored_graph
+from billweave.operators.ids import unused_ids
 from billweave.plans import deliveries, graph_analysis, graph_loads
 from billweave.sources.feeds import read_feed
 from tests.support import Stopped, assert_rows, frame, sql_rows, stop_before_publishing, write_inputs
@@ -116,6 +118,20 @@ def test_a_later_merge_writes_only_what_it_adds(spark, tmp_path):
     assert_rows(store.current().links("OWNS").select("customer_name", "project_name"), [("A", "ROOF"), ("A", "WALL")])
 
 
+@pytest.mark.parametrize(("ids_per_change", "searches"), [(2**44, 2), (2**62, 6)])
+def test_merges_search_the_graph_for_ids_only_when_none_are_left(spark, tmp_path, ids_per_change, searches):
+    store = store_of(spark, tmp_path, [(1, "Office", "Docks")], [(1, 1, 1, "NEAR")])
+    with (
+        patch("billweave.graph.store.IDS_PER_CHANGE", ids_per_change),
+        patch("billweave.graph.store.unused_ids", wraps=unused_ids) as search,
+    ):
+        for project in ("ROOF", "WALL", "DOOR"):
+            merge.merge_projects(store, frame(spark, "projects", [(project, "A")]))
+    assert len(search.call_args_list) == searches
+    assert store.current().nodes.select("node_id").distinct().count() == 5
+    assert store.current().edges.select("edge_id").distinct().count() == 4
+
+
 def test_a_later_batch_of_hours_writes_only_the_edges_that_it_changes(spark, tmp_path):
     store = store_of(spark, tmp_path, [(1, "Project", "ROOF")], [])
     for batch in [[("Ann", 1.0), ("Bo", 2.0)], [("Ann", 4.0)], [("Ann", 8.0)]]:

@@ -69,6 +69,20 @@ def test_an_unpublished_commit_is_invisible(spark, tmp_path):
     assert_rows(log.last_version("table", SCHEMA), [("second", 1.0)])
 
 
+def test_a_note_holds_from_its_publication_until_a_commit_starts_over(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    noting = log.begin()
+    noting.note("RANGE", -3, 2**63)
+    assert log.last_note("RANGE") is None
+    noting.publish()
+    log.begin().publish()
+    assert log.last_note("RANGE") == [-3, 2**63]
+    fresh = log.begin()
+    fresh.start_over()
+    fresh.publish()
+    assert log.last_note("RANGE") is None
+
+
 def test_a_load_that_was_overtaken_publishes_nothing(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     slow, quick = log.begin(), log.begin()
