@@ -12,6 +12,7 @@ from billweave.reports.clients import with_roi
 from billweave.sources.commits import Commit, Table
 from billweave.sources.paths import join_path
 from billweave.sources.scratch import discard, materialize
+from billweave.streaming.buckets import in_bucket_order, in_buckets_of, with_bucket
 from billweave.streaming.job import StreamJob, UpsertJob, first_copies
 
 LONGEST_PAUSE_DAYS = 90
@@ -110,8 +111,8 @@ class BillingSpells(UpsertJob):
 
     SPELLS = Table(
         "billing_spells",
-        "customer_name string, first_date date, last_date date, invoice_count bigint, total_amount double",
-        key=("customer_name", "first_date"),
+        "customer_name string, first_date date, last_date date, invoice_count bigint, total_amount double, bucket int",
+        key=("bucket", "customer_name", "first_date"),
     )
 
     def start(self, raw_invoices: DataFrame) -> StreamingQuery:
@@ -119,6 +120,9 @@ class BillingSpells(UpsertJob):
         return self._launch_upserts(_new_dated_invoices(raw_invoices), "append")
 
     def result(self) -> DataFrame:
+        return self._spells().drop("bucket")
+
+    def _spells(self) -> DataFrame:
         return self.log.read(self.SPELLS).where(present("invoice_count"))
 
     def _write(self, commit: Commit, batch: DataFrame) -> None:
@@ -126,11 +130,12 @@ class BillingSpells(UpsertJob):
         days = batch.groupBy("customer_name", F.col("invoice_date").alias("first_date")).agg(
             F.count("*").alias("invoice_count"), F.sum("amount").alias("total_amount")
         )
-        days = materialize(days.withColumn("last_date", F.col("first_date")), self.spark)
-        pieces = self.result().join(days.select("customer_name").distinct(), "customer_name", "left_semi")
-        spells = _join_spells(pieces.unionByName(days))
+        days = materialize(with_bucket(days).withColumn("last_date", F.col("first_date")), self.spark)
+        clients = days.select("customer_name").distinct()
+        pieces = in_buckets_of(self._spells(), days).join(clients, "customer_name", "left_semi")
+        spells = with_bucket(_join_spells(pieces.unionByName(days)))
         changes = spells.join(pieces.select(*key), key, "full")
-        commit.write(self.SPELLS.name, self.log.upsert(commit, self.SPELLS, changes))
+        commit.write(self.SPELLS.name, in_bucket_order(self.log.upsert(commit, self.SPELLS, changes)))
         discard(days)
 
 

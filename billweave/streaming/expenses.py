@@ -11,6 +11,7 @@ from billweave.operators.joins import join_skewed, union_all
 from billweave.sources.commits import Commit, Table
 from billweave.sources.schemas import EXPENSES
 from billweave.sources.scratch import discard, materialize
+from billweave.streaming.buckets import in_bucket_order, in_buckets_of, with_bucket
 from billweave.streaming.job import UpsertJob
 
 
@@ -29,7 +30,7 @@ class ExpenseTotals(UpsertJob):
         key=("file_name",),
     )
     CONTRIBUTIONS = Table(
-        "file_totals", "file_id bigint, customer_name string, expense_count bigint, total_amount double"
+        "file_totals", "file_id bigint, customer_name string, expense_count bigint, total_amount double, bucket int"
     )
     # A client left without expenses is upserted without a count, which deletes it.
     TOTALS = Table(
@@ -55,7 +56,7 @@ class ExpenseTotals(UpsertJob):
         )
         files = batch.join(newer.select("version.file_id"), "file_id", "left_semi")
         lines = materialize(records.feed_records(files, EXPENSES, required=["customer_name", "expense_date"]))
-        added = materialize(_contributions(records.usable(lines)), self.spark)
+        added = materialize(with_bucket(_contributions(records.usable(lines))), self.spark)
         commit.write_all(
             {
                 self.VERSIONS.name: self.log.upsert(commit, self.VERSIONS, newer.drop("replaced")),
@@ -65,10 +66,12 @@ class ExpenseTotals(UpsertJob):
         )
         earlier = self.log.last_version(self.CONTRIBUTIONS.name, self.CONTRIBUTIONS.schema) or added.limit(0)
         remaining_files = held.join(newer, "file_name", "left_anti").select("version.file_id")
-        self.log.extend(commit, self.CONTRIBUTIONS.name, earlier.join(remaining_files, "file_id", "left_semi"), added)
-        totals = _changed_totals(earlier, added, newer.select("replaced.file_id"), remaining_files)
+        remaining = earlier.join(remaining_files, "file_id", "left_semi")
+        self.log.extend(commit, self.CONTRIBUTIONS.name, in_bucket_order(remaining), in_bucket_order(added))
+        concerned = materialize(_concerned_clients(earlier, added, newer.select("replaced.file_id")))
+        totals = _totals_of(concerned, remaining, added)
         commit.write(self.TOTALS.name, self.log.upsert(commit, self.TOTALS, totals))
-        discard(newer, lines, added)
+        discard(newer, lines, added, concerned)
 
 
 def _contributions(expenses: DataFrame) -> DataFrame:
@@ -82,16 +85,17 @@ def _contributions(expenses: DataFrame) -> DataFrame:
     )
 
 
-def _changed_totals(
-    earlier: DataFrame, added: DataFrame, withdrawn_files: DataFrame, remaining_files: DataFrame
-) -> DataFrame:
-    withdrawn = earlier.join(withdrawn_files, "file_id", "left_semi")
-    concerned = added.unionByName(withdrawn).select("customer_name").distinct()
-    remaining = join_skewed(earlier, concerned, "customer_name", "left_semi").join(
-        remaining_files, "file_id", "left_semi"
-    )
+def _concerned_clients(earlier: DataFrame, added: DataFrame, withdrawn_files: DataFrame) -> DataFrame:
+    """The range of the withdrawn ids lets the reader pass over other batches, and over all if there are none."""
+    first, last = withdrawn_files.agg(F.min("file_id"), F.max("file_id")).first()
+    withdrawn = earlier.where(F.col("file_id").between(first, last)).join(withdrawn_files, "file_id", "left_semi")
+    return added.unionByName(withdrawn).select("bucket", "customer_name").distinct()
+
+
+def _totals_of(clients: DataFrame, remaining: DataFrame, added: DataFrame) -> DataFrame:
+    theirs = join_skewed(in_buckets_of(remaining, clients), clients, "customer_name", "left_semi")
     return (
-        union_all([added, remaining, concerned])
+        union_all([added, theirs, clients])
         .groupBy("customer_name")
         .agg(F.sum("expense_count").alias("expense_count"), F.sum("total_amount").alias("total_amount"))
     )

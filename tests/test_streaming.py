@@ -13,10 +13,11 @@ from billweave.session import session_settings, shuffle_partitions
 from billweave.sources.commits import Commit, CommitLog
 from billweave.sources.schemas import EXPENSES
 from billweave.streaming.billing import BillingSpells, CleanInvoices, ClientRoi
+from billweave.streaming.buckets import in_buckets_of, with_bucket
 from billweave.streaming.expenses import ExpenseTotals
 from billweave.streaming.hours import HoursExtract, StaffingEdges
 from billweave.streaming.inputs import backfill, read_arrivals
-from tests.support import NAN, Stopped, arrow_table, assert_rows, frame, sql_rows, stop_before_publishing
+from tests.support import NAN, Stopped, arrow_table, assert_rows, final_plan, frame, sql_rows, stop_before_publishing
 
 DAY = date(2024, 1, 1)
 UPSERT_JOBS = [
@@ -153,6 +154,20 @@ def test_a_late_invoice_joins_two_spells(spark, tmp_path, deliver):
     assert_rows(result, [("A", first, last, 3, 7.0), ("A", apart, apart, 1, None)])
 
 
+def test_a_batch_asks_the_reader_for_the_buckets_of_its_clients_only(spark, tmp_path, deliver):
+    job = BillingSpells(spark, str(tmp_path / "out"))
+    deliver(job, invoices=[(f"client {n}", 1, "$1", DAY) for n in range(500)])
+    for file in (tmp_path / "out").glob("data/*/billing_spells/*.parquet"):
+        buckets = pq.read_table(file)["bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+    batch = with_bucket(frame(spark, "invoices", [("client 7",)]))
+    history = in_buckets_of(job.log.read(job.SPELLS), batch)
+    assert f"EqualTo(bucket,{batch.first().bucket})" in final_plan(history)
+    names = [row.customer_name for row in history.collect()]
+    assert "client 7" in names and len(names) < 5
+    assert deliver(job, invoices=[]).count() == 500
+
+
 def test_staffing_edges_come_with_their_nodes_and_a_quarantine(spark, tmp_path, deliver):
     job = StaffingEdges(spark, str(tmp_path / "out"), frame(spark, "projects", [("ROOF", "A")]))
     deliver(job, time_entries=[("Ann", "ROOF", "A", None), ("Bo", "ROOF", "A", 1.0), (None, "ROOF", "C", 1.0)])
