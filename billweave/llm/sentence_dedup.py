@@ -66,8 +66,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     texts = spread(docs.select(document_id(), *document_key(), whole_text()))
     spans = store(map_batches(texts, _hash_spans, _SPANS, rule=rule))
     # Most spans are unique, which counting bare hashes shows at little cost.
-    repeated = store(join_skewed(spans, spans.groupBy("hash").count().where("count > 1"), "hash", "left_semi"))
-    discard(spans)
+    hashes = store(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    repeated = store(join_skewed(spans, hashes, "hash", "left_semi"))
+    discard(spans, hashes)
 
     content, place = ["hash", "second_hash"], F.struct(*KEY, "begin")
     firsts = repeated.groupBy(*content).agg(F.min(place).alias("first"))
