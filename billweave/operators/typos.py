@@ -33,5 +33,6 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("neighbour"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
-    links = join_skewed(patterns, shared, pattern)
+    # Spark takes the patterns to be as small as the texts they come from, and would broadcast them.
+    links = join_skewed(patterns.hint("merge"), shared, pattern)
     return links.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
