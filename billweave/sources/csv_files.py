@@ -95,8 +95,10 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 def check_header(lines: DataFrame, path: str, header: str) -> None:
     """Raise unless there are lines and every file's first is the header. A failed export is no feed without rows."""
-    wrong_file = F.when(~F.col("line").eqNullSafe(header), F.col("file"))
-    files, wrong = header_lines(lines).agg(F.count("*"), F.min(wrong_file)).first()
+    # Only numbers are aggregated: to pick out a text, Spark would sort all the lines.
+    starts_well = F.min("number").eqNullSafe(F.min(F.when(F.col("line") == header, F.col("number"))))
+    starts = lines.where("block = 0").groupBy("file").agg(starts_well.alias("starts_well"))
+    files, wrong = starts.agg(F.count("*"), F.min(F.when(~F.col("starts_well"), F.col("file")))).first()
     if wrong or not files:
         raise ValueError(f"{wrong or path} does not start with the header {header}")
 
