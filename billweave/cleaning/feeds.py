@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from billweave.functions.numbers import parse_amount
+from billweave.operators.joins import Gathered, gather
 from billweave.sources.csv_files import read_csv
 from billweave.sources.feeds import has_feed, read_feed
 from billweave.sources.paths import exists, join_path
+from billweave.sources.schemas import PROJECT_KEY
 
 COORDINATES = ("lat", "lon")
 PLACEHOLDER_COORDINATE = 0.0
@@ -56,10 +58,19 @@ def read_clean(spark: SparkSession, data_dir: str, name: str, out_dir: str | Non
     Dropping repeats is most jobs' largest shuffle. It is saved if the folder is the output of an
     earlier cleaning. A raw feed in the folder always comes first, since it may be newer.
     """
-    stored = join_path(data_dir, CLEANED_FOLDER, name)
-    if exists(spark, stored) and not has_feed(spark, data_dir, name):
-        return spark.read.parquet(stored)
-    return clean(read_feed(spark, data_dir, name, out_dir))
+    return _cleaned_earlier(spark, data_dir, name) or clean(read_feed(spark, data_dir, name, out_dir))
+
+
+def clean_by_project(time_entries: DataFrame) -> Gathered:
+    """``clean`` time entries with a shuffle that also serves what is then done per project."""
+    return Gathered(*map(clean, gather(time_entries, PROJECT_KEY)))
+
+
+def read_clean_by_project(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Gathered:
+    """The time entries as from ``read_clean``, gathered by project if they have to be shuffled anyway."""
+    if stored := _cleaned_earlier(spark, data_dir, "time_entries"):
+        return Gathered(stored.limit(0), stored)
+    return clean_by_project(read_feed(spark, data_dir, "time_entries", out_dir))
 
 
 def read_clean_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -79,3 +90,8 @@ def clean_csv(
     Malformed lines go to the table at ``quarantine``; without one they fail the read.
     """
     return clean(read_csv(spark, join_path(folder, file_name), quarantine), missing, amount="Amount")
+
+
+def _cleaned_earlier(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    stored = join_path(data_dir, CLEANED_FOLDER, name)
+    return spark.read.parquet(stored) if exists(spark, stored) and not has_feed(spark, data_dir, name) else None

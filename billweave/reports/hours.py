@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from billweave.cleaning.locations import project_sites
 from billweave.functions.nulls import present
 from billweave.functions.numbers import finite, is_positive, sum_or_zero
-from billweave.operators.joins import join_skewed, union_all
+from billweave.operators.joins import Gathered, join_skewed, union_all
 from billweave.sources.schemas import PROJECT_KEY
 from billweave.sources.scratch import materialize
 
 
-def project_hours(projects: DataFrame, time_entries: DataFrame) -> DataFrame:
+def project_hours(projects: DataFrame, time_entries: DataFrame | Gathered) -> DataFrame:
     """Each time entry beside each listing of its project. Nothing is summed.
 
     Entries of unlisted projects vanish, and a project listed with several locations repeats its
-    entries once for each.
+    entries once for each. Entries that come gathered by project are not shuffled again.
     """
+    if isinstance(time_entries, Gathered):
+        in_place = projects.join(time_entries.together, list(PROJECT_KEY))
+        return in_place.unionByName(project_hours(projects, time_entries.scattered))
     return join_skewed(projects, time_entries, PROJECT_KEY)
 
 
