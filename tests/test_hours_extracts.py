@@ -30,3 +30,8 @@ def test_a_hot_project_stays_scattered_and_loses_no_row(spark, as_if_large):
     entries = gather(frame(spark, "time_entries", ENTRIES), PROJECT_KEY, most_rows=2)
     assert_rows(entries.scattered, ENTRIES[:3])
     assert_rows(project_hours(clean(frame(spark, "projects", PROJECTS)), Gathered(*map(clean, entries))), HOURS)
+
+
+def test_the_entries_are_shuffled_once_without_locations_too(spark, tmp_path, as_if_large):
+    expected = [(*row[:2], *row[4:]) for row in HOURS]
+    assert_one_shuffle_gives(cleaning.hours_per_project_per_employee_no_location, spark, tmp_path, expected)
