@@ -6,17 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billweave.cleaning.feeds import CLEANED_FOLDER, clean
+from billweave.cleaning.feeds import CLEANED_FOLDER, clean, clean_by_project
 from billweave.graph.build import GRAPH_FEEDS, rebuild_graph, rejected_rows
-from billweave.operators.joins import row_counts
+from billweave.operators.joins import row_counts, union_all
 from billweave.reports.clients import highest_billed, highest_roi
 from billweave.reports.hours import project_hours, without_location
-from billweave.session import run_together
+from billweave.session import run_together, sparing_disk
 from billweave.sources.csv_files import read_feed_csv, write_extract
 from billweave.sources.feeds import MALFORMED_FOLDER
 from billweave.sources.paths import join_path
-from billweave.sources.schemas import FEEDS
-from billweave.sources.scratch import materialize, scratch_scope
+from billweave.sources.schemas import FEEDS, PROJECT_KEY
+from billweave.sources.scratch import frees_scratch, materialize, scratch_scope
 from billweave.sources.tables import write_table, write_tables
 
 PROJECTS_EXTRACT = "task_management"
@@ -52,30 +52,42 @@ def run_batch(
     No output depends on an earlier run, so a run that stopped is simply started again.
     """
     file_names = {name: f"{name}.csv" for name in FEEDS} | dict(file_names or {})
+    with sparing_disk(spark):
+        rejects = _clean_feeds(spark, input_dir, out_dir, file_names)
+        cleaned = {name: spark.read.parquet(join_path(out_dir, CLEANED_FOLDER, name)) for name in FEEDS}
+        steps = {
+            "hours": partial(materialize, project_hours(cleaned["projects"], cleaned["time_entries"])),
+            "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
+            "graph": partial(rebuild_graph, *[cleaned[name] for name in GRAPH_FEEDS], rejects, out_dir),
+        }
+        hours, answers, graph = run_together(spark, steps).values()
+        # The extracts are by far the largest outputs, so they wait until no shuffle takes up disk.
+        extracted, extracts = _write_extracts(cleaned["projects"], hours, join_path(out_dir, "extracts"))
+    # The cleaned projects are listed under the name of their extract.
+    tables = {name: rows for name, rows in cleaned.items() if name != "projects"} | answers | graph
+    return BatchRun(extracts | tables, write_table(row_counts(extracted | tables), out_dir, "summary"))
+
+
+@frees_scratch
+def _clean_feeds(spark: SparkSession, input_dir: str, out_dir: str, file_names: Mapping[str, str]) -> DataFrame:
+    """Store the cleaned feeds. Of the raw rows only those that the graph rejects are kept, and returned."""
     malformed = join_path(out_dir, MALFORMED_FOLDER)
     reads = {
         name: partial(read_feed_csv, spark, join_path(input_dir, file_name), FEEDS[name], join_path(malformed, name))
         for name, file_name in file_names.items()
     }
     raw = run_together(spark, reads)
-    cleaned = write_tables({name: clean(rows) for name, rows in raw.items()}, join_path(out_dir, CLEANED_FOLDER))
-
-    steps = {
-        "extracts": partial(_write_extracts, cleaned, join_path(out_dir, "extracts")),
-        "answers": partial(_write_answers, cleaned, join_path(out_dir, "answers")),
-        "graph": partial(rebuild_graph, *[cleaned[name] for name in GRAPH_FEEDS], rejected_rows(raw), out_dir),
-    }
-    (extracted, extracts), answers, graph = run_together(spark, steps).values()
-    # The cleaned projects are listed under the name of their extract.
-    tables = {name: rows for name, rows in cleaned.items() if name != "projects"} | answers | graph
-    return BatchRun(extracts | tables, write_table(row_counts(extracted | tables), out_dir, "summary"))
+    cleaned = {name: clean(rows) for name, rows in raw.items() if name != "time_entries"}
+    # In this order the entries compress to a fraction, in their table and in every later shuffle.
+    entries = union_all(clean_by_project(raw["time_entries"])).sortWithinPartitions(*PROJECT_KEY, "employee_name")
+    write_tables(cleaned | {"time_entries": entries}, join_path(out_dir, CLEANED_FOLDER))
+    return materialize(rejected_rows(raw))
 
 
-def _write_extracts(cleaned: Mapping[str, DataFrame], folder: str) -> tuple[dict[str, DataFrame], ...]:
+def _write_extracts(projects: DataFrame, hours: DataFrame, folder: str) -> tuple[dict[str, DataFrame], ...]:
     """Returns the extracts' rows in Parquet, which are quick to count, and as read back from the CSV files."""
-    hours = materialize(project_hours(cleaned["projects"], cleaned["time_entries"]))
     extracts = {
-        PROJECTS_EXTRACT: cleaned["projects"],
+        PROJECTS_EXTRACT: projects,
         HOURS_EXTRACT: hours,
         HOURS_EXTRACT_NO_LOCATION: without_location(hours),
     }

@@ -103,15 +103,16 @@ def check_header(lines: DataFrame, path: str, header: str) -> None:
         raise ValueError(f"{wrong or path} does not start with the header {header}")
 
 
-def write_extract(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_extract(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> DataFrame:
     """Overwrite the CSV folder ``<folder>/<name>`` and return the rows as read back from it.
 
     An extract of nothing but the feeds' columns has their titles as its header. Text survives
-    unchanged, except that empty text comes back as null.
+    unchanged, except that empty text comes back as null. ``compression`` names a codec, such as ``gzip``.
     """
     path = join_path(folder, name)
     titled = rows.withColumnsRenamed(_TITLES) if _TITLES.keys() >= set(rows.columns) else rows
-    titled.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_EXTRACT_FILE).csv(path, mode="overwrite")
+    writer = titled.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_EXTRACT_FILE)
+    writer.csv(path, mode="overwrite", compression=compression)
     reader = rows.sparkSession.read.options(**DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
     return reader.schema(rows.schema).csv(path)
 

@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from billweave import batch
 from billweave.batch import run_batch
 from billweave.cli import find_jobs, main
 from billweave.plans import graph_analysis, graph_loads
+from billweave.sources.csv_files import read_feed_csv, write_extract
+from billweave.sources.paths import exists
 from tests.support import Stopped, assert_rows, stop_before_publishing
 
 FEED_LINES = {
@@ -95,6 +98,24 @@ def test_a_run_writes_every_output_and_a_second_run_the_same(spark, input_dir, t
     assert extract.count() == 4
 
 
+def test_the_parsed_feeds_are_freed_before_the_extracts_take_up_disk(spark, input_dir, tmp_path, monkeypatch):
+    parsed, left = [], []
+
+    def read(*arguments):
+        rows = read_feed_csv(*arguments)
+        parsed.extend(rows.inputFiles())
+        return rows
+
+    def write(*arguments):
+        left.append([file for file in parsed if exists(spark, file)])
+        return write_extract(*arguments)
+
+    monkeypatch.setattr(batch, "read_feed_csv", read)
+    monkeypatch.setattr(batch, "write_extract", write)
+    assert_rows(run_batch(spark, str(input_dir), str(tmp_path / "out")).summary, EXPECTED_COUNTS.items())
+    assert parsed and left == [[], [], []]
+
+
 def test_the_run_merges_analyses_rebuilds_and_the_wipe_work_on_one_graph(spark, input_dir, tmp_path):
     feeds, out_dir = str(input_dir), str(tmp_path / "out")
 
