@@ -26,7 +26,7 @@ from billweave.graph.model import (
     PropertyGraph,
 )
 from billweave.graph.store import STORE_FOLDER, GraphStore
-from billweave.operators.joins import join_skewed, union_all
+from billweave.operators.joins import Gathered, join_skewed, union_all
 from billweave.session import run_together
 from billweave.sources.paths import join_path
 from billweave.sources.scratch import discard, materialize, materialize_all
@@ -61,8 +61,13 @@ def billing_facts(invoices: DataFrame) -> DataFrame:
     return accepted.select("customer_name", *NODE_KEYS[INVOICE]).distinct()
 
 
-def assignment_facts(time_entries: DataFrame) -> DataFrame:
-    """Each employee, project and customer, with the ``hours`` booked on the three."""
+def assignment_facts(time_entries: DataFrame | Gathered) -> DataFrame:
+    """Each employee, project and customer, with the ``hours`` booked on the three.
+
+    Entries that come gathered by project are not shuffled again.
+    """
+    if isinstance(time_entries, Gathered):
+        return union_all(map(assignment_facts, time_entries))
     return (
         time_entries.where(present(*REQUIRED_KEYS["time_entries"]))
         .groupBy("employee_name", "project_name", "customer_name")
@@ -103,7 +108,7 @@ def build_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFram
     return _from_facts(ownership_facts(projects), billing_facts(invoices), accepted_entries)
 
 
-def compute_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame) -> PropertyGraph:
+def compute_graph(projects: DataFrame, invoices: DataFrame, time_entries: DataFrame | Gathered) -> PropertyGraph:
     """``build_graph`` for callers that use every table: each feed is read once, now."""
     facts = materialize_all(ownership_facts(projects), billing_facts(invoices), assignment_facts(time_entries))
     return _from_facts(*facts)
@@ -130,7 +135,7 @@ def _from_facts(ownership: DataFrame, billing: DataFrame, assignments: DataFrame
 
 
 def rebuild_graph(
-    projects: DataFrame, invoices: DataFrame, time_entries: DataFrame, rejects: DataFrame, out_dir: str
+    projects: DataFrame, invoices: DataFrame, time_entries: DataFrame | Gathered, rejects: DataFrame, out_dir: str
 ) -> dict[str, DataFrame]:
     """Replace the graph in an output folder with that of three cleaned feeds, and return its tables as stored.
 

@@ -4,7 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions.numbers import or_zero, sum_or_zero
-from billweave.graph.model import COMPANY, CUSTOMER, HAS_INVOICE, OWNS, WORKED_FOR, WORKED_ON, StoredGraph, id_column
+from billweave.graph.model import (
+    COMPANY,
+    CUSTOMER,
+    EMPLOYEE,
+    HAS_INVOICE,
+    INVOICE,
+    OWNS,
+    PROJECT,
+    WORKED_FOR,
+    WORKED_ON,
+    StoredGraph,
+    id_column,
+)
 from billweave.operators.components import connected_components
 from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.pairs import shared_items
@@ -15,14 +27,20 @@ from billweave.sources.scratch import materialize, materialize_all
 
 def customer_summary(graph: StoredGraph) -> DataFrame:
     """Per Customer node: its projects, invoices, billing, staff, and the hours worked on its projects."""
-    project_hours = graph.links(WORKED_ON).groupBy("project_id").agg(F.sum("hours").alias("hours"))
-    owned = graph.links(OWNS).select("customer_id", "project_id").distinct()
+    # Each end of an edge is looked up only once: a project along with its owner, a customer along with its totals.
+    worked_on = join_skewed(graph.typed(WORKED_ON), graph.labelled(EMPLOYEE), "employee_id")
+    project_hours = worked_on.groupBy("project_id").agg(F.sum("hours").alias("hours"))
+
+    def linked(edge_type: str, label: str, *properties: str) -> DataFrame:
+        pairs = graph.typed(edge_type).select("customer_id", id_column(label)).distinct()
+        return join_skewed(pairs, graph.labelled(label).select(id_column(label), *properties), id_column(label))
+
     customers = graph.labelled(CUSTOMER).select("customer_id", "customer_name")
     contributions = [
         customers.select("customer_id"),
-        join_skewed(owned, project_hours, "project_id", "left"),
-        graph.links(HAS_INVOICE).select("customer_id", "invoice_id", "invoice_amount").distinct(),
-        graph.links(WORKED_FOR).select("customer_id", "employee_id").distinct(),
+        join_skewed(linked(OWNS, PROJECT), project_hours, "project_id", "left"),
+        linked(HAS_INVOICE, INVOICE, "invoice_amount"),
+        linked(WORKED_FOR, EMPLOYEE),
     ]
     totals = (
         union_all(contributions)

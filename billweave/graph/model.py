@@ -92,15 +92,20 @@ class StoredGraph:
         nodes = self.nodes.where(F.col("node_label") == label)
         return nodes.select(F.col("node_id").alias(id_column(label)), *key, *location)
 
+    def typed(self, edge_type: str, to: str | None = None) -> DataFrame:
+        """The edges of a type with their ends' ids named as in ``links``, whether or not such nodes exist."""
+        start, end = EDGE_ENDS[edge_type][0], to or EDGE_ENDS[edge_type][1]
+        return self.edges.where(F.col("edge_type") == edge_type).withColumnsRenamed(
+            {"src_id": id_column(start), "dst_id": id_column(end)}
+        )
+
     def links(self, edge_type: str, to: str | None = None) -> DataFrame:
         """The edges of a type between nodes of the right labels, with both nodes' ``labelled`` columns.
 
         ``to`` names another label for the end than the type's usual one.
         """
         start, end = EDGE_ENDS[edge_type][0], to or EDGE_ENDS[edge_type][1]
-        links = self.edges.where(F.col("edge_type") == edge_type).withColumnsRenamed(
-            {"src_id": id_column(start), "dst_id": id_column(end)}
-        )
+        links = self.typed(edge_type, to)
         for label in (end, start):
             links = join_skewed(links, self.labelled(label), id_column(label))
         return links

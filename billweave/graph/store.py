@@ -1,5 +1,8 @@
 """The stored graph, changed one whole version at a time."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,9 @@ STORE_FOLDER = "graph_store"
 # Enough for trillions of new rows, and few enough for a quarter of a million changes between two searches.
 IDS_PER_CHANGE = 2**44
 
+# Stores rows and returns them as stored.
+_Write = Callable[[DataFrame], DataFrame]
+
 
 class GraphStore:
     """Successive versions of a graph under one folder, starting from ``initial`` or from nothing.
@@ -44,9 +50,8 @@ class GraphStore:
 
     def current(self) -> StoredGraph:
         """The graph as last published. A rebuilt one is given its ids now, the same ones every time."""
-        commits = self._log.published()
-        if commits and (rebuilt := _rebuilt_in(commits[-1])):
-            return _numbered(rebuilt)
+        if rebuilt := self._just_rebuilt():
+            return _numbered(rebuilt, materialize, materialize)
         return StoredGraph(
             self._log.last_version(NODES, NODES_SCHEMA) or self._initial.nodes,
             self._log.last_version(EDGES, EDGES_SCHEMA, _EDGE_IDENTITY) or self._initial.edges,
@@ -54,10 +59,16 @@ class GraphStore:
 
     def write_out(self) -> StoredGraph:
         """Publish the current graph as it is, under its ids, so that no later reader has to give them."""
-        commit, graph = self.begin(), self.current()
-        nodes, edges = commit.write(NODES, graph.nodes, "node_label"), commit.write(EDGES, graph.edges, "edge_type")
+        commit = self.begin()
+        write_nodes = partial(commit.write, NODES, apart_by="node_label")
+        write_edges = partial(commit.write, EDGES, apart_by="edge_type")
+        if rebuilt := self._just_rebuilt():
+            written = _numbered(rebuilt, write_nodes, write_edges)
+        else:
+            graph = self.current()
+            written = StoredGraph(write_nodes(graph.nodes), write_edges(graph.edges))
         commit.publish()
-        return StoredGraph(nodes, edges)
+        return written
 
     def last_rebuilt(self) -> PropertyGraph:
         """The graph as the last published rebuild left it, under natural keys."""
@@ -89,6 +100,10 @@ class GraphStore:
         """Give the commit the current edges, any new ones and any altered ones, and return them all as stored."""
         return self._log.extend(commit, EDGES, current, added, changed, _EDGE_IDENTITY, apart_by="edge_type")
 
+    def _just_rebuilt(self) -> PropertyGraph | None:
+        commits = self._log.published()
+        return _rebuilt_in(commits[-1]) if commits else None
+
     def _reserve(self, commit: Commit, note: str, used: DataFrame) -> IdRange:
         """Each change notes the ids that it leaves, so ``used`` is read only by the first, and when they run out."""
         left = self._log.last_note(note)
@@ -123,9 +138,9 @@ def _rebuilt_in(commit: Commit) -> PropertyGraph | None:
     return PropertyGraph.of(tables)
 
 
-def _numbered(graph: PropertyGraph) -> StoredGraph:
+def _numbered(graph: PropertyGraph, write_nodes: _Write, write_edges: _Write) -> StoredGraph:
     empty, ids = _empty_graph(graph.nodes[CUSTOMER].sparkSession), IdRange(1, LARGEST_ID)
     nodes = union_all(as_stored(label, rows) for label, rows in graph.nodes.items())
-    nodes = materialize(union_all([empty.nodes, ids.assign(nodes, "node_id", nodes.columns)]))
+    nodes = write_nodes(union_all([empty.nodes, ids.assign(nodes, "node_id", nodes.columns)]))
     edges = union_all(StoredGraph(nodes, empty.edges).between_ids(name, rows) for name, rows in graph.edges.items())
-    return StoredGraph(nodes, materialize(union_all([empty.edges, ids.assign(edges, "edge_id", EDGE_KEY)])))
+    return StoredGraph(nodes, write_edges(union_all([empty.edges, ids.assign(edges, "edge_id", EDGE_KEY)])))

@@ -7,13 +7,14 @@ change with the same ``out_dir`` continues from there, and the analyses take tha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.cleaning.feeds import read_clean_feeds
+from billweave.cleaning.feeds import read_clean_by_project, read_clean_feeds
 from billweave.deliveries.graph_merge import merge_deliveries
 from billweave.graph import build, database, insights, maintenance, merge, views
 from billweave.graph.bulk_files import write_bulk_files
 from billweave.graph.model import HAS_INVOICE, INVOICE, NODE_KEYS, OWNS, WORKED_FOR, WORKED_ON, PropertyGraph
 from billweave.graph.store import STORE_FOLDER, GraphStore, has_stored_graph, read_stored_graph
-from billweave.operators.joins import row_counts, union_all
+from billweave.operators.joins import Gathered, row_counts, union_all
+from billweave.session import sparing_disk
 from billweave.sources.commits import CommitLog
 from billweave.sources.feeds import read_feed
 from billweave.sources.scratch import frees_scratch, materialize, output_folder
@@ -27,7 +28,9 @@ def graph_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Unlike a merge, this forgets what the feeds have lost and can be repeated without doubling hours.
     Also overwrites one table per label and edge type, and ``graph_rejects``, under ``graph``.
     """
-    tables = build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
+    with sparing_disk(spark):
+        tables = build.rebuild_graph(*_gathered_feeds(spark, data_dir), _rejects(spark, data_dir), folder)
     return views.edge_listing(PropertyGraph.of(tables))
 
 
@@ -39,11 +42,12 @@ def graph_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = No
     repeated without doubling hours. Unusable deliveries go to ``unmerged_deliveries``.
     """
     folder = output_folder(spark, out_dir)
-    build.rebuild_graph(*_feeds(spark, data_dir), _rejects(spark, data_dir), folder)
-    store = GraphStore(spark, output_folder(spark, folder, STORE_FOLDER))
-    rebuilt = store.write_out()
-    files = read_table(spark, data_dir, "export_files")
-    merge_deliveries(store, files, output_folder(spark, folder, "unmerged_deliveries"))
+    with sparing_disk(spark):
+        build.rebuild_graph(*_gathered_feeds(spark, data_dir), _rejects(spark, data_dir), folder)
+        store = GraphStore(spark, output_folder(spark, folder, STORE_FOLDER))
+        rebuilt = store.write_out()
+        files = read_table(spark, data_dir, "export_files")
+        merge_deliveries(store, files, output_folder(spark, folder, "unmerged_deliveries"))
     return union_all(
         insights.customer_summary(graph).select(F.lit(stage).alias("stage"), "*").drop("customer_id", "total_billed")
         for stage, graph in [("rebuilt", rebuilt), ("merged", store.current())]
@@ -180,7 +184,7 @@ def graph_database_load(
     if connect and not out_dir:
         raise ValueError("A load needs an out_dir, from which it can be resumed")
     folder = output_folder(spark, out_dir, database.OUTBOX_FOLDER)
-    return database.load(spark, lambda: build.compute_graph(*_feeds(spark, data_dir)), folder, connect)
+    return database.load(spark, lambda: build.compute_graph(*_gathered_feeds(spark, data_dir)), folder, connect)
 
 
 @frees_scratch
@@ -190,7 +194,7 @@ def graph_bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     This is the way to fill an empty database when the graph is too large for transactions.
     Overwrites one folder per label and edge type under ``bulk_import``, and counts each one's rows.
     """
-    graph = build.compute_graph(*_feeds(spark, data_dir))
+    graph = build.compute_graph(*_gathered_feeds(spark, data_dir))
     return row_counts(write_bulk_files(graph, output_folder(spark, out_dir, "bulk_import")))
 
 
@@ -198,6 +202,10 @@ def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_clean_feeds(spark, data_dir, *build.GRAPH_FEEDS)
 
 
+def _gathered_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame | Gathered]:
+    return [*read_clean_feeds(spark, data_dir, "projects", "invoices"), read_clean_by_project(spark, data_dir)]
+
+
 def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.rejected_rows({name: read_feed(spark, data_dir, name) for name in build.GRAPH_FEEDS})
 
