@@ -10,9 +10,10 @@ from billweave.graph.views import readable_id
 from billweave.operators.components import both_ways
 from billweave.operators.joins import join_skewed, union_all
 from billweave.operators.pairs import pairs_in_groups
-from billweave.operators.paths import path_shares, shortest_paths
+from billweave.operators.paths import path_shares, shortest_paths, sloped_links
 from billweave.operators.propagation import propagate_labels
 from billweave.operators.similarity import most_similar, similar_pairs
+from billweave.session import sparing_disk
 from billweave.sources.schemas import PROJECT_KEY
 from billweave.sources.scratch import discard, frees_scratch, materialize, materialize_counted
 
@@ -21,6 +22,9 @@ _STAFFING = ("employee_name", "customer_name")
 # About as many starting nodes as it takes for a first idea of the error.
 _FIRST_SOURCES = 64
 
+# Sources times links in one search. A larger sample is searched in turns, which bounds the disk in use.
+_VISITS_PER_SEARCH = 250_000_000
+
 
 def coworkers(time_entries: DataFrame) -> DataFrame:
     """The pairs of employees who worked on the same project of the same client.
@@ -106,17 +110,23 @@ def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders:
     """
     # Every link is followed once per starting node, so the search carries hashes instead of names.
     hashes = [F.xxhash64(end).alias(end) for end in ("node", "neighbour")]
-    named = materialize(_network(time_entries).select(F.col("node").alias("name"), *hashes))
+    named, link_count = materialize_counted(_network(time_entries).select(F.col("node").alias("name"), *hashes))
     nodes, node_count = materialize_counted(named.groupBy("name", "node").agg(F.count("*").alias("customer_count")))
     employees = nodes.where(F.col("name").startswith(f"{EMPLOYEE}:"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "name"), 12) / 2**52
+    hub = nodes.orderBy(F.desc("customer_count"), "name").limit(1).selectExpr("node AS source")
+    links = materialize(sloped_links(named.drop("name"), hub))
 
     sums = nodes.selectExpr("node", "0D AS total", "0D AS squares")
     sampled, done, wanted = 0, 0.0, _FIRST_SOURCES / max(node_count, 1)
     while True:
         sources, added = materialize_counted(nodes.where((draw >= done) & (draw < wanted)).selectExpr("node AS source"))
-        earlier, sums, sampled = sums, _add_shares(sums, named.drop("name"), sources), sampled + added
-        discard(earlier, sources)
+        turns = min(added * link_count // _VISITS_PER_SEARCH + 1, added)
+        for turn in range(turns):
+            earlier, sums = sums, _add_shares(sums, links, sources.where(F.pmod("source", F.lit(turns)) == turn))
+            discard(earlier)
+        discard(sources)
+        sampled += added
         scores = _estimates(employees.join(sums, "node"), sampled, node_count)
         leading = scores.orderBy(F.desc("broker_score"), "employee_name").limit(leaders)
         worst = leading.agg(F.max(F.try_divide("standard_error", "broker_score"))).first()[0]
@@ -129,7 +139,8 @@ def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders:
 
 @frees_scratch
 def _add_shares(sums: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
-    shares = path_shares(links, sources).selectExpr("node", "share AS total", "share * share AS squares")
+    with sparing_disk(links.sparkSession):
+        shares = path_shares(links, sources).selectExpr("node", "share AS total", "share * share AS squares")
     totals = [F.sum(name).alias(name) for name in ("total", "squares")]
     return materialize(union_all([sums, shares]).groupBy("node").agg(*totals))
 

@@ -23,55 +23,74 @@ def shortest_paths(links: DataFrame, sources: DataFrame, symmetric: bool) -> Dat
     return read_together(_search(links, sources, symmetric))
 
 
+def sloped_links(links: DataFrame, summit: DataFrame) -> DataFrame:
+    """Symmetric links with whether each ``descends``: leads one hop further from the summit, a single ``source``."""
+    depths = shortest_paths(links, summit, symmetric=True).select("node", "hops")
+    for end in ("node", "neighbour"):
+        links = join_skewed(links, depths.toDF(end, f"{end}_depth"), end, "left")
+    return links.selectExpr("node", "neighbour", "coalesce(node_depth < neighbour_depth, false) AS descends")
+
+
 def path_shares(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Per ``source`` and ``node``, a ``share`` whose sum over all possible sources is the node's betweenness.
 
     This is the dependency of Brandes, "A faster algorithm for betweenness centrality" (2001),
-    passed back one step at a time from the far end of the search. The links must be symmetric.
-    Nearly all paths from a source run through its neighbours, which would make a sample of sources
-    erratic. So a path counts double from the end that is further from the node, and not from the
-    other (after Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality", 2008).
+    passed back one step at a time from the far end of the search. It takes ``sloped_links``.
+    Nearly all paths from a source run through its neighbours and the nodes on its way to a hub, which
+    would make a sample of sources erratic. So a path counts double from one end, and not from the other.
+    Where it passes the node downhill or uphill, that is the upper end, on whose side most sources lie.
+    Otherwise it is the end that is further from the node (after Geisberger, Sanders and Schultes,
+    "Better approximation of betweenness centrality", 2008).
     """
-    steps = _search(links, sources, symmetric=True)
+    steps = _search(links, sources, symmetric=True, descents="if(descends, paths, 0D)")
     # The dependency is kept apart by the reach from the node to the target.
     parts = [f"part_{reach}" for reach in _REACHES]
-    nothing = [f"0D AS {part}" for part in parts]
+    sums = [*parts, "from_above", "from_below"]
+    own = ["hops", "paths", "descents"]
+    nothing = [f"0D AS {name}" for name in sums]
     one_hop_on = ["1", *parts[:-2], f"({parts[-2]} + {parts[-1]})"]
-    shares = [materialize(steps[-1].selectExpr(*_PLACE, "hops", "paths", *nothing))]
+    shares = [materialize(steps[-1].selectExpr(*_PLACE, *own, *nothing))]
     # Only the nodes of the nearer step bring their paths along; what is offered to others is dropped.
-    totals = ["max(hops) AS hops", "max(paths) AS paths", *[f"max(paths) * sum({part}) AS {part}" for part in parts]]
+    totals = [*[f"max({name}) AS {name}" for name in own], *[f"max(paths) * sum({name}) AS {name}" for name in sums]]
+    by_reach = " + ".join(
+        f"(1 + sign(least(hops - 1, {_REACHES[-1]}) - {reach})) * {offer}" for reach, offer in zip(_REACHES, one_hop_on)
+    )
+    # An offer runs against its paths: if it descends, they leave the node that takes it uphill.
+    offered = [*one_hop_on, f"if(descends, {by_reach}, 2 * ({' + '.join(one_hop_on)}))", f"if(descends, 0, {by_reach})"]
     for nearer in reversed(steps[1:-1]):
         offers = join_skewed(links, shares[-1], "node").selectExpr(
-            "source", "neighbour AS node", *[f"{offer} / paths AS {part}" for offer, part in zip(one_hop_on, parts)]
+            "source", "neighbour AS node", *[f"{offer} / paths AS {name}" for offer, name in zip(offered, sums)]
         )
-        takers = nearer.selectExpr(*_PLACE, "hops", "paths", *nothing)
+        takers = nearer.selectExpr(*_PLACE, *own, *nothing)
         credited = union_all([takers, offers]).groupBy(*_PLACE).agg(*map(F.expr, totals))
         shares.append(materialize(credited.where("paths IS NOT NULL")))
     discard(*steps)
-    weighted = [f"(1 + sign(least(hops, {_REACHES[-1]}) - {reach})) * part_{reach}" for reach in _REACHES]
-    return read_together(shares).selectExpr(*_PLACE, f"{' + '.join(weighted)} AS share")
+    share = "(descents * from_above + (paths - descents) * from_below) / paths AS share"
+    return read_together(shares).selectExpr(*_PLACE, share)
 
 
-def _search(links: DataFrame, sources: DataFrame, symmetric: bool) -> list[DataFrame]:
-    """A breadth-first search, as one scratch table per distance."""
+def _search(links: DataFrame, sources: DataFrame, symmetric: bool, **tallies: str) -> list[DataFrame]:
+    """A breadth-first search, as one scratch table per distance. ``tallies`` are summed over the links into a node."""
     start = sources.select(
         "source",
         F.col("source").alias("node"),
         F.lit(0).alias("hops"),
         F.lit(None).cast(links.schema["node"].dataType).alias("via"),
         F.lit(1.0).alias("paths"),
+        *[F.lit(0.0).alias(name) for name in tallies],
     )
     steps = [materialize(start)]
     totals = [
         F.min("hops").alias("hops"),
         F.min("via").alias("via"),
-        F.sum("paths").alias("paths"),
+        *[F.sum(name).alias(name) for name in ("paths", *tallies)],
         F.some("visited").alias("visited"),
     ]
+    tallied = [f"{term} AS {name}" for name, term in tallies.items()]
     while True:
         visited = read_together(steps[-2:] if symmetric else steps).selectExpr("*", "true AS visited")
         arrivals = join_skewed(links, steps[-1], "node").selectExpr(
-            "source", "neighbour AS node", "hops + 1 AS hops", "node AS via", "paths", "false AS visited"
+            "source", "neighbour AS node", "hops + 1 AS hops", "node AS via", "paths", *tallied, "false AS visited"
         )
         reached = visited.unionByName(arrivals).groupBy(*_PLACE).agg(*totals)
         frontier, found = materialize_counted(reached.where("NOT visited").drop("visited"))
