@@ -114,8 +114,7 @@ def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders:
     nodes, node_count = materialize_counted(named.groupBy("name", "node").agg(F.count("*").alias("customer_count")))
     employees = nodes.where(F.col("name").startswith(f"{EMPLOYEE}:"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "name"), 12) / 2**52
-    hub = nodes.orderBy(F.desc("customer_count"), "name").limit(1).selectExpr("node AS source")
-    links = materialize(sloped_links(named.drop("name"), hub))
+    links = materialize(sloped_links(named.drop("name"), _hubs(nodes, link_count)))
 
     sums = nodes.selectExpr("node", "0D AS total", "0D AS squares")
     sampled, done, wanted = 0, 0.0, _FIRST_SOURCES / max(node_count, 1)
@@ -137,6 +136,16 @@ def broker_scores(time_entries: DataFrame, relative_error: float = 0.1, leaders:
         done, wanted = wanted, wanted * min(1.25 / (wanted + (1 - wanted) * variance_left), 16)
 
 
+def _hubs(nodes: DataFrame, link_count: int) -> DataFrame:
+    """The node with the most links, and all that have more pairs of neighbours than the network has links.
+
+    Any choice gives the same scores on average. But where a hub is left out, a rare source credits its
+    way there with all of that hub's neighbours, and the sample has to grow until this evens out.
+    """
+    largest = nodes.orderBy(F.desc("customer_count"), "name").limit(1)
+    return largest.union(nodes.where(F.col("customer_count") > link_count**0.5)).selectExpr("node AS source").distinct()
+
+
 @frees_scratch
 def _add_shares(sums: DataFrame, links: DataFrame, sources: DataFrame) -> DataFrame:
     with sparing_disk(links.sparkSession):

@@ -20,12 +20,13 @@ def shortest_paths(links: DataFrame, sources: DataFrame, symmetric: bool) -> Dat
     then needs to remember only its last two steps. The links are read once per step, so pass them
     as a stored table.
     """
-    return read_together(_search(links, sources, symmetric))
+    return read_together(_search(links, _each_alone(sources), symmetric))
 
 
-def sloped_links(links: DataFrame, summit: DataFrame) -> DataFrame:
-    """Symmetric links with whether each ``descends``: leads one hop further from the summit, a single ``source``."""
-    depths = shortest_paths(links, summit, symmetric=True).select("node", "hops")
+def sloped_links(links: DataFrame, summits: DataFrame) -> DataFrame:
+    """Symmetric links with whether each ``descends``: leads one hop further from the nearest summit, a ``source``."""
+    as_one = summits.selectExpr("0 AS source", "source AS node")
+    depths = read_together(_search(links, as_one, symmetric=True)).select("node", "hops")
     for end in ("node", "neighbour"):
         links = join_skewed(links, depths.toDF(end, f"{end}_depth"), end, "left")
     return links.selectExpr("node", "neighbour", "coalesce(node_depth < neighbour_depth, false) AS descends")
@@ -42,7 +43,7 @@ def path_shares(links: DataFrame, sources: DataFrame) -> DataFrame:
     Otherwise it is the end that is further from the node (after Geisberger, Sanders and Schultes,
     "Better approximation of betweenness centrality", 2008).
     """
-    steps = _search(links, sources, symmetric=True, descents="if(descends, paths, 0D)")
+    steps = _search(links, _each_alone(sources), symmetric=True, descents="if(descends, paths, 0D)")
     # The dependency is kept apart by the reach from the node to the target.
     parts = [f"part_{reach}" for reach in _REACHES]
     sums = [*parts, "from_above", "from_below"]
@@ -69,11 +70,14 @@ def path_shares(links: DataFrame, sources: DataFrame) -> DataFrame:
     return read_together(shares).selectExpr(*_PLACE, share)
 
 
-def _search(links: DataFrame, sources: DataFrame, symmetric: bool, **tallies: str) -> list[DataFrame]:
+def _each_alone(sources: DataFrame) -> DataFrame:
+    return sources.selectExpr("source", "source AS node")
+
+
+def _search(links: DataFrame, starts: DataFrame, symmetric: bool, **tallies: str) -> list[DataFrame]:
     """A breadth-first search, as one scratch table per distance. ``tallies`` are summed over the links into a node."""
-    start = sources.select(
-        "source",
-        F.col("source").alias("node"),
+    start = starts.select(
+        *_PLACE,
         F.lit(0).alias("hops"),
         F.lit(None).cast(links.schema["node"].dataType).alias("via"),
         F.lit(1.0).alias("paths"),

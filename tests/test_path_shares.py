@@ -22,3 +22,21 @@ def test_a_sample_searched_in_turns_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(staffing, "_VISITS_PER_SEARCH", 8)
     entries = frame(spark, "time_entries", [("Ann", None, "A"), ("Ann", None, "B")])
     assert_rows(staffing.broker_scores(entries), [("Ann", 2, 1.0, 0.0)])
+
+
+def test_no_source_behind_a_bridge_credits_it_with_all_of_a_second_hub(spark, monkeypatch):
+    staff = [(f"{client} {n}", client) for client, size in [("Large", 22), ("Second", 20)] for n in range(size)]
+    staff += [("Ann", "Large"), ("Ann", "Second"), ("Bob", "Large"), ("Bob", "Small")]
+    staff += [("Cy", "Second"), ("Cy", "Small"), ("Di", "Small"), ("Di", "Remote"), ("Ed", "Remote")]
+    bridge = spark.sql("SELECT xxhash64('Employee:Cy')").first()[0]
+    credits = []
+
+    def recorded(links, sources):
+        shares = path_shares(links, sources)
+        credits.extend(row.share for row in shares.where(shares.node == bridge).collect())
+        return shares
+
+    monkeypatch.setattr(staffing, "path_shares", recorded)
+    staffing.broker_scores(frame(spark, "time_entries", [(name, None, client) for name, client in staff]))
+    # Seen from Second, Cy leads to Small, Di, Remote and Ed, and lies on one of the two ways to Bob.
+    assert max(credits) == pytest.approx(2 * 4.5)
