@@ -1,11 +1,13 @@
 """The one cleaning routine that serves every feed."""
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from billweave.functions.names import names_digest
 from billweave.functions.numbers import parse_amount
 from billweave.operators.joins import Gathered, gather
 from billweave.sources.csv_files import read_csv
@@ -19,6 +21,9 @@ PLACEHOLDER_COORDINATE = 0.0
 # Where in an output folder the cleaned feeds are stored.
 CLEANED_FOLDER = "cleaned"
 
+# A column that can stand for the names of a project and its customer, in a fraction of their bytes.
+PROJECT_DIGEST = "project_digest"
+
 
 class Missing(Enum):
     """What to do about missing values (null or NaN) in a table that has coordinates."""
@@ -61,16 +66,29 @@ def read_clean(spark: SparkSession, data_dir: str, name: str, out_dir: str | Non
     return _cleaned_earlier(spark, data_dir, name) or clean(read_feed(spark, data_dir, name, out_dir))
 
 
-def clean_by_project(time_entries: DataFrame) -> Gathered:
+def with_project_digest(rows: DataFrame) -> DataFrame:
+    """The rows that name both a project and a customer, with the ``PROJECT_DIGEST`` of the two."""
+    return rows.dropna(subset=PROJECT_KEY).withColumn(PROJECT_DIGEST, names_digest(*PROJECT_KEY))
+
+
+def clean_by_project(time_entries: DataFrame, key: Sequence[str] = PROJECT_KEY) -> Gathered:
     """``clean`` time entries with a shuffle that also serves what is then done per project."""
-    return Gathered(*map(clean, gather(time_entries, PROJECT_KEY)))
+    return Gathered(*map(clean, gather(time_entries, key)))
 
 
-def read_clean_by_project(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Gathered:
-    """The time entries as from ``read_clean``, gathered by project if they have to be shuffled anyway."""
-    if stored := _cleaned_earlier(spark, data_dir, "time_entries"):
-        return Gathered(stored.limit(0), stored)
-    return clean_by_project(read_feed(spark, data_dir, "time_entries", out_dir))
+def read_clean_by_project(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, by_digest: bool = False
+) -> Gathered:
+    """The time entries as from ``read_clean``, gathered by project if they have to be shuffled anyway.
+
+    ``by_digest`` is for a join to the projects, which brings the names back: the entries then come as
+    from ``with_project_digest``, and leave the two names behind before they are shuffled.
+    """
+    stored = _cleaned_earlier(spark, data_dir, "time_entries")
+    entries, key = stored or read_feed(spark, data_dir, "time_entries", out_dir), PROJECT_KEY
+    if by_digest:
+        entries, key = with_project_digest(entries).drop(*PROJECT_KEY), [PROJECT_DIGEST]
+    return Gathered(entries.limit(0), entries) if stored else clean_by_project(entries, key)
 
 
 def read_clean_feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,4 +1,4 @@
-"""Comparing names regardless of how they were typed."""
+"""Comparing names, as they are spelled or regardless of how they were typed."""
 
 import string
 
@@ -23,3 +23,11 @@ def name_key(name: Column | str) -> Column:
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def names_digest(*names: str) -> Column:
+    """128 bits of the SHA-256 of some text columns, exactly as they are spelled; no bytes if any is null."""
+    # The lengths tell where one name ends and the next begins, whatever the names hold.
+    text = F.concat(*[F.concat(F.octet_length(name).cast("string"), F.lit(":"), name) for name in names])
+    # For a join key that may be null, Spark would work out the digest twice: once only to filter on it.
+    return F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 32)), F.lit(b""))

@@ -7,7 +7,15 @@ that are no records into ``malformed_lines``; the others fail on them.
 from pyspark.sql import DataFrame, SparkSession
 
 from billweave.batch import HOURS_EXTRACT, HOURS_EXTRACT_NO_LOCATION, PROJECTS_EXTRACT
-from billweave.cleaning.feeds import CLEANED_FOLDER, Missing, clean, read_clean, read_clean_by_project
+from billweave.cleaning.feeds import (
+    CLEANED_FOLDER,
+    PROJECT_DIGEST,
+    Missing,
+    clean,
+    read_clean,
+    read_clean_by_project,
+    with_project_digest,
+)
 from billweave.cleaning.locations import backfill_locations
 from billweave.cleaning.salvage import CLEAN, QUARANTINED, salvage_invoices
 from billweave.reports.hours import project_hours, without_location
@@ -152,5 +160,6 @@ def _store_clean(spark: SparkSession, data_dir: str, out_dir: str | None, feed:
 
 
 def _project_hours(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    projects = read_clean(spark, data_dir, "projects", out_dir)
-    return project_hours(projects, read_clean_by_project(spark, data_dir, out_dir))
+    projects = with_project_digest(read_clean(spark, data_dir, "projects", out_dir))
+    entries = read_clean_by_project(spark, data_dir, out_dir, by_digest=True)
+    return project_hours(projects, entries, [PROJECT_DIGEST]).drop(PROJECT_DIGEST)

@@ -1,5 +1,7 @@
 """Where the booked hours went, and what they earned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from billweave.sources.schemas import PROJECT_KEY
 from billweave.sources.scratch import materialize
 
 
-def project_hours(projects: DataFrame, time_entries: DataFrame | Gathered) -> DataFrame:
+def project_hours(
+    projects: DataFrame, time_entries: DataFrame | Gathered, key: Sequence[str] = PROJECT_KEY
+) -> DataFrame:
     """Each time entry beside each listing of its project. Nothing is summed.
 
     Entries of unlisted projects vanish, and a project listed with several locations repeats its
     entries once for each. Entries that come gathered by project are not shuffled again.
     """
     if isinstance(time_entries, Gathered):
-        in_place = projects.join(time_entries.together, list(PROJECT_KEY))
-        return in_place.unionByName(project_hours(projects, time_entries.scattered))
-    return join_skewed(projects, time_entries, PROJECT_KEY)
+        in_place = projects.join(time_entries.together, list(key))
+        return in_place.unionByName(project_hours(projects, time_entries.scattered, key))
+    return join_skewed(projects, time_entries, key)
 
 
 def without_location(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 import re
 from unittest.mock import patch
 
+import pytest
+
 from billweave.cleaning.feeds import clean
+from billweave.operators import joins
 from billweave.operators.joins import Gathered, gather
 from billweave.plans import cleaning
 from billweave.reports.hours import project_hours
@@ -35,3 +38,47 @@ def test_a_hot_project_stays_scattered_and_loses_no_row(spark, as_if_large):
 def test_the_entries_are_shuffled_once_without_locations_too(spark, tmp_path, as_if_large):
     expected = [(*row[:2], *row[4:]) for row in HOURS]
     assert_one_shuffle_gives(cleaning.hours_per_project_per_employee_no_location, spark, tmp_path, expected)
+
+
+def shuffle_sizes(rows, capsys):
+    """Run a DataFrame and return the size in bytes of each of its shuffles, by its number of rows."""
+    rows.collect()
+    rows.explain("formatted")
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+), rowCount=([\d.E+]+)"
+    units = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20}
+    return {float(count): float(size) * units[unit] for size, unit, count in re.findall(stage, capsys.readouterr().out)}
+
+
+@pytest.mark.parametrize(
+    "job", [cleaning.hours_per_project_per_employee, cleaning.hours_per_project_per_employee_no_location]
+)
+def test_the_entries_are_shuffled_without_the_names_of_their_project(spark, tmp_path, as_if_large, capsys, job):
+    key = ("ROOF" * 250, "A" * 1000)
+    data_dir = write_inputs(tmp_path, projects=[key], time_entries=[("Ann", *key, float(n)) for n in range(100)])
+    with patch.object(cleaning, "write_extract", wraps=cleaning.write_extract) as write:
+        extract = job(spark, data_dir)
+    assert_rows(extract.drop("lat", "lon"), [(*key, "Ann", float(n)) for n in range(100)])
+    assert shuffle_sizes(write.call_args.args[0], capsys)[100] < 100 * 100
+
+
+@pytest.mark.parametrize("cleaned_earlier", [False, True])
+def test_names_that_only_look_alike_do_not_match(spark, tmp_path, cleaned_earlier):
+    keys = [("AB", "C"), ("A", "BC"), ("ABC", ""), ("", "ABC"), ("", ""), ("C", "AB"), ("ab", "C"), ("AB ", "C")]
+    keys += [("A1:B", "C"), ("A", "B1:C"), ("A:", "B"), ("A", ":B"), ("\u00e9", "C"), ("e\u0301", "C")]
+    listed = [*keys, ("ABC", None), (None, "ABC"), (None, None)]
+    entries = [("Ann", *key, 8.0) for key in [*listed, ("Ab", "C")]]
+    data_dir, out_dir = write_inputs(tmp_path, projects=listed, time_entries=entries * 2), str(tmp_path / "out")
+    if cleaned_earlier:
+        cleaning.clean_projects(spark, data_dir, out_dir)
+        cleaning.clean_time_entries(spark, data_dir, out_dir)
+    extract = cleaning.hours_per_project_per_employee_no_location(spark, out_dir if cleaned_earlier else data_dir)
+    assert_rows(extract, [(project or None, customer or None, "Ann", 8.0) for project, customer in keys])
+
+
+def test_hot_keys_are_found_without_shuffling_a_count_for_every_key(spark, as_if_large, capsys):
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr("greatest(id, 1000) AS key")
+    with patch.object(joins, "materialize_counted", wraps=joins.materialize_counted) as count:
+        together, scattered = gather(rows, ["key"], most_rows=1000)
+    assert_rows(scattered, [(1000,)] * 1001)
+    assert_rows(together, [(key,) for key in range(1001, 20_000)])
+    assert 0 < sum(sum(shuffle_sizes(call.args[0], capsys)) for call in count.call_args_list) < 1000
