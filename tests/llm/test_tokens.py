@@ -13,11 +13,13 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
-from billweave.llm.jobs import EXPORT_TOKENIZER, PACKING_TOKENIZER
+from billweave.llm.batches import map_batches
+from billweave.llm.jobs import EXPORT_TOKENIZER, PACKING_TOKENIZER, token_export
 from billweave.llm.packing import Packing, Piece, balance, pack_lengths, pack_sequences, sequence_pieces
 from billweave.llm.token_files import Layout, write_token_files
 from billweave.llm.tokenizing import Vocabulary, tokenizer_file, with_checksum
 from billweave.llm.word_cache import WordCache
+from billweave.session import session_settings
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support import assert_rows, final_plan
 
@@ -135,9 +137,49 @@ def test_token_files_round_trip_in_order(spark, as_if_large, tmp_path, encoding,
     assert "token_ids" not in final_plan(files.index())
 
 
+@pytest.mark.parametrize("module", ["token_files", "tokenizing"])
+def test_an_export_sends_python_small_batches_of_a_large_shard(spark, tmp_path, monkeypatch, module):
+    sent, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def weighed(batch):
+        sent.add(batch.nbytes)
+        oversized.add(int(batch.nbytes > 3 << 20))
+        return batch
+
+    def map_weighed_batches(rows, function, schema, **options):
+        return map_batches(rows, lambda batches: function(map(weighed, batches), **options), schema)
+
+    monkeypatch.setattr(f"billweave.llm.{module}.map_batches", map_weighed_batches)
+    text = prose(1, 5000)
+    documents(spark, [(n, text) for n in range(300)]).write.parquet(str(tmp_path / "documents.parquet"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        before = spark.conf.getAll
+        found = token_export(spark, str(tmp_path), str(tmp_path)).collect()
+        assert spark.conf.getAll == before
+    ids = plain_ids(EXPORT_TOKENIZER, text)
+    assert_rows(found, [(n, n * len(ids), len(ids), plain_checksum(ids)) for n in range(300)])
+    assert sent.value > 8 << 20 and oversized.value == 0
+
+
+def test_long_documents_are_decoded_a_few_at_a_time(spark, tmp_path):
+    vocabulary = Vocabulary.load(spark, tokenizer_file(EXPORT_TOKENIZER))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        files = write_token_files(documents(spark, [(n, "a " * 400_000) for n in range(6)]), vocabulary, str(tmp_path))
+    with files.reading():
+        sizes = files.documents().selectExpr("size(token_ids)")
+        assert_rows(sizes, [(400_001,)] * 6)
+    to_rows = sizes._jdf.queryExecution().executedPlan().child().child()
+    assert to_rows.metrics().apply("numInputBatches").value() == 3
+
+
 def test_empty_tables_and_a_folder_in_use(spark, tmp_path):
     vocabulary = Vocabulary.load(spark, tokenizer_file(EXPORT_TOKENIZER))
     assert pack_sequences(documents(spark, []), vocabulary).collect() == []
     assert write_token_files(documents(spark, []), vocabulary, str(tmp_path)).index().collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, []), vocabulary, str(tmp_path))
+
+
+def test_files_without_rows_have_no_checksums(spark, tmp_path):
+    vocabulary = Vocabulary.load(spark, tokenizer_file(EXPORT_TOKENIZER))
+    assert write_token_files(documents(spark, []), vocabulary, str(tmp_path)).checksums().collect() == []
